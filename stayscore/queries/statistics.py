@@ -28,7 +28,8 @@ def approx_outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bounds for outlier removal from sketched medians, and the exact counts beyond them."""
     employees = read_table(spark, data_dir, "employees")
     limits = OutlierLimits.fit_approximately(employees, hr.MEASURES).with_nonzero_mads()
-    return outliers.outlier_summary(employees, limits, REMOVAL_THRESHOLD).drop("mean", "std", "mean_inside", "std_inside")
+    summary = outliers.outlier_summary(employees, limits, REMOVAL_THRESHOLD)
+    return summary.where("n > 0").drop("mean", "std", "mean_inside", "std_inside")
 
 
 def histograms(spark: SparkSession, data_dir: str) -> DataFrame:

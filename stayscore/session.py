@@ -19,7 +19,7 @@ MAX_CONCURRENT_ACTIONS = 12
 
 def get_session(app_name: str = "stayscore") -> SparkSession:
     """Return the running session or start one. Master, memory and folders come from ``spark-submit``."""
-    return (
+    return SparkSession.getActiveSession() or (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")

@@ -33,8 +33,9 @@ class SortedLines(NamedTuple):
 
 
 def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the ``*.csv`` files of a folder as a table of deliveries; a file's id comes from its path."""
-    return spark.read.text(require_path(spark, folder), wholetext=True, pathGlobFilter="*.csv").selectExpr(
+    """Read all ``*.csv`` files under a folder as a table of deliveries; a file's id comes from its path."""
+    texts = spark.read.text(require_path(spark, folder), wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    return texts.selectExpr(
         "xxhash64(_metadata.file_path) AS file_id",
         "_metadata.file_name AS file_name",
         "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS delivered_at",
