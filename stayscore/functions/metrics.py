@@ -40,11 +40,6 @@ def weighted(metric: str) -> str:
     return f"({of_class(metric, 0)} * {support(0)} + {of_class(metric, 1)} * {support(1)}) / {SIZE}"
 
 
-def macro(metric: str) -> str:
-    """A class metric, averaged plainly over the classes that occur."""
-    return f"({of_class(metric, 0)} + {of_class(metric, 1)}) / (int({occurs(0)}) + int({occurs(1)}))"
-
-
 # The mean recall of the true classes that are present.
 BALANCED_ACCURACY = f"({of_class('recall', 0)} + {of_class('recall', 1)}) / (sign({support(0)}) + sign({support(1)}))"
 

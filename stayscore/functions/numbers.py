@@ -7,21 +7,18 @@ from pyspark.sql import functions as F
 
 from stayscore.functions import sql
 
-PLAIN_DECIMAL = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)\z"
-PLAIN_INTEGER = r"\A[+-]?[0-9]++\z"
+# An optional sign, then ASCII digits with at most one point.
+PLAIN_DECIMAL = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
+_PLAIN_INTEGER = r"\A[+-]?[0-9]++\z"
+_QUOTED_DECIMAL = rf"""\A"*+'*+ *+({PLAIN_DECIMAL}) *+'*+"*+\z"""
 
 # One forced decimal and enough optional ones for the smallest double.
 _ALL_DECIMALS = "concat('0.0', repeat('#', 340))"
 
 
-def plain_decimal(text: str) -> str:
-    """SQL for the double in ``text``; null unless it is an optional sign, ASCII digits and at most one point."""
-    return f"IF({text} RLIKE {sql.literal(PLAIN_DECIMAL)}, try_cast({text} AS DOUBLE), NULL)"
-
-
-def plain_integer(text: str) -> str:
-    """SQL for the 64-bit integer in ``text``; null if it is anything else."""
-    return f"IF({text} RLIKE {sql.literal(PLAIN_INTEGER)}, try_cast({text} AS BIGINT), NULL)"
+def is_plain_integer(text: str) -> str:
+    """SQL that says whether ``text`` is an optional sign and ASCII digits that fit into 64 bits."""
+    return f"({text} RLIKE {sql.literal(_PLAIN_INTEGER)} AND try_cast({text} AS BIGINT) IS NOT NULL)"
 
 
 def has_quote(text: str) -> str:
@@ -37,17 +34,13 @@ def repair_quoted_number(column: str, low: float = 1, high: float = 5, bound_unq
     unless ``bound_unquoted`` is set.
     """
     text = f"CAST({sql.ident(column)} AS STRING)"
-    value = plain_decimal(f"""btrim(btrim(btrim({text}, '"'), '\\''), ' ')""")
-    bounded = f"IF({value} >= {sql.double(low)} AND {value} <= {sql.double(high)}, {value}, NULL)"
+    value = f"try_cast(regexp_extract({text}, {sql.literal(_QUOTED_DECIMAL)}) AS DOUBLE)"
+    outside = f"({value} < {sql.double(low)} OR {value} > {sql.double(high)})"
     if bound_unquoted:
-        return F.expr(bounded)
-    # Nearly every cell is one bare digit, which needs neither trimming nor a pattern match.
-    return F.expr(
-        f"""CASE WHEN octet_length({text}) = 1 AND {text} >= '0' AND {text} <= '9'
-                 THEN CAST(ascii({text}) - ascii('0') AS DOUBLE)
-                 WHEN {has_quote(text)} THEN {bounded}
-                 ELSE {value} END"""
-    )
+        return F.expr(f"IF({outside}, NULL, {value})")
+    # Nearly every cell is one bare digit, which needs no pattern match.
+    digit = f"octet_length({text}) = 1 AND contains('0123456789', {text})"
+    return F.expr(f"IF({digit}, double(ascii({text}) - ascii('0')), IF({has_quote(text)} AND {outside}, NULL, {value}))")
 
 
 def decimal_text(value: Column) -> Column:

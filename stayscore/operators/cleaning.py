@@ -44,14 +44,9 @@ def with_target(df: DataFrame, label: str = LABEL, strict: bool = False) -> Data
     return require_columns(df, [label]).withColumn(TARGET, strict_target(text, True) if strict else lenient_target(text))
 
 
-def at_most(columns: Sequence[str], limit: str) -> dict[str, str]:
-    """For each column, SQL for "it does not exceed the column ``limit``"; null if either is missing."""
-    return {name: f"{sql.number(name)} <= {sql.number(limit)}" for name in columns}
-
-
 def check_against(df: DataFrame, limit: str, columns: Sequence[str]) -> DataFrame:
     """Add ``is_valid`` and the ``failed_columns``: those that exceed ``limit`` or cannot be compared with it."""
-    passes = at_most(columns, limit)
+    passes = {name: f"{sql.number(name)} <= {sql.number(limit)}" for name in columns}
     failures = {name: f"({condition}) IS NOT TRUE" for name, condition in passes.items()}
     return df.selectExpr(
         "*", f"({sql.all_of(passes.values())}) IS TRUE AS is_valid", f"{sql.names_where(failures)} AS failed_columns"

@@ -15,6 +15,7 @@ from stayscore.hr import TARGET
 from stayscore.operators.order_statistics import QUARTILES, OrderStatistics, column_statistics, order_statistics
 from stayscore.operators.outliers import REPORT_THRESHOLD, OutlierLimits
 from stayscore.operators.stacking import per_slot, slot_name, stack, stack_numbers, with_every_slot
+from stayscore.session import local_frame
 
 QUARTILE_NAMES = ("q1", "median", "q3")
 SCOPES = ("all", "inside")
@@ -45,28 +46,20 @@ def describe(df: DataFrame, columns: Sequence[str], statistics: Mapping[str, Ord
     )
 
 
-def approx_quartiles(
-    df: DataFrame, columns: Sequence[str], scopes: Mapping[str, str], accuracy: int = 5_000
-) -> DataFrame:
-    """Quartiles from one pass of sketches, per column and per scope, a named SQL condition on the rows.
+def approx_quartiles(df: DataFrame, columns: Sequence[str], scopes: Mapping[str, str], rank_error: float) -> DataFrame:
+    """Quartiles per column and per scope, a named SQL condition on the rows, mostly from a single scan.
 
-    The rank of a quartile is off by at most ``1 / accuracy`` of the values; counts and extremes are exact.
+    The rank of a quartile is off by at most the share ``rank_error`` of the values; counts and extremes are exact.
     """
     series = list(product(columns, scopes))
-    sketch = f"approx_percentile(value, {sql.array(QUARTILES)}, {accuracy}) AS quartiles"
-    return (
-        stack(df, [f"IF({scopes[scope]}, {sql.number(name)}, NULL)" for name, scope in series])
-        .groupBy("slot")
-        .agg(*map(F.expr, ["count(*) AS n", "min(value) AS min_value", sketch, "max(value) AS max_value"]))
-        .selectExpr(
-            slot_name(name for name, _ in series),
-            slot_name((scope for _, scope in series), "scope"),
-            "n",
-            "min_value",
-            *(f"quartiles[{index}] AS {name}" for index, name in enumerate(QUARTILE_NAMES)),
-            "max_value",
-        )
-    )
+    values = [f"IF({scopes[scope]}, {sql.number(name)}, NULL)" for name, scope in series]
+    rows = [
+        (*names, found.n, found.minimum, *found.quantiles.values(), found.maximum)
+        for names, found in zip(series, order_statistics(df, values, QUARTILES, rank_error=rank_error))
+        if found.n
+    ]
+    figures = ", ".join(f"{name} double" for name in ("min_value", *QUARTILE_NAMES, "max_value"))
+    return local_frame(df.sparkSession, rows, f"column_name string, scope string, n bigint, {figures}")
 
 
 def box_stats(df: DataFrame, columns: Sequence[str], target: str = TARGET) -> DataFrame:

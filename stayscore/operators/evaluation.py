@@ -119,28 +119,29 @@ def class_metrics(counts: DataFrame, keep: Sequence[str]) -> DataFrame:
     return counts.selectExpr(*keep, f"stack(2, {classes}) AS (class_label, {', '.join(CLASS_METRICS)})")
 
 
-def class_report_lines() -> str:
-    """SQL over confusion counts for the array of a class report's lines: occurring classes, averages and accuracy."""
+def with_class_report(counts: DataFrame) -> DataFrame:
+    """Add ``class_report``, an array with a line for each class that occurs, for the accuracy and for both averages."""
 
-    def line(label: str, formulas: Sequence[str], support: str) -> str:
-        figures = ", ".join(f"{formula} AS {metric}" for metric, formula in zip(CLASS_METRICS, formulas))
+    def line(label: str, formula: str, support: str = metrics.SIZE) -> str:
+        figures = ", ".join(f"{formula.format(metric=metric)} AS {metric}" for metric in CLASS_METRICS)
         return f"struct({sql.literal(label)} AS label, {figures}, {support} AS support)"
 
-    def class_line(label: int) -> str:
-        own = line(str(label), [metrics.of_class(metric, label) for metric in CLASS_METRICS], metrics.support(label))
-        return f"IF({metrics.occurs(label)}, array({own}), array())"
-
+    by_class = {f"_{metric}_{label}": metrics.of_class(metric, label) for metric in CLASS_METRICS for label in (0, 1)}
+    occurs, support = [metrics.occurs(0), metrics.occurs(1)], [metrics.support(0), metrics.support(1)]
+    own = [f"IF({occurs[label]}, array({line(str(label), f'_{{metric}}_{label}', support[label])}), array())" for label in (0, 1)]
     overall = [
-        line("accuracy", [metrics.ACCURACY] * len(CLASS_METRICS), metrics.SIZE),
-        line("macro avg", [metrics.macro(metric) for metric in CLASS_METRICS], metrics.SIZE),
-        line("weighted avg", [metrics.weighted(metric) for metric in CLASS_METRICS], metrics.SIZE),
+        line("accuracy", "_accuracy"),
+        line("macro avg", f"(_{{metric}}_0 + _{{metric}}_1) / IF({occurs[0]} AND {occurs[1]}, 2, 1)"),
+        line("weighted avg", "(_{metric}_0 * _support_0 + _{metric}_1 * _support_1) / (_support_0 + _support_1)"),
     ]
-    return f"concat({class_line(0)}, {class_line(1)}, array({', '.join(overall)}))"
+    helpers = by_class | {"_accuracy": metrics.ACCURACY, "_support_0": support[0], "_support_1": support[1]}
+    report = f"concat({', '.join(own)}, array({', '.join(overall)})) AS class_report"
+    return sql.with_columns(counts, helpers).selectExpr("*", report).drop(*helpers)
 
 
 def class_report(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The class report of each group, one row per line."""
-    return counts.selectExpr(*keys, f"inline({class_report_lines()})")
+    return with_class_report(counts).selectExpr(*keys, "inline_outer(class_report)")
 
 
 def _negatives_up_to(group: Sequence[str], order: str) -> str:

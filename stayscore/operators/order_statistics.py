@@ -5,9 +5,10 @@ counts the values into narrow cells on a logarithmic scale, keeping each cell's
 That settles every rank which falls into a cell of one value, so discrete columns are done. The few cells
 that still matter are then cut finer by another scan, of their columns only, until all ranks are settled.
 
-A scan is a map-side aggregation whose result has a fixed upper size, whatever the data: doubles span about
-750,000 cells, and a cell is cut into 8,192. Two or three scans are usual and five always suffice for a
-quantile. The input must give the same rows each time it is read.
+A scan is a map-side aggregation whose result has a fixed upper size, whatever the data: doubles span three
+million cells (a real column fills a few thousand), and a cell is cut into 8,192. Two scans are usual and five
+always suffice for a quantile. If a small error in rank is allowed, the first scan is usually the only one.
+The input must give the same rows each time it is read.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ from stayscore.operators.stacking import stack
 MEDIAN = (0.5,)
 QUARTILES = (0.25, 0.5, 0.75)
 
-# The logarithm of a double exceeds -746, so the product keeps the value's sign. Zero gives null, a cell of its own.
-_FIRST_CELL = "signum(value) * rint((ln(abs(value)) + 746) * 256)"
+# The logarithm of a double exceeds -746, so the product keeps the value's sign. Zero has a cell of its own.
+_FIRST_CELL = "coalesce(floor(signum(value) * (ln(abs(value)) + 746) * 1024), 0)"
 _CUTS_PER_CELL = 8192
 
 
@@ -39,6 +40,8 @@ class OrderStatistics:
     n: int
     quantiles: dict[float, float | None]
     mad: float | None = None
+    minimum: float | None = None
+    maximum: float | None = None
 
     @property
     def median(self) -> float | None:
@@ -47,19 +50,20 @@ class OrderStatistics:
 
 
 def column_statistics(
-    df: DataFrame, columns: Sequence[str], levels: Sequence[float] = MEDIAN, mad: bool = False
+    df: DataFrame, columns: Sequence[str], levels: Sequence[float] = MEDIAN, mad: bool = False, rank_error: float = 0
 ) -> dict[str, OrderStatistics]:
     """Order statistics of numeric columns, by name; null and NaN are skipped."""
-    return dict(zip(columns, order_statistics(df, [sql.number(name) for name in columns], levels, mad)))
+    return dict(zip(columns, order_statistics(df, [sql.number(name) for name in columns], levels, mad, rank_error)))
 
 
 def order_statistics(
-    df: DataFrame, series: Sequence[str], levels: Sequence[float] = MEDIAN, mad: bool = False
+    df: DataFrame, series: Sequence[str], levels: Sequence[float] = MEDIAN, mad: bool = False, rank_error: float = 0
 ) -> list[OrderStatistics]:
     """Exact, linearly interpolated quantiles of several series at once.
 
     A series is a SQL expression for a double that is null, not NaN, where there is no value. With ``mad``,
-    the median and the median absolute deviation from it are found in the same scans.
+    the median and the median absolute deviation from it are found in the same scans. With a
+    ``rank_error``, a result's rank may be off by up to that share of the values.
     """
     levels = sorted({*levels, *MEDIAN}) if mad else levels
     results = [OrderStatistics(0, dict.fromkeys(levels)) for _ in series]
@@ -67,7 +71,7 @@ def order_statistics(
     while cells:
         unsettled = {}
         for slot, known in cells.items():
-            results[slot], doubtful = _estimate(known, levels, mad)
+            results[slot], doubtful = _estimate(known, levels, mad, int(rank_error * known.n.sum()))
             if doubtful.any():
                 unsettled[slot] = doubtful
         cells = _cut_finer(df, series, cells, unsettled)
@@ -129,36 +133,40 @@ def _cut_finer(
     return finer
 
 
-def _estimate(cells: _Cells, levels: Sequence[float], mad: bool) -> tuple[OrderStatistics, np.ndarray]:
-    """Return the statistics and the cells that leave them in doubt; without such cells they are exact."""
+def _estimate(cells: _Cells, levels: Sequence[float], mad: bool, slack: int) -> tuple[OrderStatistics, np.ndarray]:
+    """Return the statistics and the cells that leave them in doubt by more than ``slack`` ranks."""
     # A cell's two ends are known values. Only those between them lie somewhere in an interval.
     lows = np.concatenate([cells.low, cells.low, cells.high])
     highs = np.concatenate([cells.high, cells.low, cells.high])
     counts = np.concatenate([np.maximum(cells.n - 2, 0), np.ones_like(cells.n), np.minimum(cells.n - 1, 1)])
 
-    brackets = {level: _bracket(lows, highs, counts, level) for level in levels}
+    brackets = {level: _bracket(lows, highs, counts, level, slack) for level in levels}
     doubtful = np.any([bracket.doubtful for bracket in brackets.values()], axis=0)
     deviation = None
     if mad:
         median = brackets[0.5]
         nearest = np.maximum(0.0, np.maximum(lows - median.high, median.low - highs))
         furthest = np.maximum(highs - median.low, median.high - lows)
-        deviation, _, also_doubtful = _bracket(nearest, furthest, counts, 0.5)
+        deviation, _, also_doubtful = _bracket(nearest, furthest, counts, 0.5, slack)
         doubtful |= also_doubtful
 
     quantiles = {level: bracket.low for level, bracket in brackets.items()}
-    statistics = OrderStatistics(int(cells.n.sum()), quantiles, deviation)
+    statistics = OrderStatistics(int(cells.n.sum()), quantiles, deviation, float(lows.min()), float(highs.max()))
     return statistics, doubtful[: len(cells.n)] & (cells.low < cells.high)
 
 
-def _bracket(lows: np.ndarray, highs: np.ndarray, counts: np.ndarray, level: float) -> _Bracket:
+def _bracket(lows: np.ndarray, highs: np.ndarray, counts: np.ndarray, level: float, slack: int) -> _Bracket:
     """Bound a quantile of values of which ``counts[i]`` are known to lie from ``lows[i]`` to ``highs[i]``."""
-    position = (int(counts.sum()) - 1) * level
-    ranks = [math.floor(position), math.ceil(position)]
-    least, most = _at_ranks(lows, counts, ranks), _at_ranks(highs, counts, ranks)
-    doubtful = (least != most) & (counts > 0) & (lows <= most[1]) & (highs >= least[0])
-    share = position - ranks[0]
-    return _Bracket(_interpolate(*least, share), _interpolate(*most, share), doubtful)
+    last = int(counts.sum()) - 1
+    below, above = math.floor(last * level), math.ceil(last * level)
+    *least, ceiling = _at_ranks(lows, counts, [below, above, min(below + slack, last)])
+    *most, floor = _at_ranks(highs, counts, [below, above, max(above - slack, 0)])
+    low, high = (_interpolate(*pair, last * level - below) for pair in (least, most))
+    if slack and floor <= ceiling:
+        # Anything from the floor to the ceiling is surely near enough.
+        estimate = min(max(_interpolate(low, high, 0.5), floor), ceiling)
+        return _Bracket(estimate, estimate, np.zeros(len(counts), bool))
+    return _Bracket(low, high, (least != most) & (counts > 0) & (lows <= most[1]) & (highs >= least[0]))
 
 
 def _at_ranks(values: np.ndarray, counts: np.ndarray, ranks: Sequence[int]) -> list[float]:

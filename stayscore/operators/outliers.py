@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stayscore.functions import sql
 from stayscore.operators.order_statistics import OrderStatistics, column_statistics
+from stayscore.operators.schema import missing_conditions
 from stayscore.operators.stacking import per_slot, slot_name, stack_numbers, with_every_slot
 from stayscore.sources.storage import Storable
 
@@ -29,9 +31,9 @@ class OutlierLimits(Storable):
     mads: dict[str, float | None]
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str]) -> OutlierLimits:
-        """Learn exact statistics for all columns in the same few scans."""
-        return cls.of(column_statistics(df, columns, mad=True))
+    def fit(cls, df: DataFrame, columns: Sequence[str], rank_error: float = 0) -> OutlierLimits:
+        """Learn the statistics of all columns in the same few scans; exactly, unless a ``rank_error`` is allowed."""
+        return cls.of(column_statistics(df, columns, mad=True, rank_error=rank_error))
 
     @classmethod
     def of(cls, statistics: Mapping[str, OrderStatistics]) -> OutlierLimits:
@@ -41,18 +43,6 @@ class OutlierLimits(Storable):
             {name: found.mad for name, found in statistics.items()},
         )
 
-    @classmethod
-    def fit_approximately(cls, df: DataFrame, columns: Sequence[str], accuracy: int = 5_000) -> OutlierLimits:
-        """Learn the statistics from two passes of sketches, each off by at most ``1 / accuracy`` in rank."""
-
-        def medians_of(term: str) -> dict[str, float | None]:
-            sketch = F.expr(f"approx_percentile({term}, 0.5, {accuracy})")
-            found = dict(stack_numbers(df, columns).groupBy("slot").agg(sketch).collect())
-            return {name: found.get(slot) for slot, name in enumerate(columns)}
-
-        medians = medians_of("value")
-        return cls(medians, medians_of(f"abs(value - {per_slot(medians.values())})"))
-
     @property
     def columns(self) -> list[str]:
         """The columns that have limits."""
@@ -74,10 +64,18 @@ class OutlierLimits(Storable):
             for name, mad in self.with_nonzero_mads().mads.items()
         }
 
-    def no_outlier(self, threshold: float = REMOVAL_THRESHOLD) -> str:
-        """SQL that holds, and is never null, where no column scores beyond ``threshold``."""
-        sizes = "".join(f", abs({score})" for score in self.z_scores().values())
-        return f"greatest(0D{sizes}) <= {sql.double(threshold)}" if sizes else "true"
+    def within(self, threshold: float = REMOVAL_THRESHOLD) -> dict[str, str]:
+        """For each column that had values, SQL that holds where its value is there and does not score beyond ``threshold``."""
+        return {
+            name: f"abs({sql.ident(name)} - {sql.double(self.medians[name])}) <= {sql.double(_furthest(mad, threshold))}"
+            for name, mad in self.with_nonzero_mads().mads.items()
+            if mad is not None
+        }
+
+    def remove_outliers(self, df: DataFrame, threshold: float = REMOVAL_THRESHOLD) -> DataFrame:
+        """Drop the rows in which any column scores beyond ``threshold``. A missing value never does."""
+        within = self.within(threshold)
+        return df.where(sql.all_of(f"{within[name]} OR {gap}" for name, gap in missing_conditions(df, within).items()))
 
     def flag(self, df: DataFrame, threshold: float = REPORT_THRESHOLD) -> DataFrame:
         """Add ``z_<column>`` and ``anomaly_<column>`` for each column."""
@@ -121,3 +119,10 @@ def outlier_summary(df: DataFrame, limits: OutlierLimits, threshold: float = REP
             "std_inside",
         )
     )
+
+
+def _furthest(mad: float, threshold: float) -> float:
+    """The largest distance from the median whose score, computed in doubles, does not exceed ``threshold``."""
+    distance = threshold * mad / NORMAL_MAD
+    nearby = (distance + steps * math.ulp(distance) / 2 for steps in range(-8, 9))
+    return max((near for near in nearby if NORMAL_MAD * near / mad <= threshold), default=distance)

@@ -8,6 +8,7 @@ slices before it are added afterwards. Where the cuts fall affects the balance o
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,13 @@ _SAMPLES_PER_SLICE = 8
 _MAX_SLICES = 32_768
 
 
+class _Fences(NamedTuple):
+    """For each large group, the sorted places at which a new slice starts; and the most that any group has."""
+
+    table: DataFrame
+    most: int
+
+
 def sliced(df: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Add the column ``SLICE``, which never falls along ``order`` within a group of ``keys``.
 
@@ -75,8 +83,8 @@ def _place(order: Sequence[str]) -> str:
     return f"struct({', '.join(f'{term} AS by_{index}' for index, term in enumerate(order))})"
 
 
-def _sample_fences(df: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int) -> DataFrame | None:
-    """For each large group, the sorted places at which a new slice starts; None if no group is large."""
+def _sample_fences(df: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int) -> _Fences | None:
+    """Take every few places of a hash sample, which only large groups have enough of; None if no group is large."""
     group = ", ".join(map(sql.ident, keys))
     chance = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
     every_few = f"(place, index) -> (index + 1) % {_SAMPLES_PER_SLICE} = 0"
@@ -91,18 +99,20 @@ def _sample_fences(df: DataFrame, keys: Sequence[str], order: Sequence[str], sli
         .where("size(_fences) > 0")
     )
     found = fences.toArrow()
-    return df.sparkSession.createDataFrame(found, fences.schema) if found.num_rows else None
+    if not found.num_rows:
+        return None
+    return _Fences(df.sparkSession.createDataFrame(found, fences.schema), max(map(len, found["_fences"])))
 
 
 def _assign_slices(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], fences: DataFrame | None, how: str = "left"
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], fences: _Fences | None, how: str = "left"
 ) -> DataFrame:
     """Count the fences at or before each row by a binary search, unrolled so that it compiles."""
     rows = df.selectExpr("*", f"0 AS {SLICE}")
     if fences is None:
         return rows
-    rows = _join_small(rows, fences, keys, how).selectExpr("*", f"{_place(order)} AS _place")
-    for power in reversed(range(_MAX_SLICES.bit_length())):
+    rows = _join_small(rows, fences.table, keys, how).selectExpr("*", f"{_place(order)} AS _place")
+    for power in reversed(range(fences.most.bit_length())):
         step = 2**power
         rows = rows.withColumn(SLICE, F.expr(f"{SLICE} + IF(get(_fences, {SLICE} + {step - 1}) <= _place, {step}, 0)"))
     return rows.drop("_fences", "_place")

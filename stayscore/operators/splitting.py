@@ -7,7 +7,7 @@ become the cuts. Finding them reads two columns and shuffles no rows; applying t
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -60,18 +60,21 @@ def assign_folds(df: DataFrame, key: str, folds: int, among: str = "true", seed:
     return stratify(df, key, FOLD, dict.fromkeys(range(folds), 1), among, seed=seed)
 
 
-def write_sets(df: DataFrame, folder: str, name: str = "sets") -> DataFrame:
+def write_sets(
+    df: DataFrame, folder: str, name: str = "sets", widen: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
     """Store split rows in one pass as ``<name>/split=train`` and so on, and return them as stored.
 
-    Each set can be read alone, even an empty one. Their sizes are counted on the way and logged.
+    Each set can be read alone, even an empty one. Their sizes are counted on the way and logged. Each task sorts
+    its rows by set, so a projection that adds many columns is best passed as ``widen``, which comes after that.
     """
     sizes = Observation()
     counted = df.observe(sizes, *(F.expr(f"count_if({SPLIT} = '{part}') AS {part}") for part in SHARES))
-    stored = write_table(counted, folder, name, partition_by=[SPLIT])
+    stored = write_table(widen(counted.sortWithinPartitions(SPLIT)), folder, name, partition_by=[SPLIT])
     log.info("Rows per set: %s", sizes.get)
     for part in SHARES:
         if not exists(df.sparkSession, f"{folder}/{name}/{SPLIT}={part}"):
-            write_table(df.drop(SPLIT).limit(0), f"{folder}/{name}", f"{SPLIT}={part}")
+            write_table(widen(df).drop(SPLIT).limit(0), f"{folder}/{name}", f"{SPLIT}={part}")
     return stored
 
 

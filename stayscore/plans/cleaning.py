@@ -13,7 +13,7 @@ from stayscore import hr
 from stayscore.functions import sql
 from stayscore.functions.labels import NO, YES
 from stayscore.functions.numbers import repair_quoted_number
-from stayscore.operators.cleaning import Rules, at_most, drop_sparse, keep_rows, step_counts, with_target
+from stayscore.operators.cleaning import Rules, drop_sparse, keep_rows, step_counts, with_target
 from stayscore.operators.imputation import Imputer, require_same_shape
 from stayscore.operators.outliers import OutlierLimits
 from stayscore.operators.profiling import values_outside
@@ -40,9 +40,13 @@ def with_numeric_satisfaction(df: DataFrame) -> DataFrame:
 
 
 def row_rules(limits: OutlierLimits) -> Rules:
-    """What a filled row must meet to be kept, in order."""
-    consistent = sql.all_of(at_most(hr.TENURE_SPANS, hr.TENURE).values())
-    return ELIGIBILITY | {"no_outlier": limits.no_outlier(), "consistent": consistent}
+    """What a filled row must meet to be kept, in order.
+
+    Filled rows have no NaN, so plain comparisons do. That keeps the code generated for a scan with all fills
+    and rules short enough for the JIT compiler, which makes it several times faster.
+    """
+    consistent = sql.all_of(f"{span} <= {hr.TENURE}" for span in hr.TENURE_SPANS)
+    return ELIGIBILITY | {"no_outlier": sql.all_of(limits.within().values()), "consistent": consistent}
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ from stayscore.operators.encoding import OneHotEncoder
 from stayscore.operators.scaling import Scaler
 from stayscore.plans.hr_features import NUMERIC_COLUMNS, SURVEY_ANSWERS, TEXT_COLUMNS, fit_features, with_survey_fields
 from stayscore.plans.prepare import SURVEY_TEXTS, clean_unique_sheet
-from stayscore.session import in_parallel
+from stayscore.session import cached, in_parallel
 from stayscore.sources.run_store import RunStore
 from stayscore.sources.storage import write_table, write_tables
 
@@ -28,10 +28,12 @@ def explore(store: RunStore, sheet: str, folder: str) -> tuple[DataFrame, OneHot
     and ``one_hot_mapping``. The scaler is stored as a run.
     """
     spark = store.spark
-    clean = clean_unique_sheet(spark, sheet, [name for name in hr.NUMBERS if name not in hr.ORDINALS]).clean
-    featured = sql.select(fit_features(clean).transform(clean), [hr.EMPLOYEE_ID, hr.TARGET, *SCALED_COLUMNS, *ENCODED_COLUMNS])
-    levelled = featured.withColumns({name: decimal_text(F.col(name)) for name in hr.ORDINALS})
-    rows = write_table(with_survey_fields(levelled), folder, "unencoded")
+    cleaning = clean_unique_sheet(spark, sheet, [name for name in hr.NUMBERS if name not in hr.ORDINALS])
+    with cached(cleaning.clean) as clean:
+        featured = fit_features(clean).transform(clean)
+        levelled = featured.withColumns({name: decimal_text(F.col(name)) for name in hr.ORDINALS})
+        ordered = sql.select(levelled, [hr.EMPLOYEE_ID, hr.TARGET, *SCALED_COLUMNS, *ENCODED_COLUMNS])
+        rows = write_table(with_survey_fields(ordered), folder, "unencoded")
 
     reports = {
         "correlations": correlations(rows, [*SCALED_COLUMNS, hr.TARGET]),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayscore import hr
 from stayscore.functions import sql
+from stayscore.operators.cleaning import keep_rows
 from stayscore.operators.encoding import OneHotEncoder
 from stayscore.operators.features import FeatureSet
 from stayscore.operators.imputation import Imputer
@@ -63,16 +64,15 @@ class Preparation:
         )
 
 
-def write_feature_report(cleaning: Cleaning, folder: str) -> tuple[DataFrame, FeatureSet]:
+def write_feature_report(clean: DataFrame, folder: str) -> tuple[DataFrame, FeatureSet]:
     """Store the clean rows with the standard features as report data; return it and the fitted features."""
-    features = fit_features(cleaning.clean)
-    return write_table(features.transform(cleaning.clean), folder, REPORT_DATA["post"]), features
+    features = fit_features(clean)
+    return write_table(features.transform(clean), folder, REPORT_DATA["post"]), features
 
 
 def write_report_data(cleaning: Cleaning, folder: str) -> tuple[DataFrame, FeatureSet]:
-    """Store both report data sets and the cleaning reports; return as ``write_feature_report`` does."""
-    actions = [lambda: write_feature_report(cleaning, folder), lambda: cleaning.write_report(folder)]
-    return in_parallel(cleaning.raw.sparkSession, actions)[0]
+    """Store the cleaning reports and both report data sets, the second made from the first; return the second."""
+    return write_feature_report(keep_rows(cleaning.write_report(folder), cleaning.rules), folder)
 
 
 def clean_unique_sheet(spark: SparkSession, sheet: str, outlier_columns: Sequence[str] = hr.NUMBERS) -> Cleaning:
@@ -98,7 +98,7 @@ def prepare(spark: SparkSession, sheet: str, folder: str, seed: int = hr.SEED) -
     preparation = Preparation(Imputer(cleaning.imputer.medians, feature_modes), features, encoder)
     sets, _ = in_parallel(
         spark,
-        [lambda: write_sets(encoder.transform(split), folder), lambda: preparation.save(spark, f"{folder}/{PREPARATION}")],
+        [lambda: write_sets(split, folder, widen=encoder.transform), lambda: preparation.save(spark, f"{folder}/{PREPARATION}")],
     )
     return sets, preparation
 

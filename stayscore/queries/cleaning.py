@@ -75,7 +75,7 @@ def modified_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures of the employees who are an outlier in none of them."""
     measures = _measures(spark, data_dir)
-    kept = measures.where(OutlierLimits.fit(measures, hr.MEASURES).no_outlier())
+    kept = OutlierLimits.fit(measures, hr.MEASURES).remove_outliers(measures)
     return sql.with_columns(kept, {name: sql.number(name) for name in hr.MEASURES})
 
 

@@ -12,7 +12,7 @@ from stayscore.plans.cleaning import CLEAN_COLUMNS, Cleaning, with_numeric_satis
 from stayscore.plans.hr_features import fit_features, with_survey_fields
 from stayscore.plans.prepare import write_feature_report
 from stayscore.plans.score import distinct_requests
-from stayscore.session import work_folder
+from stayscore.session import cached, work_folder
 from stayscore.sources.storage import write_table
 from stayscore.sources.tables import read_table
 
@@ -55,8 +55,8 @@ def random_survey_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_data_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second report data set, as stored: the cleaned employees with the standard features."""
-    cleaning = Cleaning.fit(read_table(spark, data_dir, "employees"))
-    stored, features = write_feature_report(cleaning, work_folder(spark, "report-data"))
+    with cached(Cleaning.fit(read_table(spark, data_dir, "employees")).clean) as clean:
+        stored, features = write_feature_report(clean, work_folder(spark, "report-data"))
     return sql.select(stored, [*CLEAN_COLUMNS, *features.added])
 
 

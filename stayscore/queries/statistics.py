@@ -10,8 +10,12 @@ from stayscore.operators.cleaning import with_target
 from stayscore.operators.outliers import REMOVAL_THRESHOLD, OutlierLimits
 from stayscore.plans.cleaning import Cleaning
 from stayscore.plans.hr_features import NUMERIC_COLUMNS, TEXT_COLUMNS, fit_features
+from stayscore.session import cached, local_frame
 from stayscore.sources.tables import read_table
 
+# The share of the values by which an approximate quantile's rank may be off.
+RANK_ERROR = 0.001
+
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of the measures and the bonus."""
@@ -25,9 +29,9 @@ def outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bounds for outlier removal from sketched medians, and the exact counts beyond them."""
+    """The bounds for outlier removal from approximate medians, and the exact counts beyond them."""
     employees = read_table(spark, data_dir, "employees")
-    limits = OutlierLimits.fit_approximately(employees, hr.MEASURES).with_nonzero_mads()
+    limits = OutlierLimits.fit(employees, hr.MEASURES, RANK_ERROR).with_nonzero_mads()
     summary = outliers.outlier_summary(employees, limits, REMOVAL_THRESHOLD)
     return summary.where("n > 0").drop("mean", "std", "mean_inside", "std_inside")
 
@@ -48,9 +52,9 @@ def box_stats_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each measure's quartiles for everyone, leavers and stayers, from a single pass."""
+    """Each measure's approximate quartiles for everyone, for leavers and for stayers."""
     scopes = {"all": "true", "left": f"{hr.TARGET} = 1", "stayed": f"{hr.TARGET} = 0"}
-    return distributions.approx_quartiles(_labelled(spark, data_dir), hr.MEASURES, scopes)
+    return distributions.approx_quartiles(_labelled(spark, data_dir), hr.MEASURES, scopes, RANK_ERROR)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +74,9 @@ def chi_square_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column of the cleaned sheet with its engineered features, tested against leaving."""
-    clean = Cleaning.fit(read_table(spark, data_dir, "employees")).clean
-    return association.screen_features(fit_features(clean).transform(clean), [*NUMERIC_COLUMNS, *TEXT_COLUMNS])
+    with cached(Cleaning.fit(read_table(spark, data_dir, "employees")).clean) as clean:
+        tests = association.screen_features(fit_features(clean).transform(clean), [*NUMERIC_COLUMNS, *TEXT_COLUMNS])
+        return local_frame(spark, tests.collect(), tests.schema)
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:

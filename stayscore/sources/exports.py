@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscore.functions import sql
-from stayscore.functions.numbers import plain_decimal, plain_integer
+from stayscore.functions.numbers import PLAIN_DECIMAL, is_plain_integer
 from stayscore.hr import EMPLOYEE_ID, LABEL
 from stayscore.sources.storage import require_path
 from stayscore.sources.tables import SHEET_COLUMNS
@@ -22,7 +22,8 @@ STATUSES = ("ok", "bad_shape", "bad_number")
 
 # A comma and the field after it. Commas between quotes belong to the field; nothing backtracks.
 _NEXT_FIELD = r',((?:[^,"]++|"[^"]*+"?+)*+)'
-_PARSERS = {"double": plain_decimal, "bigint": plain_integer}
+# All decimal fields of a line are checked in one match, joined by the one character that no field can hold.
+_DECIMAL_LINES = rf"\A(?:{PLAIN_DECIMAL}(?:\n|\z))*+\z"
 
 
 class SortedLines(NamedTuple):
@@ -51,25 +52,23 @@ def parse_lines(files: DataFrame, columns: Mapping[str, str] = SHEET_COLUMNS, ke
     with null for empty and absent fields; bad lines have only their text. With ``keep_headers`` each file, even
     an empty one, also has a row for line 1, without a status.
     """
-    texts = {name: f"_text_{index}" for index, name in enumerate(columns)}
-    located = (
-        _lines(files, {"_places": f"array({', '.join(map(_place, columns))})"})
-        .where("is_data OR line_no = 1" if keep_headers else "is_data")
-        .selectExpr("*", *(f"get(fields, _places[{index}]) AS _raw_{index}" for index in range(len(columns))))
-        .selectExpr("*", *(f"{_cell(f'_raw_{index}')} AS {text}" for index, text in enumerate(texts.values())))
-    )
-    numbers = {name: _PARSERS[kind](texts[name]) for name, kind in columns.items() if kind != "string"}
-    readable = sql.all_of(f"{texts[name]} IS NULL OR {sql.ident(name)} IS NOT NULL" for name in numbers)
-    status = f"CASE WHEN NOT fits THEN 'bad_shape' WHEN {readable} THEN 'ok' ELSE 'bad_number' END"
+    cells = {name: f"get(cells, {index})" for index, name in enumerate(columns)}
+    decimals = "".join(f", {cells[name]}" for name, kind in columns.items() if kind == "double")
+    checks = [rf"concat_ws('\n'{decimals}) RLIKE {sql.literal(_DECIMAL_LINES)}"]
+    checks += [f"{cells[name]} IS NULL OR {is_plain_integer(cells[name])}" for name, kind in columns.items() if kind == "bigint"]
+    status = f"CASE WHEN NOT fits THEN 'bad_shape' WHEN {sql.all_of(checks)} THEN 'ok' ELSE 'bad_number' END"
     return (
-        sql.with_columns(located, texts | numbers)
+        _lines(files, {"places": f"array({', '.join(map(_place, columns))})"})
+        .where("is_data OR line_no = 1" if keep_headers else "is_data")
+        .selectExpr("*", "transform(places, place -> nullif(get(fields, place), '')) AS cells")
         .selectExpr("*", f"IF(is_data, {status}, NULL) AS status")
+        .withColumn("cells", F.expr("IF(status = 'ok', cells, NULL)"))
         .selectExpr(
             "file_id",
             "line_no",
             "status",
             "IF(status = 'ok', NULL, line) AS line",
-            *(f"IF(status = 'ok', {name}, NULL) AS {name}" for name in map(sql.ident, columns)),
+            *(f"CAST({cells[name]} AS {kind}) AS {sql.ident(name)}" for name, kind in columns.items()),
         )
     )
 
@@ -93,8 +92,7 @@ def audit_files(files: DataFrame) -> DataFrame:
     }
     per_id = (
         _lines(files, facts)
-        .selectExpr("*", "IF(is_data AND fits, get(fields, id_place), NULL) AS raw_id")
-        .groupBy("file_id", *facts, F.expr(_cell("raw_id")))
+        .groupBy("file_id", *facts, F.expr("IF(is_data AND fits, get(fields, id_place), NULL)"))
         .agg(F.expr("count_if(is_data AND fits) AS n_rows"), F.expr("count_if(is_data AND NOT fits) AS n_bad_shape"))
     )
     return (
@@ -115,11 +113,10 @@ def audit_files(files: DataFrame) -> DataFrame:
 def _lines(files: DataFrame, facts: Mapping[str, str]) -> DataFrame:
     """Every line of every file, at least one, with its ``fields`` and the ``facts`` taken from the file's ``header``."""
     first_line = r"regexp_extract(text, '\\A([^\\n]*?)(?:\\r?\\n|\\z)', 1)"
-    header = f"transform({_fields(first_line)}, name -> {_unquoted('name')})"
     quotes = """octet_length(line) - octet_length(replace(line, '"'))"""
     return (
         files.selectExpr("file_id", "coalesce(csv_text, '') AS text")
-        .selectExpr("*", f"IF(text = '', array(), {header}) AS header")
+        .selectExpr("*", f"IF(text = '', array(), {_fields(first_line)}) AS header")
         .selectExpr("file_id", "text", "size(header) AS width", *(f"{fact} AS {name}" for name, fact in facts.items()))
         .selectExpr("file_id", "width", *facts, r"posexplode(split(replace(text, '\r\n', '\n'), '\n')) AS (index, line)")
         .selectExpr("*", "index + 1 AS line_no", "index > 0 AND line != '' AS is_data", f"{_fields('line')} AS fields")
@@ -128,17 +125,11 @@ def _lines(files: DataFrame, facts: Mapping[str, str]) -> DataFrame:
 
 
 def _fields(line: str) -> str:
+    """SQL for the fields of a line, without their quotes. Most lines have none and only need splitting."""
+    inner = """replace(substring(field, 2, length(field) - 2), '""', '"')"""
+    unquoted = f"""field -> IF(startswith(field, '"') AND endswith(field, '"'), {inner}, field)"""
     quoted = f"regexp_extract_all(',' || {line}, {sql.literal(_NEXT_FIELD)}, 1)"
-    return f"""IF(contains({line}, '"'), {quoted}, split({line}, ','))"""
-
-
-def _unquoted(field: str) -> str:
-    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""IF(startswith({field}, '"') AND endswith({field}, '"'), {inner}, {field})"""
-
-
-def _cell(field: str) -> str:
-    return f"""IF({field} IN ('', '""'), NULL, {_unquoted(field)})"""
+    return f"""IF(contains({line}, '"'), transform({quoted}, {unquoted}), split({line}, ','))"""
 
 
 def _place(column: str) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stayscore.functions import sql
 from stayscore.functions.labels import YES
 from stayscore.hr import LABEL
+from stayscore.session import spread
 from stayscore.sources.exports import STATUSES, parse_lines, sort_lines
 from stayscore.streaming.job import StreamJob, append_job
 
@@ -19,7 +20,11 @@ def export_ingest(files: DataFrame, folder: str) -> StreamJob:
         "quarantine": lambda lines: sort_lines(lines).quarantined,
         "tally": _tally,
     }
-    return append_job(parse_lines(files, keep_headers=True), folder, tables, lambda _lines, _quarantine, tally: tally)
+    return append_job(files, folder, tables, lambda _lines, _quarantine, tally: tally, _parse)
+
+
+def _parse(files: DataFrame) -> DataFrame:
+    return parse_lines(spread(files), keep_headers=True)
 
 
 def _tally(lines: DataFrame) -> DataFrame:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stayscore.session import in_parallel
+from stayscore.session import cached, in_parallel
 from stayscore.sources.storage import require_path
 from stayscore.sources.tables import TABLES, ddl, table_path
 from stayscore.streaming.sinks import AppendTable, KeyedTable
@@ -23,6 +25,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -48,18 +51,21 @@ class StreamJob:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the stream, with the arguments of ``DataStreamWriter.trigger``."""
-        conf = self.rows.sparkSession.conf
+        spark = self.rows.sparkSession
         writer = self.rows.writeStream.outputMode("update").foreachBatch(self.store)
         writer = writer.trigger(**trigger) if trigger else writer
+        # Adaptive execution does not resize the partitions of state, so by default there is one per core.
+        defaults = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
         # A query copies the session's settings when it starts, so they need to hold only for that moment.
-        unset = [key for key in _STATE_SETTINGS if conf.get(key, None) is None]
-        try:
-            for key in unset:
-                conf.set(key, _STATE_SETTINGS[key])
-            return writer.option("checkpointLocation", f"{self.folder}/progress").start()
-        finally:
-            for key in unset:
-                conf.unset(key)
+        with _STARTING:
+            unset = [key for key in defaults if spark.conf.get(key, None) is None]
+            try:
+                for key in unset:
+                    spark.conf.set(key, defaults[key])
+                return writer.option("checkpointLocation", f"{self.folder}/progress").start()
+            finally:
+                for key in unset:
+                    spark.conf.unset(key)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived and return the result."""
@@ -72,18 +78,19 @@ def append_job(
     folder: str,
     tables: Mapping[str, Callable[[DataFrame], DataFrame]],
     result: Callable[..., DataFrame],
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamJob:
-    """Append to each named table in ``folder`` what its function makes of a batch; ``result`` gets the tables in order."""
+    """Append to each named table in ``folder`` what its function makes of a batch; ``result`` gets the tables in order.
+
+    ``prepare`` is work on the batch that all tables share.
+    """
     spark = rows.sparkSession
-    sinks = [(AppendTable(spark, f"{folder}/{name}", derive(rows).schema), derive) for name, derive in tables.items()]
+    prepared = prepare(rows)
+    sinks = [(AppendTable(spark, f"{folder}/{name}", derive(prepared).schema), derive) for name, derive in tables.items()]
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        if len(sinks) > 1:
-            batch.persist()
-        try:
-            in_parallel(spark, [partial(table.append, derive(batch), batch_id) for table, derive in sinks])
-        finally:
-            batch.unpersist()
+        with (cached if len(sinks) > 1 else nullcontext)(prepare(batch)) as shared:
+            in_parallel(spark, [partial(table.append, derive(shared), batch_id) for table, derive in sinks])
 
     return StreamJob(rows, store, lambda: result(*(table.read() for table, _ in sinks)), folder)
 

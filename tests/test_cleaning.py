@@ -79,15 +79,15 @@ def test_modified_z_scores(spark):
     limits = OutlierLimits.fit(df, ["x"])
     assert column_of(limits.flag(df), "z_x") == pytest.approx([-1.349, -0.6745, 0, 0.6745, 65.4265, None])
     assert column_of(limits.flag(df, threshold=0.6745), "anomaly_x") == [True, False, False, False, True, False]
-    assert column_of(df.where(limits.no_outlier()), "x") == [1, 2, 3, 4, None]
+    assert column_of(limits.remove_outliers(df), "x") == [1, 2, 3, 4, None]
 
 
 def test_a_zero_mad_marks_every_other_value_unless_the_column_is_left_out(spark):
     df = local_frame(spark, [(3,), (3,), (3,), (4,)], "x int")
     limits = OutlierLimits.fit(df, ["x"])
     assert column_of(limits.flag(df), "z_x")[-1] == pytest.approx(6.745e9)
-    assert df.where(limits.no_outlier()).count() == 3
-    assert df.where(limits.without_zero_mads().no_outlier()).count() == 4
+    assert limits.remove_outliers(df).count() == 3
+    assert limits.without_zero_mads().remove_outliers(df).count() == 4
 
 
 def test_columns_of_other_types_are_refused(spark):

@@ -9,6 +9,7 @@ import pytest
 from stayscore.operators import order_statistics
 from stayscore.operators.order_statistics import OrderStatistics, column_statistics
 from stayscore.session import local_frame
+from tests.helpers import near_rank
 
 LEVELS = (0.0, 0.25, 0.5, 0.7, 1.0)
 
@@ -40,11 +41,20 @@ def test_quantiles_and_mad_are_exact(spark, n):
         assert list(found[name].quantiles.values()) == pytest.approx(np.quantile(values, LEVELS), rel=1e-15, abs=0), name
 
 
+def test_an_allowed_rank_error_is_kept(spark):
+    columns = hard_columns(20_000)
+    found = column_statistics(spark.createDataFrame(pa.table(columns)), list(columns), LEVELS, mad=True, rank_error=0.001)
+    for name, raw in columns.items():
+        values = raw[~np.isnan(raw)]
+        assert all(near_rank(values, found[name].quantiles[level], level) for level in LEVELS), name
+        assert near_rank(abs(values - found[name].median), found[name].mad, 0.5), name
+
+
 def test_a_column_without_values_has_no_statistics(spark):
     df = local_frame(spark, [(None, 1), (float("nan"), 2)], "a double, b int")
     assert column_statistics(df, ["a", "b"], mad=True) == {
         "a": OrderStatistics(0, {0.5: None}, None),
-        "b": OrderStatistics(2, {0.5: 1.5}, 0.5),
+        "b": OrderStatistics(2, {0.5: 1.5}, 0.5, 1, 2),
     }
 
 

@@ -8,7 +8,7 @@ import pytest
 from stayscore.operators import association, distributions
 from stayscore.queries import evaluation, statistics
 from stayscore.session import local_frame
-from tests.helpers import area_under_curve, read_pandas, rows_of
+from tests.helpers import area_under_curve, near_rank, read_pandas, rows_of
 
 
 @pytest.fixture(params=["small_data", "awkward_data", "degenerate_data"])
@@ -16,10 +16,6 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def near_rank(values, estimate, level, error=0.001):
-    return (values < estimate).sum() <= (level + error) * len(values) + 1 and (values <= estimate).sum() >= (level - error) * len(values) - 1
-
-
 def test_describe(spark):
     df = local_frame(spark, [(value,) for value in (1, 2, 3, 4, None)], "x int")
     assert rows_of(distributions.describe(df, ["x"]))[0][1:] == pytest.approx((4, 2.5, 1.290994, 1, 1.75, 2.5, 3.25, 4))
@@ -59,7 +55,7 @@ def test_densities_are_close_to_the_sum_over_all_values(spark, data_dir):
                 assert np.allclose(curve.density, exact, rtol=0.005, atol=1e-5 / bandwidth)
 
 
-def test_sketched_quartiles_are_near_their_ranks(spark, data_dir):
+def test_approximate_quartiles_are_near_their_ranks(spark, data_dir):
     employees = read_pandas(data_dir, "employees")
     scopes = {"all": employees, "left": employees[employees.attrition == "Yes"], "stayed": employees[employees.attrition != "Yes"]}
     rows = statistics.approx_quartiles(spark, data_dir).collect()
@@ -70,7 +66,7 @@ def test_sketched_quartiles_are_near_their_ranks(spark, data_dir):
         assert near_rank(values, row.q1, 0.25) and near_rank(values, row.median, 0.5) and near_rank(values, row.q3, 0.75)
 
 
-def test_sketched_outlier_bounds_are_near_their_ranks_and_counted_exactly(spark, data_dir):
+def test_approximate_outlier_bounds_are_near_their_ranks_and_counted_exactly(spark, data_dir):
     employees = read_pandas(data_dir, "employees")
     rows = statistics.approx_outlier_bounds(spark, data_dir).collect()
     assert len(rows) == employees.iloc[:, 1:11].notna().any().sum()
