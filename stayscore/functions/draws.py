@@ -5,6 +5,7 @@ Unlike ``rand()``, they come out the same under any partitioning and when a lost
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Mapping
 from itertools import accumulate
 
@@ -13,8 +14,8 @@ from stayscore.functions import sql
 
 def uniform(key: str, purpose: str, seed: int) -> str:
     """SQL for a number in [0, 1). Draws for different purposes or seeds are independent."""
-    hashed = f"xxhash64({sql.literal(f'{purpose}:{seed}')}, xxhash64({sql.ident(key)}))"
-    return f"(shiftrightunsigned({hashed}, 11) / {sql.double(2**53)})"
+    hashed = f"xxhash64({sql.ident(key)}, {zlib.crc32(f'{purpose}:{seed}'.encode())}L)"
+    return f"(shiftrightunsigned({hashed}, 11) * {sql.double(2**-53)})"
 
 
 def choice(key: str, purpose: str, seed: int, chances: Mapping[sql.Scalar, float]) -> str:

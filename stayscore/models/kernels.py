@@ -41,16 +41,19 @@ class Nodes(NamedTuple):
 def leaf_sums(nodes: Nodes, batch: np.ndarray) -> np.ndarray:
     """For each row, the sum of the leaves it reaches."""
     n_rows = batch.shape[1]
-    cells, sums = batch.ravel(), np.zeros(n_rows)
+    cells, rows, sums = batch.ravel(), np.arange(n_rows), np.zeros(n_rows)
+    # A leaf leads back to itself, so all rows can take the same number of steps.
+    inner = nodes.feature >= 0
+    children = np.where(inner, [nodes.no, nodes.yes], np.arange(len(inner))).T.ravel()
+    offsets = np.where(inner, nodes.feature, 0) * n_rows
+    only_thresholds = np.isinf(nodes.low).all() and not np.isnan(cells).any()
     for root in nodes.roots():
-        rows, at = np.arange(n_rows), np.full(n_rows, root)
-        while len(rows):
-            feature = nodes.feature[at]
-            arrived = feature < 0
-            if arrived.any():
-                sums[rows[arrived]] += nodes.value[at[arrived]]
-                rows, at, feature = rows[~arrived], at[~arrived], feature[~arrived]
-            at = np.where(nodes.goes_yes(at, cells[feature * n_rows + rows]), nodes.yes[at], nodes.no[at])
+        at, level = np.full(n_rows, root), np.array([root])
+        while len(level := level[inner[level]]):
+            values = cells[offsets[at] + rows]
+            at = children[2 * at + (values < nodes.high[at] if only_thresholds else nodes.goes_yes(at, values))]
+            level = np.concatenate([nodes.yes[level], nodes.no[level]])
+        sums += nodes.value[at]
     return sums
 
 

@@ -18,7 +18,7 @@ from stayscore.operators.imputation import Imputer, require_same_shape
 from stayscore.operators.outliers import OutlierLimits
 from stayscore.operators.profiling import values_outside
 from stayscore.operators.schema import columns_of_type, require_columns
-from stayscore.session import in_parallel
+from stayscore.session import in_parallel, spread
 from stayscore.sources.storage import write_table
 from stayscore.sources.tables import SHEET_COLUMNS
 
@@ -107,7 +107,7 @@ class Cleaning:
         stored, steps, _ = in_parallel(
             self.raw.sparkSession,
             [
-                lambda: write_table(self.eligible, folder, REPORT_DATA["pre"]),
+                lambda: write_table(spread(self.eligible), folder, REPORT_DATA["pre"]),
                 lambda: write_table(self.step_counts(), folder, "cleaning_steps").collect(),
                 lambda: write_table(values_outside(self.raw, hr.LABEL, [YES, NO]), folder, "unexpected_labels"),
             ],

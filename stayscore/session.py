@@ -70,7 +70,7 @@ def spread(df: DataFrame) -> DataFrame:
     A large input already has enough partitions and is not shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.isStreaming or df.rdd.getNumPartitions() >= cores else df.repartition(cores)
+    return df if df.isStreaming or 2 * df.rdd.getNumPartitions() > cores else df.repartition(cores)
 
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
