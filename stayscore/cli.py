@@ -59,7 +59,11 @@ _ARGUMENTS = {
     "--output": {"required": True, "help": "folder to write to"},
     "--family": {"choices": SPACES, "default": BOOSTED_TREES},
     "--trials": {"type": int, "default": TrainingOptions.trials, "help": "number of settings to try"},
-    "--shuffles": {"type": int, "default": TrainingOptions.shuffles, "help": "permutation repeats; 0 skips explanations"},
+    "--shuffles": {
+        "type": int,
+        "default": TrainingOptions.shuffles,
+        "help": "permutation repeats; 0 skips explanations",
+    },
     "--adaptive": {"action": "store_true", "help": "choose later settings from the results of earlier ones"},
     "--include-validation": {"action": "store_true", "help": "refit the winner on train and validation"},
     "--cutoff": {"type": float, "help": "probability from which a row counts as a leaver"},
@@ -204,7 +208,11 @@ def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _stream_job(spark: SparkSession, options: Namespace) -> StreamJob:
     rows, name = read_stream(spark, options.data, STREAMS[options.stream]), options.stream
-    with_model = {"scoring": requests.scoring, "latest-risk": requests.latest_risk, "daily-counts": requests.daily_counts}
+    with_model = {
+        "scoring": requests.scoring,
+        "latest-risk": requests.latest_risk,
+        "daily-counts": requests.daily_counts,
+    }
     if name in with_model:
         return with_model[name](rows, SavedModel.load(RunStore(spark, options.data), options.uri), options.output)
     if name == "validation":

@@ -40,7 +40,9 @@ def repair_quoted_number(column: str, low: float = 1, high: float = 5, bound_unq
         return F.expr(f"IF({outside}, NULL, {value})")
     # Nearly every cell is one bare digit, which needs no pattern match.
     digit = f"octet_length({text}) = 1 AND contains('0123456789', {text})"
-    return F.expr(f"IF({digit}, double(ascii({text}) - ascii('0')), IF({has_quote(text)} AND {outside}, NULL, {value}))")
+    return F.expr(
+        f"IF({digit}, double(ascii({text}) - ascii('0')), IF({has_quote(text)} AND {outside}, NULL, {value}))"
+    )
 
 
 def decimal_text(value: Column) -> Column:

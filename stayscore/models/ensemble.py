@@ -73,7 +73,9 @@ class TreeEnsemble:
         on_level = ~leaf & np.isfinite(nodes.low)
         names = np.array([*self.features, None], object)[nodes.feature]
         levels = np.full(len(leaf), None)
-        levels[on_level] = [self.categories[name][int(code) - 1] for name, code in zip(names[on_level], nodes.low[on_level])]
+        levels[on_level] = [
+            self.categories[name][int(code) - 1] for name, code in zip(names[on_level], nodes.low[on_level])
+        ]
         yes, no = ((child - roots[nodes.tree]).astype("int32") for child in (nodes.yes, nodes.no))
         fields = {
             "feature": pa.array(names, pa.string()),

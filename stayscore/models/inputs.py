@@ -58,7 +58,9 @@ class ModelInputs:
         if name in self.scaler.means:
             value = self.scaler.scaled(name)
         elif name in self.level_effects:
-            pairs = ", ".join(f"{sql.literal(level)}, {sql.double(effect)}" for level, effect in self.level_effects[name].items())
+            pairs = ", ".join(
+                f"{sql.literal(level)}, {sql.double(effect)}" for level, effect in self.level_effects[name].items()
+            )
             value = f"try_element_at(map({pairs}), {sql.ident(name)})" if pairs else "NULL"
         else:
             value = f"double({sql.ident(name)})"
@@ -84,7 +86,9 @@ def _reported_kinds(rows: DataFrame, columns: Sequence[str]) -> ColumnKinds:
 def _level_effects(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict[str, float]]:
     if not columns:
         return {}
-    counts = class_counts(stack_texts(rows, columns, [TARGET])).selectExpr("slot", "value", "n_yes", "n_yes + n_no AS n")
+    counts = class_counts(stack_texts(rows, columns, [TARGET])).selectExpr(
+        "slot", "value", "n_yes", "n_yes + n_no AS n"
+    )
     frequent = counts.orderBy(F.desc("n"), "slot", "value").take(_MAX_LEVELS)
     effects = {}
     for slot, name in enumerate(columns):

@@ -87,7 +87,7 @@ def shapley_values(nodes: Nodes, batch: np.ndarray) -> np.ndarray:
 
 
 def shuffled_leaf_sums(nodes: Nodes, batch: np.ndarray, sums: np.ndarray, donors: np.ndarray) -> Iterator[np.ndarray]:
-    """For each feature in turn: the ``leaf_sums`` if every row took that feature from its donor, per line of ``donors``.
+    """For each feature and each line of ``donors``: the ``leaf_sums`` if rows took that feature from their donors.
 
     The trees can tell only a few classes of a feature's values apart. One walk works out each row's sum for
     one value of each class, and any number of shuffles are then lookups.

@@ -58,7 +58,9 @@ class Model:
             return [self.inputs.encoded(name) for name in self.ensemble.features]
         levels = self.ensemble.categories
         return [
-            f"double(array_position({sql.array(levels[name])}, {sql.ident(name)}))" if name in levels else sql.number(name)
+            f"double(array_position({sql.array(levels[name])}, {sql.ident(name)}))"
+            if name in levels
+            else sql.number(name)
             for name in self.ensemble.features
         ]
 
@@ -105,7 +107,8 @@ def _leaf_sum_sql(nodes: kernels.Nodes, inputs: list[str]) -> str:
         if nodes.feature[node] < 0:
             return sql.double(nodes.value[node])
         value, yes, no = inputs[nodes.feature[node]], subtree(nodes.yes[node]), subtree(nodes.no[node])
-        holds, fails, limit = ("=", "!=", nodes.low[node]) if np.isfinite(nodes.low[node]) else ("<", ">=", nodes.high[node])
+        on_level = np.isfinite(nodes.low[node])
+        holds, fails, limit = ("=", "!=", nodes.low[node]) if on_level else ("<", ">=", nodes.high[node])
         # A null meets no condition, so the branch for missing values comes last.
         if nodes.missing_is_yes[node]:
             return f"IF({value} {fails} {sql.double(limit)}, {no}, {yes})"

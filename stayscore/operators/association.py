@@ -1,4 +1,4 @@
-"""How columns relate to each other and to a 0/1 target: correlations, ANOVA and chi-square tests."""
+"""Tests of whether a column goes along with a 0/1 target: ANOVA for numbers, chi-square for levels."""
 
 from __future__ import annotations
 
@@ -19,36 +19,6 @@ P_VALUE_DECIMALS = 4
 SIGNIFICANCE = 0.05
 
 
-def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's ``r`` for the lower triangle and diagonal, each pair over the ``n`` rows that have both values.
-
-    ``r`` is null where either side is constant. That is decided by comparing values, because a variance of
-    equal values need not come out as exactly zero.
-    """
-    values = df.selectExpr(f"array({', '.join(map(sql.number, columns))}) AS numbers")
-    # A row of nulls gives every pair its group, even in an empty table.
-    blank = df.sparkSession.range(1, numPartitions=1).selectExpr(f"array_repeat(double(NULL), {len(columns)})")
-    return (
-        values.union(blank)
-        .selectExpr("numbers", "posexplode(numbers) AS (slot, a)")
-        .selectExpr("slot", "a", "posexplode(numbers) AS (other, b)")
-        .where("other <= slot")
-        .selectExpr("slot", "other", "IF(b IS NULL, NULL, a) AS a", "IF(a IS NULL, NULL, b) AS b")
-        .groupBy("slot", "other")
-        .agg(
-            F.expr("count(a) AS n"),
-            F.expr("min(a) < max(a) AND min(b) < max(b) AS varies"),
-            F.expr("try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b)) AS r"),
-        )
-        .selectExpr(
-            slot_name(columns, "column_a"),
-            f"{sql.array(columns)}[other] AS column_b",
-            "n",
-            "IF(varies, IF(slot = other OR abs(r) > 1, signum(r), r), NULL) AS r",
-        )
-    )
-
-
 def anova(df: DataFrame, columns: Sequence[str], target: str = TARGET) -> DataFrame:
     """Per numeric column, the one-way F test between the two classes; null if one is empty or neither varies."""
     label = sql.ident(target)
@@ -96,7 +66,8 @@ def chi_square(df: DataFrame, columns: Sequence[str], target: str = TARGET, corr
             F.expr("sum(1D / size) AS inverse_sizes"),
             F.expr("sum(n_yes * (n_yes / size)) AS squares"),
         )
-        .selectExpr("*", "int((levels - 1) * (sign(n_yes) + sign(n_no) - 1)) AS dof", "n_yes / n * (n_no / n) AS variance")
+        .selectExpr("*", "int((levels - 1) * (sign(n_yes) + sign(n_no) - 1)) AS dof")
+        .selectExpr("*", "n_yes / n * (n_no / n) AS variance")
         .selectExpr("*", f"CASE WHEN dof > 0 THEN {pearson} WHEN dof = 0 THEN 0D END AS pearson")
         .selectExpr(
             slot_name(columns),
@@ -117,7 +88,9 @@ def screen_features(df: DataFrame, columns: Sequence[str], target: str = TARGET)
         found = anova(df, kinds.numeric, target)
         tests.append(found.selectExpr("column_name", "'anova'", "n_yes + n_no", "f_statistic", "p_value"))
     if levelled:
-        tests.append(chi_square(df, levelled, target).selectExpr("column_name", "'chi_square'", "n", "statistic", "p_value"))
+        tests.append(
+            chi_square(df, levelled, target).selectExpr("column_name", "'chi_square'", "n", "statistic", "p_value")
+        )
     return (
         reduce(DataFrame.union, tests)
         .toDF("feature", "test", "n", "statistic", "p_value")

@@ -41,7 +41,8 @@ def drop_sparse(
 def with_target(df: DataFrame, label: str = LABEL, strict: bool = False) -> DataFrame:
     """Add the 0/1 target. Labels other than Yes and No count as 0, or stop the job if ``strict`` is set."""
     text = F.col(sql.ident(label))
-    return require_columns(df, [label]).withColumn(TARGET, strict_target(text, True) if strict else lenient_target(text))
+    target = strict_target(text, fail=True) if strict else lenient_target(text)
+    return require_columns(df, [label]).withColumn(TARGET, target)
 
 
 def check_against(df: DataFrame, limit: str, columns: Sequence[str]) -> DataFrame:

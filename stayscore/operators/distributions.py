@@ -26,7 +26,9 @@ _KERNEL_REACH = 6
 _FENCE_TOLERANCE = 1e-9
 
 
-def describe(df: DataFrame, columns: Sequence[str], statistics: Mapping[str, OrderStatistics] | None = None) -> DataFrame:
+def describe(
+    df: DataFrame, columns: Sequence[str], statistics: Mapping[str, OrderStatistics] | None = None
+) -> DataFrame:
     """Per column: count, mean, sample deviation, extremes and exact quartiles, from ``statistics`` if known."""
     statistics = statistics or column_statistics(df, columns, QUARTILES)
     aggregates = ["count(value) AS n", "avg(value) AS mean", "std(value) AS std"]
@@ -112,7 +114,9 @@ class Shapes:
             .selectExpr("value", "explode(array(2 * slot, IF(inside, 2 * slot + 1, NULL))) AS slot")
             .where("slot IS NOT NULL")
         )
-        measured = self._values.groupBy("slot").agg(*map(F.expr, ["count(*)", "min(value)", "max(value)", "std(value)"]))
+        measured = self._values.groupBy("slot").agg(
+            *map(F.expr, ["count(*)", "min(value)", "max(value)", "std(value)"])
+        )
         found = {slot: _Extent(*extent) for slot, *extent in measured.collect()}
         self._extents = [found.get(slot, _Extent()) for slot in range(len(self._series))]
         self._low = per_slot(extent.low for extent in self._extents)
@@ -121,7 +125,9 @@ class Shapes:
     def histograms(self, bins: int = 30) -> DataFrame:
         """Counts in equally wide bins, empty ones included. A scope with one distinct value has one bin."""
         position = f"coalesce(try_divide(value - {self._low}, {self._span}), 0D)"
-        binned = self._values.selectExpr("slot", f"int(least(floor({position} * {bins}), {bins - 1})) AS bin_no", "1 AS n")
+        binned = self._values.selectExpr(
+            "slot", f"int(least(floor({position} * {bins}), {bins - 1})) AS bin_no", "1 AS n"
+        )
         sizes = [bins if extent.low < extent.high else min(extent.n, 1) for extent in self._extents]
         return (
             binned.unionByName(self._grid(sizes, "bin_no"), allowMissingColumns=True)
@@ -150,7 +156,8 @@ class Shapes:
             self._values.where(f"{bandwidth} IS NOT NULL")
             .groupBy("slot", F.expr(f"floor((value - {self._low}) / {bandwidth} * {_CELLS_PER_BANDWIDTH})"))
             .agg(F.expr("count(*) AS n"), F.expr("avg(value) AS centre"))
-            .selectExpr("*", f"(centre - {self._low}) / {step} AS at", f"{_KERNEL_REACH} * {bandwidth} / {step} AS reach")
+            .selectExpr("*", f"(centre - {self._low}) / {step} AS at")
+            .selectExpr("*", f"{_KERNEL_REACH} * {bandwidth} / {step} AS reach")
             .selectExpr("*", "int(greatest(floor(at - reach), 0)) AS first")
             .selectExpr("*", f"explode(sequence(first, int(least(ceil(at + reach), {points - 1})))) AS point_no")
             .selectExpr("slot", "point_no", f"n * exp(-pow(({x} - centre) / {bandwidth}, 2) / 2) AS mass")

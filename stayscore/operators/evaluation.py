@@ -31,7 +31,12 @@ def tally(scores: DataFrame, keys: Sequence[str], probability: str = PROBABILITY
 
 def tallied_counts(rule: Column) -> list[Column]:
     """Aggregates that turn the rows of a ``tally`` into the four confusion counts."""
-    cells = {"tn": (~rule, "negatives"), "fp": (rule, "negatives"), "fn": (~rule, "positives"), "tp": (rule, "positives")}
+    cells = {
+        "tn": (~rule, "negatives"),
+        "fp": (rule, "negatives"),
+        "fn": (~rule, "positives"),
+        "tp": (rule, "positives"),
+    }
     return [F.sum(F.when(holds, F.expr(rows)).otherwise(0)).alias(name) for name, (holds, rows) in cells.items()]
 
 
@@ -128,7 +133,10 @@ def with_class_report(counts: DataFrame) -> DataFrame:
 
     by_class = {f"_{metric}_{label}": metrics.of_class(metric, label) for metric in CLASS_METRICS for label in (0, 1)}
     occurs, support = [metrics.occurs(0), metrics.occurs(1)], [metrics.support(0), metrics.support(1)]
-    own = [f"IF({occurs[label]}, array({line(str(label), f'_{{metric}}_{label}', support[label])}), array())" for label in (0, 1)]
+    own = [
+        f"IF({occurs[label]}, array({line(str(label), f'_{{metric}}_{label}', support[label])}), array())"
+        for label in (0, 1)
+    ]
     overall = [
         line("accuracy", "_accuracy"),
         line("macro avg", f"(_{{metric}}_0 + _{{metric}}_1) / IF({occurs[0]} AND {occurs[1]}, 2, 1)"),

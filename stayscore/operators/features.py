@@ -94,7 +94,9 @@ class FeatureSet:
             table = fitted.transform(df)
             ready = [feature for feature in waiting if set(feature.requires) <= set(table.columns)]
             if not ready:
-                fitted.missing_columns = {left.name: sorted(set(left.requires) - set(table.columns)) for left in waiting}
+                fitted.missing_columns = {
+                    left.name: sorted(set(left.requires) - set(table.columns)) for left in waiting
+                }
                 break
             in_parallel(df.sparkSession, [partial(fitted._fit_one, table, feature) for feature in ready])
             waiting = [feature for feature in waiting if feature not in ready]
@@ -140,7 +142,10 @@ class FeatureSet:
         return (
             with_every_slot(counted, len(names))
             .groupBy("slot")
-            .agg(F.expr("sum(IF(value IS NULL, coalesce(count, 0), 0)) AS n_null"), F.expr("count(value) AS n_distinct"))
+            .agg(
+                F.expr("sum(IF(value IS NULL, coalesce(count, 0), 0)) AS n_null"),
+                F.expr("count(value) AS n_distinct"),
+            )
             .selectExpr(
                 slot_name(names, "feature"),
                 f"{applied} AS applied",
@@ -163,7 +168,9 @@ class FeatureSet:
         """Load what ``save`` stored, for the same ``features``."""
 
         def restore(name: str, stored: dict | list | None) -> Statistic | None:
-            return Lookup.of(spark.read.parquet(f"{folder}/{name}"), stored["key"]) if isinstance(stored, dict) else stored
+            if isinstance(stored, dict):
+                return Lookup.of(spark.read.parquet(f"{folder}/{name}"), stored["key"])
+            return stored
 
         described = read_document(spark, f"{folder}/statistics.json")
         statistics = in_parallel(spark, [partial(restore, name, stored) for name, stored in described.items()])

@@ -60,14 +60,14 @@ class OutlierLimits(Storable):
     def z_scores(self) -> dict[str, str]:
         """SQL for the modified z-score of each column; null for a missing value."""
         return {
-            name: f"{sql.double(NORMAL_MAD)} * ({sql.number(name)} - {sql.double(self.medians[name])}) / {sql.double(mad)}"
+            name: f"{sql.double(NORMAL_MAD)} * ({sql.number(name)} - {self._median(name)}) / {sql.double(mad)}"
             for name, mad in self.with_nonzero_mads().mads.items()
         }
 
     def within(self, threshold: float = REMOVAL_THRESHOLD) -> dict[str, str]:
-        """For each column that had values, SQL that holds where its value is there and does not score beyond ``threshold``."""
+        """Per column with limits, SQL that holds where its value is there and scores no more than ``threshold``."""
         return {
-            name: f"abs({sql.ident(name)} - {sql.double(self.medians[name])}) <= {sql.double(_furthest(mad, threshold))}"
+            name: f"abs({sql.ident(name)} - {self._median(name)}) <= {sql.double(_furthest(mad, threshold))}"
             for name, mad in self.with_nonzero_mads().mads.items()
             if mad is not None
         }
@@ -92,6 +92,9 @@ class OutlierLimits(Storable):
         inside = f"abs(value - {per_slot(self.medians.values())}) <= {per_slot(self.reaches(threshold))}"
         return stack_numbers(df, self.columns).selectExpr("slot", "value", f"{inside} AS inside")
 
+    def _median(self, name: str) -> str:
+        return sql.double(self.medians[name])
+
 
 def outlier_summary(df: DataFrame, limits: OutlierLimits, threshold: float = REPORT_THRESHOLD) -> DataFrame:
     """Per column: the bounds, how many values lie beyond them, and mean and spread with and without those."""

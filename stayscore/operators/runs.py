@@ -75,8 +75,9 @@ def run_report(runs: DataFrame, params: DataFrame, metrics: DataFrame) -> DataFr
 
 
 def list_models(runs: DataFrame, metrics: DataFrame, metric: str = "f1_score") -> DataFrame:
-    """Number each experiment's ``active_runs`` from the newest, and mark the best by ``metric``; the newer wins a tie."""
-    current = current_metrics(metrics.where(F.col("metric_name") == metric)).selectExpr("run_id", "metric_value AS score")
+    """Number each experiment's ``active_runs`` from the newest; mark the best by ``metric``, on a tie the newer."""
+    entries = metrics.where(F.col("metric_name") == metric)
+    current = current_metrics(entries).selectExpr("run_id", "metric_value AS score")
     age = "timestampdiff(MICROSECOND, start_time, TIMESTAMP_NTZ '1970-01-01 00:00:00') AS age"
     aged = runs.selectExpr("experiment_id", "experiment_name", "run_id", "model_uri", age)
     best = (
@@ -111,15 +112,11 @@ def resolve_model_uris(calls: DataFrame, runs: DataFrame, experiments: DataFrame
         .selectExpr("run_id", "IF(_saved, 'ok', 'no_saved_model') AS status", "experiment_name")
     )
     named = calls.withColumn("run_id", F.expr("get(split(model_uri, '/', 3), 1)"))
+    status = """CASE WHEN model_uri IS NULL THEN 'no_uri'
+                     WHEN run_id IS NULL THEN 'malformed'
+                     ELSE coalesce(status, 'unknown_run') END"""
     # Most calls name the one model that is in use, so this join has a hot key.
-    return Lookup.of(known, "run_id").attach(named).withColumn(
-        "status",
-        F.expr(
-            """CASE WHEN model_uri IS NULL THEN 'no_uri'
-                    WHEN run_id IS NULL THEN 'malformed'
-                    ELSE coalesce(status, 'unknown_run') END"""
-        ),
-    )
+    return Lookup.of(known, "run_id").attach(named).withColumn("status", F.expr(status))
 
 
 def with_model_name(df: DataFrame, params: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayscore import hr
 from stayscore.functions import sql
-from stayscore.operators.association import correlations
+from stayscore.operators.correlation import correlations
 from stayscore.operators.distributions import QUARTILE_NAMES, Shapes, box_stats, describe
 from stayscore.operators.order_statistics import QUARTILES, column_statistics
 from stayscore.operators.outliers import OutlierLimits, outlier_summary

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from stayscore import hr
 from stayscore.functions import sql
 from stayscore.functions.numbers import decimal_text
-from stayscore.operators.association import correlations, screen_features
+from stayscore.operators.association import screen_features
+from stayscore.operators.correlation import correlations
 from stayscore.operators.encoding import OneHotEncoder
 from stayscore.operators.scaling import Scaler
 from stayscore.plans.hr_features import NUMERIC_COLUMNS, SURVEY_ANSWERS, TEXT_COLUMNS, fit_features, with_survey_fields
@@ -39,8 +40,9 @@ def explore(store: RunStore, sheet: str, folder: str) -> tuple[DataFrame, OneHot
         "correlations": correlations(rows, [*SCALED_COLUMNS, hr.TARGET]),
         "feature_tests": screen_features(rows, [*SCALED_COLUMNS, *ENCODED_COLUMNS, *SURVEY_ANSWERS]),
     }
+    texts = [*ENCODED_COLUMNS, *SURVEY_TEXTS]
     encoder, scaler = in_parallel(
-        spark, [lambda: OneHotEncoder.fit(rows, [*ENCODED_COLUMNS, *SURVEY_TEXTS]), lambda: Scaler.fit(rows, SCALED_COLUMNS)]
+        spark, [lambda: OneHotEncoder.fit(rows, texts), lambda: Scaler.fit(rows, SCALED_COLUMNS)]
     )
     stages = {
         "encoded": encoder.transform(rows),

@@ -15,6 +15,7 @@ def ingest(files: DataFrame, folder: str) -> DataFrame:
     ``<folder>/lines/status=ok`` is the typed table, and ``<folder>/quarantine`` lists the other lines with their
     text and reason. Both are replaced as a whole, so a rerun adds no duplicates.
     """
-    lines = write_table(parse_lines(spread(files.select("file_id", "csv_text"))), folder, "lines", partition_by=["status"])
+    parsed = parse_lines(spread(files.select("file_id", "csv_text")))
+    lines = write_table(parsed, folder, "lines", partition_by=["status"])
     write_table(sort_lines(lines).quarantined, folder, "quarantine")
     return lines

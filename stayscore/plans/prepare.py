@@ -78,7 +78,10 @@ def write_report_data(cleaning: Cleaning, folder: str) -> tuple[DataFrame, Featu
 def clean_unique_sheet(spark: SparkSession, sheet: str, outlier_columns: Sequence[str] = hr.NUMBERS) -> Cleaning:
     """Read and clean the sheet at this path; fail if it is missing, lacks a column or repeats an id."""
     raw = read_employees(spark, sheet)
-    return in_parallel(spark, [lambda: Cleaning.fit(raw, outlier_columns), lambda: require_unique(raw, hr.EMPLOYEE_ID)])[0]
+    cleaning, _ = in_parallel(
+        spark, [lambda: Cleaning.fit(raw, outlier_columns), lambda: require_unique(raw, hr.EMPLOYEE_ID)]
+    )
+    return cleaning
 
 
 def prepare(spark: SparkSession, sheet: str, folder: str, seed: int = hr.SEED) -> tuple[DataFrame, Preparation]:
@@ -89,16 +92,24 @@ def prepare(spark: SparkSession, sheet: str, folder: str, seed: int = hr.SEED) -
     """
     cleaning = clean_unique_sheet(spark, sheet)
     featured, features = write_report_data(cleaning, folder)
-    rows = with_survey_fields(sql.select(featured, [hr.EMPLOYEE_ID, hr.TARGET, *NUMERIC_COLUMNS, *TEXT_COLUMNS]), seed=seed)
+    rows = with_survey_fields(
+        sql.select(featured, [hr.EMPLOYEE_ID, hr.TARGET, *NUMERIC_COLUMNS, *TEXT_COLUMNS]), seed=seed
+    )
     encoder, split = in_parallel(
         spark,
-        [lambda: OneHotEncoder.fit(rows, [*TEXT_COLUMNS, *SURVEY_TEXTS]), lambda: stratify(rows, hr.EMPLOYEE_ID, seed=seed)],
+        [
+            lambda: OneHotEncoder.fit(rows, [*TEXT_COLUMNS, *SURVEY_TEXTS]),
+            lambda: stratify(rows, hr.EMPLOYEE_ID, seed=seed),
+        ],
     )
     feature_modes = {name: cleaning.imputer.modes[name] for name in hr.CATEGORIES}
     preparation = Preparation(Imputer(cleaning.imputer.medians, feature_modes), features, encoder)
     sets, _ = in_parallel(
         spark,
-        [lambda: write_sets(split, folder, widen=encoder.transform), lambda: preparation.save(spark, f"{folder}/{PREPARATION}")],
+        [
+            lambda: write_sets(split, folder, widen=encoder.transform),
+            lambda: preparation.save(spark, f"{folder}/{PREPARATION}"),
+        ],
     )
     return sets, preparation
 
@@ -115,5 +126,7 @@ def model_columns(
     return [
         name
         for name in require_columns(df, only or ()).columns
-        if name not in excluded and (survey or not name.startswith(tuple(SURVEY_ANSWERS))) and (only is None or name in only)
+        if name not in excluded
+        and (survey or not name.startswith(tuple(SURVEY_ANSWERS)))
+        and (only is None or name in only)
     ]

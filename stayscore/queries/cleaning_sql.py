@@ -18,7 +18,8 @@ _FILLS = f"""fills AS (SELECT {each("(SELECT median(@) FROM sheet) AS fill_@", M
 _FILLED = each("coalesce(r.@, fill_@) AS @", [*MEASURES, *CATEGORIES])
 
 REPAIR_QUOTED_NUMBERS = f"""
-    SELECT employee_id, job_satisfaction AS raw_value, {repaired("job_satisfaction")} AS job_satisfaction FROM employees"""
+    SELECT employee_id, job_satisfaction AS raw_value, {repaired("job_satisfaction")} AS job_satisfaction
+    FROM employees"""
 
 IMPUTE_MEDIAN_MODE = f"WITH {SHEET}, {_FILLS} SELECT employee_id, {_FILLED} FROM sheet r, fills"
 
@@ -35,7 +36,8 @@ ENCODE_TARGET = """
 
 TENURE_CONSISTENCY_CHECK = f"""
     WITH {SHEET},
-    checked AS (SELECT *, concat_ws('|', {each("if(@ <= years_at_company, NULL, '@')", TENURE_SPANS)}) AS failed FROM sheet)
+    checked AS (SELECT *, concat_ws('|', {each("if(@ <= years_at_company, NULL, '@')", TENURE_SPANS)}) AS failed
+                FROM sheet)
     SELECT employee_id, failed = '' AS is_valid, failed AS failed_columns FROM checked"""
 
 MODIFIED_ZSCORES = f"""

@@ -6,7 +6,8 @@ from stayscore.queries.shared_sql import each
 _COLUMNS = ["employee_id", *FEATURES, LABEL]
 
 _LINES = """
-    split_files AS (SELECT file_id, regexp_split_to_array(csv_text, '\\r?\\n') AS lines FROM export_files WHERE csv_text != ''),
+    split_files AS (SELECT file_id, regexp_split_to_array(csv_text, '\\r?\\n') AS lines
+                    FROM export_files WHERE csv_text != ''),
     lines AS (SELECT file_id, generate_subscripts(lines, 1)::INT AS line_no, unnest(lines) AS line FROM split_files),
     fielded AS (
         SELECT *, [if(regexp_full_match(field, '".*"'), replace(field[2:-2], '""', '"'), field)
@@ -17,7 +18,8 @@ _LINES = """
              FROM fielded JOIN headers USING (file_id) WHERE line_no > 1 AND line != '')"""
 
 JUDGED_LINES = f"""{_LINES},
-    texts AS (SELECT file_id, line_no, fits, {each("nullif(fields[list_position(header, '@')], '') AS @", _COLUMNS)} FROM body),
+    texts AS (SELECT file_id, line_no, fits, {each("nullif(fields[list_position(header, '@')], '') AS @", _COLUMNS)}
+              FROM body),
     judged AS (
         SELECT *, CASE WHEN NOT fits THEN 'bad_shape'
                        WHEN NOT regexp_full_match(employee_id, '[+-]?[0-9]+')
@@ -38,7 +40,8 @@ EXPORT_FILE_AUDIT = f"""
     tallies AS (SELECT file_id, count(*) FILTER (fits) AS good, count(*) FILTER (NOT fits) AS bad,
                        count(DISTINCT fields[list_position(header, 'employee_id')]) FILTER (fits) AS ids
                 FROM body GROUP BY 1)
-    SELECT file_id, coalesce(len(header), 0)::INT AS n_columns, coalesce(good, 0) AS n_rows, coalesce(bad, 0) AS n_bad_shape,
+    SELECT file_id, coalesce(len(header), 0)::INT AS n_columns, coalesce(good, 0) AS n_rows,
+           coalesce(bad, 0) AS n_bad_shape,
            concat_ws('|', {each("if(list_contains(header, '@'), NULL, '@')", _COLUMNS)}) AS missing_columns,
            coalesce(list_contains(header, 'attrition'), false) AS has_label,
            if(list_contains(header, 'employee_id'), coalesce(ids = good, true), NULL) AS id_unique

@@ -25,7 +25,9 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names and numbers of each employee's true one-hot columns. Stores the wide table and the mapping."""
     employees = read_table(spark, data_dir, "employees")
     encoder = OneHotEncoder.fit(employees, hr.CATEGORIES)
-    write_tables({"employees": encoder.transform(employees), "mapping": encoder.mapping(spark)}, work_folder(spark, "one-hot"))
+    write_tables(
+        {"employees": encoder.transform(employees), "mapping": encoder.mapping(spark)}, work_folder(spark, "one-hot")
+    )
     width = f"{len(encoder.indicators)} AS n_columns"
     return encoder.transform_sparse(employees).selectExpr(hr.EMPLOYEE_ID, "indicators", "positions", width)
 

@@ -19,7 +19,8 @@ _LEVELS = f"""{SHEET},
 ONE_HOT_ENCODE = f"""
     WITH {_LEVELS}
     SELECT employee_id, coalesce(string_agg(column_name || '_' || value, '|' ORDER BY place), '') AS indicators,
-           coalesce(string_agg(number, '|' ORDER BY place), '') AS positions, (SELECT count(*) FROM levels)::INT AS n_columns
+           coalesce(string_agg(number, '|' ORDER BY place), '') AS positions, (SELECT count(*)
+                                                                               FROM levels)::INT AS n_columns
     FROM {long_form("sheet", CATEGORIES, "employee_id")} LEFT JOIN levels USING (place, value) GROUP BY 1"""
 
 ENCODE_NEW_ROWS = f"""

@@ -18,7 +18,8 @@ _SWEEP = f"""{USABLE_SCORES},
 _AT_BEST = f"""WITH {_SWEEP},
     best AS (SELECT run_id, if(balanced_accuracy = 0, 0.5, threshold) AS cutoff FROM sweep
              QUALIFY row_number() OVER (
-                 PARTITION BY run_id ORDER BY tp * greatest(tn + fp, 1) + tn * greatest(tp + fn, 1) DESC, threshold_no) = 1),
+                 PARTITION BY run_id
+                 ORDER BY tp * greatest(tn + fp, 1) + tn * greatest(tp + fn, 1) DESC, threshold_no) = 1),
     {evaluated("usable JOIN best USING (run_id)", "prediction_prob >= cutoff")}"""
 
 METRICS_AT_CUTOFF = f"""
@@ -29,7 +30,8 @@ THRESHOLD_SWEEP = f"WITH {_SWEEP} SELECT * FROM sweep"
 
 BEST_THRESHOLD_METRICS = f"""
     {_AT_BEST}
-    SELECT run_id, cutoff AS threshold, {_SIX_METRICS} FROM evaluated JOIN best USING (run_id) WHERE dataset = 'validation'"""
+    SELECT run_id, cutoff AS threshold, {_SIX_METRICS}
+    FROM evaluated JOIN best USING (run_id) WHERE dataset = 'validation'"""
 
 VALIDATION_CUTOFF_ON_TEST = f"""
     {_AT_BEST}
@@ -40,7 +42,8 @@ VALIDATION_CUTOFF_ON_TEST = f"""
 
 CONFUSION_MATRICES = f"""
     {_OWN_RULE}
-    SELECT run_id, dataset, unnest([0, 0, 1, 1]) AS actual, unnest([0, 1, 0, 1]) AS predicted, unnest([tn, fp, fn, tp]) AS n
+    SELECT run_id, dataset, unnest([0, 0, 1, 1]) AS actual, unnest([0, 1, 0, 1]) AS predicted,
+           unnest([tn, fp, fn, tp]) AS n
     FROM evaluated"""
 
 CLASS_REPORTS = f"""
@@ -54,13 +57,15 @@ CLASS_REPORTS = f"""
     UNION ALL SELECT run_id, dataset, 'macro avg', avg("precision"), avg(recall), avg(f1_score), sum(support)::BIGINT
               FROM classes GROUP BY 1, 2
     UNION ALL SELECT run_id, dataset, 'weighted avg',
-                     {each('sum("@" * support) / sum(support)', ["precision", "recall", "f1_score"])}, sum(support)::BIGINT
+                     {each('sum("@" * support) / sum(support)', ["precision", "recall", "f1_score"])},
+                     sum(support)::BIGINT
               FROM classes GROUP BY 1, 2
     UNION ALL SELECT run_id, dataset, 'accuracy', accuracy, accuracy, accuracy, n FROM evaluated"""
 
 ROC_CURVE_POINTS = f"""
     {_OWN_RULE},
-    curves AS (SELECT run_id, dataset, n_0, n_1 FROM evaluated WHERE dataset IN ('train', 'validation') AND n_0 * n_1 > 0)
+    curves AS (SELECT run_id, dataset, n_0, n_1
+               FROM evaluated WHERE dataset IN ('train', 'validation') AND n_0 * n_1 > 0)
     SELECT DISTINCT run_id, dataset, dense_rank() OVER down AS point_no, prediction_prob AS threshold,
            sum(1 - target) OVER down / n_0 AS fpr, sum(target) OVER down / n_1 AS tpr
     FROM usable JOIN curves USING (run_id, dataset)

@@ -19,19 +19,22 @@ from stayscore.sources.tables import read_table
 
 def saved_model_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top inputs of every saved model by the mean gain of their splits."""
-    return explain.split_importance(read_table(spark, data_dir, "model_trees")).where(f"importance_rank <= {TOP_IMPORTANCES}")
+    ranked = explain.split_importance(read_table(spark, data_dir, "model_trees"))
+    return ranked.where(f"importance_rank <= {TOP_IMPORTANCES}")
 
 
 def permutation_importance(spark: SparkSession, data_dir: str, uri: str = CURRENT_MODEL) -> DataFrame:
     """How far the model's balanced accuracy falls when each feature is shuffled. Stores the single drops."""
-    drops = explain.permutation_drops(_model(spark, data_dir, uri), read_table(spark, data_dir, "scoring_rows"), hr.FEATURES)
+    rows = read_table(spark, data_dir, "scoring_rows")
+    drops = explain.permutation_drops(_model(spark, data_dir, uri), rows, hr.FEATURES)
     stored = write_table(drops, work_folder(spark, "permutation"), "drops")
     return explain.top_features(explain.permutation_summary(stored), "mean_drop", "drop_rank", len(hr.FEATURES))
 
 
 def shapley_values(spark: SparkSession, data_dir: str, uri: str = CURRENT_MODEL) -> DataFrame:
     """By how much each feature moves the model's log-odds for each request."""
-    return explain.shapley_values(_model(spark, data_dir, uri), _requests(spark, data_dir), hr.FEATURES, [hr.REQUEST_ID])
+    model = _model(spark, data_dir, uri)
+    return explain.shapley_values(model, _requests(spark, data_dir), hr.FEATURES, keep=[hr.REQUEST_ID])
 
 
 def shapley_summary(spark: SparkSession, data_dir: str, uri: str = CURRENT_MODEL) -> DataFrame:
@@ -41,6 +44,11 @@ def shapley_summary(spark: SparkSession, data_dir: str, uri: str = CURRENT_MODEL
     return top.selectExpr("shapley_rank", "feature", "mean_abs_shapley", "n_rows AS n_requests")
 
 
+def shapley_by_feature_value(spark: SparkSession, data_dir: str, uri: str = CURRENT_MODEL) -> DataFrame:
+    """Which values of each feature raise the risk and which lower it, over all requests."""
+    return explain.shapley_by_value(_model(spark, data_dir, uri), _requests(spark, data_dir), hr.FEATURES)
+
+
 def _model(spark: SparkSession, data_dir: str, uri: str) -> Model:
     return SavedModel.load(RunStore(spark, data_dir), uri).model
 

@@ -48,7 +48,8 @@ def _exploration(dataset: str, table: str, numbers: Sequence[str], texts: Sequen
             SELECT column_name, target::VARCHAR, ['q1', 'median', 'q3'], [{quartiles}]
             FROM {long_form(table, numbers)} GROUP BY 1, 2
             UNION ALL
-            SELECT column_name, value, ['count', 'yes_pct', 'no_pct'], [count(*), 100 * avg(target), 100 * avg(1 - target)]
+            SELECT column_name, value, ['count', 'yes_pct', 'no_pct'],
+                   [count(*), 100 * avg(target), 100 * avg(1 - target)]
             FROM {long_form(table, texts)} WHERE value IS NOT NULL GROUP BY 1, 2)"""
 
 

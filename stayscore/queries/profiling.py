@@ -21,11 +21,12 @@ SATISFACTION_SCORES = (1, 2, 3, 4, 5)
 
 def id_uniqueness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the employee id identifies the rows of each table that has one."""
-    checks = [
-        profiling.key_uniqueness(read_table(spark, data_dir, name), hr.EMPLOYEE_ID).selectExpr(f"'{name}' AS table_name", "*")
-        for name in ("employees", "scoring_rows", "holdout_scores")
-    ]
-    return reduce(DataFrame.union, checks)
+
+    def check(name: str) -> DataFrame:
+        found = profiling.key_uniqueness(read_table(spark, data_dir, name), hr.EMPLOYEE_ID)
+        return found.selectExpr(f"{sql.literal(name)} AS table_name", "*")
+
+    return reduce(DataFrame.union, map(check, ("employees", "scoring_rows", "holdout_scores")))
 
 
 def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:

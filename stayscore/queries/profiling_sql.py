@@ -3,7 +3,8 @@
 from stayscore.hr import CATEGORIES, FEATURES, LABEL, MEASURES, ORDINALS, SATISFACTION
 from stayscore.queries.shared_sql import SHEET, each, long_form, repaired
 
-_RAW = f"raw AS (SELECT * REPLACE ({each('if(isfinite(@), @, NULL) AS @', [*MEASURES, 'bonus_amount'])}) FROM employees)"
+_RAW = f"""raw AS (SELECT * REPLACE ({each("if(isfinite(@), @, NULL) AS @", [*MEASURES, "bonus_amount"])})
+                   FROM employees)"""
 
 ID_UNIQUENESS_CHECK = each(
     """SELECT '@' AS table_name, count(*) AS n_rows, count(*) - count(employee_id) AS n_null,

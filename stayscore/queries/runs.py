@@ -11,13 +11,15 @@ from stayscore.operators import evaluation, runs
 from stayscore.plans.evaluate import TEST_PREFIX
 from stayscore.session import work_folder
 from stayscore.sources.run_store import RunStore, timestamp
+from stayscore.sources.storage import require_path
 from stayscore.sources.tables import read_table
 
 
 def run_report(spark: SparkSession, data_dir: str, experiment: str | None = None, uri: str | None = None) -> DataFrame:
     """The set parameters and current metrics of every active run, or of one ``experiment`` or model ``uri``."""
-    store = RunStore(spark, data_dir)
-    experiments, tables = store.table("experiments"), [store.table(name) for name in ("model_runs", "run_params", "run_metrics")]
+    store = RunStore(spark, require_path(spark, data_dir))
+    experiments = store.table("experiments")
+    tables = [store.table(name) for name in ("model_runs", "run_params", "run_metrics")]
     if experiment is not None:
         experiments = experiments.where(F.col("experiment_name") == experiment)
     if uri is not None:
@@ -28,14 +30,19 @@ def run_report(spark: SparkSession, data_dir: str, experiment: str | None = None
 
 def list_model_uris(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each experiment's model URIs, newest first, with their F1 and the best one marked."""
-    store = RunStore(spark, data_dir)
-    return runs.list_models(runs.active_runs(store.table("model_runs"), store.table("experiments")), store.table("run_metrics"))
+    store = RunStore(spark, require_path(spark, data_dir))
+    active = runs.active_runs(store.table("model_runs"), store.table("experiments"))
+    return runs.list_models(active, store.table("run_metrics"))
 
 
 def resolve_model_uris(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every call of the evaluation and scoring jobs: whether its model URI is good, and whose model it is."""
-    store = RunStore(spark, data_dir)
-    calls = read_table(spark, data_dir, "job_calls").where("job_name IN ('evaluate', 'score')").select("call_id", "model_uri")
+    store = RunStore(spark, require_path(spark, data_dir))
+    calls = (
+        read_table(spark, data_dir, "job_calls")
+        .where("job_name IN ('evaluate', 'score')")
+        .select("call_id", "model_uri")
+    )
     resolved = runs.resolve_model_uris(calls, *map(store.table, ("model_runs", "experiments", "model_trees")))
     return resolved.select("call_id", "run_id", "status", "experiment_name")
 
@@ -43,7 +50,7 @@ def resolve_model_uris(spark: SparkSession, data_dir: str) -> DataFrame:
 def get_or_create_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The experiments of a copy of the store, after those that training calls asked for have been created."""
     store = RunStore.copy_of(spark, data_dir, work_folder(spark, "store"), ["experiments"])
-    before = store.table("experiments").selectExpr("experiment_name", "experiment_id AS existing_id")
+    before = read_table(spark, data_dir, "experiments").selectExpr("experiment_name", "experiment_id AS existing_id")
     requested = (
         read_table(spark, data_dir, "job_calls")
         .where("job_name = 'train' AND experiment_name != ''")
@@ -56,7 +63,11 @@ def get_or_create_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(before, "experiment_name", "left")
         .join(requested, "experiment_name", "left")
         .selectExpr(
-            "experiment_name", "experiment_id", "existing_id", "existing_id IS NULL AS created", "coalesce(n_calls, 0) AS n_calls"
+            "experiment_name",
+            "experiment_id",
+            "existing_id",
+            "existing_id IS NULL AS created",
+            "coalesce(n_calls, 0) AS n_calls",
         )
     )
 
@@ -67,6 +78,7 @@ def log_test_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = evaluation.usable_scores(read_table(spark, data_dir, "holdout_scores")).where("dataset = 'test'")
     summary = evaluation.summarise(scores, ["run_id"], at_least(hr.TEST_CUTOFF))
     known = summary.join(read_table(spark, data_dir, "model_runs"), "run_id", "left_semi")
-    logged_at = store.log_metrics(evaluation.metric_entries(evaluation.standard_metrics(known, ["run_id"]), TEST_PREFIX))
-    is_new = F.col("logged_at") == timestamp(logged_at)
-    return runs.current_metrics(store.table("run_metrics")).select(*runs.METRIC_KEYS, "metric_value", is_new.alias("is_new"))
+    entries = evaluation.metric_entries(evaluation.standard_metrics(known, ["run_id"]), TEST_PREFIX)
+    is_new = F.col("logged_at") == timestamp(store.log_metrics(entries))
+    current = runs.current_metrics(store.table("run_metrics"))
+    return current.select(*runs.METRIC_KEYS, "metric_value", is_new.alias("is_new"))

@@ -23,17 +23,20 @@ LIST_MODEL_URIS = f"""
                metric_value AS f1_score
         FROM active LEFT JOIN (SELECT * FROM current_metrics WHERE metric_name = 'f1_score') USING (run_id))
     SELECT *, f1_score IS NOT NULL
-              AND row_number() OVER (PARTITION BY experiment_id ORDER BY f1_score DESC NULLS LAST, list_position) = 1 AS is_best
+              AND row_number() OVER (PARTITION BY experiment_id
+              ORDER BY f1_score DESC NULLS LAST, list_position) = 1 AS is_best
     FROM listed"""
 
 RESOLVE_MODEL_URIS = """
-    WITH calls AS (SELECT *, string_split(model_uri, '/')[2] AS named FROM job_calls WHERE job_name IN ('evaluate', 'score'))
+    WITH calls AS (SELECT *, string_split(model_uri, '/')[2] AS named
+                   FROM job_calls WHERE job_name IN ('evaluate', 'score'))
     SELECT call_id, named AS run_id,
            CASE WHEN model_uri IS NULL THEN 'no_uri' WHEN named IS NULL THEN 'malformed'
                 WHEN r.run_id IS NULL THEN 'unknown_run'
                 WHEN named NOT IN (SELECT run_id FROM model_trees) THEN 'no_saved_model' ELSE 'ok' END AS status,
            e.experiment_name
-    FROM calls LEFT JOIN model_runs r ON r.run_id = named LEFT JOIN experiments e ON e.experiment_id = r.experiment_id"""
+    FROM calls LEFT JOIN model_runs r ON r.run_id = named
+    LEFT JOIN experiments e ON e.experiment_id = r.experiment_id"""
 
 LOG_TEST_METRICS = f"""
     WITH {CURRENT_METRICS}, {USABLE_SCORES}, {evaluated("usable", "prediction_prob >= 0.3232")},

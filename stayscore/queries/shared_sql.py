@@ -1,6 +1,7 @@
 """Pieces of DuckDB SQL that several of the ``*_sql`` modules use. The upper-case ones are lists of CTEs.
 
-NaN is found with ``isfinite``. DuckDB may fold ``isnan`` to false from a Parquet file's statistics, which leave NaN out.
+NaN is found with ``isfinite``. DuckDB may fold ``isnan`` to false from a Parquet file's statistics, which leave NaN
+out.
 """
 
 from __future__ import annotations
@@ -33,7 +34,10 @@ def each(template: str, columns: Iterable[str], separator: str = ", ") -> str:
 
 def long_form(table: str, columns: Iterable[str], keep: str = "target") -> str:
     """A subquery with ``column_name``, its ``place`` and ``value`` for every cell, null ones included."""
-    parts = (f"SELECT {keep}, '{name}' AS column_name, {place} AS place, {name} AS value FROM {table}" for place, name in enumerate(columns))
+    parts = (
+        f"SELECT {keep}, '{name}' AS column_name, {place} AS place, {name} AS value FROM {table}"
+        for place, name in enumerate(columns)
+    )
     return f"({' UNION ALL '.join(parts)})"
 
 
@@ -60,7 +64,8 @@ def robust_limits(table: str, columns: Iterable[str]) -> str:
     return f"""
         centres AS (SELECT {each("median(@) AS median_@", columns)} FROM {table}),
         spreads AS (SELECT {each("median(abs(@ - median_@)) AS spread_@", columns)} FROM {table}, centres),
-        limits AS (SELECT centres.*, {each("if(spread_@ = 0, 1e-10, spread_@) AS mad_@", columns)} FROM centres, spreads)"""
+        limits AS (SELECT centres.*, {each("if(spread_@ = 0, 1e-10, spread_@) AS mad_@", columns)}
+                   FROM centres, spreads)"""
 
 
 def any_outlier(columns: Iterable[str]) -> str:
@@ -95,7 +100,8 @@ def featured(rows: str, learned_from: str) -> str:
                    years_at_company * performance_rating AS tenure_performance,
                    {each(compared, ["job_role", "department"])},
                    CASE WHEN 0 < q[1] AND q[1] < q[2] AND q[2] < q[3] AND distance_from_home > 0 THEN
-                        CASE WHEN distance_from_home <= q[1] THEN 'Close' WHEN distance_from_home <= q[2] THEN 'Moderate'
+                        CASE WHEN distance_from_home <= q[1] THEN 'Close'
+                             WHEN distance_from_home <= q[2] THEN 'Moderate'
                              WHEN distance_from_home <= q[3] THEN 'Far' ELSE 'Very Far' END END AS distance_group,
                    CASE WHEN age > 50 THEN '50+' WHEN age > 40 THEN '40-50'
                         WHEN age > 30 THEN '30-40' WHEN age > 0 THEN 'Under 30' END AS age_group,
@@ -113,18 +119,21 @@ def walked(rows: str) -> str:
         numbered AS MATERIALIZED (SELECT row_number() OVER () AS row_no, * FROM {rows}),
         nodes AS (SELECT tree_id, generate_subscripts(nodes, 1) - 1 AS node_no, unnest(nodes, recursive := true)
                   FROM model_trees WHERE run_id = 'r-current'),
-        cells AS (SELECT row_no, column_name, value AS number, NULL::VARCHAR AS text FROM {long_form("numbered", NUMBERS, "row_no")}
+        cells AS (SELECT row_no, column_name, value AS number, NULL::VARCHAR AS text
+                  FROM {long_form("numbered", NUMBERS, "row_no")}
                   UNION ALL SELECT row_no, column_name, NULL, value FROM {long_form("numbered", CATEGORIES, "row_no")}),
         walk AS (
             SELECT row_no, tree_id, 0 AS node_no FROM numbered, (SELECT DISTINCT tree_id FROM nodes)
             UNION ALL
             SELECT walk.row_no, tree_id, CASE WHEN number IS NULL AND text IS NULL THEN missing_child
-                                              WHEN number < threshold OR text = category THEN yes_child ELSE no_child END
+                                              WHEN number < threshold OR text = category THEN yes_child
+                                              ELSE no_child END
             FROM walk JOIN nodes USING (tree_id, node_no)
             JOIN cells ON cells.row_no = walk.row_no AND column_name = feature),
         margins AS (SELECT row_no, sum(leaf_value ORDER BY tree_id) AS margin
                     FROM walk JOIN nodes USING (tree_id, node_no) WHERE feature IS NULL GROUP BY 1),
-        scored AS (SELECT numbered.*, 1 / (1 + exp(-margin)) AS prediction_prob FROM numbered JOIN margins USING (row_no))"""
+        scored AS (SELECT numbered.*, 1 / (1 + exp(-margin)) AS prediction_prob
+                   FROM numbered JOIN margins USING (row_no))"""
 
 
 def evaluated(scores: str, rule: str) -> str:
@@ -136,15 +145,18 @@ def evaluated(scores: str, rule: str) -> str:
                    + (count(*) OVER (PARTITION BY run_id, dataset, prediction_prob) - 1) / 2 AS mid_rank
             FROM {scores}),
         counted AS (
-            SELECT run_id, dataset, count(*) AS n, count(*) FILTER (target = 0) AS n_0, count(*) FILTER (target = 1) AS n_1,
-                   count(*) FILTER (target = 0 AND NOT predicted) AS tn, count(*) FILTER (target = 0 AND predicted) AS fp,
-                   count(*) FILTER (target = 1 AND NOT predicted) AS fn, count(*) FILTER (target = 1 AND predicted) AS tp,
+            SELECT run_id, dataset, count(*) AS n, count(*) FILTER (target = 0) AS n_0,
+                   count(*) FILTER (target = 1) AS n_1,
+                   count(*) FILTER (target = 0 AND NOT predicted) AS tn,
+                   count(*) FILTER (target = 0 AND predicted) AS fp,
+                   count(*) FILTER (target = 1 AND NOT predicted) AS fn,
+                   count(*) FILTER (target = 1 AND predicted) AS tp,
                    (sum(mid_rank) FILTER (target = 1) - n_1 * (n_1 + 1) / 2) / nullif(n_0 * n_1, 0) AS roc_auc
             FROM ranked GROUP BY 1, 2),
         evaluated AS (
             SELECT *, coalesce(tn / nullif(tn + fn, 0), 0) AS precision_0, coalesce(tn / nullif(n_0, 0), 0) AS recall_0,
                    coalesce(tp / nullif(tp + fp, 0), 0) AS precision_1, coalesce(tp / nullif(n_1, 0), 0) AS recall_1,
-                   {each("coalesce(2 * precision_@ * recall_@ / nullif(precision_@ + recall_@, 0), 0) AS f1_score_@", "01")},
+                   {each("coalesce(2 / (1 / nullif(precision_@, 0) + 1 / recall_@), 0) AS f1_score_@", "01")},
                    {each('(@_0 * n_0 + @_1 * n_1) / n AS "@"', ["precision", "recall", "f1_score"])},
                    (tn + tp) / n AS accuracy, (recall_0 + recall_1) / if(n_0 * n_1 > 0, 2, 1) AS balanced_accuracy
             FROM counted)"""

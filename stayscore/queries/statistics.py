@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscore import hr
-from stayscore.operators import association, distributions, outliers
+from stayscore.operators import association, correlation, distributions, outliers
 from stayscore.operators.cleaning import with_target
 from stayscore.operators.outliers import REMOVAL_THRESHOLD, OutlierLimits
 from stayscore.plans.cleaning import Cleaning
@@ -59,7 +59,7 @@ def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations among the measures and the target."""
-    return association.correlations(_labelled(spark, data_dir), [*hr.MEASURES, hr.TARGET])
+    return correlation.correlations(_labelled(spark, data_dir), [*hr.MEASURES, hr.TARGET])
 
 
 def anova_tests(spark: SparkSession, data_dir: str) -> DataFrame:

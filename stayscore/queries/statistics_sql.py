@@ -15,7 +15,8 @@ def pearson(table: str, columns: Sequence[str]) -> str:
     """A subquery with ``n`` and ``r`` for all ordered pairs of columns that share a row."""
     cells = long_form(table, columns, "employee_id")
     return f"""(SELECT a.column_name AS column_a, b.column_name AS column_b, count(*) AS n,
-                       if(min(a.value) < max(a.value) AND min(b.value) < max(b.value), corr(a.value, b.value), NULL) AS r
+                       if(min(a.value) < max(a.value) AND min(b.value) < max(b.value), corr(a.value, b.value),
+                       NULL) AS r
                 FROM {cells} a JOIN {cells} b USING (employee_id)
                 WHERE a.value IS NOT NULL AND b.value IS NOT NULL GROUP BY 1, 2)"""
 
@@ -31,7 +32,8 @@ def _anova(table: str, columns: Sequence[str]) -> str:
                    avg(value) FILTER (target = 1) AS mean_yes, avg(value) FILTER (target = 0) AS mean_no,
                    n_yes + n_no - 2 AS dof,
                    CASE WHEN n_yes > 0 AND n_no > 0 AND count(DISTINCT (target, value)) > 2
-                        THEN sum((class_mean - grand_mean) ** 2) / sum((value - class_mean) ** 2) * dof END AS f_statistic,
+                        THEN sum((class_mean - grand_mean) ** 2) / sum((value - class_mean) ** 2) * dof
+                        END AS f_statistic,
                    atan(sqrt(f_statistic / dof)) AS angle
             FROM {names_of(columns)} LEFT JOIN classed USING (column_name) GROUP BY 1),
         f_series AS (
@@ -66,7 +68,8 @@ def _chi_square(table: str, columns: Sequence[str]) -> str:
             FROM x_tests WHERE statistic > 0),
         x_tails AS (
             SELECT column_name,
-                   if(max(h) > 100 + max(dof), 0, 1 - sum(exp(a * ln(h) - h - lgamma(a + 1))) FILTER (a >= dof / 2)) AS tail
+                   if(max(h) > 100 + max(dof), 0,
+                   1 - sum(exp(a * ln(h) - h - lgamma(a + 1))) FILTER (a >= dof / 2)) AS tail
             FROM x_terms GROUP BY 1),
         chi_square AS (
             SELECT column_name, coalesce(n, 0) AS n, dof, statistic, if(statistic = 0, 1, round(tail, 4)) AS p_value
@@ -94,9 +97,11 @@ OUTLIER_SUMMARY = f"""
 HISTOGRAMS = f"""
     WITH {_MEASURED},
     scoped AS (SELECT column_name, 'all' AS scope, value FROM measured
-               UNION ALL SELECT column_name, 'inside', value FROM measured WHERE abs(value - centre) <= 3.5 * spread / 0.6745),
+               UNION ALL SELECT column_name, 'inside', value
+                         FROM measured WHERE abs(value - centre) <= 3.5 * spread / 0.6745),
     extents AS (SELECT column_name, scope, min(value) AS lo, max(value) AS hi FROM scoped GROUP BY ALL),
-    binned AS (SELECT column_name, scope, if(hi = lo, 0, least(floor((value - lo) / (hi - lo) * 30), 29))::INT AS bin_no,
+    binned AS (SELECT column_name, scope,
+                      if(hi = lo, 0, least(floor((value - lo) / (hi - lo) * 30), 29))::INT AS bin_no,
                       count(*) AS n
                FROM scoped JOIN extents USING (column_name, scope) GROUP BY ALL)
     SELECT column_name, scope, bin_no, lo + (hi - lo) * bin_no / 30 AS bin_start,

@@ -17,31 +17,37 @@ from stayscore.streaming.job import read_stream
 def stream_latest_risk(spark: SparkSession, data_dir: str, uri: str = CURRENT_MODEL) -> DataFrame:
     """Each employee's most recent risk of leaving."""
     model = SavedModel.load(RunStore(spark, data_dir), uri)
-    return requests.latest_risk(read_stream(spark, data_dir, "scoring_rows"), model, work_folder(spark, "latest-risk")).catch_up()
+    rows = read_stream(spark, data_dir, "scoring_rows")
+    return requests.latest_risk(rows, model, work_folder(spark, "latest-risk")).catch_up()
 
 
 def stream_daily_prediction_counts(spark: SparkSession, data_dir: str, uri: str = CURRENT_MODEL) -> DataFrame:
     """Predicted leavers and stayers, and the mean risk, per day and department."""
     model = SavedModel.load(RunStore(spark, data_dir), uri)
-    return requests.daily_counts(read_stream(spark, data_dir, "scoring_rows"), model, work_folder(spark, "daily-counts")).catch_up()
+    rows = read_stream(spark, data_dir, "scoring_rows")
+    return requests.daily_counts(rows, model, work_folder(spark, "daily-counts")).catch_up()
 
 
 def stream_row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's verdict by the cleaning rules, with limits learned from the raw HR sheet."""
     limits = OutlierLimits.fit(read_table(spark, data_dir, "employees"), hr.MEASURES)
-    return requests.validation(read_stream(spark, data_dir, "scoring_rows"), limits, work_folder(spark, "validation")).catch_up()
+    rows = read_stream(spark, data_dir, "scoring_rows")
+    return requests.validation(rows, limits, work_folder(spark, "validation")).catch_up()
 
 
 def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tally of good lines, bad lines and leavers in each delivered file."""
-    return deliveries.export_ingest(read_stream(spark, data_dir, "export_files"), work_folder(spark, "deliveries")).catch_up()
+    rows = read_stream(spark, data_dir, "export_files")
+    return deliveries.export_ingest(rows, work_folder(spark, "deliveries")).catch_up()
 
 
 def stream_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running confusion counts and accuracies of every run and data set."""
-    return monitoring.running_confusion(read_stream(spark, data_dir, "holdout_scores"), work_folder(spark, "confusion")).catch_up()
+    rows = read_stream(spark, data_dir, "holdout_scores")
+    return monitoring.running_confusion(rows, work_folder(spark, "confusion")).catch_up()
 
 
 def stream_current_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current value of every run's metrics."""
-    return monitoring.current_run_metrics(read_stream(spark, data_dir, "run_metrics"), work_folder(spark, "run-metrics")).catch_up()
+    rows = read_stream(spark, data_dir, "run_metrics")
+    return monitoring.current_run_metrics(rows, work_folder(spark, "run-metrics")).catch_up()

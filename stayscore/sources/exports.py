@@ -35,7 +35,9 @@ class SortedLines(NamedTuple):
 
 def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read all ``*.csv`` files under a folder as a table of deliveries; a file's id comes from its path."""
-    texts = spark.read.text(require_path(spark, folder), wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    texts = spark.read.text(
+        require_path(spark, folder), wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True
+    )
     return texts.selectExpr(
         "xxhash64(_metadata.file_path) AS file_id",
         "_metadata.file_name AS file_name",
@@ -55,7 +57,11 @@ def parse_lines(files: DataFrame, columns: Mapping[str, str] = SHEET_COLUMNS, ke
     cells = {name: f"get(cells, {index})" for index, name in enumerate(columns)}
     decimals = "".join(f", {cells[name]}" for name, kind in columns.items() if kind == "double")
     checks = [rf"concat_ws('\n'{decimals}) RLIKE {sql.literal(_DECIMAL_LINES)}"]
-    checks += [f"{cells[name]} IS NULL OR {is_plain_integer(cells[name])}" for name, kind in columns.items() if kind == "bigint"]
+    checks += [
+        f"{cells[name]} IS NULL OR {is_plain_integer(cells[name])}"
+        for name, kind in columns.items()
+        if kind == "bigint"
+    ]
     status = f"CASE WHEN NOT fits THEN 'bad_shape' WHEN {sql.all_of(checks)} THEN 'ok' ELSE 'bad_number' END"
     return (
         _lines(files, {"places": f"array({', '.join(map(_place, columns))})"})
@@ -111,14 +117,15 @@ def audit_files(files: DataFrame) -> DataFrame:
 
 
 def _lines(files: DataFrame, facts: Mapping[str, str]) -> DataFrame:
-    """Every line of every file, at least one, with its ``fields`` and the ``facts`` taken from the file's ``header``."""
+    """Every line of every file, at least one, with its ``fields`` and the ``facts`` from the file's ``header``."""
     first_line = r"regexp_extract(text, '\\A([^\\n]*?)(?:\\r?\\n|\\z)', 1)"
     quotes = """octet_length(line) - octet_length(replace(line, '"'))"""
     return (
         files.selectExpr("file_id", "coalesce(csv_text, '') AS text")
         .selectExpr("*", f"IF(text = '', array(), {_fields(first_line)}) AS header")
         .selectExpr("file_id", "text", "size(header) AS width", *(f"{fact} AS {name}" for name, fact in facts.items()))
-        .selectExpr("file_id", "width", *facts, r"posexplode(split(replace(text, '\r\n', '\n'), '\n')) AS (index, line)")
+        .withColumn("text", F.expr(r"replace(text, '\r\n', '\n')"))
+        .selectExpr("file_id", "width", *facts, r"posexplode(split(text, '\n')) AS (index, line)")
         .selectExpr("*", "index + 1 AS line_no", "index > 0 AND line != '' AS is_data", f"{_fields('line')} AS fields")
         .selectExpr("*", f"size(fields) = width AND ({quotes}) % 2 = 0 AS fits")
     )

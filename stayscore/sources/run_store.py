@@ -78,7 +78,8 @@ class RunStore:
     @contextmanager
     def new_run(self, experiment: str, run_name: str) -> Iterator[str]:
         """Open a run and yield its id. It is listed once it ends, as finished or as failed."""
-        experiment_id, run_id, start_time, status = self.experiment_id(experiment), f"r-{uuid.uuid4().hex}", now(), "FAILED"
+        experiment_id = self.experiment_id(experiment)
+        run_id, start_time, status = f"r-{uuid.uuid4().hex}", now(), "FAILED"
         try:
             yield run_id
             status = "FINISHED"

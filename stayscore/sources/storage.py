@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 
 from stayscore.session import in_parallel, local_frame
 
+# Whatever the cluster's defaults: a table is replaced as a whole, and a complete one has a ``_SUCCESS`` file.
+_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class Storable:
     """Gives a dataclass of fitted statistics a JSON file, so that it can be applied without its training rows."""
@@ -32,14 +35,15 @@ class Storable:
 def write_table(df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``df`` as the Parquet table ``name`` in ``folder``, in place of an earlier one, and return it as stored."""
     path = f"{folder}/{name}"
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    df.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """``write_table`` for several named tables at the same time."""
     spark = next(iter(tables.values())).sparkSession
-    return dict(zip(tables, in_parallel(spark, [partial(write_table, df, folder, name) for name, df in tables.items()])))
+    stored = in_parallel(spark, [partial(write_table, df, folder, name) for name, df in tables.items()])
+    return dict(zip(tables, stored))
 
 
 def write_csv(df: DataFrame, folder: str, name: str) -> None:

@@ -119,7 +119,9 @@ def read_sheet(spark: SparkSession, path: str, columns: Mapping[str, str], requi
     else:
         found = spark.read.parquet(path)
     headers = {_snake_case(header): header for header in reversed(found.columns)}
-    typed = [f"CAST({sql.ident(headers[name])} AS {kind}) AS {name}" for name, kind in columns.items() if name in headers]
+    typed = [
+        f"CAST({sql.ident(headers[name])} AS {kind}) AS {name}" for name, kind in columns.items() if name in headers
+    ]
     return require_columns(found.selectExpr(*typed), required)
 
 

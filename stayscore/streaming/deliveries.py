@@ -14,7 +14,7 @@ from stayscore.streaming.job import StreamJob, append_job
 
 
 def export_ingest(files: DataFrame, folder: str) -> StreamJob:
-    """Append good lines to ``<folder>/lines`` and bad ones to ``<folder>/quarantine``; the result is a tally per file."""
+    """Append lines to ``<folder>/lines``, or if bad to ``<folder>/quarantine``; the result is a tally per file."""
     tables = {
         "lines": lambda lines: sort_lines(lines).good,
         "quarantine": lambda lines: sort_lines(lines).quarantined,

@@ -86,7 +86,9 @@ def append_job(
     """
     spark = rows.sparkSession
     prepared = prepare(rows)
-    sinks = [(AppendTable(spark, f"{folder}/{name}", derive(prepared).schema), derive) for name, derive in tables.items()]
+    sinks = [
+        (AppendTable(spark, f"{folder}/{name}", derive(prepared).schema), derive) for name, derive in tables.items()
+    ]
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with (cached if len(sinks) > 1 else nullcontext)(prepare(batch)) as shared:

@@ -73,4 +73,6 @@ class KeyedTable:
         return parts
 
     def _read(self, parts: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*parts) if parts else local_frame(self.spark, [], self.schema)
+        if not parts:
+            return local_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*parts)

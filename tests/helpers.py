@@ -56,7 +56,8 @@ def area_under_curve(targets: Iterable[int], probabilities: Iterable[float]) ->
 def near_rank(values: np.ndarray | pd.Series, estimate: float, level: float, error: float = 0.001) -> bool:
     """Say whether ``estimate`` lies within the share ``error`` of the values, and one row, from a quantile."""
     n = len(values)
-    return (values < estimate).sum() <= (level + error) * n + 1 and (values <= estimate).sum() >= (level - error) * n - 1
+    below, at_or_below = (values < estimate).sum(), (values <= estimate).sum()
+    return below <= (level + error) * n + 1 and at_or_below >= (level - error) * n - 1
 
 
 def tree_value(nodes: list[dict], row: dict, known: set[str] | None = None, position: int = 0) -> float:

@@ -91,7 +91,11 @@ def awkward_tables() -> dict[str, list[dict]]:
         ],
         "run_params": 2
         * [
-            {"run_id": run, "param_name": name, "param_value": dice.choice([None, "", "None", "\t None\x0b\n", "none", " None", "tree"])}
+            {
+                "run_id": run,
+                "param_name": name,
+                "param_value": dice.choice([None, "", "None", "\t None\x0b\n", "none", " None", "tree"]),
+            }
             for run in [*runs, "r-unknown"]
             for name in ("model_name", "Model_Name", "max_depth", "f1_score")
         ],
@@ -111,7 +115,9 @@ def awkward_tables() -> dict[str, list[dict]]:
                 "called_at": START,
                 "job_name": dice.choice(["train", "evaluate", "score", "Score"]),
                 "experiment_name": dice.choice([None, "", " ", "leaver-risk", "LEAVER-RISK", "new"]),
-                "model_uri": dice.choice([None, "", "r-a", "runs:/", "runs://r-a", "a/r-a", *(f"runs:/{run}/model" for run in runs)]),
+                "model_uri": dice.choice(
+                    [None, "", "r-a", "runs:/", "runs://r-a", "a/r-a", *(f"runs:/{run}/model" for run in runs)]
+                ),
             }
             for number in range(120)
         ],
@@ -139,7 +145,9 @@ def random_tree(dice: random.Random, depth: int) -> list[dict]:
         nodes.append({"cover": cover, "leaf_value": dice.uniform(-1, 1)})
         if levels_left and cover > 1 and (position == 0 or dice.random() < 0.85):
             feature, share = dice.choice([*thresholds, "over_time", "department"]), dice.randint(1, cover - 1)
-            test = {"threshold": dice.choice(thresholds[feature])} if feature in thresholds else {"category": dice.choice(LEVELS[feature])}
+            test = {"threshold": dice.choice(thresholds[feature])} if feature in thresholds else {
+                "category": dice.choice(LEVELS[feature]),
+            }
             no, yes = grow(levels_left - 1, cover - share), grow(levels_left - 1, share)
             children = {"yes_child": yes, "no_child": no, "missing_child": dice.choice([yes, no])}
             nodes[position] = {"feature": feature, "gain": dice.uniform(1, 9), "cover": cover, **test, **children}
@@ -198,13 +206,23 @@ def _scores(dice: random.Random, runs: list[str]) -> list[dict]:
     on_grid = [step / 99 for step in range(100)]
     special = [0.0, -0.0, 0.5, 0.3232, 1.0, 1.5, -0.5, None, NAN]
     rows = [
-        (run, dataset, dice.choice([0, 0, 1, 1, None, 2]), dice.choice([dice.choice(special), near, math.nextafter(near, 0), dice.random()]))
+        (
+            run,
+            dataset,
+            dice.choice([0, 0, 1, 1, None, 2]),
+            dice.choice([dice.choice(special), near, math.nextafter(near, 0), dice.random()]),
+        )
         for run in [*runs[:6], "r-unknown"]
         for dataset in ("train", "validation", "test", "Test")
         for near in dice.sample(on_grid, dice.choice([2, 15, 60]))
     ]
     for dataset in ("validation", "test"):
-        rows += [("r-deleted", dataset, 0, 1.0), ("r-orphan", dataset, 1, 0.7), ("r-tied", dataset, 1, 0.2), ("r-tied", dataset, 0, 0.2)]
+        rows += [
+            ("r-deleted", dataset, 0, 1.0),
+            ("r-orphan", dataset, 1, 0.7),
+            ("r-tied", dataset, 1, 0.2),
+            ("r-tied", dataset, 0, 0.2),
+        ]
     rows += [("r-deleted", "test", 1, 0.5), ("r-deleted", "test", 0, 0.499), ("r-below", "validation", 1, -1.0)]
     names = ("run_id", "dataset", "target", "prediction_prob")
     return [dict(zip(names, row), employee_id=dice.choice([None, 1, 2]), scored_at=START) for row in rows + rows[:30]]
@@ -219,7 +237,7 @@ def _csv_texts() -> list[str | None]:
         "\n",
         header,
         f"{header}\r\n{good}\r\n\r\n{good}\r\n{header}\r\n{good},extra\r\n1,2\r\n",
-        f"{header}\n{good.replace('41', 'forty')}\n{good.replace('41', ' 41')}\n{good.replace('41', '4e1')}\n{',' * 19}\n {good}",
+        "\n".join([header, *(good.replace("41", age) for age in ("forty", " 41", "4e1")), "," * 19, f" {good}"]),
         'attrition,note,"age",age,Age\nYes,"a ""b"", c","30",x,y\nNo,"open,30,x,y\n"",,"",,\n   \nYes,a,b,c,"',
         "employee_id\n9223372036854775807\n9223372036854775808\n-0012\n+5\n5.0\n",
         'employee_id,gender\n"1",a\n1,b\n',

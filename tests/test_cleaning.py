@@ -17,7 +17,11 @@ from tests.helpers import column_of, rows_of
 
 
 def test_a_column_is_dropped_only_above_the_missing_share(spark):
-    df = local_frame(spark, [(1.0, 1.0, None), (2.0, math.nan, None), (None, None, None), (None, None, "")], "half double, more double, note string")
+    df = local_frame(
+        spark,
+        [(1.0, 1.0, None), (2.0, math.nan, None), (None, None, None), (None, None, "")],
+        "half double, more double, note string",
+    )
     dense, profile = drop_sparse(df, protected=["note"])
     assert dense.columns == ["half", "note"] and dense.count() == 4
     assert rows_of(profile) == [("half", 2, 0.5, False), ("more", 3, 0.75, True)]
@@ -35,7 +39,13 @@ def test_null_is_never_an_allowed_value(spark):
 
 
 def test_gaps_get_the_median_and_the_smallest_mode(spark, tmp_path):
-    rows = [(1, "b", None, True), (2, "a", None, None), (3, None, None, None), (4, None, None, None), (None, None, None, None)]
+    rows = [
+        (1, "b", None, True),
+        (2, "a", None, None),
+        (3, None, None, None),
+        (4, None, None, None),
+        (None, None, None, None),
+    ]
     df = local_frame(spark, rows, "number int, text string, nothing double, flag boolean")
     Imputer.fit(df, df.columns).save(spark, f"{tmp_path}/fill.json")
     filled = Imputer.load(spark, f"{tmp_path}/fill.json").transform(df, count_as="n_filled")
@@ -71,7 +81,10 @@ def test_periods_must_fit_their_limit(spark):
 
 def test_a_row_is_charged_to_the_first_rule_it_fails(spark):
     df = local_frame(spark, [(None, 1), (1, 1), (2, 0), (3, 1)], "x int, target int")
-    assert rows_of(step_counts(df, {"first": "x > 1", "second": "x > 2"})) == [(1, "first", 4, 2, 2, 1), (2, "second", 2, 1, 1, 1)]
+    assert rows_of(step_counts(df, {"first": "x > 1", "second": "x > 2"})) == [
+        (1, "first", 4, 2, 2, 1),
+        (2, "second", 2, 1, 1, 1),
+    ]
 
 
 def test_modified_z_scores(spark):

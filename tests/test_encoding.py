@@ -29,7 +29,9 @@ def test_levels_that_clash_as_column_names_stay_apart_when_stored(spark, tmp_pat
     encoder = OneHotEncoder.fit(df, ["c"])
     stored = write_table(encoder.transform(df), str(tmp_path), "wide").orderBy("c_id")
     assert rows_of(stored) == [(row, *(row == column for column in range(7))) for row in range(7)]
-    assert [row[0] for row in stored.selectExpr(encoder.true_indicators(["c"])).collect()] == [f"c_{level}" for level in levels]
+    assert [row[0] for row in stored.selectExpr(encoder.true_indicators(["c"])).collect()] == [
+        f"c_{level}" for level in levels
+    ]
     assert column_of(encoder.mapping(spark), "stored_as") == stored.columns[1:]
 
 
@@ -49,7 +51,14 @@ def test_scaling_uses_the_population_deviation_and_can_be_undone(spark, tmp_path
 
 
 def test_model_columns(spark):
-    names = ["employee_id", "age", "years_in_current_role", "employee_engagement_level_dummy_Low", "job_role_crash_dummy", "target"]
+    names = [
+        "employee_id",
+        "age",
+        "years_in_current_role",
+        "employee_engagement_level_dummy_Low",
+        "job_role_crash_dummy",
+        "target",
+    ]
     df = spark.range(1).selectExpr(*(f"1 AS {name}" for name in names))
     assert model_columns(df) == ["age", "job_role_crash_dummy"]
     assert model_columns(df, survey=True, correlated=True) == names[1:-1]
@@ -62,7 +71,10 @@ def labelled(spark, n):
 
 @pytest.mark.parametrize("n", [0, 1, 7, 101, 1_000_000])
 def test_each_class_is_split_exactly_at_any_size(spark, n):
-    sizes = {(target, part): size for target, part, size in stratify(labelled(spark, n), "id").groupBy("target", "split").count().collect()}
+    sizes = {
+        (target, part): size
+        for target, part, size in stratify(labelled(spark, n), "id").groupBy("target", "split").count().collect()
+    }
     assert sum(sizes.values()) == n
     for target, class_size in enumerate([n - math.ceil(n / 5), math.ceil(n / 5)]):
         assert all(abs(sizes.get((target, part), 0) - share * class_size) <= 1 for part, share in SHARES.items())

@@ -18,14 +18,18 @@ KEYS = ["run_id", "dataset"]
 
 @pytest.fixture(scope="module")
 def scores(spark):
-    rows = [("r", "test", target, probability) for target, probability in zip([0, 0, 0, 1, 1], [0.1, 0.4, 0.6, 0.35, 0.8])]
+    rows = [
+        ("r", "test", target, probability) for target, probability in zip([0, 0, 0, 1, 1], [0.1, 0.4, 0.6, 0.35, 0.8])
+    ]
     return local_frame(spark, rows, "run_id string, dataset string, target int, prediction_prob double")
 
 
 def test_standard_metrics(scores):
     summary = evaluation.summarise(scores, KEYS, at_least(0.5))
     assert summary.first()[2:6] == (2, 1, 1, 1)
-    assert evaluation.standard_metrics(summary, KEYS).first()[2:] == pytest.approx((5, 0.6, 0.6, 7 / 12, 0.6, 0.6, 4 / 6))
+    assert evaluation.standard_metrics(summary, KEYS).first()[2:] == pytest.approx(
+        (5, 0.6, 0.6, 7 / 12, 0.6, 0.6, 4 / 6)
+    )
 
 
 def test_ready_predictions_are_counted_without_probabilities(scores):
@@ -38,7 +42,14 @@ def test_the_first_of_the_best_thresholds_wins(scores):
 
 
 def test_the_curve_runs_from_the_origin_to_one(scores):
-    expected = [(0, None, 0.0, 0.0), (1, 0.8, 0.0, 0.5), (2, 0.6, 1 / 3, 0.5), (3, 0.4, 2 / 3, 0.5), (4, 0.35, 2 / 3, 1.0), (5, 0.1, 1.0, 1.0)]
+    expected = [
+        (0, None, 0.0, 0.0),
+        (1, 0.8, 0.0, 0.5),
+        (2, 0.6, 1 / 3, 0.5),
+        (3, 0.4, 2 / 3, 0.5),
+        (4, 0.35, 2 / 3, 1.0),
+        (5, 0.1, 1.0, 1.0),
+    ]
     assert_same_rows(rows_of(evaluation.roc_points(scores, KEYS).drop(*KEYS)), expected)
 
 
@@ -54,4 +65,10 @@ def test_a_run_is_one_nested_document(scores, tmp_path):
     datasets = json.loads(line)["datasets"]
     assert list(datasets) == ["test", "train"]
     assert datasets["test"]["confusion_matrix"] == {"tn": 2, "fp": 1, "fn": 1, "tp": 1}
-    assert [entry["label"] for entry in datasets["test"]["class_report"]] == ["0", "1", "accuracy", "macro avg", "weighted avg"]
+    assert [entry["label"] for entry in datasets["test"]["class_report"]] == [
+        "0",
+        "1",
+        "accuracy",
+        "macro avg",
+        "weighted avg",
+    ]

@@ -16,11 +16,26 @@ from stayscore.session import local_frame
 
 
 def evaluate(spark, expression, values, kind):
-    return [row[0] for row in local_frame(spark, [(value,) for value in values], f"x {kind}").select(expression).collect()]
+    return [
+        row[0] for row in local_frame(spark, [(value,) for value in values], f"x {kind}").select(expression).collect()
+    ]
 
 
 def test_literals_survive_the_parser(spark):
-    values = ["it's", "back\\slash\\", "${spark.app.name}", "\\u0041", "%_\n", "", -0.1, 1e-320, 1.7e308, math.inf, -3, True]
+    values = [
+        "it's",
+        "back\\slash\\",
+        "${spark.app.name}",
+        "\\u0041",
+        "%_\n",
+        "",
+        -0.1,
+        1e-320,
+        1.7e308,
+        math.inf,
+        -3,
+        True,
+    ]
     assert list(spark.range(1).selectExpr(*map(sql.literal, values)).first()) == values
 
 
@@ -40,12 +55,22 @@ def test_unquoted_numbers_can_be_bounded_too(spark):
 
 
 def test_numbers_are_written_without_an_exponent(spark):
-    cases = {3.0: "3.0", 2.5: "2.5", -0.0: "0.0", 1e7: "10000000.0", -12345678.25: "-12345678.25", 1.5e-7: "0.00000015", None: None}
+    cases = {
+        3.0: "3.0",
+        2.5: "2.5",
+        -0.0: "0.0",
+        1e7: "10000000.0",
+        -12345678.25: "-12345678.25",
+        1.5e-7: "0.00000015",
+        None: None,
+    }
     assert evaluate(spark, decimal_text(F.col("x")), cases, "double") == list(cases.values())
 
 
 def test_a_value_on_an_edge_belongs_to_the_lower_bin(spark):
-    groups = evaluate(spark, right_closed_bins(F.col("x"), AGE_EDGES, AGE_GROUPS), [0, 18, 30, 31, 40, 50, 51, None], "int")
+    groups = evaluate(
+        spark, right_closed_bins(F.col("x"), AGE_EDGES, AGE_GROUPS), [0, 18, 30, 31, 40, 50, 51, None], "int"
+    )
     assert groups == [None, "Under 30", "Under 30", "30-40", "30-40", "40-50", "50+", None]
 
 
@@ -55,7 +80,12 @@ def test_edges_that_do_not_rise_give_no_bins(spark, edges):
 
 
 def test_a_missing_value_compares_as_less(spark):
-    assert evaluate(spark, compared_with(F.col("x"), F.lit(2)), [3, 2, 1, None], "int") == ["greater", "equal", "less", "less"]
+    assert evaluate(spark, compared_with(F.col("x"), F.lit(2)), [3, 2, 1, None], "int") == [
+        "greater",
+        "equal",
+        "less",
+        "less",
+    ]
 
 
 STATISTICS = [0.0, 1e-6, 0.3, 2.4, 7.0, 40.0, 1e9]

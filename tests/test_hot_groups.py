@@ -23,8 +23,12 @@ def skewed(spark):
 
 def test_running_totals_equal_a_plain_window(skewed):
     order, group = ["-weight", "string(id)"], "PARTITION BY key"
-    expected = skewed.selectExpr("*", f"sum(weight) OVER ({group} ORDER BY {', '.join(order)})", f"sum(weight) OVER ({group})")
-    assert_same_rows(rows_of(running_totals(skewed, ["key"], order, {"so_far": "weight"}, slice_rows=100)), rows_of(expected))
+    expected = skewed.selectExpr(
+        "*", f"sum(weight) OVER ({group} ORDER BY {', '.join(order)})", f"sum(weight) OVER ({group})"
+    )
+    assert_same_rows(
+        rows_of(running_totals(skewed, ["key"], order, {"so_far": "weight"}, slice_rows=100)), rows_of(expected)
+    )
 
 
 def test_positions_count_from_one_in_every_group(skewed):
@@ -39,7 +43,9 @@ def test_no_slice_is_large_even_if_the_values_are_nearly_equal(skewed):
 
 def test_area_and_curve_do_not_depend_on_the_slicing(skewed):
     scores = skewed.selectExpr(
-        "coalesce(key, 'none') AS run_id", "int(weight < 15) AS target", "pmod(xxhash64(id, 1), 900) / 1e3 - weight / 5e2 AS prediction_prob"
+        "coalesce(key, 'none') AS run_id",
+        "int(weight < 15) AS target",
+        "pmod(xxhash64(id, 1), 900) / 1e3 - weight / 5e2 AS prediction_prob",
     )
     summary = evaluation.summarise(scores, ["run_id"], at_least(0.5), slice_rows=40)
     by_run = scores.toPandas().groupby("run_id")
@@ -67,4 +73,7 @@ def test_a_large_lookup_spreads_hot_keys_and_gives_the_same_rows(spark, skewed):
     joined = lookup.attach(rows, rows_per_task=50)
     assert not lookup.is_small
     assert_same_rows(rows_of(joined), rows_of(rows.join(table, "key", "left").select(*rows.columns, "total")))
-    assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("count"), F.max("total")).collect()) < N / 4
+    assert max(
+        row["count"]
+        for row in joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("count"), F.max("total")).collect()
+    ) < N / 4

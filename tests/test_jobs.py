@@ -54,12 +54,16 @@ def run(store, prepared):
 @pytest.mark.parametrize("data", ["awkward_data", "degenerate_data", "empty_data"])
 def test_prepared_rows_match_sql(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    assert_same_rows(rows_of(jobs.prepare_training_data(spark, data_dir).drop("split")), run_sql(data_dir, jobs_sql.PREPARED_ROWS)[1])
+    assert_same_rows(
+        rows_of(jobs.prepare_training_data(spark, data_dir).drop("split")), run_sql(data_dir, jobs_sql.PREPARED_ROWS)[1]
+    )
 
 
 def test_prepare_writes_reports_and_sets(spark, prepared):
     sets = {part: pd.read_parquet(f"{prepared}/sets/split={part}") for part in SHARES}
-    post, pre, steps = (pd.read_parquet(f"{prepared}/{name}") for name in ("report_post", "report_pre", "cleaning_steps"))
+    post, pre, steps = (
+        pd.read_parquet(f"{prepared}/{name}") for name in ("report_post", "report_pre", "cleaning_steps")
+    )
     assert list(steps.set_index("step").rows_out[["adult", "consistent"]]) == [len(pre), len(post)]
     assert not {hr.LABEL, "bonus_amount", "hr_note", *SURVEY_COLUMNS} & {*pre.columns, *post.columns}
     assert not Path(prepared, "sets/split=train/partial.parquet").exists()
@@ -85,11 +89,21 @@ def test_training_stores_a_complete_run(spark, store, run):
 
     folder = Path(store.folder_of(run_id_of(run.uri)))
     scores = pd.read_parquet(folder / "scores").query("dataset == 'validation'")
-    merits = [sum(((scores.prediction_prob >= step / 99) == label)[scores.target == label].mean() for label in (0, 1)) for step in range(100)]
+    merits = [
+        sum(((scores.prediction_prob >= step / 99) == label)[scores.target == label].mean() for label in (0, 1))
+        for step in range(100)
+    ]
     assert run.cutoff == np.argmax(merits) / 99
     assert report["balanced_accuracy"].metric_value == pytest.approx(max(merits) / 2)
     assert report["roc_auc"].metric_value == pytest.approx(area_under_curve(scores.target, scores.prediction_prob))
-    sizes = {"trials": 2, "confusion_matrix": 4, "class_report": 5, "top_built_in": 20, "top_permutation": 20, "top_shapley": 15}
+    sizes = {
+        "trials": 2,
+        "confusion_matrix": 4,
+        "class_report": 5,
+        "top_built_in": 20,
+        "top_permutation": 20,
+        "top_shapley": 15,
+    }
     assert {name: len(pd.read_parquet(folder / name)) for name in sizes} == sizes
     assert set(pd.read_parquet(folder / "roc_points").dataset) == {"train", "validation"}
     assert [len(pd.read_csv(path)) for path in folder.glob("validation_metrics_20*/*.csv")] == [1]
@@ -99,7 +113,8 @@ def test_every_input_has_one_importance(spark, prepared, run):
     table = run.importances.toPandas().set_index("feature")
     left_out = 2 + len(hr.TENURE_SPANS) + len(SURVEY_COLUMNS) + 2
     assert table.index.is_unique and len(table) == len(read_set(spark, prepared, "train").columns) - left_out
-    assert table.importance.sum() == pytest.approx(1) and sorted(table.permutation_rank) == list(range(1, len(table) + 1))
+    assert table.importance.sum() == pytest.approx(1)
+    assert sorted(table.permutation_rank) == list(range(1, len(table) + 1))
     assert not table[table.importance == 0].drop(columns="permutation_rank").to_numpy().any()
     assert any("over" in name or "satisfaction" in name for name in table.mean_abs_shapley.nlargest(5).index)
 
@@ -107,7 +122,9 @@ def test_every_input_has_one_importance(spark, prepared, run):
 def test_raw_rows_score_like_their_prepared_form(spark, small_data, store, prepared, run):
     saved, test_set = SavedModel.load(store, run.uri), read_set(spark, prepared, "test")
     raw = read_table(spark, small_data, "employees").join(test_set, hr.EMPLOYEE_ID, "left_semi")
-    assert_same_rows(*(rows_of(saved.predict(rows, 0.4).select(hr.EMPLOYEE_ID, hr.PROBABILITY)) for rows in (raw, test_set)))
+    assert_same_rows(
+        *(rows_of(saved.predict(rows, 0.4).select(hr.EMPLOYEE_ID, hr.PROBABILITY)) for rows in (raw, test_set))
+    )
 
 
 def test_evaluation_adds_to_the_history_and_a_rerun_changes_nothing(spark, store, prepared, run):
@@ -149,7 +166,7 @@ def fail(*_):
 def test_only_a_failure_of_the_shapley_values_is_tolerated(spark, prepared, tmp_path, monkeypatch):
     store = RunStore(spark, str(tmp_path))
     options = TrainingOptions(settings=ONE_TREE.settings, shuffles=1, include_validation=True)
-    monkeypatch.setattr("stayscore.models.explain.shapley_values", fail)
+    monkeypatch.setattr("stayscore.models.explain.shapley_summary", fail)
     assert set(column_of(train(store, prepared, options).importances, "mean_abs_shapley")) == {None}
     monkeypatch.setattr("stayscore.plans.train.validate", fail)
     with pytest.raises(RuntimeError, match="stopped for the test"):
@@ -182,13 +199,19 @@ def test_comparison_makes_a_run_of_each_winner(spark, small_data, tmp_path):
         BOOSTED_TREES: {"n_trees": (1, 6), "max_depth": (1,), "learning_rate": (0.3,)},
         RANDOM_FOREST: {"n_trees": (1, 20), "max_depth": (4,), "balanced": (True,)},
     }
-    table = compare_families(store, table_path(small_data, "employees"), str(tmp_path), grids, folds=2).toPandas().sort_values("model")
+    table = (
+        compare_families(store, table_path(small_data, "employees"), str(tmp_path), grids, folds=2)
+        .toPandas()
+        .sort_values("model")
+    )
     assert [json.loads(params)["n_trees"] for params in table.best_params] == [6, 20]
     assert (table.roc_auc > 0.6).all() and list(table.recall) == pytest.approx(list(table.tn / (table.tn + table.fp)))
     assert sorted(column_of(store.table("run_metrics"), "metric_value")) == sorted(table.cv_auc)
     for uri in column_of(runs.list_model_uris(spark, store.root), "model_uri"):
         assert SavedModel.load(store, uri).model.ensemble.n_trees in (6, 20)
-        assert {"evaluations", "leaver_metrics", "split_importances"} <= {path.name for path in Path(store.folder_of(run_id_of(uri))).iterdir()}
+        assert {"evaluations", "leaver_metrics", "split_importances"} <= {
+            path.name for path in Path(store.folder_of(run_id_of(uri))).iterdir()
+        }
     assert len(list(tmp_path.glob("sets_20*/split=*"))) == 3
 
 

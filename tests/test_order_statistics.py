@@ -38,12 +38,16 @@ def test_quantiles_and_mad_are_exact(spark, n):
         assert found[name].n == len(values), name
         assert found[name].median == np.median(values), name
         assert found[name].mad == np.median(abs(values - np.median(values))), name
-        assert list(found[name].quantiles.values()) == pytest.approx(np.quantile(values, LEVELS), rel=1e-15, abs=0), name
+        assert list(found[name].quantiles.values()) == pytest.approx(
+            np.quantile(values, LEVELS), rel=1e-15, abs=0
+        ), name
 
 
 def test_an_allowed_rank_error_is_kept(spark):
     columns = hard_columns(20_000)
-    found = column_statistics(spark.createDataFrame(pa.table(columns)), list(columns), LEVELS, mad=True, rank_error=0.001)
+    found = column_statistics(
+        spark.createDataFrame(pa.table(columns)), list(columns), LEVELS, mad=True, rank_error=0.001
+    )
     for name, raw in columns.items():
         values = raw[~np.isnan(raw)]
         assert all(near_rank(values, found[name].quantiles[level], level) for level in LEVELS), name
@@ -78,4 +82,6 @@ def test_little_is_collected_and_settled_columns_are_not_read_again(spark, monke
 def test_an_input_that_changes_between_scans_is_refused(spark):
     unstable = spark.range(50_000).selectExpr("double(reflect('java.lang.Math', 'random')) AS x")
     with pytest.raises(RuntimeError, match="changed between two scans"):
-        column_statistics(unstable.selectExpr(*(f"x * {k} AS x{k}" for k in (1, 3, 5, 7))), ["x1", "x3", "x5", "x7"], mad=True)
+        column_statistics(
+            unstable.selectExpr(*(f"x * {k} AS x{k}" for k in (1, 3, 5, 7))), ["x1", "x3", "x5", "x7"], mad=True
+        )

@@ -14,12 +14,17 @@ from tests.helpers import assert_same_rows, rows_of, run_sql
 
 def _stated_queries() -> dict:
     """Pair each function of a query module with the constant of the same name in the module's SQL twin."""
-    modules = {found.name: import_module(f"{queries.__name__}.{found.name}") for found in pkgutil.iter_modules(queries.__path__)}
+    modules = {
+        found.name: import_module(f"{queries.__name__}.{found.name}")
+        for found in pkgutil.iter_modules(queries.__path__)
+    }
     return {
         name: (function, getattr(modules[f"{topic}_sql"], name.upper()))
         for topic, module in modules.items()
         for name, function in vars(module).items()
-        if getattr(function, "__module__", None) == module.__name__ and hasattr(modules.get(f"{topic}_sql"), name.upper())
+        if getattr(function, "__module__", None) == module.__name__ and hasattr(
+            modules.get(f"{topic}_sql"), name.upper()
+        )
     }
 
 

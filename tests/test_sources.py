@@ -18,7 +18,9 @@ from tests.helpers import column_of, read_pandas, rows_of
 
 
 def test_a_csv_sheet_is_matched_by_its_headers(spark, tmp_path):
-    (tmp_path / "sheet.csv").write_text('Attrition,Extra,MonthlyIncome,EmployeeID,JobSatisfaction\nYes,x,10.5,7,"""3"""\nNo,,,8,2\n')
+    (tmp_path / "sheet.csv").write_text(
+        'Attrition,Extra,MonthlyIncome,EmployeeID,JobSatisfaction\nYes,x,10.5,7,"""3"""\nNo,,,8,2\n'
+    )
     sheet = read_sheet(spark, f"{tmp_path}/sheet.csv", SHEET_COLUMNS, required=["attrition"])
     assert sheet.columns == ["employee_id", "monthly_income", "job_satisfaction", "attrition"]
     assert rows_of(sheet) == [(7, 10.5, '"3"', "Yes"), (8, None, "2", "No")]
@@ -47,7 +49,8 @@ def test_experiments_are_created_once_and_keep_their_ids(spark, tmp_path):
 
 def test_every_requested_experiment_exists_afterwards(spark, awkward_data):
     known = read_pandas(awkward_data, "experiments").set_index("experiment_name").experiment_id
-    calls = read_pandas(awkward_data, "job_calls").query("job_name == 'train' and experiment_name != ''").experiment_name.value_counts()
+    training_calls = read_pandas(awkward_data, "job_calls").query("job_name == 'train' and experiment_name != ''")
+    calls = training_calls.experiment_name.value_counts()
     found = runs.get_or_create_experiments(spark, awkward_data).collect()
     assert sorted(row.experiment_name for row in found) == sorted({*known.index, *calls.index})
     assert len({row.experiment_id for row in found} - {None}) == len(found)
@@ -59,13 +62,17 @@ def test_every_requested_experiment_exists_afterwards(spark, awkward_data):
 def test_a_newly_logged_metric_wins_and_the_history_stays(spark, awkward_data, tmp_path):
     store = RunStore.copy_of(spark, awkward_data, str(tmp_path), ["run_metrics"])
     before = store.table("run_metrics").count()
-    store.log_metrics(local_frame(spark, [("r-a", "f1_score", -5.0)], "run_id string, metric_name string, metric_value double"))
+    store.log_metrics(
+        local_frame(spark, [("r-a", "f1_score", -5.0)], "run_id string, metric_name string, metric_value double")
+    )
     current = current_metrics(store.table("run_metrics")).where("run_id = 'r-a' AND metric_name = 'f1_score'")
     assert column_of(current, "metric_value") == [-5] and store.table("run_metrics").count() == before + 1
 
 
 def test_the_report_can_be_narrowed(spark, awkward_data):
-    assert set(column_of(runs.run_report(spark, awkward_data, experiment="Leaver-Risk"), "experiment_name")) == {"Leaver-Risk"}
+    assert set(
+        column_of(runs.run_report(spark, awkward_data, experiment="Leaver-Risk"), "experiment_name")
+    ) == {"Leaver-Risk"}
     assert set(column_of(runs.run_report(spark, awkward_data, uri="runs:/r-a/model"), "run_id")) == {"r-a"}
     assert runs.run_report(spark, awkward_data, experiment="nobody's").isEmpty()
 
@@ -78,4 +85,6 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
         shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))
-    assert shared_folder(SimpleNamespace(sparkContext=cluster, conf={"spark.checkpoint.dir": "hdfs:///scratch/"})) == "hdfs:///scratch"
+    assert shared_folder(
+        SimpleNamespace(sparkContext=cluster, conf={"spark.checkpoint.dir": "hdfs:///scratch/"})
+    ) == "hdfs:///scratch"

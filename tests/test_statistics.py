@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from stayscore.operators import association, distributions
+from stayscore.operators import association, correlation, distributions
 from stayscore.queries import evaluation, statistics
 from stayscore.session import local_frame
 from tests.helpers import area_under_curve, near_rank, read_pandas, rows_of
@@ -23,7 +23,9 @@ def test_describe(spark):
 
 @pytest.mark.parametrize("shift", [0, 10**9])
 def test_anova(spark, shift):
-    df = local_frame(spark, zip([shift + value for value in (1, 2, 3, 2, 4, 6)], [1, 1, 1, 0, 0, 0]), "x bigint, target int")
+    df = local_frame(
+        spark, zip([shift + value for value in (1, 2, 3, 2, 4, 6)], [1, 1, 1, 0, 0, 0]), "x bigint, target int"
+    )
     assert association.anova(df, ["x"]).first()[-2:] == pytest.approx((2.4, 0.1963))
 
 
@@ -35,8 +37,20 @@ def test_chi_square_of_a_two_by_two_table(spark, correction, expected):
 
 def test_correlation_ignores_shift_and_scale_and_is_null_for_a_constant(spark):
     df = spark.range(1_000, numPartitions=7).selectExpr("id AS a", "1e12 - 3 * id AS b", "0.1D AS c")
-    found = {(row.column_a, row.column_b): row.r for row in association.correlations(df, df.columns).collect()}
-    assert found == pytest.approx({("a", "a"): 1, ("b", "a"): -1, ("b", "b"): 1, ("c", "a"): None, ("c", "b"): None, ("c", "c"): None})
+    found = {(row.column_a, row.column_b): row.r for row in correlation.correlations(df, df.columns).collect()}
+    assert found == pytest.approx(
+        {("a", "a"): 1, ("b", "a"): -1, ("b", "b"): 1, ("c", "a"): None, ("c", "b"): None, ("c", "c"): None}
+    )
+
+
+def test_correlation_over_many_batches_uses_the_rows_that_have_both_values(spark):
+    df = spark.range(70_000, numPartitions=2).selectExpr(
+        "IF(id % 7 = 0, NULL, id) AS a", "IF(id < 15000, NULL, sin(id) + id / 5e4) AS b", "IF(id < 15000, id, 3) AS c"
+    )
+    expected = df.toArrow().to_pandas().corr()
+    for row in correlation.correlations(df, df.columns).collect():
+        wanted = expected[row.column_a][row.column_b]
+        assert row.r == (None if np.isnan(wanted) else pytest.approx(wanted, abs=1e-12))
 
 
 def test_densities_are_close_to_the_sum_over_all_values(spark, data_dir):
@@ -50,20 +64,25 @@ def test_densities_are_close_to_the_sum_over_all_values(spark, data_dir):
             if values.nunique() > 1:
                 curve, bandwidth = curves[name, scope].sort_values("point_no"), values.std() * len(values) ** -0.2
                 x = np.linspace(values.min(), values.max(), 200)
-                exact = np.exp(-(((x[:, None] - values.to_numpy()) / bandwidth) ** 2) / 2).mean(axis=1) / bandwidth / np.sqrt(2 * np.pi)
+                kernels = np.exp(-(((x[:, None] - values.to_numpy()) / bandwidth) ** 2) / 2)
+                exact = kernels.mean(axis=1) / bandwidth / np.sqrt(2 * np.pi)
                 assert np.allclose(curve.x, x) and np.allclose(curve.bandwidth, bandwidth)
                 assert np.allclose(curve.density, exact, rtol=0.005, atol=1e-5 / bandwidth)
 
 
 def test_approximate_quartiles_are_near_their_ranks(spark, data_dir):
     employees = read_pandas(data_dir, "employees")
-    scopes = {"all": employees, "left": employees[employees.attrition == "Yes"], "stayed": employees[employees.attrition != "Yes"]}
+    scopes = {
+        "all": employees,
+        "left": employees[employees.attrition == "Yes"],
+        "stayed": employees[employees.attrition != "Yes"],
+    }
     rows = statistics.approx_quartiles(spark, data_dir).collect()
     assert len(rows) == sum(table.iloc[:, 1:11].notna().any().sum() for table in scopes.values())
     for row in rows:
         values = scopes[row.scope][row.column_name].dropna()
         assert (row.n, row.min_value, row.max_value) == (len(values), values.min(), values.max())
-        assert near_rank(values, row.q1, 0.25) and near_rank(values, row.median, 0.5) and near_rank(values, row.q3, 0.75)
+        assert all(near_rank(values, *pair) for pair in [(row.q1, 0.25), (row.median, 0.5), (row.q3, 0.75)])
 
 
 def test_approximate_outlier_bounds_are_near_their_ranks_and_counted_exactly(spark, data_dir):
@@ -74,7 +93,9 @@ def test_approximate_outlier_bounds_are_near_their_ranks_and_counted_exactly(spa
         values = employees[row.column_name].dropna()
         assert row.n == len(values) and near_rank(values, row.median, 0.5)
         assert row.mad > 0 and near_rank(abs(values - row.median), 0 if row.mad == 1e-10 else row.mad, 0.5)
-        assert (row.lower_bound, row.upper_bound) == (row.median - 3 * row.mad / 0.6745, row.median + 3 * row.mad / 0.6745)
+        assert (row.lower_bound, row.upper_bound) == (
+            row.median - 3 * row.mad / 0.6745, row.median + 3 * row.mad / 0.6745
+        )
         assert row.n_outside == (~values.between(row.lower_bound, row.upper_bound)).sum()
 
 

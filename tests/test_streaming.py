@@ -40,14 +40,24 @@ def limits(spark, awkward_data):
     [
         pytest.param(requests.scoring, "scoring_rows", ["model"], SCORES_SQL, id="scoring"),
         pytest.param(requests.latest_risk, "scoring_rows", ["model"], streams_sql.STREAM_LATEST_RISK, id="latest_risk"),
-        pytest.param(requests.daily_counts, "scoring_rows", ["model"], streams_sql.STREAM_DAILY_PREDICTION_COUNTS, id="daily"),
-        pytest.param(requests.validation, "scoring_rows", ["limits"], streams_sql.STREAM_ROW_VALIDATION, id="validation"),
+        pytest.param(
+            requests.daily_counts, "scoring_rows", ["model"], streams_sql.STREAM_DAILY_PREDICTION_COUNTS, id="daily"
+        ),
+        pytest.param(
+            requests.validation, "scoring_rows", ["limits"], streams_sql.STREAM_ROW_VALIDATION, id="validation"
+        ),
         pytest.param(deliveries.export_ingest, "export_files", [], streams_sql.STREAM_EXPORT_INGEST, id="deliveries"),
-        pytest.param(monitoring.running_confusion, "holdout_scores", [], streams_sql.STREAM_CONFUSION_COUNTS, id="confusion"),
-        pytest.param(monitoring.current_run_metrics, "run_metrics", [], streams_sql.STREAM_CURRENT_RUN_METRICS, id="metrics"),
+        pytest.param(
+            monitoring.running_confusion, "holdout_scores", [], streams_sql.STREAM_CONFUSION_COUNTS, id="confusion"
+        ),
+        pytest.param(
+            monitoring.current_run_metrics, "run_metrics", [], streams_sql.STREAM_CURRENT_RUN_METRICS, id="metrics"
+        ),
     ],
 )
-def test_a_stream_resumes_without_losing_or_repeating(spark, request, awkward_data, tmp_path, make_job, table, needs, expected):
+def test_a_stream_resumes_without_losing_or_repeating(
+    spark, request, awkward_data, tmp_path, make_job, table, needs, expected
+):
     rows = made_up.awkward_tables()[table]
     random.Random(1).shuffle(rows)
 
@@ -86,12 +96,18 @@ def test_a_keyed_table_merges_changes_and_ignores_unfinished_ones(spark, tmp_pat
     assert_same_rows(rows_of(table.read().where("key < 2")), expected)
     table.upsert(batch(None, [1, -2]), 3)
     assert_same_rows(rows_of(table.read().where("key < 2")), [*expected, (-2, None, "vNone")])
-    assert [path.name.split("-")[1] for path in sorted(tmp_path.iterdir())] == ["snapshot", "changes", "changes", "snapshot"]
+    assert [path.name.split("-")[1] for path in sorted(tmp_path.iterdir())] == [
+        "snapshot",
+        "changes",
+        "changes",
+        "snapshot",
+    ]
 
 
 def test_the_stream_command_catches_up_and_leaves_the_session_as_it_was(spark, awkward_data, tmp_path):
     settings = dict(spark.conf.getAll)
     assert main(["stream", "validation", "--data", awkward_data, "--output", str(tmp_path)]) == 0
     accepted, quarantine = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("accepted", "quarantine"))
-    assert accepted.count() + quarantine.count() == 90 and accepted.dropna(subset=hr.MEASURES).count() == accepted.count()
+    assert accepted.count() + quarantine.count() == 90
+    assert accepted.dropna(subset=hr.MEASURES).count() == accepted.count()
     assert dict(spark.conf.getAll) == settings
