@@ -1,4 +1,4 @@
-"""What a task does with a model and one batch of rows. Only NumPy is used here.
+"""What a task does with a model and one batch of rows. This module imports nothing else from the package.
 
 A batch is a matrix with a line per feature and a column per row. Levels are numbered; NaN means missing.
 """
@@ -10,6 +10,7 @@ from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 
 class Nodes(NamedTuple):
@@ -38,6 +39,12 @@ class Nodes(NamedTuple):
         return (values >= self.low[node]) & (values < self.high[node]) | np.isnan(values) & self.missing_is_yes[node]
 
 
+def as_batch(rows: pa.ListArray) -> np.ndarray:
+    """Turn a non-empty column of equally long feature arrays into a batch."""
+    values = rows.flatten().to_numpy(zero_copy_only=False)
+    return np.ascontiguousarray(values.reshape(len(rows), -1).T)
+
+
 def leaf_sums(nodes: Nodes, batch: np.ndarray) -> np.ndarray:
     """For each row, the sum of the leaves it reaches."""
     n_rows = batch.shape[1]

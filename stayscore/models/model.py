@@ -23,9 +23,10 @@ from stayscore.sources.tables import TABLES, ddl
 # The kernels travel with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(kernels)
 
-# Up to these sizes a model is compiled into the query; a larger one would take longer to plan than to run.
-_MAX_COMPILED_TREES = 128
-_MAX_COMPILED_NODES = 2_048
+# Up to these sizes a model is compiled into the query. Beyond them its code grows too long for the JIT compiler.
+_MAX_COMPILED_FEATURES = 24
+_MAX_COMPILED_TREES = 48
+_MAX_COMPILED_NODES = 1_024
 _MAX_COMPILED_NODES_PER_TREE = 127
 
 DESCRIPTION = "model.json"
@@ -64,16 +65,18 @@ class Model:
             for name in self.ensemble.features
         ]
 
+    def feature_array(self) -> Column:
+        """The ``feature_values`` of a row as one array."""
+        return F.expr(f"CAST(array({', '.join(self.feature_values())}) AS array<double>)")
+
     def map_batches(self, kernel: Callable[[np.ndarray], pa.Array], result_type: str) -> Column:
         """A column that ``kernel`` computes from the feature matrix of each batch of rows."""
-        width = len(self.ensemble.features)
 
         @F.arrow_udf(result_type)
         def apply(rows: pa.Array) -> pa.Array:
-            values = rows.flatten().to_numpy(zero_copy_only=False)
-            return kernel(np.ascontiguousarray(values.reshape(len(rows), width).T))
+            return kernel(kernels.as_batch(rows))
 
-        return apply(F.expr(f"CAST(array({', '.join(self.feature_values())}) AS array<double>)"))
+        return apply(self.feature_array())
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store trees, preprocessing and input schema. The description comes last and marks the model complete."""
@@ -92,7 +95,8 @@ class Model:
     def _is_compact(self) -> bool:
         sizes = np.bincount(self.ensemble.nodes.tree)
         return (
-            len(sizes) <= _MAX_COMPILED_TREES
+            len(self.ensemble.features) <= _MAX_COMPILED_FEATURES
+            and len(sizes) <= _MAX_COMPILED_TREES
             and sizes.sum() <= _MAX_COMPILED_NODES
             and sizes.max() <= _MAX_COMPILED_NODES_PER_TREE
         )

@@ -104,14 +104,22 @@ class Cleaning:
 
     def write_report(self, folder: str) -> DataFrame:
         """Store the eligible rows as report data, the step counts and the odd labels; return the report data."""
-        stored, steps, _ = in_parallel(
+        odd_labels = values_outside(self.raw, hr.LABEL, [YES, NO])
+        stored, steps, examples = in_parallel(
             self.raw.sparkSession,
             [
                 lambda: write_table(spread(self.eligible), folder, REPORT_DATA["pre"]),
                 lambda: write_table(self.step_counts(), folder, "cleaning_steps").collect(),
-                lambda: write_table(values_outside(self.raw, hr.LABEL, [YES, NO]), folder, "unexpected_labels"),
+                lambda: write_table(odd_labels, folder, "unexpected_labels").take(10),
             ],
         )
+        if examples:
+            log.warning("Rows have labels other than Yes and No, such as %s", dict(examples))
         for step in steps:
             log.info("Step %s removed %d rows and left %d", step.step, step.rows_removed, step.rows_out)
         return stored
+
+
+def clean_sheet(raw: DataFrame) -> DataFrame:
+    """The clean rows with only the expected columns, so that no other column of ``raw`` is ever read."""
+    return Cleaning.fit(sql.select(raw, SHEET_COLUMNS)).clean

@@ -17,7 +17,7 @@ from stayscore.plans.cleaning import CLEAN_COLUMNS, Cleaning
 from stayscore.plans.score import distinct_requests
 from stayscore.session import work_folder
 from stayscore.sources.storage import write_tables
-from stayscore.sources.tables import read_employees, read_table, table_path
+from stayscore.sources.tables import SHEET_COLUMNS, read_sheet, read_table, table_path
 
 _FILLED = (*hr.MEASURES, *hr.CATEGORIES)
 
@@ -47,9 +47,13 @@ def impute_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return Imputer.load(spark, path).transform(requests, count_as="n_filled")
 
 
-def encode_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The label as a lenient target, which knows only ``Yes``, and a strict one, which is null unless Yes or No."""
-    employees = with_target(read_employees(spark, table_path(data_dir, "employees")))
+def encode_target(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The label as ``target``, and as ``strict_target``, which is null unless the label is Yes or No.
+
+    Any other label gives target 0, or stops the job if ``strict`` is set. A sheet without the label is refused.
+    """
+    sheet = read_sheet(spark, table_path(data_dir, "employees"), SHEET_COLUMNS, required=[hr.EMPLOYEE_ID, hr.LABEL])
+    employees = with_target(sheet, strict=strict)
     return employees.select(hr.EMPLOYEE_ID, hr.LABEL, hr.TARGET, strict_target(F.col(hr.LABEL)).alias("strict_target"))
 
 
@@ -92,7 +96,7 @@ def clean_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many employees each cleaning step removes, and how many leavers remain after it."""
-    return Cleaning.fit(read_table(spark, data_dir, "employees").drop("bonus_amount", "hr_note")).step_counts()
+    return Cleaning.fit(sql.select(read_table(spark, data_dir, "employees"), SHEET_COLUMNS)).step_counts()
 
 
 def _measures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscore import hr
@@ -53,12 +55,14 @@ def reverse_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     return sql.with_columns(restored, {name: f"round({name}, {RESTORED_DECIMALS})" for name in hr.MEASURES})
 
 
-def preprocess_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's inputs by kind: numbers standardised by the labelled requests, booleans as 0 and 1, then text."""
+def preprocess_model_inputs(spark: SparkSession, data_dir: str, only: Sequence[str] | None = None) -> DataFrame:
+    """Each request's inputs, or ``only`` some: numbers standardised by the labelled requests, booleans as 0/1, text."""
     rows = read_table(spark, data_dir, "scoring_rows")
-    columns = sum(column_kinds(rows, model_columns(rows, survey=True)), [])
-    requests = distinct_requests(sql.select(rows, [hr.REQUEST_ID, *columns, hr.TARGET]))
-    return preprocess(requests, columns, fit_on=requests.where(f"{hr.TARGET} IN (0, 1)"))
+    kinds = column_kinds(rows, model_columns(rows, survey=True, only=only))
+    columns = [*kinds.numeric, *kinds.boolean, *kinds.text]
+    labelled = sql.select(rows.where(f"{hr.TARGET} IN (0, 1)"), [hr.REQUEST_ID, *kinds.numeric])
+    requests = sql.select(rows, [hr.REQUEST_ID, *columns, hr.TARGET])
+    return preprocess(distinct_requests(requests), columns, fit_on=distinct_requests(labelled))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayscore import hr
 from stayscore.functions import sql
-from stayscore.plans.cleaning import CLEAN_COLUMNS, Cleaning, with_numeric_satisfaction
-from stayscore.plans.hr_features import fit_features, with_survey_fields
+from stayscore.operators.features import Feature, FeatureSet
+from stayscore.plans.cleaning import CLEAN_COLUMNS, Cleaning, clean_sheet, with_numeric_satisfaction
+from stayscore.plans.hr_features import STANDARD_FEATURES, fit_features, with_survey_fields
 from stayscore.plans.prepare import write_feature_report
 from stayscore.plans.score import distinct_requests
 from stayscore.session import cached, work_folder
@@ -61,11 +62,14 @@ def report_data_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def features_with_missing_columns(
-    spark: SparkSession, data_dir: str, withheld: Sequence[str] = ("distance_from_home", "marital_status")
+    spark: SparkSession,
+    data_dir: str,
+    withheld: Sequence[str] = ("distance_from_home", "marital_status"),
+    extra: Sequence[Feature] = (),
 ) -> DataFrame:
-    """Which features can still be built if private columns are ``withheld``. Stores the sheet with those features."""
+    """Which standard and ``extra`` features can be built if columns are ``withheld``. Stores the sheet with them."""
     eligible = Cleaning.fit(read_table(spark, data_dir, "employees"), outlier_columns=None).eligible.drop(*withheld)
-    features = fit_features(eligible)
+    features = FeatureSet.fit(eligible, [*STANDARD_FEATURES, *extra])
     stored = write_table(features.transform(eligible), work_folder(spark, "partial-features"), "employees")
     return features.report(stored).drop("error")
 
@@ -73,7 +77,9 @@ def features_with_missing_columns(
 def engineer_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's group-relative and binned features, by the statistics of the cleaned sheet."""
     names = ["satisfaction_to_job_role", "satisfaction_to_department", "dept_overtime_ratio", "distance_group"]
-    features = fit_features(Cleaning.fit(read_table(spark, data_dir, "employees")).clean, names)
+    needed = ["job_role", "department", hr.SATISFACTION, "over_time", "distance_from_home"]
+    with cached(sql.select(clean_sheet(read_table(spark, data_dir, "employees")), needed)) as clean:
+        features = fit_features(clean, names)
     requests = features.transform(read_table(spark, data_dir, "scoring_rows"))
     return distinct_requests(sql.select(requests, [hr.REQUEST_ID, *names]))
 

@@ -8,7 +8,7 @@ from stayscore import hr
 from stayscore.operators import association, correlation, distributions, outliers
 from stayscore.operators.cleaning import with_target
 from stayscore.operators.outliers import REMOVAL_THRESHOLD, OutlierLimits
-from stayscore.plans.cleaning import Cleaning
+from stayscore.plans.cleaning import clean_sheet
 from stayscore.plans.hr_features import NUMERIC_COLUMNS, TEXT_COLUMNS, fit_features
 from stayscore.session import cached, local_frame
 from stayscore.sources.tables import read_table
@@ -74,7 +74,7 @@ def chi_square_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column of the cleaned sheet with its engineered features, tested against leaving."""
-    with cached(Cleaning.fit(read_table(spark, data_dir, "employees")).clean) as clean:
+    with cached(clean_sheet(read_table(spark, data_dir, "employees"))) as clean:
         tests = association.screen_features(fit_features(clean).transform(clean), [*NUMERIC_COLUMNS, *TEXT_COLUMNS])
         return local_frame(spark, tests.collect(), tests.schema)
 

@@ -28,6 +28,11 @@ def get_session(app_name: str = "stayscore") -> SparkSession:
     )
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Say whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the scratch folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -36,7 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="stayscore-")
     if context.getCheckpointDir() is None:

@@ -11,7 +11,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stayscore.session import cached, in_parallel
+from stayscore.session import cached, in_parallel, is_local
 from stayscore.sources.storage import require_path
 from stayscore.sources.tables import TABLES, ddl, table_path
 from stayscore.streaming.sinks import AppendTable, KeyedTable
@@ -54,8 +54,7 @@ class StreamJob:
         spark = self.rows.sparkSession
         writer = self.rows.writeStream.outputMode("update").foreachBatch(self.store)
         writer = writer.trigger(**trigger) if trigger else writer
-        # Adaptive execution does not resize the partitions of state, so by default there is one per core.
-        defaults = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        defaults = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(_state_partitions(spark))}
         # A query copies the session's settings when it starts, so they need to hold only for that moment.
         with _STARTING:
             unset = [key for key in defaults if spark.conf.get(key, None) is None]
@@ -101,3 +100,9 @@ def upsert_job(rows: DataFrame, folder: str, keys: list[str], order: list[str])
     """Keep in ``<folder>/table`` the row of each key that is highest by the ``order`` columns."""
     table = KeyedTable(rows.sparkSession, f"{folder}/table", rows.schema, keys, order)
     return StreamJob(rows, table.upsert, table.read, folder)
+
+
+def _state_partitions(spark: SparkSession) -> int:
+    """One per core, since a stream keeps this number for good; but a cluster may yet grow, so at least 200 there."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, 200)
