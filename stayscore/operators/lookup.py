@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from stayscore.functions import sql
 from stayscore.session import cut_lineage
 
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 _MAX_HOT_KEYS = 1_000
-_MAX_SALTS = 1_024
+_MAX_SALTS = 10_000
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,7 @@ class Lookup:
             return cls(table.sparkSession.createDataFrame(head, table.schema), key, True)
         return cls(cut_lineage(table), key, False)
 
-    def attach(self, rows: DataFrame, rows_per_task: int = 1_000_000) -> DataFrame:
+    def attach(self, rows: DataFrame, rows_per_task: int = 20_000) -> DataFrame:
         """Add the table's other columns to ``rows``; they are null where the key is null or unknown."""
         added = [name for name in self.table.columns if name != self.key]
         if self.is_small:

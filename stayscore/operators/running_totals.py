@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from stayscore.functions import sql
 
 SLICE = "_slice"
-SLICE_ROWS = 100_000
+SLICE_ROWS = 20_000
 
 _SAMPLES_PER_SLICE = 8
 # Bounds the cuts, and with them everything that is broadcast here. Beyond it the slices grow instead.
 _MAX_SLICES = 32_768
+# The sample is trimmed to its bound by this many tasks before a single one sees it.
+_TRIMMING_TASKS = 16
 
 
 class _Fences(NamedTuple):
@@ -92,6 +94,7 @@ def _sample_fences(df: DataFrame, keys: Sequence[str], order: Sequence[str], sli
         df.selectExpr(*map(sql.ident, keys), f"{_place(order)} AS place")
         .selectExpr("*", f"shiftrightunsigned(xxhash64({group}, place), 11) AS draw")
         .where(f"draw < {int(chance * 2**53)}")
+        .repartition(_TRIMMING_TASKS, "draw")
         .orderBy("draw")
         .limit(_MAX_SLICES * _SAMPLES_PER_SLICE)
         .groupBy(*keys)

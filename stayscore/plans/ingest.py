@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from stayscore.session import spread
 from stayscore.sources.exports import parse_lines, sort_lines
 from stayscore.sources.storage import write_table
 
@@ -15,7 +14,6 @@ def ingest(files: DataFrame, folder: str) -> DataFrame:
     ``<folder>/lines/status=ok`` is the typed table, and ``<folder>/quarantine`` lists the other lines with their
     text and reason. Both are replaced as a whole, so a rerun adds no duplicates.
     """
-    parsed = parse_lines(spread(files.select("file_id", "csv_text")))
-    lines = write_table(parsed, folder, "lines", partition_by=["status"])
+    lines = write_table(parse_lines(files), folder, "lines", partition_by=["status"])
     write_table(sort_lines(lines).quarantined, folder, "quarantine")
     return lines

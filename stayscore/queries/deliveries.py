@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayscore.functions import sql
 from stayscore.plans.ingest import ingest
-from stayscore.session import spread, work_folder
+from stayscore.session import work_folder
 from stayscore.sources.exports import audit_files
 from stayscore.sources.tables import SHEET_COLUMNS, read_table
 
@@ -19,4 +19,4 @@ def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's shape, the columns it lacks, and whether it has the label and unique ids."""
-    return audit_files(spread(read_table(spark, data_dir, "export_files")))
+    return audit_files(read_table(spark, data_dir, "export_files"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stayscore.functions import sql
 from stayscore.functions.numbers import PLAIN_DECIMAL, is_plain_integer
 from stayscore.hr import EMPLOYEE_ID, LABEL
+from stayscore.session import spread
 from stayscore.sources.storage import require_path
 from stayscore.sources.tables import SHEET_COLUMNS
 
@@ -126,6 +127,7 @@ def _lines(files: DataFrame, facts: Mapping[str, str]) -> DataFrame:
         .selectExpr("file_id", "text", "size(header) AS width", *(f"{fact} AS {name}" for name, fact in facts.items()))
         .withColumn("text", F.expr(r"replace(text, '\r\n', '\n')"))
         .selectExpr("file_id", "width", *facts, r"posexplode(split(text, '\n')) AS (index, line)")
+        .transform(spread)
         .selectExpr("*", "index + 1 AS line_no", "index > 0 AND line != '' AS is_data", f"{_fields('line')} AS fields")
         .selectExpr("*", f"size(fields) = width AND ({quotes}) % 2 = 0 AS fits")
     )

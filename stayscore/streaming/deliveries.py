@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from stayscore.functions import sql
 from stayscore.functions.labels import YES
 from stayscore.hr import LABEL
-from stayscore.session import spread
 from stayscore.sources.exports import STATUSES, parse_lines, sort_lines
 from stayscore.streaming.job import StreamJob, append_job
 
@@ -24,7 +23,7 @@ def export_ingest(files: DataFrame, folder: str) -> StreamJob:
 
 
 def _parse(files: DataFrame) -> DataFrame:
-    return parse_lines(spread(files), keep_headers=True)
+    return parse_lines(files, keep_headers=True)
 
 
 def _tally(lines: DataFrame) -> DataFrame:
