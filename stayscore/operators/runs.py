@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscore.functions import sql
+from stayscore.operators.copies import latest_rows
 from stayscore.operators.lookup import Lookup
 from stayscore.operators.running_totals import positions
 
@@ -30,16 +31,6 @@ def run_id_of(uri: str) -> str:
     return uri.split("/")[1]
 
 
-def latest_rows(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Keep the row of each key that is highest by the ``order`` columns, null being lowest.
-
-    This is an aggregation, not a window, so a key with many rows shrinks to one per task before the shuffle.
-    """
-    fields = [*order, *(name for name in df.columns if name not in (*keys, *order))]
-    latest = df.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("_latest"))
-    return latest.select(*keys, "_latest.*").select(*df.columns)
-
-
 def metric_log(metrics: DataFrame) -> DataFrame:
     """The metric log with NaN made null."""
     return sql.with_columns(metrics, {"metric_value": sql.number("metric_value")})

@@ -16,14 +16,6 @@ from stayscore.sources.tables import SURVEY_COLUMNS
 log = logging.getLogger(__name__)
 
 
-def distinct_requests(rows: DataFrame) -> DataFrame:
-    """Keep one row per request. Rows with the same ``request_id`` are copies, so select the needed columns first.
-
-    Grouping by all columns is a hash aggregation, whereas picking the first text of each id would sort the rows.
-    """
-    return rows.distinct()
-
-
 def score(store: RunStore, uri: str, rows: DataFrame, folder: str, cutoff: float = hr.SCORING_CUTOFF) -> DataFrame:
     """Store every row, without target and survey fields, with its scores; return them as stored, with ``run_id``.
 

@@ -10,11 +10,11 @@ from stayscore.functions import sql
 from stayscore.functions.labels import strict_target
 from stayscore.functions.numbers import repair_quoted_number
 from stayscore.operators.cleaning import check_against, with_target
+from stayscore.operators.copies import without_copies
 from stayscore.operators.imputation import Imputer, require_same_shape
 from stayscore.operators.outliers import OutlierLimits
 from stayscore.operators.profiling import combination_counts
 from stayscore.plans.cleaning import CLEAN_COLUMNS, Cleaning
-from stayscore.plans.score import distinct_requests
 from stayscore.session import work_folder
 from stayscore.sources.storage import write_tables
 from stayscore.sources.tables import SHEET_COLUMNS, read_sheet, read_table, table_path
@@ -43,7 +43,7 @@ def impute_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request with its gaps filled from stored values that were learned on the HR sheet."""
     path = f"{work_folder(spark, 'impute')}/fill_values.json"
     Imputer.fit(read_table(spark, data_dir, "employees"), _FILLED).save(spark, path)
-    requests = distinct_requests(sql.select(read_table(spark, data_dir, "scoring_rows"), [hr.REQUEST_ID, *_FILLED]))
+    requests = without_copies(sql.select(read_table(spark, data_dir, "scoring_rows"), [hr.REQUEST_ID, *_FILLED]))
     return Imputer.load(spark, path).transform(requests, count_as="n_filled")
 
 

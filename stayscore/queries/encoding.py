@@ -10,13 +10,13 @@ from stayscore import hr
 from stayscore.functions import sql
 from stayscore.models.inputs import preprocess
 from stayscore.operators.cleaning import with_target
+from stayscore.operators.copies import without_copies
 from stayscore.operators.encoding import OneHotEncoder
 from stayscore.operators.scaling import Scaler
 from stayscore.operators.schema import column_kinds
 from stayscore.operators.splitting import SPLIT, stratify, write_sets
 from stayscore.plans.prepare import model_columns
-from stayscore.plans.score import distinct_requests
-from stayscore.session import work_folder
+from stayscore.session import spread, work_folder
 from stayscore.sources.storage import write_tables
 from stayscore.sources.tables import read_table
 
@@ -27,9 +27,8 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names and numbers of each employee's true one-hot columns. Stores the wide table and the mapping."""
     employees = read_table(spark, data_dir, "employees")
     encoder = OneHotEncoder.fit(employees, hr.CATEGORIES)
-    write_tables(
-        {"employees": encoder.transform(employees), "mapping": encoder.mapping(spark)}, work_folder(spark, "one-hot")
-    )
+    tables = {"employees": encoder.transform(spread(employees)), "mapping": encoder.mapping(spark)}
+    write_tables(tables, work_folder(spark, "one-hot"))
     width = f"{len(encoder.indicators)} AS n_columns"
     return encoder.transform_sparse(employees).selectExpr(hr.EMPLOYEE_ID, "indicators", "positions", width)
 
@@ -38,7 +37,7 @@ def encode_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's true one-hot columns by the levels of the HR sheet, and the categories with a new level."""
     encoder = OneHotEncoder.fit(read_table(spark, data_dir, "employees"), hr.CATEGORIES)
     encoded = encoder.transform_sparse(read_table(spark, data_dir, "scoring_rows"))
-    return distinct_requests(encoded.select(hr.REQUEST_ID, "positions", "unseen_columns"))
+    return without_copies(encoded.select(hr.REQUEST_ID, "positions", "unseen_columns"))
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +49,7 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 def reverse_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's measures, scaled with the stored scaler of the HR sheet and turned back from there."""
     scaler = Scaler.load(spark, _save_scaler(spark, data_dir))
-    requests = distinct_requests(sql.select(read_table(spark, data_dir, "scoring_rows"), [hr.REQUEST_ID, *hr.MEASURES]))
+    requests = without_copies(sql.select(read_table(spark, data_dir, "scoring_rows"), [hr.REQUEST_ID, *hr.MEASURES]))
     restored = scaler.restore(scaler.transform(requests, "scaled_").drop(*hr.MEASURES), "scaled_")
     return sql.with_columns(restored, {name: f"round({name}, {RESTORED_DECIMALS})" for name in hr.MEASURES})
 
@@ -62,7 +61,7 @@ def preprocess_model_inputs(spark: SparkSession, data_dir: str, only: Sequence[s
     columns = [*kinds.numeric, *kinds.boolean, *kinds.text]
     labelled = sql.select(rows.where(f"{hr.TARGET} IN (0, 1)"), [hr.REQUEST_ID, *kinds.numeric])
     requests = sql.select(rows, [hr.REQUEST_ID, *columns, hr.TARGET])
-    return preprocess(distinct_requests(requests), columns, fit_on=distinct_requests(labelled))
+    return preprocess(without_copies(requests), columns, fit_on=without_copies(labelled))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

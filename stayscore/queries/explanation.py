@@ -8,8 +8,8 @@ from stayscore import hr
 from stayscore.functions import sql
 from stayscore.models import explain
 from stayscore.models.model import Model
+from stayscore.operators.copies import without_copies
 from stayscore.plans.saved_models import CURRENT_MODEL, SavedModel
-from stayscore.plans.score import distinct_requests
 from stayscore.plans.train import TOP_IMPORTANCES, TOP_SHAPLEY
 from stayscore.session import work_folder
 from stayscore.sources.run_store import RunStore
@@ -54,4 +54,4 @@ def _model(spark: SparkSession, data_dir: str, uri: str) -> Model:
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_requests(sql.select(read_table(spark, data_dir, "scoring_rows"), [hr.REQUEST_ID, *hr.FEATURES]))
+    return without_copies(sql.select(read_table(spark, data_dir, "scoring_rows"), [hr.REQUEST_ID, *hr.FEATURES]))

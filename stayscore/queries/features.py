@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayscore import hr
 from stayscore.functions import sql
+from stayscore.operators.copies import without_copies
 from stayscore.operators.features import Feature, FeatureSet
 from stayscore.plans.cleaning import CLEAN_COLUMNS, Cleaning, clean_sheet, with_numeric_satisfaction
 from stayscore.plans.hr_features import STANDARD_FEATURES, fit_features, with_survey_fields
 from stayscore.plans.prepare import write_feature_report
-from stayscore.plans.score import distinct_requests
 from stayscore.session import cached, work_folder
 from stayscore.sources.storage import write_table
 from stayscore.sources.tables import read_table
@@ -81,7 +81,7 @@ def engineer_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     with cached(sql.select(clean_sheet(read_table(spark, data_dir, "employees")), needed)) as clean:
         features = fit_features(clean, names)
     requests = features.transform(read_table(spark, data_dir, "scoring_rows"))
-    return distinct_requests(sql.select(requests, [hr.REQUEST_ID, *names]))
+    return without_copies(sql.select(requests, [hr.REQUEST_ID, *names]))
 
 
 def _on_raw_sheet(spark: SparkSession, data_dir: str, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

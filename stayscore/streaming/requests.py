@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayscore import hr
 from stayscore.functions import sql
+from stayscore.operators.copies import first_arrivals
 from stayscore.operators.imputation import Imputer
 from stayscore.operators.outliers import OutlierLimits
 from stayscore.plans.cleaning import row_rules
@@ -24,7 +21,8 @@ VERDICTS = {"has_tenure": "no_tenure", "adult": "under_age", "no_outlier": "outl
 def scoring(requests: DataFrame, model: SavedModel, folder: str, cutoff: float = hr.SCORING_CUTOFF) -> StreamJob:
     """Append each request's score to ``<folder>/scores`` once, however late it or a copy of it arrives."""
     scores = model.predict(requests, cutoff).select(hr.REQUEST_ID, hr.EMPLOYEE_ID, hr.PROBABILITY, hr.PREDICTION)
-    return append_job(_first_arrivals(scores), folder, {"scores": lambda rows: rows}, lambda stored: stored)
+    once = first_arrivals(scores, hr.REQUEST_ID)
+    return append_job(once, folder, {"scores": lambda rows: rows}, lambda stored: stored)
 
 
 def latest_risk(requests: DataFrame, model: SavedModel, folder: str, cutoff: float = hr.SCORING_CUTOFF) -> StreamJob:
@@ -40,7 +38,7 @@ def daily_counts(requests: DataFrame, model: SavedModel, folder: str, cutoff: fl
     counts = (
         model.predict(requests.where("as_of IS NOT NULL AND department IS NOT NULL"), cutoff)
         .selectExpr(hr.REQUEST_ID, "date(as_of) AS as_of_date", "department", hr.PROBABILITY, hr.PREDICTION)
-        .transform(_first_arrivals)
+        .transform(first_arrivals, hr.REQUEST_ID)
         .groupBy(*keys)
         .agg(
             F.expr(f"count_if({hr.PREDICTION} = 1) AS n_leave"),
@@ -53,7 +51,7 @@ def daily_counts(requests: DataFrame, model: SavedModel, folder: str, cutoff: fl
 
 
 def validation(requests: DataFrame, limits: OutlierLimits, folder: str) -> StreamJob:
-    """Fill each request's measures with the medians in ``limits`` and judge it by the cleaning rules, once.
+    """Fill each request's measures with the medians in ``limits`` and check it by the cleaning rules, once.
 
     Rows go to ``<folder>/accepted`` or, with the first rule they fail as ``verdict``, to ``<folder>/quarantine``.
     A rule that cannot be decided fails no row. The result is every request's verdict.
@@ -61,7 +59,7 @@ def validation(requests: DataFrame, limits: OutlierLimits, folder: str) -> Strea
     failures = " ".join(
         f"WHEN NOT ({rule}) THEN {sql.literal(VERDICTS[name])}" for name, rule in row_rules(limits).items()
     )
-    filled = Imputer(limits.medians, {}).transform(_first_arrivals(requests))
+    filled = Imputer(limits.medians, {}).transform(first_arrivals(requests, hr.REQUEST_ID))
     tables = {
         "accepted": lambda rows: rows.where("verdict = 'ok'").drop("verdict"),
         "quarantine": lambda rows: rows.where("verdict != 'ok'"),
@@ -71,19 +69,3 @@ def validation(requests: DataFrame, limits: OutlierLimits, folder: str) -> Strea
         return quarantine.select(hr.REQUEST_ID, "verdict").union(accepted.selectExpr(hr.REQUEST_ID, "'ok'"))
 
     return append_job(filled.selectExpr("*", f"CASE {failures} ELSE 'ok' END AS verdict"), folder, tables, verdicts)
-
-
-def _first_arrivals(requests: DataFrame) -> DataFrame:
-    """Let each request through once.
-
-    Spark's stateful deduplication has no map-side step, so a client that resends one request in a loop would flood
-    a single task. Copies are therefore thinned out within each Arrow batch before the shuffle.
-    """
-    key = hr.REQUEST_ID
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
-    return requests.mapInArrow(thin_out, requests.schema).dropDuplicates([key])

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stayscore.operators.runs import latest_rows
+from stayscore.operators.copies import latest_rows
 from stayscore.session import local_frame
 from stayscore.sources.storage import exists, list_names, read_if_present, size_in_bytes, write_table
 
