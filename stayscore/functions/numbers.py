@@ -34,15 +34,17 @@ def repair_quoted_number(column: str, low: float = 1, high: float = 5, bound_unq
     unless ``bound_unquoted`` is set.
     """
     text = f"CAST({sql.ident(column)} AS STRING)"
-    value = f"try_cast(regexp_extract({text}, {sql.literal(_QUOTED_DECIMAL)}) AS DOUBLE)"
+    pattern = sql.literal(_QUOTED_DECIMAL)
+    value = f"double(regexp_extract({text}, {pattern}))"
     outside = f"({value} < {sql.double(low)} OR {value} > {sql.double(high)})"
+    refused = outside if bound_unquoted else f"{has_quote(text)} AND {outside}"
+    # Matching first is far cheaper than letting a cast fail, which raises an exception even within try_cast.
+    parsed = f"IF({text} RLIKE {pattern} AND NOT ({refused}), {value}, NULL)"
     if bound_unquoted:
-        return F.expr(f"IF({outside}, NULL, {value})")
-    # Nearly every cell is one bare digit, which needs no pattern match.
+        return F.expr(parsed)
+    # Nearly every cell is one bare digit, which needs no pattern at all.
     digit = f"octet_length({text}) = 1 AND contains('0123456789', {text})"
-    return F.expr(
-        f"IF({digit}, double(ascii({text}) - ascii('0')), IF({has_quote(text)} AND {outside}, NULL, {value}))"
-    )
+    return F.expr(f"IF({digit}, double(ascii({text}) - ascii('0')), {parsed})")
 
 
 def decimal_text(value: Column) -> Column:

@@ -41,6 +41,11 @@ def array(values: Iterable[Scalar]) -> str:
     return f"array({', '.join(map(literal, values))})"
 
 
+def text_array(values: Iterable[str | None]) -> str:
+    """Write an array of texts, which keeps its type even if it is empty or holds only nulls."""
+    return f"CAST({array(values)} AS array<string>)"
+
+
 def number(name: str) -> str:
     """Read a numeric column as a double in which NaN is null."""
     return f"nanvl(CAST({ident(name)} AS DOUBLE), NULL)"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import count
@@ -78,21 +78,22 @@ class OneHotEncoder(Storable):
         Adds the names (``indicators``) and ``positions`` of its true columns, and the ``unseen_columns``
         whose level the encoder does not know, each joined by ``|``.
         """
-        ranks = {f"_rank_{slot}": column for slot, column in enumerate(self.levels)}
+        ranks = {column: f"_rank_{slot}" for slot, column in enumerate(self.levels)}
         found = [
-            f"array_position(CAST({sql.array(self.levels[column])} AS array<string>), {sql.ident(column)}) AS {rank}"
-            for rank, column in ranks.items()
+            f"int(array_position({sql.text_array(levels)}, {sql.ident(column)}) - 1) AS {ranks[column]}"
+            for column, levels in self.levels.items()
         ]
-        names, positions, first = [], [], 0
-        for rank, column in ranks.items():
-            names.append(f"IF({rank} > 0, {sql.literal(column + '_')} || {sql.ident(column)}, NULL)")
-            positions.append(f"IF({rank} > 0, string({rank} - 1 + {first}), NULL)")
-            first += len(self.levels[column])
+
+        def joined(describe: Callable[[Indicator], str]) -> str:
+            texts = {column: [describe(own) for own in self.indicators if own.column == column] for column in ranks}
+            parts = ", ".join(f"get({sql.text_array(texts[column])}, {rank})" for column, rank in ranks.items())
+            return f"concat_ws('|', {parts})"
+
         return df.selectExpr("*", *found).selectExpr(
             *map(sql.ident, df.columns),
-            f"concat_ws('|', {', '.join(names)}) AS indicators",
-            f"concat_ws('|', {', '.join(positions)}) AS positions",
-            f"{sql.names_where({column: f'{rank} = 0' for rank, column in ranks.items()})} AS unseen_columns",
+            f"{joined(lambda indicator: indicator.name)} AS indicators",
+            f"{joined(lambda indicator: str(indicator.position))} AS positions",
+            f"{sql.names_where({column: f'{rank} < 0' for column, rank in ranks.items()})} AS unseen_columns",
         )
 
     def true_indicators(self, columns: Sequence[str]) -> str:

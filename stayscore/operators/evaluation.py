@@ -6,7 +6,8 @@ A scores table has a 0/1 ``target``, a ``prediction_prob`` and the ``keys`` of i
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -127,28 +128,32 @@ def class_metrics(counts: DataFrame, keep: Sequence[str]) -> DataFrame:
 def with_class_report(counts: DataFrame) -> DataFrame:
     """Add ``class_report``, an array with a line for each class that occurs, for the accuracy and for both averages."""
 
-    def line(label: str, formula: str, support: str = metrics.SIZE) -> str:
-        figures = ", ".join(f"{formula.format(metric=metric)} AS {metric}" for metric in CLASS_METRICS)
-        return f"struct({sql.literal(label)} AS label, {figures}, {support} AS support)"
+    def line(label: str, figures: Iterable[str], support: str = "_class_0.support + _class_1.support") -> str:
+        named = ", ".join(f"{figure} AS {metric}" for figure, metric in zip(figures, CLASS_METRICS))
+        return f"struct({sql.literal(label)} AS label, {named}, {support} AS support)"
 
-    by_class = {f"_{metric}_{label}": metrics.of_class(metric, label) for metric in CLASS_METRICS for label in (0, 1)}
-    occurs, support = [metrics.occurs(0), metrics.occurs(1)], [metrics.support(0), metrics.support(1)]
-    own = [
-        f"IF({occurs[label]}, array({line(str(label), f'_{{metric}}_{label}', support[label])}), array())"
-        for label in (0, 1)
-    ]
+    def averages(weight_0: str, weight_1: str) -> list[str]:
+        total = f"({weight_0} + {weight_1})"
+        return [f"(_class_0.{name} * {weight_0} + _class_1.{name} * {weight_1}) / {total}" for name in CLASS_METRICS]
+
+    helpers = {"_accuracy": metrics.ACCURACY}
+    for label in (0, 1):
+        figures = [metrics.of_class(metric, label) for metric in CLASS_METRICS]
+        helpers[f"_class_{label}"] = line(str(label), figures, metrics.support(label))
+        helpers[f"_occurs_{label}"] = metrics.occurs(label)
     overall = [
-        line("accuracy", "_accuracy"),
-        line("macro avg", f"(_{{metric}}_0 + _{{metric}}_1) / IF({occurs[0]} AND {occurs[1]}, 2, 1)"),
-        line("weighted avg", "(_{metric}_0 * _support_0 + _{metric}_1 * _support_1) / (_support_0 + _support_1)"),
+        line("accuracy", repeat("_accuracy")),
+        line("macro avg", averages("int(_occurs_0)", "int(_occurs_1)")),
+        line("weighted avg", averages("_class_0.support", "_class_1.support")),
     ]
-    helpers = by_class | {"_accuracy": metrics.ACCURACY, "_support_0": support[0], "_support_1": support[1]}
-    report = f"concat({', '.join(own)}, array({', '.join(overall)})) AS class_report"
+    classes = "IF(_occurs_0, array(_class_0), array()), IF(_occurs_1, array(_class_1), array())"
+    report = f"concat({classes}, array({', '.join(overall)})) AS class_report"
     return sql.with_columns(counts, helpers).selectExpr("*", report).drop(*helpers)
 
 
 def class_report(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The class report of each group, one row per line."""
+    # A plain inline would make Spark build each report a second time, only to see that it is not empty.
     return with_class_report(counts).selectExpr(*keys, "inline_outer(class_report)")
 
 

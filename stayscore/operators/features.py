@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from stayscore.operators.lookup import Lookup
 from stayscore.operators.order_statistics import QUARTILES, column_statistics
 from stayscore.operators.schema import columns_of_type
 from stayscore.operators.stacking import slot_name, with_every_slot
-from stayscore.session import in_parallel
+from stayscore.session import in_parallel, local_frame
 from stayscore.sources.storage import read_document, write_document, write_table
 
 log = logging.getLogger(__name__)
@@ -98,23 +98,16 @@ class FeatureSet:
                     left.name: sorted(set(left.requires) - set(table.columns)) for left in waiting
                 }
                 break
-            in_parallel(df.sparkSession, [partial(fitted._fit_one, table, feature) for feature in ready])
+            outcomes = in_parallel(df.sparkSession, [partial(_try_to_fit, feature, table) for feature in ready])
+            for feature, outcome in zip(ready, outcomes):
+                if isinstance(outcome, Exception):
+                    fitted.errors[feature.name] = f"{type(outcome).__name__}: {outcome}".splitlines()[0]
+                else:
+                    fitted.statistics[feature.name] = outcome
             waiting = [feature for feature in waiting if feature not in ready]
         log.info("Features added: %s; skipped: %s", fitted.added, fitted.skipped)
         return fitted
 
-    def _fit_one(self, df: DataFrame, feature: Feature) -> None:
-        try:
-            statistic = feature.learn(df) if feature.learn else None
-            if not feature.trusted:
-                sql.select(feature.add_to(df, statistic), [feature.name]).write.format("noop").mode("append").save()
-            self.statistics[feature.name] = statistic
-        except Exception as error:
-            if feature.trusted:
-                raise
-            log.warning("Feature %s failed and is skipped: %s", feature.name, error)
-            self.errors[feature.name] = f"{type(error).__name__}: {error}".splitlines()[0]
-
     @property
     def added(self) -> list[str]:
         """The names of the features that were built, in the declared order."""
@@ -137,15 +130,20 @@ class FeatureSet:
         """Per feature: whether it was built and why not, and its null and distinct values in the transformed ``df``."""
         names = [feature.name for feature in self.features]
         applied = f"array_contains(CAST({sql.array(map(names.index, self.added))} AS array<int>), slot)"
-        values = ", ".join(f"string({sql.ident(name) if name in self.statistics else 'NULL'})" for name in names)
-        counted = df.selectExpr(f"posexplode(array({values})) AS (slot, value)").groupBy("slot", "value").count()
+        types = dict(df.dtypes)
+
+        def count_values(kind: str) -> DataFrame:
+            alike = [name for name in self.added if types[name] == kind]
+            values = df.selectExpr(f"posexplode(array({', '.join(map(sql.ident, alike))})) AS (place, value)")
+            slot = f"{sql.array(map(names.index, alike))}[place] AS slot"
+            return values.groupBy("place", "value").count().selectExpr(slot, "value IS NULL AS is_null", "count")
+
+        nothing = local_frame(df.sparkSession, [], "slot int, is_null boolean, count bigint")
+        counted = reduce(DataFrame.union, map(count_values, {types[name] for name in self.added}), nothing)
         return (
             with_every_slot(counted, len(names))
             .groupBy("slot")
-            .agg(
-                F.expr("sum(IF(value IS NULL, coalesce(count, 0), 0)) AS n_null"),
-                F.expr("count(value) AS n_distinct"),
-            )
+            .agg(F.expr("sum(IF(is_null, count, 0)) AS n_null"), F.expr("count_if(NOT is_null) AS n_distinct"))
             .selectExpr(
                 slot_name(names, "feature"),
                 f"{applied} AS applied",
@@ -175,3 +173,17 @@ class FeatureSet:
         described = read_document(spark, f"{folder}/statistics.json")
         statistics = in_parallel(spark, [partial(restore, name, stored) for name, stored in described.items()])
         return cls(features, dict(zip(described, statistics)))
+
+
+def _try_to_fit(feature: Feature, df: DataFrame) -> Statistic | Exception | None:
+    """Return what the feature learned, or why it failed. The failure of a trusted feature is the job's."""
+    try:
+        statistic = feature.learn(df) if feature.learn else None
+        if not feature.trusted:
+            sql.select(feature.add_to(df, statistic), [feature.name]).write.format("noop").mode("append").save()
+    except Exception as error:
+        if feature.trusted:
+            raise
+        log.warning("Feature %s failed and is skipped: %s", feature.name, error)
+        return error
+    return statistic

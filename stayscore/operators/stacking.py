@@ -40,6 +40,6 @@ def per_slot(values: Iterable[float | None]) -> str:
     return f"array({', '.join(map(sql.double, values))})[slot]"
 
 
-def slot_name(columns: Iterable[str], alias: str = "column_name") -> str:
+def slot_name(columns: Iterable[str | None], alias: str = "column_name") -> str:
     """SQL that selects the name of a row's slot."""
-    return f"CAST({sql.array(columns)}[slot] AS STRING) AS {alias}"
+    return f"{sql.text_array(columns)}[slot] AS {alias}"

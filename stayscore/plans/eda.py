@@ -17,7 +17,7 @@ from stayscore.operators.profiling import class_shares, combination_counts, shap
 from stayscore.operators.schema import require_columns
 from stayscore.plans.cleaning import REPORT_DATA
 from stayscore.plans.hr_features import NUMERIC_COLUMNS, TEXT_COLUMNS
-from stayscore.session import in_parallel
+from stayscore.session import in_parallel, local_frame
 from stayscore.sources.storage import require_path, write_tables
 
 PREVIEW_ROWS = 3
@@ -41,12 +41,13 @@ def _report_on(rows: DataFrame, folder: str) -> DataFrame:
     texts = [name for name in TEXT_COLUMNS if name in rows.columns]
 
     def write_counts() -> dict[str, DataFrame]:
+        anonymous = rows.drop(hr.EMPLOYEE_ID)
         tables = {
             "correlations": correlations(rows, [*numbers, hr.TARGET]),
             "class_shares": class_shares(rows, texts),
             "class_balance": combination_counts(rows, [hr.TARGET]),
-            "shape": shape(rows.drop(hr.EMPLOYEE_ID)),
-            "preview": rows.orderBy(hr.EMPLOYEE_ID).limit(PREVIEW_ROWS).drop(hr.EMPLOYEE_ID),
+            "shape": shape(anonymous),
+            "preview": local_frame(rows.sparkSession, anonymous.take(PREVIEW_ROWS), anonymous.schema),
         }
         return write_tables(tables, folder)
 
