@@ -66,6 +66,8 @@ _ARGUMENTS = {
     },
     "--adaptive": {"action": "store_true", "help": "choose later settings from the results of earlier ones"},
     "--include-validation": {"action": "store_true", "help": "refit the winner on train and validation"},
+    "--correlated": {"action": "store_true", "help": "also use the three periods that correlate with the tenure"},
+    "--only": {"nargs": "+", "metavar": "COLUMN", "help": "use only these columns of the prepared sets"},
     "--cutoff": {"type": float, "help": "probability from which a row counts as a leaver"},
     "--draws": {"type": int, "default": 50, "help": "settings per model family"},
     "--folds": {"type": int, "default": 5},
@@ -74,7 +76,9 @@ _ARGUMENTS = {
     "--uri": {"help": "model URI, runs:/<run_id>/model"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'; else stop when caught up"},
 }
-_TRAINING = ("--family", "--trials", "--shuffles", "--adaptive", "--include-validation", "--experiment")
+_TRAINING = (
+    "--family", "--trials", "--shuffles", "--adaptive", "--include-validation", "--correlated", "--only", "--experiment"
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -109,11 +113,13 @@ def _parser() -> argparse.ArgumentParser:
     add("ingest", _ingest, "--files", "--output")
     add("prepare", _prepare, "--sheet", "--output")
     add("train", _train, "--prepared", "--store", *_TRAINING, experiment=hr.EXPERIMENT)
-    evaluation = add("evaluate", _evaluate, "uri", "--store", "--cutoff", cutoff=hr.TEST_CUTOFF)
-    test_rows = evaluation.add_mutually_exclusive_group(required=True)
-    test_rows.add_argument("--prepared", help="use the test set in this output folder of the prepare command")
-    test_rows.add_argument("--rows", help="use the raw rows with a target in this Parquet or CSV input")
-    add("score", _score, "uri", "--store", "--rows", "--output", "--cutoff", cutoff=hr.SCORING_CUTOFF)
+    for command in (
+        add("evaluate", _evaluate, "uri", "--store", "--cutoff", cutoff=hr.TEST_CUTOFF),
+        add("score", _score, "uri", "--store", "--output", "--cutoff", cutoff=hr.SCORING_CUTOFF),
+    ):
+        source = command.add_mutually_exclusive_group(required=True)
+        source.add_argument("--prepared", help="use the test set in this output folder of the prepare command")
+        source.add_argument("--rows", help="use the raw rows in this Parquet or CSV input")
     add("workflow", _workflow, "--sheet", "--rows", "--store", "--output", *_TRAINING, experiment=hr.EXPERIMENT)
     add("eda", _eda, "--prepared", "--output")
     add("explore", _explore, "--sheet", "--store", "--output")
@@ -129,6 +135,10 @@ def _training_options(options: Namespace) -> TrainingOptions:
     return TrainingOptions(**{name: getattr(options, name) for name in names})
 
 
+def _model_input(spark: SparkSession, options: Namespace) -> DataFrame:
+    return read_requests(spark, options.rows) if options.rows else read_set(spark, options.prepared, "test")
+
+
 def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
     """Read delivered CSV files into one typed table, and set bad lines aside."""
     if options.files.rstrip("/").endswith(".parquet"):
@@ -151,13 +161,12 @@ def _train(spark: SparkSession, options: Namespace) -> str:
 
 def _evaluate(spark: SparkSession, options: Namespace) -> DataFrame:
     """Test a saved model and log the results to its run."""
-    rows = read_requests(spark, options.rows) if options.rows else read_set(spark, options.prepared, "test")
-    return evaluate(RunStore(spark, options.store), options.uri, rows, options.cutoff)
+    return evaluate(RunStore(spark, options.store), options.uri, _model_input(spark, options), options.cutoff)
 
 
 def _score(spark: SparkSession, options: Namespace) -> DataFrame:
     """Score new rows with a saved model."""
-    rows = read_requests(spark, options.rows)
+    rows = _model_input(spark, options)
     scored = score(RunStore(spark, options.store), options.uri, rows, options.output, options.cutoff)
     return combination_counts(scored, [hr.PREDICTION])
 

@@ -38,6 +38,9 @@ class Lookup:
         added = [name for name in self.table.columns if name != self.key]
         if self.is_small:
             joined = rows.join(F.broadcast(self.table), self.key, "left")
+        elif rows.isStreaming:
+            # A stream's hot keys cannot be counted beforehand, but its batches are of bounded size.
+            joined = rows.join(self.table, self.key, "left")
         else:
             joined = self._salted_join(rows, rows_per_task)
         return sql.select(joined, [*rows.columns, *added])

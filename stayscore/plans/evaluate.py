@@ -10,11 +10,11 @@ from stayscore.functions.labels import at_least, more_likely_than_not
 from stayscore.functions.metrics import STANDARD_METRICS
 from stayscore.operators import evaluation
 from stayscore.operators.schema import require_columns
+from stayscore.plans.hr_features import survey_columns
 from stayscore.plans.saved_models import SavedModel
 from stayscore.session import in_parallel
 from stayscore.sources.run_store import RunStore
 from stayscore.sources.storage import write_table
-from stayscore.sources.tables import SURVEY_COLUMNS
 
 TEST_PREFIX = "test_"
 
@@ -27,7 +27,7 @@ def evaluate(store: RunStore, uri: str, rows: DataFrame, cutoff: float = hr.TEST
     """
     saved = SavedModel.load(store, uri)
     folder, keys = store.folder_of(saved.run_id), ["run_id"]
-    labelled = require_columns(rows, [hr.TARGET]).where(f"{hr.TARGET} IN (0, 1)").drop(*SURVEY_COLUMNS)
+    labelled = require_columns(rows, [hr.TARGET]).where(f"{hr.TARGET} IN (0, 1)").drop(*survey_columns(rows))
     ids = [name for name in (hr.REQUEST_ID, hr.EMPLOYEE_ID) if name in rows.columns]
     scored = saved.predict(labelled, cutoff).select(
         F.lit(saved.run_id).alias("run_id"), *ids, hr.TARGET, hr.PROBABILITY, hr.PREDICTION

@@ -105,3 +105,8 @@ def fit_features(df: DataFrame, names: Sequence[str] | None = None) -> FeatureSe
 def with_survey_fields(df: DataFrame, key: str = hr.EMPLOYEE_ID, seed: int = hr.SEED) -> DataFrame:
     """Add random answers that hold the place of a staff survey until real ones exist. No model reads them."""
     return sql.with_columns(df, {name: choice(key, name, seed, chances) for name, chances in SURVEY_ANSWERS.items()})
+
+
+def survey_columns(df: DataFrame) -> list[str]:
+    """Name the survey fields of a table, and the one-hot columns that were made from them."""
+    return [name for name in df.columns if name.startswith(tuple(SURVEY_ANSWERS))]

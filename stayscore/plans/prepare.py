@@ -20,9 +20,9 @@ from stayscore.plans.cleaning import REPORT_DATA, Cleaning, with_numeric_satisfa
 from stayscore.plans.hr_features import (
     NUMERIC_COLUMNS,
     STANDARD_FEATURES,
-    SURVEY_ANSWERS,
     TEXT_COLUMNS,
     fit_features,
+    survey_columns,
     with_survey_fields,
 )
 from stayscore.session import in_parallel
@@ -122,11 +122,6 @@ def model_columns(
     Ids, times and labels never are. Survey fields and the periods that correlate with the tenure are left out
     unless asked for, and ``only`` narrows the choice to a given list.
     """
-    excluded = (*_NEVER_INPUTS, *(() if correlated else hr.TENURE_SPANS))
-    return [
-        name
-        for name in require_columns(df, only or ()).columns
-        if name not in excluded
-        and (survey or not name.startswith(tuple(SURVEY_ANSWERS)))
-        and (only is None or name in only)
-    ]
+    excluded = {*_NEVER_INPUTS, *(() if correlated else hr.TENURE_SPANS), *(() if survey else survey_columns(df))}
+    columns = require_columns(df, only or ()).columns
+    return [name for name in columns if name not in excluded and (only is None or name in only)]

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stayscore import hr
+from stayscore.plans.hr_features import survey_columns
 from stayscore.plans.saved_models import SavedModel
 from stayscore.sources.run_store import RunStore
 from stayscore.sources.storage import run_folder_name, write_table
-from stayscore.sources.tables import SURVEY_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +23,7 @@ def score(store: RunStore, uri: str, rows: DataFrame, folder: str, cutoff: float
     """
     saved = SavedModel.load(store, uri)
     predicted = Observation()
-    scored = saved.predict(rows.drop(hr.TARGET, *SURVEY_COLUMNS), cutoff).observe(
+    scored = saved.predict(rows.drop(hr.TARGET, *survey_columns(rows)), cutoff).observe(
         predicted, F.expr(f"count_if({hr.PREDICTION} = 1) AS leave"), F.expr(f"count_if({hr.PREDICTION} = 0) AS stay")
     )
     stored = write_table(scored, folder, run_folder_name(saved.run_id))

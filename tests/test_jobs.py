@@ -21,6 +21,8 @@ from stayscore.plans.train import TrainingOptions, train
 from stayscore.queries import jobs, jobs_sql, runs
 from stayscore.sources.run_store import RunStore
 from stayscore.sources.tables import SURVEY_COLUMNS, read_table, table_path
+from stayscore.streaming.job import read_stream
+from stayscore.streaming.requests import scoring
 from tests import made_up
 from tests.helpers import area_under_curve, assert_same_rows, column_of, read_pandas, rows_of, run_sql
 
@@ -147,6 +149,35 @@ def test_scoring_needs_no_target_and_replaces_only_its_own_run(spark, awkward_da
     assert {*hr.FEATURES, hr.PROBABILITY, hr.PREDICTION} <= set(scored) and not set(SURVEY_COLUMNS) & set(scored)
 
 
+def test_a_model_of_chosen_inputs_scores_prepared_rows(spark, prepared, tmp_path, capsys):
+    chosen = ["age", "years_in_current_role", "over_time_Yes"]
+    search = [
+        "--family",
+        DECISION_TREE,
+        "--trials",
+        4,
+        "--adaptive",
+        "--shuffles",
+        0,
+        "--correlated",
+        "--only",
+        *chosen,
+    ]
+    assert command("train", "--prepared", prepared, "--store", tmp_path, *search) == 0
+    uri = capsys.readouterr().out.strip()
+    assert list(SavedModel.load(RunStore(spark, str(tmp_path)), uri).model.inputs.schema) == chosen
+    assert command("score", uri, "--prepared", prepared, "--store", tmp_path, "--output", tmp_path / "scores") == 0
+    scored = pd.read_parquet(tmp_path / "scores")
+    assert hr.PREDICTION in scored and not [name for name in scored if "_dummy" in name or name == hr.TARGET]
+
+
+def test_a_trained_model_scores_a_stream_like_a_batch(spark, awkward_data, store, run, tmp_path):
+    saved = SavedModel.load(store, run.uri)
+    streamed = scoring(read_stream(spark, awkward_data, "scoring_rows"), saved, str(tmp_path)).catch_up()
+    at_once = saved.predict(read_table(spark, awkward_data, "scoring_rows"), hr.SCORING_CUTOFF)
+    assert_same_rows(rows_of(streamed), rows_of(at_once.select(*streamed.columns).distinct()))
+
+
 def test_commands_fail_on_missing_inputs(spark, awkward_data, tmp_path):
     rows = ["--store", awkward_data, "--rows", table_path(awkward_data, "scoring_rows")]
     assert command("evaluate", "runs:/nobody/model", *rows) == 1
