@@ -90,7 +90,8 @@ def append_job(
     ]
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with (cached if len(sinks) > 1 else nullcontext)(prepare(batch)) as shared:
+        compute_once = cached if len(sinks) > 1 else nullcontext
+        with compute_once(prepare(batch)) as shared:
             in_parallel(spark, [partial(table.append, derive(shared), batch_id) for table, derive in sinks])
 
     return StreamJob(rows, store, lambda: result(*(table.read() for table, _ in sinks)), folder)
