@@ -62,6 +62,11 @@ class OneHotEncoder(Storable):
                 indicators.append(Indicator(len(indicators), column, level, name, stored_as))
         return indicators
 
+    @property
+    def groups(self) -> list[list[str]]:
+        """For each encoded column, the names of its indicators in the wide table."""
+        return [[own.stored_as for own in self.indicators if own.column == column] for column in self.levels]
+
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace the encoded columns that ``df`` has by their indicators. A null or unseen level sets none."""
         present = set(df.columns)
