@@ -56,15 +56,12 @@ class ModelInputs:
     def encoded(self, name: str) -> str:
         """SQL for one input; it is never null."""
         if name in self.scaler.means:
-            value = self.scaler.scaled(name)
-        elif name in self.level_effects:
-            pairs = ", ".join(
-                f"{sql.literal(level)}, {sql.double(effect)}" for level, effect in self.level_effects[name].items()
-            )
-            value = f"try_element_at(map({pairs}), {sql.ident(name)})" if pairs else "NULL"
-        else:
-            value = f"double({sql.ident(name)})"
-        return f"coalesce({value}, 0D)"
+            return f"coalesce({self.scaler.scaled(name)}, 0D)"
+        if name in self.level_effects:
+            effects = self.level_effects[name].items()
+            pairs = ", ".join(f"{sql.literal(level)}, {sql.double(effect)}" for level, effect in effects)
+            return f"coalesce(try_element_at(map({pairs}), {sql.ident(name)}), 0D)" if pairs else "0D"
+        return f"IF({sql.ident(name)}, 1D, 0D)"
 
 
 def preprocess(rows: DataFrame, columns: Sequence[str], fit_on: DataFrame) -> DataFrame:

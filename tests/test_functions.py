@@ -45,6 +45,7 @@ def test_odd_column_names_are_quoted(spark):
 
 
 def test_quoted_numbers_are_repaired_in_a_fixed_order(spark):
+    # Mistyped cells, made up for the test.
     cases = {'"3"': 3, "'4'": 4, '"7"': None, '"abc"': None, "7": 7, None: None, "'\"2\"'": None, "\"'2'\"": 2}
     cases |= {' "2" ': None, " 3": 3, "3\n": None, "1e0": None, "-1": -1, "2.50": 2.5, "x": None, "": None}
     assert evaluate(spark, repair_quoted_number("x"), cases, "string") == list(cases.values())

@@ -11,6 +11,7 @@ from stayscore.cli import main
 from stayscore.operators.runs import current_metrics
 from stayscore.queries import runs
 from stayscore.session import local_frame, shared_folder
+from stayscore.sources.exports import parse_lines
 from stayscore.sources.run_store import RunStore
 from stayscore.sources.storage import run_folder_name
 from stayscore.sources.tables import SHEET_COLUMNS, read_sheet
@@ -18,6 +19,7 @@ from tests.helpers import column_of, read_pandas, rows_of
 
 
 def test_a_csv_sheet_is_matched_by_its_headers(spark, tmp_path):
+    # Two made-up employees.
     (tmp_path / "sheet.csv").write_text(
         'Attrition,Extra,MonthlyIncome,EmployeeID,JobSatisfaction\nYes,x,10.5,7,"""3"""\nNo,,,8,2\n'
     )
@@ -37,6 +39,16 @@ def test_a_folder_of_csv_files_is_ingested_once(spark, tmp_path):
     assert sorted(zip(bad.line_no, bad.line, bad.reason)) == [(3, "2,thirty", "bad_number"), (4, "4", "bad_shape")]
 
 
+def test_very_long_lines_are_read_whole(spark):
+    # Made-up fields, long enough to overflow the stack of a pattern that backtracks.
+    level, number = 'a "b", ' * 50_000, "0" * 200_000 + "7"
+    quoted = level.replace('"', '""')
+    text = f'age,department\n{number},"{quoted}"\n{number}x,b\n1,"{quoted}'
+    lines = parse_lines(local_frame(spark, [(1, text)], "file_id bigint, csv_text string")).orderBy("line_no")
+    found = rows_of(lines.select("status", "age", "department"))
+    assert found == [("ok", 7, level), ("bad_number", None, None), ("bad_shape", None, None)]
+
+
 def test_experiments_are_created_once_and_keep_their_ids(spark, tmp_path):
     store = RunStore(spark, str(tmp_path))
     first = store.experiment_id("b")
