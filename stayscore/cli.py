@@ -88,7 +88,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("stayscore").setLevel(logging.INFO)
     try:
         result = options.run(get_session(f"stayscore-{options.command}"), options)
-    except (FileNotFoundError, LookupError, ValueError) as error:
+    except (FileNotFoundError, ValueError) as error:
         print(f"stayscore {options.command}: {error}", file=sys.stderr)
         return 1
     if isinstance(result, str):

@@ -48,7 +48,7 @@ class Lookup:
     def _salted_join(self, rows: DataFrame, rows_per_task: int) -> DataFrame:
         """Deal the rows of each frequent key, null included, to several tasks and repeat its table row for each."""
         salts = cut_lineage(
-            rows.groupBy(F.col(self.key).alias("_hot_key"))
+            rows.groupBy(F.expr(f"{sql.ident(self.key)} AS _hot_key"))
             .agg(F.expr(f"int(least(ceil(count(*) / {rows_per_task}), {_MAX_SALTS})) AS _salts"))
             .where("_salts > 1")
             .orderBy(F.desc("_salts"))

@@ -13,6 +13,7 @@ from stayscore import hr
 from stayscore.cli import main
 from stayscore.models.training import BOOSTED_TREES, DECISION_TREE, RANDOM_FOREST, Setting
 from stayscore.operators.runs import run_id_of
+from stayscore.operators.scaling import Scaler
 from stayscore.operators.splitting import SHARES, read_set
 from stayscore.plans import workflow
 from stayscore.plans.compare import compare_families
@@ -254,3 +255,18 @@ def test_the_exploration_report_writes_its_tables_and_needs_the_target(spark, pr
         assert all(len(tables[name]) for name in ("histograms", "densities", "box_plots"))
         spark.read.parquet(f"{prepared}/report_{dataset}").drop(hr.TARGET).write.parquet(f"{tmp_path}/report_{dataset}")
     assert command("eda", "--prepared", tmp_path, "--output", tmp_path / "other") == 1
+
+
+def test_the_exploratory_preparation_keeps_its_stages_and_its_scaler(spark, awkward_data, tmp_path):
+    store, sheet = RunStore(spark, f"{tmp_path}/store"), table_path(awkward_data, "employees")
+    assert command("explore", "--sheet", sheet, "--store", store.root, "--output", tmp_path) == 0
+    report = {row.name: row for row in runs.run_report(spark, store.root).collect()}
+    scaler = Scaler.load(spark, f"{store.folder_of(report['scaled_columns'].run_id)}/scaler.json")
+    assert json.loads(report["scaled_columns"].param_value) == scaler.columns
+    assert report["n_scaled_columns"].param_value == "13"
+
+    stages = {name: spark.read.parquet(f"{tmp_path}/{name}") for name in ("unencoded", "encoded", "scaled")}
+    assert_same_rows(rows_of(scaler.restore(stages["scaled"])), rows_of(stages["encoded"]))
+    mapping, tests = pd.read_parquet(tmp_path / "one_hot_mapping"), pd.read_parquet(tmp_path / "feature_tests")
+    assert set(mapping.stored_as) == set(stages["encoded"].columns) - set(stages["unencoded"].columns)
+    assert set(tests.feature) == set(stages["unencoded"].columns) - {hr.EMPLOYEE_ID, hr.TARGET}
