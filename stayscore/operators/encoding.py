@@ -1,7 +1,8 @@
-"""One-hot encoding of text columns into named boolean columns."""
+"""One-hot encoding of text columns: into named boolean columns, or for very many levels into their numbers."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -11,14 +12,22 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscore.functions import sql
-from stayscore.operators.stacking import stack_texts
-from stayscore.session import local_frame
+from stayscore.operators.lookup import Lookup
+from stayscore.operators.running_totals import positions
+from stayscore.operators.stacking import slot_name, stack_texts
+from stayscore.session import cut_lineage, local_frame
 from stayscore.sources.storage import Storable
 
+log = logging.getLogger(__name__)
+
 # Every level becomes a column, and a table's schema cannot grow without end.
 MAX_INDICATORS = 10_000
 
 
+class TooManyLevelsError(ValueError):
+    """The levels would make more columns than a table should have."""
+
+
 class Indicator(NamedTuple):
     """One one-hot column. ``name`` is ``<column>_<level>``; ``stored_as`` is its name in the wide table."""
 
@@ -45,7 +54,9 @@ class OneHotEncoder(Storable):
         """Learn every non-null level; fail, rather than drop any, if there are too many for one table."""
         found = stack_texts(df, columns).distinct().take(max_indicators + 1)
         if len(found) > max_indicators:
-            raise ValueError(f"More than {max_indicators} levels in {', '.join(columns)}; is one of them free text?")
+            raise TooManyLevelsError(
+                f"More than {max_indicators} levels in {', '.join(columns)}; is one of them free text?"
+            )
         levels = {name: sorted(row.value for row in found if row.slot == slot) for slot, name in enumerate(columns)}
         return cls(levels, [name for name in df.columns if name not in levels])
 
@@ -62,6 +73,11 @@ class OneHotEncoder(Storable):
                 indicators.append(Indicator(len(indicators), column, level, name, stored_as))
         return indicators
 
+    @property
+    def width(self) -> int:
+        """The number of one-hot columns."""
+        return len(self.indicators)
+
     @property
     def groups(self) -> list[list[str]]:
         """For each encoded column, the names of its indicators in the wide table."""
@@ -112,6 +128,56 @@ class OneHotEncoder(Storable):
         return local_frame(spark, self.indicators, schema).coalesce(1)
 
 
+@dataclass(frozen=True)
+class LevelTable:
+    """A one-hot encoding of any ``width``. Its numbered levels stay in a table, and rows get their numbers by joins."""
+
+    columns: Sequence[str]
+    levels: DataFrame
+    width: int
+
+    @classmethod
+    def fit(cls, df: DataFrame, columns: Sequence[str]) -> LevelTable:
+        """Number every non-null level just as ``OneHotEncoder`` does."""
+        numbered = positions(stack_texts(df, columns).distinct(), [], ["slot", "value"], "place")
+        levels = cut_lineage(numbered.selectExpr("place - 1 AS position", slot_name(columns), "value AS level"))
+        return cls(columns, levels, levels.count())
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Replace the encoded columns by the ``positions`` of a row's true indicators, joined by ``|``."""
+        return self.transform_sparse(df).drop(*self.columns, "indicators", "unseen_columns")
+
+    def transform_sparse(self, df: DataFrame) -> DataFrame:
+        """Add the same three columns as ``OneHotEncoder.transform_sparse``."""
+        rows, names, numbers, unseen = df, [], [], {}
+        for slot, column in enumerate(self.columns):
+            level, position = sql.ident(column), f"_position_{slot}"
+            own = self.levels.where(f"column_name = {sql.literal(column)}")
+            rows = Lookup.of(own.selectExpr(f"level AS {level}", f"position AS {position}"), column).attach(rows)
+            names.append(f"IF({position} IS NULL, NULL, {sql.literal(column + '_')} || {level})")
+            numbers.append(f"string({position})")
+            unseen[column] = f"{level} IS NOT NULL AND {position} IS NULL"
+        return rows.selectExpr(
+            *map(sql.ident, df.columns),
+            f"concat_ws('|', {', '.join(names)}) AS indicators",
+            f"concat_ws('|', {', '.join(numbers)}) AS positions",
+            f"{sql.names_where(unseen)} AS unseen_columns",
+        )
+
+    def mapping(self, _spark: SparkSession) -> DataFrame:
+        """The indicators as a table."""
+        return self.levels.selectExpr("*", "column_name || '_' || level AS indicator")
+
+
+def fit_any_width(df: DataFrame, columns: Sequence[str]) -> OneHotEncoder | LevelTable:
+    """An encoder with a column per level if a table can have that many, and otherwise a table of levels."""
+    try:
+        return OneHotEncoder.fit(df, columns)
+    except TooManyLevelsError as error:
+        log.warning("%s Rows get the positions of their levels instead of columns.", error)
+        return LevelTable.fit(df, columns)
+
+
 def _free_name(name: str, taken: set[str]) -> str:
     # Spark would substitute a variable for "${...}", even inside a quoted column name.
     safe = name.replace("${", "$ {")

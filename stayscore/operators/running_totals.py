@@ -70,7 +70,10 @@ def running_totals(
 def positions(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, slice_rows: int = SLICE_ROWS
 ) -> DataFrame:
-    """Add ``name``, the row's position in its group, counted from 1."""
+    """Add ``name``, the row's position in its group, counted from 1. Without ``keys`` the table is one group."""
+    if not keys:
+        grouped = df.selectExpr("*", "0 AS _everything")
+        return positions(grouped, ["_everything"], order, name, slice_rows).drop("_everything")
     return running_totals(df, keys, order, {name: "1"}, slice_rows).drop(f"{name}_total")
 
 

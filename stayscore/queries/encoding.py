@@ -11,7 +11,7 @@ from stayscore.functions import sql
 from stayscore.models.inputs import preprocess
 from stayscore.operators.cleaning import with_target
 from stayscore.operators.copies import without_copies
-from stayscore.operators.encoding import OneHotEncoder
+from stayscore.operators.encoding import fit_any_width
 from stayscore.operators.scaling import Scaler
 from stayscore.operators.schema import column_kinds
 from stayscore.operators.splitting import SPLIT, stratify, write_sets
@@ -26,16 +26,16 @@ RESTORED_DECIMALS = 6
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names and numbers of each employee's true one-hot columns. Stores the wide table and the mapping."""
     employees = read_table(spark, data_dir, "employees")
-    encoder = OneHotEncoder.fit(employees, hr.CATEGORIES)
+    encoder = fit_any_width(employees, hr.CATEGORIES)
     tables = {"employees": encoder.transform(spread(employees)), "mapping": encoder.mapping(spark)}
     write_tables(tables, work_folder(spark, "one-hot"))
-    width = f"{len(encoder.indicators)} AS n_columns"
+    width = f"{encoder.width} AS n_columns"
     return encoder.transform_sparse(employees).selectExpr(hr.EMPLOYEE_ID, "indicators", "positions", width)
 
 
 def encode_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's true one-hot columns by the levels of the HR sheet, and the categories with a new level."""
-    encoder = OneHotEncoder.fit(read_table(spark, data_dir, "employees"), hr.CATEGORIES)
+    encoder = fit_any_width(read_table(spark, data_dir, "employees"), hr.CATEGORIES)
     encoded = encoder.transform_sparse(read_table(spark, data_dir, "scoring_rows"))
     return without_copies(encoded.select(hr.REQUEST_ID, "positions", "unseen_columns"))
 

@@ -59,8 +59,9 @@ class RunStore:
         known = self.table("experiments")
         missing = names.select("experiment_name").distinct().join(known, "experiment_name", "left_anti")
         highest = known.selectExpr("coalesce(max(experiment_id), 0)").first()[0]
-        numbered = positions(missing.withColumn("highest", F.lit(highest)), ["highest"], ["experiment_name"], "place")
-        created = numbered.withColumns({"experiment_id": F.expr("highest + place"), "created_at": timestamp(now())})
+        created = positions(missing, [], ["experiment_name"], "place").withColumns(
+            {"experiment_id": F.col("place") + highest, "created_at": timestamp(now())}
+        )
         self.append("experiments", created)
 
     def experiment_id(self, name: str) -> int:

@@ -36,6 +36,11 @@ def test_positions_count_from_one_in_every_group(skewed):
     assert_same_rows(rows_of(positions(skewed, ["key"], ["id"], "place", slice_rows=8)), rows_of(expected))
 
 
+def test_a_whole_table_can_be_numbered_in_slices(skewed):
+    numbered = positions(skewed, [], ["-id"], "place", slice_rows=100)
+    assert numbered.where(f"place != {N} - id").isEmpty() and numbered.count() == N
+
+
 def test_no_slice_is_large_even_if_the_values_are_nearly_equal(skewed):
     sizes = sliced(skewed, ["key"], ["0.2D + id * 1e-13"], slice_rows=100).groupBy("key", SLICE).count()
     assert sizes.agg(F.max("count")).first()[0] < 300
