@@ -38,9 +38,8 @@ def test_quantiles_and_mad_are_exact(spark, n):
         assert found[name].n == len(values), name
         assert found[name].median == np.median(values), name
         assert found[name].mad == np.median(abs(values - np.median(values))), name
-        assert list(found[name].quantiles.values()) == pytest.approx(
-            np.quantile(values, LEVELS), rel=1e-15, abs=0
-        ), name
+        expected = pytest.approx(np.quantile(values, LEVELS), rel=1e-15, abs=0)
+        assert list(found[name].quantiles.values()) == expected, name
 
 
 def test_an_allowed_rank_error_is_kept(spark):
