@@ -19,6 +19,14 @@ def ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(stem: str, *tables: DataFrame) -> str:
+    """Name a helper column so that it clashes with no column of the tables."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
 def literal(value: Scalar) -> str:
     """Write a value so that Spark reads back exactly the same one."""
     if value is None:

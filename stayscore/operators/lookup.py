@@ -6,14 +6,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from stayscore.functions import sql
-from stayscore.session import cut_lineage
+from stayscore.session import store_and_measure
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
-_MAX_HOT_KEYS = 1_000
+# Hot keys are found in a sample that holds this many rows for every task's worth of them.
+_SAMPLES_PER_TASK = 20
 _MAX_SALTS = 10_000
 
 
@@ -27,11 +29,10 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame, key: str, max_rows: int = MAX_BROADCAST_ROWS) -> Lookup:
-        """Hold ``table`` in memory if it proves small enough to broadcast, and in shared storage otherwise."""
-        head = table.limit(max_rows + 1).toArrow()
-        if head.num_rows <= max_rows and head.nbytes <= MAX_BROADCAST_BYTES:
-            return cls(table.sparkSession.createDataFrame(head, table.schema), key, True)
-        return cls(cut_lineage(table), key, False)
+        """Put ``table`` in shared storage, measuring on the way whether it is small enough to broadcast."""
+        width = " + ".join(_bytes_of(sql.ident(field.name), field.dataType) for field in table.schema)
+        stored, size = store_and_measure(table, "lookup", bytes=f"sum({width})")
+        return cls(stored, key, size["rows"] <= max_rows and size["bytes"] <= MAX_BROADCAST_BYTES)
 
     def attach(self, rows: DataFrame, rows_per_task: int = 20_000) -> DataFrame:
         """Add the table's other columns to ``rows``; they are null where the key is null or unknown."""
@@ -46,20 +47,40 @@ class Lookup:
         return sql.select(joined, [*rows.columns, *added])
 
     def _salted_join(self, rows: DataFrame, rows_per_task: int) -> DataFrame:
-        """Deal the rows of each frequent key, null included, to several tasks and repeat its table row for each."""
-        salts = cut_lineage(
-            rows.groupBy(F.expr(f"{sql.ident(self.key)} AS _hot_key"))
-            .agg(F.expr(f"int(least(ceil(count(*) / {rows_per_task}), {_MAX_SALTS})) AS _salts"))
-            .where("_salts > 1")
-            .orderBy(F.desc("_salts"))
-            .limit(_MAX_HOT_KEYS)
+        """Deal the rows of each frequent key, null included, to several tasks and repeat its table row for each.
+
+        The list of frequent keys is broadcast as hashes. A key beyond its bound has under a 100,000th of the rows.
+        A row's salt depends on its input partition too, which spreads exact copies.
+        """
+        hot_key, salts, salt = (sql.unused_name(stem, rows, self.table) for stem in ("_hot_key", "_salts", "_salt"))
+        hashed_key = F.xxhash64(sql.ident(self.key))
+        share = min(1.0, _SAMPLES_PER_TASK / rows_per_task)
+        hot, found = store_and_measure(
+            rows.sample(share, seed=0)
+            .groupBy(hashed_key.alias(hot_key))
+            .agg(F.expr(f"int(least(ceil(count(*) / {share * rows_per_task}), {_MAX_SALTS})) AS {salts}"))
+            .where(f"{salts} > 1")
+            .orderBy(F.desc(salts))
+            .limit(MAX_BROADCAST_ROWS),
+            "hot-keys",
         )
+        if not found["rows"]:
+            return rows.join(self.table, self.key, "left")
+
+        def with_salt(df: DataFrame, value: str) -> DataFrame:
+            marked = df.join(F.broadcast(hot), hashed_key == F.col(hot_key), "left")
+            return marked.selectExpr(*map(sql.ident, df.columns), f"{value} AS {salt}")
+
+        hashable = ", ".join(sql.ident(name) for name, kind in rows.dtypes if "map<" not in kind)
+        dealt = with_salt(rows, f"int(pmod(xxhash64(spark_partition_id(), {hashable}), coalesce({salts}, 1)))")
+        repeated = with_salt(self.table, f"explode(sequence(0, coalesce({salts}, 1) - 1))")
+        return dealt.join(repeated, [self.key, salt], "left")
 
-        def with_salt(df: DataFrame, salt: str) -> DataFrame:
-            marked = df.join(F.broadcast(salts), F.expr(f"{sql.ident(self.key)} <=> _hot_key"), "left")
-            return marked.selectExpr(*map(sql.ident, df.columns), f"{salt} AS _salt")
 
-        whole_row = ", ".join(map(sql.ident, rows.columns))
-        dealt = with_salt(rows, f"int(pmod(xxhash64({whole_row}), coalesce(_salts, 1)))")
-        repeated = with_salt(self.table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-        return dealt.join(repeated, [self.key, "_salt"], "left")
+def _bytes_of(value: str, kind: DataType) -> str:
+    """Write SQL for about as many bytes as a value takes in memory."""
+    if isinstance(kind, StructType):
+        return " + ".join(["8L", *(_bytes_of(f"{value}.{sql.ident(field.name)}", field.dataType) for field in kind)])
+    if isinstance(kind, ArrayType | MapType):
+        return f"8L + coalesce(octet_length(to_json({value})), 0)"
+    return f"8L + coalesce(octet_length({value}), 0)" if isinstance(kind, StringType | BinaryType) else "8L"

@@ -7,7 +7,7 @@ slices before it are added afterwards. Where the cuts fall affects the balance o
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -41,6 +41,13 @@ def sliced(df: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows:
     return _assign_slices(df, keys, order, _sample_fences(df, keys, order, slice_rows))
 
 
+def slicer(df: DataFrame, order: Sequence[str], slice_rows: int = SLICE_ROWS) -> Callable[[DataFrame], DataFrame]:
+    """Learn where to cut ``df`` as one group, and return a function that adds ``SLICE`` to any rows by those cuts."""
+    keys = ["_everything"]
+    fences = _sample_fences(df.withColumn(*keys, F.lit(0)), keys, order, slice_rows)
+    return lambda rows: _assign_slices(rows.withColumn(*keys, F.lit(0)), keys, order, fences).drop(*keys)
+
+
 def running_totals(
     df: DataFrame,
     keys: Sequence[str],

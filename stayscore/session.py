@@ -11,7 +11,8 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -60,6 +61,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """Like ``cut_lineage``, as a Parquet table: it is compact, read by column, and the planner knows its size."""
+    path = work_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def store_and_measure(df: DataFrame, purpose: str, **measures: str) -> tuple[DataFrame, dict[str, int]]:
+    """``store`` the rows and, in the same pass, count them (``rows``) and take other SQL aggregates, null being 0."""
+    seen = Observation()
+    aggregates = [F.expr(term).alias(name) for name, term in {"rows": "count(*)", **measures}.items()]
+    stored = store(df.observe(seen, *aggregates), purpose)
+    return stored, {name: value or 0 for name, value in seen.get.items()}
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors while several actions read it. What an executor loses is computed again."""
