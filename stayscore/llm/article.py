@@ -85,11 +85,10 @@ def _article_slots(page: Term) -> list[_Slot]:
     region = core[: articles[-1]] if articles else core
     body = [slot for slot in slots if _lies_in(slot, region)]
     if any(slot.path[-1].tag == "p" and not _in_record(slot, len(core)) for slot in by_container[core]):
-        # Beside paragraphs, records are comments or teasers. So is loose text, unless the page calls it the article's.
+        # Beside paragraphs, records are comments or teasers. So are other boxes, unless they lie in an article element.
         body = [slot for slot in body if not _in_record(slot, len(region))]
-        loose = [slot for slot in body if slot.path[-1].tag == "div" and len(slot.path) > len(region)]
-        if not articles and 2 * sum(slot.weight for slot in loose) < sum(slot.weight for slot in body):
-            body = [slot for slot in body if slot.path[-1].tag != "div" or len(slot.path) == len(region)]
+        if not articles:
+            body = [slot for slot in body if all(term.tag != "div" for term in slot.path[len(region) :])]
     if body and not any(slot.path[-1].tag == "h1" for slot in body):
         body += [slots[place] for place in titles if place < slots.index(body[0])][-1:]
     return body
@@ -103,11 +102,12 @@ def _without_furniture(slots: list[_Slot]) -> list[_Slot]:
     """
     held, central = defaultdict(float), set()
     for slot in slots:
-        for term in slot.path:
+        for depth, term in enumerate(slot.path):
             held[term] += slot.weight
-        central.update(slot.path[: max((n for n, term in enumerate(slot.path) if term.tag in ("h1", "main")), default=0)])
-    total = sum(slot.weight for slot in slots)
-    names = {term: set() if term in central and 2 * text > total else _furniture_names(term) for term, text in held.items()}
+            if term.tag in ("h1", "main"):
+                central.update(slot.path[:depth])
+    half = sum(slot.weight for slot in slots) / 2
+    names = {term: set() if term in central and held[term] > half else _furniture_names(term) for term in held}
 
     def stays(slot: _Slot) -> bool:
         tag, evidence = slot.path[-1].tag, slot.term.evidence
@@ -131,7 +131,8 @@ def _container(slot: _Slot) -> tuple[Term, ...]:
 
 def _in_record(slot: _Slot, depth: int) -> bool:
     """Say whether, below ``depth``, a slot lies in a repeated box with several fields, as comments do."""
-    return any(term.repeated and term.tag in ("div", "article") and len(term.children) > 1 for term in slot.path[depth:])
+    boxes = (term for term in slot.path[depth:] if term.repeated and term.tag in ("div", "article"))
+    return any(sum(term.key == TEXT for term in box.walk()) > 1 for box in boxes)
 
 
 def _lies_in(slot: _Slot, region: tuple[Term, ...]) -> bool:

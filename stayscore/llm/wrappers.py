@@ -8,9 +8,11 @@ a slot. Text that never differs is part of the template. The outcome matches eve
 from __future__ import annotations
 
 import json
+from bisect import bisect
 from collections.abc import Callable, Hashable, Iterator, Sequence
 from dataclasses import dataclass
 from difflib import SequenceMatcher
+from itertools import accumulate, groupby
 from typing import Any, NamedTuple
 
 from xxhash import xxh32_intdigest
@@ -24,36 +26,39 @@ PROSE = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre
 # Text is part of the template once it has stood unchanged on this many pages that are not copies of each other.
 WITNESSES = 3
 
+# The elements whose order is the author's choice and not the template's, and the key of a run of them.
+_FLOWING = PROSE - {"h1", "dd", "dt", "figcaption", "li"}
+_FLOW = "(flow)"
 _LONGEST_GROUP = 4
+# A template puts its own blocks at the start or the end of a repeated slot. So many of each are compared.
+_OUTER_BLOCKS = 3
 
 
 class Evidence(NamedTuple):
     """What the pages of a host held in one slot.
 
-    ``first`` and ``last`` are hashes of the slot's first and last block, or 0 once two pages differed in them.
-    ``witnesses`` identifies a few of the pages by their longest block.
+    ``common`` has the hashes of the blocks in which no two pages differed. ``witnesses`` identifies a few of the pages
+    by their longest blocks.
     """
 
     pages: int
     blocks: int
     chars: int
     linked: int
-    first: int
-    last: int
+    common: list[int]
     witnesses: list[int]
 
     def __add__(self, other: Evidence) -> Evidence:
         return Evidence(
             *(ours + theirs for ours, theirs in zip(self[:4], other)),
-            self.first if self.first == other.first else 0,
-            self.last if self.last == other.last else 0,
+            [value for value in self.common if value in other.common],
             sorted({*self.witnesses, *other.witnesses})[:WITNESSES],
         )
 
     @property
     def constants(self) -> set[int]:
         """The hashes of the blocks that belong to the template."""
-        return {self.first, self.last} - {0} if len(self.witnesses) >= WITNESSES else set()
+        return set(self.common) if len(self.witnesses) >= WITNESSES else set()
 
     @property
     def weight(self) -> float:
@@ -128,18 +133,18 @@ def parse_page(page: str) -> tuple[Term, list[Block]]:
             path[-1].children.append(Term(TEXT, [], blocks=[len(blocks)]))
             blocks.append(token)
     _fold_repeats(path[0])
-    witness = [text_hash(max((block.text for block in blocks), key=len, default=""))]
+    witness = [_identity(blocks)]
     for slot in path[0].walk():
         if slot.blocks:
             texts, linked = zip(*(blocks[number] for number in slot.blocks))
-            ends = text_hash(texts[0]), text_hash(texts[-1])
-            slot.evidence = Evidence(1, len(texts), sum(map(len, texts)), sum(linked), *ends, witness)
+            outer = sorted({text_hash(text) for text in texts[:_OUTER_BLOCKS] + texts[-_OUTER_BLOCKS:]})
+            slot.evidence = Evidence(1, len(texts), sum(map(len, texts)), sum(linked), outer, witness)
     return path[0], blocks
 
 
 def text_hash(text: str) -> int:
-    """Hash a block of text to a number other than 0."""
-    return xxh32_intdigest(text.encode()) + 1
+    """Hash a block of text."""
+    return xxh32_intdigest(text.encode())
 
 
 def align(ours: list[Term], theirs: list[Term]) -> Iterator[tuple[Term | None, Term | None]]:
@@ -174,7 +179,7 @@ def _resolved(ours: Term | None, theirs: Term | None) -> Term:
 
 def _regroup(terms: list[Term], other: list[Term]) -> list[Term]:
     """Where the other side repeats a group that stands here only once, make it a group here too."""
-    widths = {term.key: len(term.key.split()) for term in other if not term.tag}
+    widths = {term.key: len(term.key.split()) for term in other if not term.tag and term.key != _FLOW}
     grouped, place = [], 0
     while widths and place < len(terms):
         width = next((n for key, n in widths.items() if _group(terms[place : place + n]).key == key), 1)
@@ -188,7 +193,9 @@ def _group(terms: list[Term]) -> Term:
 
 
 def _fold_repeats(parent: Term) -> None:
-    """Replace each run of like children, and then of like sequences of children, by one repeated term."""
+    """Replace each run of prose, of like children, and then of like sequences of children by one repeated term."""
+    runs = groupby(parent.children, lambda child: child.tag in _FLOWING)
+    parent.children = [term for flowing, run in runs for term in ([_flow(run)] if flowing else run)]
     for width in range(1, _LONGEST_GROUP + 1):
         terms, folded, place = parent.children, [], 0
         if len(terms) < 2 * width:
@@ -207,14 +214,24 @@ def _fold_repeats(parent: Term) -> None:
         parent.children = folded
 
 
+def _flow(run: Iterator[Term]) -> Term:
+    """Write "these elements in any order" without a union, as ``(a?b?c?)+``."""
+    kinds: dict[str, Term] = {}
+    for term in run:
+        term.optional = True
+        if kinds.setdefault(term.key, term) is not term:
+            kinds[term.key].absorb(term)
+    return Term(_FLOW, [kinds[key] for key in sorted(kinds)], repeated=True)
+
+
 def _alike(one: Term, other: Term) -> bool:
     """Layout elements of one name, such as the columns of a page, are alike only if they hold much the same."""
-    if one.key != other.key or not one.tag:
+    if one.key != other.key:
         return False
-    if one.key == TEXT or one.tag in PROSE:
+    if one.key in (TEXT, _FLOW) or one.tag in PROSE:
         return True
     ours, theirs = _outline(one)[1], _outline(other)[1]
-    return 3 * len(ours & theirs) >= 2 * len(ours | theirs)
+    return bool(one.tag) and 3 * len(ours & theirs) >= 2 * len(ours | theirs)
 
 
 def _outline(term: Term) -> tuple[str, frozenset[tuple[str, str]]]:
@@ -225,6 +242,13 @@ def _outline(term: Term) -> tuple[str, frozenset[tuple[str, str]]]:
     )
 
 
+def _identity(blocks: list[Block]) -> int:
+    """Hash the longest blocks that make up half of a page, in which its copies agree whatever adverts they carry."""
+    longest = sorted((block.text for block in blocks), key=len, reverse=True)
+    sizes = list(accumulate(map(len, longest), initial=0))
+    return text_hash("".join(longest[: bisect(sizes, sizes[-1] / 2)]))
+
+
 def _fields(term: Term) -> list[Any]:
     return [term.key, term.children, int(term.optional), int(term.repeated), term.evidence]
 
