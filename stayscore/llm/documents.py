@@ -22,6 +22,7 @@ TABLES = {
 }
 
 Range = tuple[int, int]
+Edit = Callable[[str, list[Range]], str]
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,17 +36,19 @@ def document_key() -> Column:
     return F.struct(*parts).alias("document")
 
 
-def with_decision(docs: DataFrame, decisions: DataFrame) -> tuple[DataFrame, Column]:
+def with_decision(docs: DataFrame, decisions: DataFrame, rare: bool = True) -> tuple[DataFrame, Column]:
     """Join ``document, decision`` rows to the documents; return the rows and the decision, which is null if absent.
 
-    While the decisions are few enough to broadcast, no text is shuffled.
+    ``rare`` decisions are stored and measured first, and while they are few enough to broadcast no text is shuffled.
+    Those that concern a large share of any corpus are joined straight away.
     """
     key, decision = sql.unused_name("_document", docs), sql.unused_name("_decision", docs)
-    lookup = Lookup.of(decisions.select(F.col("document").alias(key), F.col("decision").alias(decision)), key)
-    return lookup.attach(docs.withColumn(key, document_key())), F.col(decision)
+    rows = docs.withColumn(key, document_key())
+    table = decisions.select(F.col("document").alias(key), F.col("decision").alias(decision))
+    return Lookup.of(table, key).attach(rows) if rare else rows.join(table, key, "left"), F.col(decision)
 
 
-def rewrite(text: Column | str, ranges: Column, edit: Callable[[str, list[Range]], str]) -> Column:
+def rewrite(text: Column | str, ranges: Column, edit: Edit) -> Column:
     """Apply ``edit`` to the texts that have ``ranges`` (``start``, ``end``); the others never reach Python.
 
     ``edit`` gets the ranges in order, with those that touch or overlap made one.
@@ -58,9 +61,9 @@ def rewrite(text: Column | str, ranges: Column, edit: Callable[[str, list[Range]
     return F.coalesce(F.arrow_udf(apply, "string")(F.when(ranges.isNotNull(), whole_text(text)), ranges), text)
 
 
-def rewrite_documents(docs: DataFrame, ranges: DataFrame, edit: Callable[[str, list[Range]], str]) -> DataFrame:
+def rewrite_documents(docs: DataFrame, ranges: DataFrame, edit: Edit, rare: bool = True) -> DataFrame:
     """``rewrite`` documents by ``document, start, end`` rows, keeping their columns and any ``n_chars`` true."""
-    rows, found = with_decision(docs, gather_ranges(ranges))
+    rows, found = with_decision(docs, gather_ranges(ranges), rare)
     rows = rows.withColumn("text", rewrite("text", found, edit))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)

@@ -89,12 +89,12 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     A text that only repeats others becomes empty. Texts without repeats, null ones too, stay exactly as they are.
     Repeated rows are one document, so they all get the same text.
     """
-    return rewrite_documents(docs, repeated_spans(docs, rule), _without)
+    return rewrite_documents(docs, repeated_spans(docs, rule), _without, rare=False)
 
 
 def span_removal_report(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Like ``remove_repeated_spans``, as ``doc_id, text, has_repeats, removed_chars``; a null text is empty."""
-    rows, ranges = with_decision(docs.select("doc_id", "text"), gather_ranges(repeated_spans(docs, rule)))
+    rows, ranges = with_decision(docs.select("doc_id", "text"), gather_ranges(repeated_spans(docs, rule)), rare=False)
     text = whole_text("text")
     rewritten = rows.select(
         "doc_id", rewrite(text, ranges, _without), ranges.isNotNull(), F.length(text).cast("bigint")
