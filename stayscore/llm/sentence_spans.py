@@ -47,20 +47,21 @@ class SpanRule:
         bounds = np.searchsorted(starts, words.origins)
 
         first, last = shingle_ranges(bounds, self.sentences)
-        # A column for each span: its range of words, then its range of code points.
-        spans = np.stack([first_word[first], first_word[last], starts[first], ends[last - 1]])
+        # A column for each span: its range of words, its range of code points, and 1 if it is counted from its end.
+        spans = np.stack([first_word[first], first_word[last], starts[first], ends[last - 1], np.zeros_like(first)])
         spans = spans[:, spans[1] - spans[0] >= self.min_words]
-        if self.edge_words:
-            low, high, start, end = spans[:, spans[1] - spans[0] > self.edge_words]
-            heads = [low, low + self.edge_words, start, words.ends[low + self.edge_words - 1]]
-            tails = [high - self.edge_words, high, words.ends[high - self.edge_words - 1], end]
+        if edge := self.edge_words:
+            low, high, start, end, zeros = spans[:, spans[1] - spans[0] > edge]
+            late_start = words.starts[high - edge]
+            heads = [low, low + edge, start, words.ends[low + edge - 1], zeros]
+            tails = [high - edge, high, late_start - (words.points[late_start - 1] <= ord(" ")), end, zeros + 1]
             spans = np.hstack([spans, heads, tails])
-        low, high, start, end = spans[:, np.argsort(spans[0], kind="stable")]
+        low, high, start, end, from_end = spans[:, np.argsort(spans[0], kind="stable")]
 
         by_text = np.searchsorted(low, words.bounds)
         origin = words.origins[owners(by_text)]
         found = struct(
-            hash=range_hashes(words.hashes, low, high).view(np.int64),
+            hash=range_hashes(words.hashes, low, high).view(np.int64) ^ from_end,
             start=(start - origin).astype(np.int32),
             end=(end - origin).astype(np.int32),
         )
