@@ -110,7 +110,6 @@ def _sample(docs: DataFrame, labels: DataFrame, rows: int, text_bytes: int) -> t
         .groupBy("doc_id")
         .agg(F.expr("min(quality) = 1 AS good"), F.expr("min(quality) = max(quality) AS agreed"))
         .where("agreed")
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
         .orderBy(F.xxhash64("doc_id"))
         .limit(rows)
     )
