@@ -7,15 +7,17 @@ import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscore import hr
 from stayscore.models.spaces import GRIDS, QUICK_GRIDS, SPACES
-from stayscore.models.training import BOOSTED_TREES
+from stayscore.models.training import BOOSTED_TREES, Setting
 from stayscore.operators.outliers import OutlierLimits
 from stayscore.operators.profiling import combination_counts
 from stayscore.operators.splitting import SPLIT, read_set
+from stayscore.plans.any_sheet import prepare_one_sheet
 from stayscore.plans.compare import compare_families
 from stayscore.plans.eda import eda_report
 from stayscore.plans.evaluate import evaluate
@@ -25,6 +27,7 @@ from stayscore.plans.prepare import prepare
 from stayscore.plans.saved_models import CURRENT_MODEL, SavedModel
 from stayscore.plans.score import score
 from stayscore.plans.train import TrainingOptions, train
+from stayscore.plans.tune import tune_by_folds
 from stayscore.plans.workflow import run_workflow
 from stayscore.queries.runs import list_model_uris, run_report
 from stayscore.session import get_session
@@ -68,6 +71,7 @@ _ARGUMENTS = {
     "--include-validation": {"action": "store_true", "help": "refit the winner on train and validation"},
     "--correlated": {"action": "store_true", "help": "also use the three periods that correlate with the tenure"},
     "--only": {"nargs": "+", "metavar": "COLUMN", "help": "use only these columns of the prepared sets"},
+    "--setting": {"help": "best_setting.json from the tune command, to fit instead of searching"},
     "--cutoff": {"type": float, "help": "probability from which a row counts as a leaver"},
     "--draws": {"type": int, "default": 50, "help": "settings per model family"},
     "--folds": {"type": int, "default": 5},
@@ -112,7 +116,9 @@ def _parser() -> argparse.ArgumentParser:
 
     add("ingest", _ingest, "--files", "--output")
     add("prepare", _prepare, "--sheet", "--output")
-    add("train", _train, "--prepared", "--store", *_TRAINING, experiment=hr.EXPERIMENT)
+    add("prepare-any", _prepare_any, "--sheet", "--output")
+    add("tune", _tune, "--prepared", "--output", "--trials", "--folds", trials=10, folds=4)
+    add("train", _train, "--prepared", "--store", "--setting", *_TRAINING, experiment=hr.EXPERIMENT)
     for command in (
         add("evaluate", _evaluate, "uri", "--store", "--cutoff", cutoff=hr.TEST_CUTOFF),
         add("score", _score, "uri", "--store", "--output", "--cutoff", cutoff=hr.SCORING_CUTOFF),
@@ -154,9 +160,22 @@ def _prepare(spark: SparkSession, options: Namespace) -> DataFrame:
     return combination_counts(sets, [SPLIT, hr.TARGET]).orderBy(SPLIT, hr.TARGET)
 
 
+def _prepare_any(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Prepare a sheet with other columns: keep extra ones by type, and skip the features that cannot be built."""
+    prepared = prepare_one_sheet(spark, options.sheet, options.output)
+    return combination_counts(prepared.rows, [SPLIT, hr.TARGET]).orderBy(SPLIT, hr.TARGET)
+
+
+def _tune(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Try random settings of boosted trees by cross-validation, and store the best for the final fit."""
+    return tune_by_folds(spark, options.prepared, options.output, options.trials, options.folds)
+
+
 def _train(spark: SparkSession, options: Namespace) -> str:
     """Tune, evaluate and explain a model, store it as a run, and print its URI."""
-    return train(RunStore(spark, options.store), options.prepared, _training_options(options)).uri
+    chosen = [Setting.load(spark, options.setting)] if options.setting else []
+    search = replace(_training_options(options), settings=chosen)
+    return train(RunStore(spark, options.store), options.prepared, search).uri
 
 
 def _evaluate(spark: SparkSession, options: Namespace) -> DataFrame:

@@ -4,25 +4,27 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
+from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from stayscore.functions import sql
 from stayscore.hr import TARGET
+from stayscore.operators.lookup import Lookup
 from stayscore.operators.profiling import class_counts
 from stayscore.operators.scaling import Scaler
 from stayscore.operators.schema import ColumnKinds, column_kinds
 from stayscore.operators.stacking import stack_texts
-from stayscore.session import in_parallel
+from stayscore.session import in_parallel, store
+from stayscore.sources.storage import write_table
 
 log = logging.getLogger(__name__)
 
 # A level's rate is drawn towards the column's as if this many average rows had been added to it.
 _PRIOR_ROWS = 50
-# A model knows at most this many levels, the most frequent ones. All others count as average, like unseen ones.
-_MAX_LEVELS = 2_000
+# Up to this many levels, their effects are written into the query. More are joined from tables, with the same result.
+_MAX_INLINE_LEVELS = 2_000
 
 
 @dataclass(frozen=True)
@@ -32,11 +34,13 @@ class ModelInputs:
     Numbers are standardised and booleans become 0 and 1. A level of a text column becomes the amount by which
     its share of class 1 exceeds the column's, so that a tree can group levels with a single split and reads
     one input where one-hot encoding would give it dozens. A gap or an unknown level always becomes 0.
+    Every level of the training rows keeps its effect, in ``level_effects`` or else in ``level_tables``.
     """
 
     schema: dict[str, str]
     scaler: Scaler
     level_effects: dict[str, dict[str, float]]
+    level_tables: dict[str, Lookup] = field(default_factory=dict)
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> ModelInputs:
@@ -46,17 +50,36 @@ class ModelInputs:
             rows.sparkSession, [lambda: Scaler.fit(rows, kinds.numeric), lambda: _level_effects(rows, kinds.text)]
         )
         types = dict(rows.dtypes)
-        return cls({name: types[name] for name in columns}, scaler, effects)
+        return cls({name: types[name] for name in columns}, scaler, *effects)
+
+    def save(self, folder: str) -> dict:
+        """Store the level tables in ``folder``, and return a document that holds the rest."""
+        for slot, lookup in enumerate(self.level_tables.values()):
+            write_table(lookup.table, folder, f"level_effects_{slot}")
+        fitted = {"scaler": asdict(self.scaler), "level_effects": self.level_effects}
+        return {"schema": self.schema, **fitted, "level_tables": list(self.level_tables)}
 
     @classmethod
-    def from_document(cls, document: dict) -> ModelInputs:
-        """The reverse of ``dataclasses.asdict``."""
-        return cls(document["schema"], Scaler(**document["scaler"]), document["level_effects"])
+    def load(cls, spark: SparkSession, folder: str, document: dict) -> ModelInputs:
+        """The reverse of ``save``."""
+        tables = {
+            name: Lookup.of(spark.read.parquet(f"{folder}/level_effects_{slot}"), name)
+            for slot, name in enumerate(document.get("level_tables", ()))
+        }
+        return cls(document["schema"], Scaler(**document["scaler"]), document["level_effects"], tables)
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add the helper columns that ``encoded`` needs, if any."""
+        for lookup in self.level_tables.values():
+            rows = lookup.attach(rows)
+        return rows
 
     def encoded(self, name: str) -> str:
-        """SQL for one input; it is never null."""
+        """SQL for one input of rows that went through ``attach``; it is never null."""
         if name in self.scaler.means:
             return f"coalesce({self.scaler.scaled(name)}, 0D)"
+        if name in self.level_tables:
+            return f"coalesce({_effect_column(list(self.level_tables).index(name))}, 0D)"
         if name in self.level_effects:
             effects = self.level_effects[name].items()
             pairs = ", ".join(f"{sql.literal(level)}, {sql.double(effect)}" for level, effect in effects)
@@ -80,16 +103,31 @@ def _reported_kinds(rows: DataFrame, columns: Sequence[str]) -> ColumnKinds:
     return kinds
 
 
-def _level_effects(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict[str, float]]:
+def _level_effects(rows: DataFrame, columns: Sequence[str]) -> tuple[dict[str, dict[str, float]], dict[str, Lookup]]:
     if not columns:
-        return {}
+        return {}, {}
     counts = class_counts(stack_texts(rows, columns, [TARGET])).selectExpr(
         "slot", "value", "n_yes", "n_yes + n_no AS n"
     )
-    frequent = counts.orderBy(F.desc("n"), "slot", "value").take(_MAX_LEVELS)
+    found = counts.orderBy("slot", "value").take(_MAX_INLINE_LEVELS + 1)
+    if len(found) > _MAX_INLINE_LEVELS:
+        stored = store(counts, "level-counts")
+        tables = [partial(_effect_table, stored, slot, name) for slot, name in enumerate(columns)]
+        return {}, dict(zip(columns, in_parallel(rows.sparkSession, tables)))
     effects = {}
     for slot, name in enumerate(columns):
-        levels = [row for row in frequent if row.slot == slot]
+        levels = [row for row in found if row.slot == slot]
         overall = sum(row.n_yes for row in levels) / max(sum(row.n for row in levels), 1)
         effects[name] = {row.value: (row.n_yes - row.n * overall) / (row.n + _PRIOR_ROWS) for row in levels}
-    return effects
+    return effects, {}
+
+
+def _effect_table(counts: DataFrame, slot: int, name: str) -> Lookup:
+    levels = counts.where(f"slot = {slot}")
+    overall = levels.selectExpr("try_divide(sum(n_yes), sum(n))").first()[0]
+    effect = f"(n_yes - n * {sql.double(overall)}) / (n + {_PRIOR_ROWS}) AS {_effect_column(slot)}"
+    return Lookup.of(levels.selectExpr(f"value AS {sql.ident(name)}", effect), name)
+
+
+def _effect_column(slot: int) -> str:
+    return f"_level_effect_{slot}"

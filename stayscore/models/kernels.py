@@ -93,20 +93,21 @@ def shapley_values(nodes: Nodes, batch: np.ndarray) -> np.ndarray:
     return contributions
 
 
-def shuffled_leaf_sums(nodes: Nodes, batch: np.ndarray, sums: np.ndarray, donors: np.ndarray) -> Iterator[np.ndarray]:
-    """For each feature and each line of ``donors``: the ``leaf_sums`` if rows took that feature from their donors.
+def shuffled_leaf_sums(nodes: Nodes, batch: np.ndarray, sums: np.ndarray, donated: np.ndarray) -> Iterator[np.ndarray]:
+    """For each feature and repeat: the ``leaf_sums`` if the rows had the values ``donated[feature, repeat]`` instead.
 
     The trees can tell only a few classes of a feature's values apart. One walk works out each row's sum for
     one value of each class, and any number of shuffles are then lookups.
     """
     probes, classes = [], []
-    for feature, values in enumerate(batch):
+    for feature, own in enumerate(batch):
+        values = np.append(own, donated[feature])
         tests = nodes.feature == feature
         edges = np.union1d(nodes.low[tests], nodes.high[tests])
         codes = np.where(np.isnan(values), -1, np.searchsorted(edges, values, side="right"))
         _, examples, class_of_row = np.unique(codes, return_index=True, return_inverse=True)
         probes.append(values[examples])
-        classes.append(class_of_row)
+        classes.append(class_of_row.reshape(-1, len(own)))
 
     totals = [np.zeros((len(values), len(sums))) for values in probes]
     for (value, path), (_, probed) in zip(_leaves(nodes, batch), _leaves(nodes, probes)):
@@ -116,7 +117,7 @@ def shuffled_leaf_sums(nodes: Nodes, batch: np.ndarray, sums: np.ndarray, donors
 
     rows = np.arange(len(sums))
     for total, class_of_row in zip(totals, classes):
-        yield (total - total[class_of_row, rows] + sums)[class_of_row[donors], rows]
+        yield (total - total[class_of_row[0], rows] + sums)[class_of_row[1:], rows]
 
 
 def _leaves(nodes: Nodes, batch: Sequence[np.ndarray]) -> Iterator[tuple[float, dict[int, tuple[np.ndarray, float]]]]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -40,13 +40,20 @@ class Model:
     inputs: ModelInputs | None = None
 
     def score(self, rows: DataFrame, name: str = PROBABILITY) -> DataFrame:
-        """Add each row's probability of class 1. This is a projection, so it works on streams too."""
+        """Add each row's probability of class 1. No row affects another, so it works on streams too."""
+        ready = self.readable(rows)
+        if self._is_compact():
+            values = {f"_input_{index}": value for index, value in enumerate(self.feature_values())}
+            ready = sql.with_columns(ready, values)
+            probability = self._link(F.expr(_leaf_sum_sql(self.ensemble.nodes, list(values))))
+        else:
+            probability = self.probability_in_batches()
+        return sql.select(ready.withColumn(name, probability), dict.fromkeys([*rows.columns, name]))
+
+    def readable(self, rows: DataFrame) -> DataFrame:
+        """Make rows ready for the column expressions below; fail if they lack a feature."""
         require_columns(rows, self.ensemble.features)
-        if not self._is_compact():
-            return rows.withColumn(name, self.probability_in_batches())
-        aliases = [f"_input_{index}" for index in range(len(self.ensemble.features))]
-        encoded = rows.selectExpr("*", *(f"{value} AS {alias}" for value, alias in zip(self.feature_values(), aliases)))
-        return encoded.withColumn(name, self._link(F.expr(_leaf_sum_sql(self.ensemble.nodes, aliases)))).drop(*aliases)
+        return self.inputs.attach(require_columns(rows, self.inputs.level_tables)) if self.inputs else rows
 
     def probability_in_batches(self) -> Column:
         """The probability, computed on Arrow batches. It needs no compiling, whatever the model's size."""
@@ -81,7 +88,7 @@ class Model:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store trees, preprocessing and input schema. The description comes last and marks the model complete."""
         write_table(self.ensemble.to_trees(spark, "model"), folder, "trees")
-        description = {"logistic": self.ensemble.logistic, "inputs": self.inputs and asdict(self.inputs)}
+        description = {"logistic": self.ensemble.logistic, "inputs": self.inputs and self.inputs.save(folder)}
         write_document(spark, f"{folder}/{DESCRIPTION}", description)
 
     @classmethod
@@ -89,7 +96,7 @@ class Model:
         """Load what ``save`` stored."""
         description = read_document(spark, f"{folder}/{DESCRIPTION}")
         trees = spark.read.schema(ddl(TABLES["model_trees"])).parquet(f"{folder}/trees")
-        inputs = description["inputs"] and ModelInputs.from_document(description["inputs"])
+        inputs = description["inputs"] and ModelInputs.load(spark, folder, description["inputs"])
         return cls(TreeEnsemble.from_trees(trees, description["logistic"]), inputs)
 
     def _is_compact(self) -> bool:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stayscore.functions import sql
@@ -15,6 +15,9 @@ from stayscore.operators.schema import require_columns
 from stayscore.session import local_frame
 
 MAX_MISSING_SHARE = 0.5
+STEP_COUNTS = "step_no int, step string, rows_in bigint, rows_out bigint, rows_removed bigint, leavers_out bigint"
+
+_PASSED = "_rules_passed"
 
 # Named SQL conditions that a row must meet, in the order in which they are applied. Null does not meet one.
 Rules = Mapping[str, str]
@@ -61,16 +64,25 @@ def keep_rows(df: DataFrame, rules: Rules) -> DataFrame:
 
 def step_counts(df: DataFrame, rules: Rules, target: str = TARGET) -> DataFrame:
     """Per rule: the rows before and after it, and the rows of class 1 that are left. One scan serves all rules."""
+    return _with_rules_passed(df, rules).selectExpr(_steps(rules, target)).selectExpr("inline(steps)")
+
+
+def observe_steps(df: DataFrame, rules: Rules, seen: Observation, target: str = TARGET) -> DataFrame:
+    """Have the next action over the returned rows leave their ``step_counts`` in ``seen``, as the list ``steps``."""
+    return _with_rules_passed(df, rules).observe(seen, F.expr(_steps(rules, target))).drop(_PASSED)
+
+
+def _with_rules_passed(df: DataFrame, rules: Rules) -> DataFrame:
     first_failure = " ".join(f"WHEN ({rule}) IS NOT TRUE THEN {index}" for index, rule in enumerate(rules.values()))
+    return df.selectExpr("*", f"CASE {first_failure} ELSE {len(rules)} END AS {_PASSED}")
+
+
+def _steps(rules: Rules, target: str) -> str:
     steps = ", ".join(
         f"""struct({number} AS step_no, {sql.literal(name)} AS step,
-                   count_if(passed >= {number - 1}) AS rows_in, count_if(passed >= {number}) AS rows_out,
-                   count_if(passed = {number - 1}) AS rows_removed,
-                   count_if(passed >= {number} AND label = 1) AS leavers_out)"""
+                   count_if({_PASSED} >= {number - 1}) AS rows_in, count_if({_PASSED} >= {number}) AS rows_out,
+                   count_if({_PASSED} = {number - 1}) AS rows_removed,
+                   count_if({_PASSED} >= {number} AND {sql.ident(target)} = 1) AS leavers_out)"""
         for number, name in enumerate(rules, start=1)
     )
-    return (
-        df.selectExpr(f"CASE {first_failure} ELSE {len(rules)} END AS passed", f"{sql.ident(target)} AS label")
-        .selectExpr(f"array({steps}) AS steps")
-        .selectExpr("inline(steps)")
-    )
+    return f"array({steps}) AS steps"

@@ -1,8 +1,7 @@
-"""One-hot encoding of text columns: into named boolean columns, or for very many levels into their numbers."""
+"""One-hot encoding of text columns: wide, into named boolean columns, or sparse, into their numbers."""
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -18,10 +17,10 @@ from stayscore.operators.stacking import slot_name, stack_texts
 from stayscore.session import cut_lineage, local_frame
 from stayscore.sources.storage import Storable
 
-log = logging.getLogger(__name__)
-
-# Every level becomes a column, and a table's schema cannot grow without end.
-MAX_INDICATORS = 10_000
+# Every level becomes a column. Spark cannot plan a wider table than this, so beyond it the levels are not even fetched.
+MAX_INDICATORS = 100_000
+# Up to this many levels, the sparse form is written into the query. More are joined from a table, with the same result.
+_MAX_INLINE_LEVELS = 10_000
 
 
 class TooManyLevelsError(ValueError):
@@ -68,7 +67,7 @@ class OneHotEncoder(Storable):
         for column, levels in self.levels.items():
             for level in levels:
                 name = f"{column}_{level}"
-                stored_as = _free_name(name, taken)
+                stored_as = free_name(name, taken)
                 taken.add(stored_as.casefold())
                 indicators.append(Indicator(len(indicators), column, level, name, stored_as))
         return indicators
@@ -169,16 +168,16 @@ class LevelTable:
         return self.levels.selectExpr("*", "column_name || '_' || level AS indicator")
 
 
-def fit_any_width(df: DataFrame, columns: Sequence[str]) -> OneHotEncoder | LevelTable:
-    """An encoder with a column per level if a table can have that many, and otherwise a table of levels."""
+def fit_sparse(df: DataFrame, columns: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Learn any number of levels and give the ``transform_sparse`` for them, which needs no join if they are few."""
     try:
-        return OneHotEncoder.fit(df, columns)
-    except TooManyLevelsError as error:
-        log.warning("%s Rows get the positions of their levels instead of columns.", error)
-        return LevelTable.fit(df, columns)
+        return OneHotEncoder.fit(df, columns, _MAX_INLINE_LEVELS).transform_sparse
+    except TooManyLevelsError:
+        return LevelTable.fit(df, columns).transform_sparse
 
 
-def _free_name(name: str, taken: set[str]) -> str:
+def free_name(name: str, taken: set[str]) -> str:
+    """Make a column name of any text, with an ending like ``#2`` if its case-folded form is ``taken``."""
     # Spark would substitute a variable for "${...}", even inside a quoted column name.
     safe = name.replace("${", "$ {")
     candidates = (safe if attempt == 1 else f"{safe}#{attempt}" for attempt in count(1))

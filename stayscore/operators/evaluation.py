@@ -16,6 +16,7 @@ from stayscore.functions import metrics, sql
 from stayscore.functions.metrics import CLASS_METRICS, STANDARD_METRICS
 from stayscore.hr import PROBABILITY, TARGET
 from stayscore.operators.running_totals import SLICE, SLICE_ROWS, running_totals, sliced
+from stayscore.session import store
 
 
 def usable_scores(scores: DataFrame) -> DataFrame:
@@ -24,10 +25,18 @@ def usable_scores(scores: DataFrame) -> DataFrame:
 
 
 def tally(scores: DataFrame, keys: Sequence[str], probability: str = PROBABILITY) -> DataFrame:
-    """Count the ``positives`` and ``negatives`` per group and probability, which may be a coarsening SQL expression."""
-    return scores.groupBy(*keys, F.expr(f"{probability} AS {PROBABILITY}")).agg(
-        F.expr(f"count_if({TARGET} = 1) AS positives"), F.expr(f"count_if({TARGET} = 0) AS negatives")
-    )
+    """Count the ``positives`` and ``negatives`` per group and probability, which may be a coarsening SQL expression.
+
+    ``scores`` may be a finer tally, so everything that starts from a tally also takes a ``stored_tally``.
+    """
+    terms = {"positives": f"count_if({TARGET} = 1)", "negatives": f"count_if({TARGET} = 0)"}
+    counts = (F.expr(f"sum({name})" if _is_tally(scores) else term).alias(name) for name, term in terms.items())
+    return scores.groupBy(*keys, F.expr(f"{probability} AS {PROBABILITY}")).agg(*counts)
+
+
+def stored_tally(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``tally``, computed once for everything that is derived from it."""
+    return scores if _is_tally(scores) else store(tally(scores, keys), "tally")
 
 
 def tallied_counts(rule: Column) -> list[Column]:
@@ -53,7 +62,7 @@ def summarise(scores: DataFrame, keys: Sequence[str], rule: Column, slice_rows:
     The area is the share of (positive, negative) pairs that are ranked rightly, ties counting half. Pairs
     are counted within each slice of a group's probabilities, and then between its slices.
     """
-    ranked = sliced(tally(scores, keys), keys, [PROBABILITY], slice_rows)
+    ranked = sliced(stored_tally(scores, keys), keys, [PROBABILITY], slice_rows)
     slices = (
         ranked.selectExpr("*", f"positives * ({_negatives_up_to([*keys, SLICE], PROBABILITY)} - negatives / 2) AS wins")
         .groupBy(*keys, SLICE)
@@ -86,7 +95,7 @@ def roc_points(scores: DataFrame, keys: Sequence[str], slice_rows: int = SLICE_R
     """The full ROC curve of each group with both classes: its origin, then a point per distinct probability."""
     sums = {"point_no": "1", "tp": "positives", "fp": "negatives"}
     return (
-        running_totals(tally(scores, keys), keys, [f"-{PROBABILITY}"], sums, slice_rows)
+        running_totals(stored_tally(scores, keys), keys, [f"-{PROBABILITY}"], sums, slice_rows)
         .where("tp_total > 0 AND fp_total > 0")
         .selectExpr("*", "explode(IF(point_no = 1, array(true, false), array(false))) AS is_origin")
         .selectExpr(
@@ -157,5 +166,9 @@ def class_report(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_class_report(counts).selectExpr(*keys, "inline_outer(class_report)")
 
 
+def _is_tally(scores: DataFrame) -> bool:
+    return TARGET not in scores.columns
+
+
 def _negatives_up_to(group: Sequence[str], order: str) -> str:
     return f"sum(negatives) OVER (PARTITION BY {', '.join(group)} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"

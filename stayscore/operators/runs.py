@@ -13,6 +13,7 @@ from stayscore.functions import sql
 from stayscore.operators.copies import latest_rows
 from stayscore.operators.lookup import Lookup
 from stayscore.operators.running_totals import positions
+from stayscore.session import store
 
 ASCII_WHITE_SPACE = " \t\n\r\x0b\x0c"
 METRIC_KEYS = ["run_id", "metric_name"]
@@ -71,16 +72,15 @@ def list_models(runs: DataFrame, metrics: DataFrame, metric: str = "f1_score") -
     current = current_metrics(entries).selectExpr("run_id", "metric_value AS score")
     age = "timestampdiff(MICROSECOND, start_time, TIMESTAMP_NTZ '1970-01-01 00:00:00') AS age"
     aged = runs.selectExpr("experiment_id", "experiment_name", "run_id", "model_uri", age)
+    scored = store(aged.join(current, "run_id", "left"), "scored-runs")
     best = (
-        aged.join(current, "run_id")
-        .where("score IS NOT NULL")
+        scored.where("score IS NOT NULL")
         .groupBy("experiment_id")
         .agg(F.expr("min(struct(-score, age, run_id)).run_id AS run_id"))
         .selectExpr("run_id", "true AS is_best")
     )
     return (
-        positions(aged, ["experiment_id"], ["age", "run_id"], "list_position")
-        .join(current, "run_id", "left")
+        positions(scored, ["experiment_id"], ["age", "run_id"], "list_position")
         .join(best, "run_id", "left")
         .selectExpr(
             "experiment_id",
@@ -94,9 +94,9 @@ def list_models(runs: DataFrame, metrics: DataFrame, metric: str = "f1_score") -
     )
 
 
-def resolve_model_uris(calls: DataFrame, runs: DataFrame, experiments: DataFrame, trees: DataFrame) -> DataFrame:
+def resolve_model_uris(calls: DataFrame, runs: DataFrame, experiments: DataFrame, models: DataFrame) -> DataFrame:
     """Add to each call the ``run_id`` in its ``model_uri``, a ``status`` and the run's ``experiment_name``."""
-    saved = trees.select("run_id").distinct().withColumn("_saved", F.lit(True))
+    saved = models.select("run_id").distinct().withColumn("_saved", F.lit(True))
     known = (
         runs.join(experiments, "experiment_id", "left")
         .join(saved, "run_id", "left")

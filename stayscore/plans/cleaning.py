@@ -6,14 +6,22 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql.types import StringType
 
 from stayscore import hr
 from stayscore.functions import sql
 from stayscore.functions.labels import NO, YES
 from stayscore.functions.numbers import repair_quoted_number
-from stayscore.operators.cleaning import Rules, drop_sparse, keep_rows, step_counts, with_target
+from stayscore.operators.cleaning import (
+    STEP_COUNTS,
+    Rules,
+    drop_sparse,
+    keep_rows,
+    observe_steps,
+    step_counts,
+    with_target,
+)
 from stayscore.operators.imputation import Imputer, require_same_shape
 from stayscore.operators.outliers import OutlierLimits
 from stayscore.operators.profiling import values_outside
@@ -104,15 +112,19 @@ class Cleaning:
 
     def write_report(self, folder: str) -> DataFrame:
         """Store the eligible rows as report data, the step counts and the odd labels; return the report data."""
+        spark, seen = self.raw.sparkSession, Observation()
         odd_labels = values_outside(self.raw, hr.LABEL, [YES, NO])
-        stored, steps, examples = in_parallel(
-            self.raw.sparkSession,
+        # Rows are counted after any shuffle, since only there does a task that runs twice count once.
+        counted = observe_steps(spread(self.filled), {"filled": "true", **self.rules}, seen)
+        stored, examples = in_parallel(
+            spark,
             [
-                lambda: write_table(spread(self.eligible), folder, REPORT_DATA["pre"]),
-                lambda: write_table(self.step_counts(), folder, "cleaning_steps").collect(),
+                lambda: write_table(keep_rows(counted, ELIGIBILITY), folder, REPORT_DATA["pre"]),
                 lambda: write_table(odd_labels, folder, "unexpected_labels").take(10),
             ],
         )
+        steps = seen.get["steps"]
+        write_table(local_frame(spark, steps, STEP_COUNTS).coalesce(1), folder, "cleaning_steps")
         if examples:
             log.warning("Rows have labels other than Yes and No, such as %s", dict(examples))
         for step in steps:

@@ -19,13 +19,16 @@ from stayscore.sources.storage import write_table
 TEST_PREFIX = "test_"
 
 
-def evaluate(store: RunStore, uri: str, rows: DataFrame, cutoff: float = hr.TEST_CUTOFF) -> DataFrame:
+def evaluate(
+    store: RunStore, uri: str, rows: DataFrame, cutoff: float = hr.TEST_CUTOFF, models: RunStore | None = None
+) -> DataFrame:
     """Score the ``rows`` that have a target, log six ``test_`` metrics at ``cutoff``, and store the confusion matrix.
 
     The matrix follows the model's own rule, above one half. Returns one row with the metrics and the counts,
-    or none if no row has a target. The model reads only its own features, never the target.
+    or none if no row has a target. The model reads only its own features, never the target. It is loaded from
+    ``models`` if that is given, a store which is then left unchanged.
     """
-    saved = SavedModel.load(store, uri)
+    saved = SavedModel.load(models or store, uri)
     folder, keys = store.folder_of(saved.run_id), ["run_id"]
     labelled = require_columns(rows, [hr.TARGET]).where(f"{hr.TARGET} IN (0, 1)").drop(*survey_columns(rows))
     ids = [name for name in (hr.REQUEST_ID, hr.EMPLOYEE_ID) if name in rows.columns]

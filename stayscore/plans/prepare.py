@@ -30,6 +30,7 @@ from stayscore.sources.storage import write_table
 from stayscore.sources.tables import SURVEY_COLUMNS, read_employees
 
 PREPARATION = "preparation"
+LEVELS = "levels.json"
 SURVEY_TEXTS = tuple(name for name, kind in SURVEY_COLUMNS.items() if kind == "string")
 
 _NEVER_INPUTS = (hr.EMPLOYEE_ID, hr.REQUEST_ID, hr.LABEL, hr.TARGET, SPLIT, FOLD, "as_of", "received_at")
@@ -52,7 +53,7 @@ class Preparation:
         """Store the statistics in ``folder``."""
         self.features.save(spark, f"{folder}/features")
         self.imputer.save(spark, f"{folder}/fill_values.json")
-        self.encoder.save(spark, f"{folder}/levels.json")
+        self.encoder.save(spark, f"{folder}/{LEVELS}")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Preparation:
@@ -60,7 +61,7 @@ class Preparation:
         return cls(
             Imputer.load(spark, f"{folder}/fill_values.json"),
             FeatureSet.load(spark, f"{folder}/features", STANDARD_FEATURES),
-            OneHotEncoder.load(spark, f"{folder}/levels.json"),
+            OneHotEncoder.load(spark, f"{folder}/{LEVELS}"),
         )
 
 

@@ -15,7 +15,7 @@ from stayscore.operators.imputation import Imputer, require_same_shape
 from stayscore.operators.outliers import OutlierLimits
 from stayscore.operators.profiling import combination_counts
 from stayscore.plans.cleaning import CLEAN_COLUMNS, Cleaning
-from stayscore.session import work_folder
+from stayscore.session import output_folder
 from stayscore.sources.storage import write_tables
 from stayscore.sources.tables import SHEET_COLUMNS, read_sheet, read_table, table_path
 
@@ -39,9 +39,9 @@ def impute_median_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled
 
 
-def impute_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_new_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each request with its gaps filled from stored values that were learned on the HR sheet."""
-    path = f"{work_folder(spark, 'impute')}/fill_values.json"
+    path = f"{output_folder(spark, 'impute', output)}/fill_values.json"
     Imputer.fit(read_table(spark, data_dir, "employees"), _FILLED).save(spark, path)
     requests = without_copies(sql.select(read_table(spark, data_dir, "scoring_rows"), [hr.REQUEST_ID, *_FILLED]))
     return Imputer.load(spark, path).transform(requests, count_as="n_filled")
@@ -57,7 +57,7 @@ def encode_target(spark: SparkSession, data_dir: str, strict: bool = False) -> D
     return employees.select(hr.EMPLOYEE_ID, hr.LABEL, hr.TARGET, strict_target(F.col(hr.LABEL)).alias("strict_target"))
 
 
-def tenure_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def tenure_consistency_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Whether each employee's periods fit into their tenure. Stores the valid rows, the others, and their counts."""
     employees = read_table(spark, data_dir, "employees")
     checked = check_against(employees, hr.TENURE, hr.TENURE_SPANS)
@@ -66,7 +66,7 @@ def tenure_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
         "invalid": sql.select(checked.where("NOT is_valid"), [hr.EMPLOYEE_ID, hr.TENURE, *hr.TENURE_SPANS]),
         "counts": combination_counts(checked, ["is_valid"]),
     }
-    write_tables(outcome, work_folder(spark, "tenure-check"))
+    write_tables(outcome, output_folder(spark, "tenure-check", output))
     return checked.select(hr.EMPLOYEE_ID, "is_valid", "failed_columns")
 
 
@@ -83,10 +83,10 @@ def outlier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return sql.with_columns(kept, {name: sql.number(name) for name in hr.MEASURES})
 
 
-def report_data_with_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_data_with_outliers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The first report data set, as stored: repaired, filled and eligible employees, outliers included."""
     cleaning = Cleaning.fit(read_table(spark, data_dir, "employees"), outlier_columns=None)
-    return sql.select(cleaning.write_report(work_folder(spark, "report-data")), CLEAN_COLUMNS)
+    return sql.select(cleaning.write_report(output_folder(spark, "report-data", output)), CLEAN_COLUMNS)
 
 
 def clean_employees(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,18 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscore.functions import sql
+from stayscore.plans.any_sheet import prepare_deliveries
 from stayscore.plans.ingest import ingest
-from stayscore.session import work_folder
+from stayscore.session import output_folder
 from stayscore.sources.exports import audit_files
 from stayscore.sources.tables import SHEET_COLUMNS, read_table
 
 
-def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_export_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every line of every file with its status and typed values. Stores the good lines and the quarantine."""
-    lines = ingest(read_table(spark, data_dir, "export_files"), work_folder(spark, "ingest"))
+    lines = ingest(read_table(spark, data_dir, "export_files"), output_folder(spark, "ingest", output))
     return sql.select(lines, ["file_id", "line_no", "status", *SHEET_COLUMNS])
 
 
+def prepare_any_sheet(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every cell of every kept line, after the files with the same columns were prepared together as one sheet."""
+    return prepare_deliveries(read_table(spark, data_dir, "export_files"), output_folder(spark, "sheets", output))
+
+
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's shape, the columns it lacks, and whether it has the label and unique ids."""
     return audit_files(read_table(spark, data_dir, "export_files"))

@@ -11,44 +11,47 @@ from stayscore.functions import sql
 from stayscore.models.inputs import preprocess
 from stayscore.operators.cleaning import with_target
 from stayscore.operators.copies import without_copies
-from stayscore.operators.encoding import fit_any_width
+from stayscore.operators.encoding import LevelTable, OneHotEncoder, fit_sparse
 from stayscore.operators.scaling import Scaler
 from stayscore.operators.schema import column_kinds
 from stayscore.operators.splitting import SPLIT, stratify, write_sets
 from stayscore.plans.prepare import model_columns
-from stayscore.session import spread, work_folder
+from stayscore.session import output_folder, spread
 from stayscore.sources.storage import write_tables
 from stayscore.sources.tables import read_table
 
 RESTORED_DECIMALS = 6
 
 
-def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names and numbers of each employee's true one-hot columns. Stores the wide table and the mapping."""
+def one_hot_encode(spark: SparkSession, data_dir: str, sparse: bool = False, output: str | None = None) -> DataFrame:
+    """The names and numbers of each employee's true one-hot columns. Stores the encoded table and the mapping.
+
+    The stored table has a boolean column per level or, if ``sparse`` is set, one column with the levels' numbers.
+    """
     employees = read_table(spark, data_dir, "employees")
-    encoder = fit_any_width(employees, hr.CATEGORIES)
+    encoder = (LevelTable if sparse else OneHotEncoder).fit(employees, hr.CATEGORIES)
     tables = {"employees": encoder.transform(spread(employees)), "mapping": encoder.mapping(spark)}
-    write_tables(tables, work_folder(spark, "one-hot"))
+    write_tables(tables, output_folder(spark, "one-hot", output))
     width = f"{encoder.width} AS n_columns"
     return encoder.transform_sparse(employees).selectExpr(hr.EMPLOYEE_ID, "indicators", "positions", width)
 
 
 def encode_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's true one-hot columns by the levels of the HR sheet, and the categories with a new level."""
-    encoder = fit_any_width(read_table(spark, data_dir, "employees"), hr.CATEGORIES)
-    encoded = encoder.transform_sparse(read_table(spark, data_dir, "scoring_rows"))
-    return without_copies(encoded.select(hr.REQUEST_ID, "positions", "unseen_columns"))
+    encode = fit_sparse(read_table(spark, data_dir, "employees"), hr.CATEGORIES)
+    requests = without_copies(sql.select(read_table(spark, data_dir, "scoring_rows"), [hr.REQUEST_ID, *hr.CATEGORIES]))
+    return encode(requests).select(hr.REQUEST_ID, "positions", "unseen_columns")
 
 
-def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+def standard_scale(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The measures with mean 0 and deviation 1. Stores the scaler."""
     measures = sql.select(read_table(spark, data_dir, "employees"), [hr.EMPLOYEE_ID, *hr.MEASURES])
-    return Scaler.load(spark, _save_scaler(spark, data_dir)).transform(measures)
+    return Scaler.load(spark, _save_scaler(spark, data_dir, output)).transform(measures)
 
 
-def reverse_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
+def reverse_scaling(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each request's measures, scaled with the stored scaler of the HR sheet and turned back from there."""
-    scaler = Scaler.load(spark, _save_scaler(spark, data_dir))
+    scaler = Scaler.load(spark, _save_scaler(spark, data_dir, output))
     requests = without_copies(sql.select(read_table(spark, data_dir, "scoring_rows"), [hr.REQUEST_ID, *hr.MEASURES]))
     restored = scaler.restore(scaler.transform(requests, "scaled_").drop(*hr.MEASURES), "scaled_")
     return sql.with_columns(restored, {name: f"round({name}, {RESTORED_DECIMALS})" for name in hr.MEASURES})
@@ -64,13 +67,13 @@ def preprocess_model_inputs(spark: SparkSession, data_dir: str, only: Sequence[s
     return preprocess(without_copies(requests), columns, fit_on=without_copies(labelled))
 
 
-def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def stratified_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each employee's set, 70, 15 and 15 percent of each class. Stores the three sets with all columns."""
     split = stratify(with_target(read_table(spark, data_dir, "employees")), hr.EMPLOYEE_ID)
-    return write_sets(split, work_folder(spark, "split")).select(hr.EMPLOYEE_ID, hr.TARGET, SPLIT)
+    return write_sets(split, output_folder(spark, "split", output)).select(hr.EMPLOYEE_ID, hr.TARGET, SPLIT)
 
 
-def _save_scaler(spark: SparkSession, data_dir: str) -> str:
-    path = f"{work_folder(spark, 'scale')}/scaler.json"
+def _save_scaler(spark: SparkSession, data_dir: str, output: str | None) -> str:
+    path = f"{output_folder(spark, 'scale', output)}/scaler.json"
     Scaler.fit(read_table(spark, data_dir, "employees"), hr.MEASURES).save(spark, path)
     return path

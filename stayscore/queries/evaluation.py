@@ -10,7 +10,7 @@ from stayscore.functions import metrics
 from stayscore.functions.labels import at_least, more_likely_than_not
 from stayscore.operators import evaluation, thresholds
 from stayscore.operators.runs import with_model_name
-from stayscore.session import in_parallel, work_folder
+from stayscore.session import in_parallel, output_folder
 from stayscore.sources.evaluation_json import read_evaluations, write_evaluations
 from stayscore.sources.storage import dated, write_table
 from stayscore.sources.tables import read_table
@@ -19,10 +19,10 @@ _RUN = ["run_id"]
 _SET = ["run_id", "dataset"]
 
 
-def metrics_at_cutoff(spark: SparkSession, data_dir: str, cutoff: float = 0.5) -> DataFrame:
+def metrics_at_cutoff(spark: SparkSession, data_dir: str, cutoff: float = 0.5, output: str | None = None) -> DataFrame:
     """The six standard metrics of every run and data set, as stored under today's date."""
     summary = evaluation.summarise(_scores(spark, data_dir), _SET, at_least(cutoff))
-    return write_table(evaluation.standard_metrics(summary, _SET), work_folder(spark, "metrics"), dated("metrics"))
+    return write_table(evaluation.standard_metrics(summary, _SET), output_folder(spark, "metrics", output), dated("metrics"))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's best threshold on its validation rows, and the standard metrics there."""
-    scores = _scores(spark, data_dir, "validation")
+    scores = evaluation.stored_tally(_scores(spark, data_dir, "validation"), _RUN)
     areas = evaluation.summarise(scores, _RUN, more_likely_than_not()).select(*_RUN, "roc_auc")
     at_best = thresholds.best_thresholds(scores, _RUN).join(areas, _RUN)
     return evaluation.standard_metrics(at_best, [*_RUN, "threshold"]).drop("n_rows")
@@ -82,9 +82,9 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.approx_roc_auc(_scores(spark, data_dir), _SET)
 
 
-def evaluation_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluation_json_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every run's evaluation, read back from the nested JSON it was stored as. Also stores the predicted rows."""
-    scores, folder = _scores(spark, data_dir), work_folder(spark, "evaluation-export")
+    scores, folder = _scores(spark, data_dir), output_folder(spark, "evaluation-export", output)
     predicted = scores.withColumn(hr.PREDICTION, more_likely_than_not().cast("int"))
     in_parallel(
         spark,
@@ -96,13 +96,13 @@ def evaluation_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_evaluations(spark, folder)
 
 
-def model_comparison_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_comparison_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The tested runs with their model family, area and the metrics of both classes, as stored."""
     summary = evaluation.summarise(_scores(spark, data_dir, "test"), _RUN, more_likely_than_not())
     named = with_model_name(summary, read_table(spark, data_dir, "run_params"))
     table = evaluation.class_metrics(named, [*_RUN, "model", "roc_auc"])
     ordered = table.select(*_RUN, "model", "class_label", "roc_auc", *metrics.CLASS_METRICS)
-    return write_table(ordered, work_folder(spark, "comparison"), "comparison")
+    return write_table(ordered, output_folder(spark, "comparison", output), "comparison")
 
 
 def _scores(spark: SparkSession, data_dir: str, *datasets: str) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from stayscore import hr
 from stayscore.functions import sql
 from stayscore.models import explain
+from stayscore.models.heatmap import heatmap
 from stayscore.models.model import Model
 from stayscore.operators.copies import without_copies
 from stayscore.plans.saved_models import CURRENT_MODEL, SavedModel
 from stayscore.plans.train import TOP_IMPORTANCES, TOP_SHAPLEY
-from stayscore.session import work_folder
+from stayscore.session import output_folder
 from stayscore.sources.run_store import RunStore
 from stayscore.sources.storage import write_table
 from stayscore.sources.tables import read_table
@@ -23,11 +24,13 @@ def saved_model_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.where(f"importance_rank <= {TOP_IMPORTANCES}")
 
 
-def permutation_importance(spark: SparkSession, data_dir: str, uri: str = CURRENT_MODEL) -> DataFrame:
+def permutation_importance(
+    spark: SparkSession, data_dir: str, uri: str = CURRENT_MODEL, output: str | None = None
+) -> DataFrame:
     """How far the model's balanced accuracy falls when each feature is shuffled. Stores the single drops."""
     rows = read_table(spark, data_dir, "scoring_rows")
     drops = explain.permutation_drops(_model(spark, data_dir, uri), rows, hr.FEATURES)
-    stored = write_table(drops, work_folder(spark, "permutation"), "drops")
+    stored = write_table(drops, output_folder(spark, "permutation", output), "drops")
     return explain.top_features(explain.permutation_summary(stored), "mean_drop", "drop_rank", len(hr.FEATURES))
 
 
@@ -39,14 +42,23 @@ def shapley_values(spark: SparkSession, data_dir: str, uri: str = CURRENT_MODEL)
 
 def shapley_summary(spark: SparkSession, data_dir: str, uri: str = CURRENT_MODEL) -> DataFrame:
     """The features that move the model's log-odds most, on average over all requests."""
-    summary = explain.shapley_summary(_model(spark, data_dir, uri), _requests(spark, data_dir), hr.FEATURES)
+    summary = _explained(spark, data_dir, uri).summary()
     top = explain.top_features(summary, "mean_abs_shapley", "shapley_rank", TOP_SHAPLEY)
     return top.selectExpr("shapley_rank", "feature", "mean_abs_shapley", "n_rows AS n_requests")
 
 
 def shapley_by_feature_value(spark: SparkSession, data_dir: str, uri: str = CURRENT_MODEL) -> DataFrame:
     """Which values of each feature raise the risk and which lower it, over all requests."""
-    return explain.shapley_by_value(_model(spark, data_dir, uri), _requests(spark, data_dir), hr.FEATURES)
+    return _explained(spark, data_dir, uri).by_value()
+
+
+def shapley_heatmap(spark: SparkSession, data_dir: str, uri: str = CURRENT_MODEL) -> DataFrame:
+    """Each request's nine weightiest features and the rest, at a position beside requests with similar reasons."""
+    return heatmap(_explained(spark, data_dir, uri), hr.REQUEST_ID)
+
+
+def _explained(spark: SparkSession, data_dir: str, uri: str) -> explain.Explained:
+    return explain.Explained.of(_model(spark, data_dir, uri), _requests(spark, data_dir), hr.FEATURES)
 
 
 def _model(spark: SparkSession, data_dir: str, uri: str) -> Model:

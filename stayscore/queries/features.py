@@ -13,7 +13,7 @@ from stayscore.operators.features import Feature, FeatureSet
 from stayscore.plans.cleaning import CLEAN_COLUMNS, Cleaning, clean_sheet, with_numeric_satisfaction
 from stayscore.plans.hr_features import STANDARD_FEATURES, fit_features, with_survey_fields
 from stayscore.plans.prepare import write_feature_report
-from stayscore.session import cached, work_folder
+from stayscore.session import cached, output_folder
 from stayscore.sources.storage import write_table
 from stayscore.sources.tables import read_table
 
@@ -54,10 +54,10 @@ def random_survey_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_survey_fields(read_table(spark, data_dir, "employees").select(hr.EMPLOYEE_ID))
 
 
-def report_data_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_data_with_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The second report data set, as stored: the cleaned employees with the standard features."""
     with cached(Cleaning.fit(read_table(spark, data_dir, "employees")).clean) as clean:
-        stored, features = write_feature_report(clean, work_folder(spark, "report-data"))
+        stored, features = write_feature_report(clean, output_folder(spark, "report-data", output))
     return sql.select(stored, [*CLEAN_COLUMNS, *features.added])
 
 
@@ -66,11 +66,12 @@ def features_with_missing_columns(
     data_dir: str,
     withheld: Sequence[str] = ("distance_from_home", "marital_status"),
     extra: Sequence[Feature] = (),
+    output: str | None = None,
 ) -> DataFrame:
     """Which standard and ``extra`` features can be built if columns are ``withheld``. Stores the sheet with them."""
     eligible = Cleaning.fit(read_table(spark, data_dir, "employees"), outlier_columns=None).eligible.drop(*withheld)
     features = FeatureSet.fit(eligible, [*STANDARD_FEATURES, *extra])
-    stored = write_table(features.transform(eligible), work_folder(spark, "partial-features"), "employees")
+    stored = write_table(features.transform(eligible), output_folder(spark, "partial-features", output), "employees")
     return features.report(stored).drop("error")
 
 
@@ -80,8 +81,8 @@ def engineer_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     needed = ["job_role", "department", hr.SATISFACTION, "over_time", "distance_from_home"]
     with cached(sql.select(clean_sheet(read_table(spark, data_dir, "employees")), needed)) as clean:
         features = fit_features(clean, names)
-    requests = features.transform(read_table(spark, data_dir, "scoring_rows"))
-    return without_copies(sql.select(requests, [hr.REQUEST_ID, *names]))
+    requests = without_copies(sql.select(read_table(spark, data_dir, "scoring_rows"), [hr.REQUEST_ID, *needed]))
+    return sql.select(features.transform(requests), [hr.REQUEST_ID, *names])
 
 
 def _on_raw_sheet(spark: SparkSession, data_dir: str, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -12,7 +12,7 @@ from stayscore.functions.numbers import repair_quoted_number
 from stayscore.operators import profiling
 from stayscore.operators.cleaning import drop_sparse, with_target
 from stayscore.plans.cleaning import with_numeric_satisfaction
-from stayscore.session import work_folder
+from stayscore.session import output_folder
 from stayscore.sources.storage import write_table
 from stayscore.sources.tables import read_table
 
@@ -29,10 +29,10 @@ def id_uniqueness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, map(check, ("employees", "scoring_rows", "holdout_scores")))
 
 
-def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_sparse_columns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The missing cells of every column. Stores the sheet without the columns that are more than half empty."""
     dense, profile = drop_sparse(read_table(spark, data_dir, "employees"))
-    write_table(dense, work_folder(spark, "drop-sparse"), "employees")
+    write_table(dense, output_folder(spark, "drop-sparse", output), "employees")
     return profile
 
 

@@ -9,7 +9,7 @@ from stayscore import hr
 from stayscore.functions.labels import at_least
 from stayscore.operators import evaluation, runs
 from stayscore.plans.evaluate import TEST_PREFIX
-from stayscore.session import work_folder
+from stayscore.session import output_folder
 from stayscore.sources.run_store import RunStore, timestamp
 from stayscore.sources.storage import require_path
 from stayscore.sources.tables import read_table
@@ -43,13 +43,14 @@ def resolve_model_uris(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("job_name IN ('evaluate', 'score')")
         .select("call_id", "model_uri")
     )
-    resolved = runs.resolve_model_uris(calls, *map(store.table, ("model_runs", "experiments", "model_trees")))
+    known = store.table("model_runs"), store.table("experiments"), store.runs_with_models()
+    resolved = runs.resolve_model_uris(calls, *known)
     return resolved.select("call_id", "run_id", "status", "experiment_name")
 
 
-def get_or_create_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
+def get_or_create_experiments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The experiments of a copy of the store, after those that training calls asked for have been created."""
-    store = RunStore.copy_of(spark, data_dir, work_folder(spark, "store"), ["experiments"])
+    store = RunStore.copy_of(spark, data_dir, output_folder(spark, "store", output), ["experiments"])
     before = read_table(spark, data_dir, "experiments").selectExpr("experiment_name", "experiment_id AS existing_id")
     requested = (
         read_table(spark, data_dir, "job_calls")
@@ -72,9 +73,9 @@ def get_or_create_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def log_test_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_test_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The current metrics of a copy of the store, after the test metrics of all known runs have been logged."""
-    store = RunStore.copy_of(spark, data_dir, work_folder(spark, "store"), ["run_metrics"])
+    store = RunStore.copy_of(spark, data_dir, output_folder(spark, "store", output), ["run_metrics"])
     scores = evaluation.usable_scores(read_table(spark, data_dir, "holdout_scores")).where("dataset = 'test'")
     summary = evaluation.summarise(scores, ["run_id"], at_least(hr.TEST_CUTOFF))
     known = summary.join(read_table(spark, data_dir, "model_runs"), "run_id", "left_semi")

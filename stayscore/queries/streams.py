@@ -7,47 +7,51 @@ from pyspark.sql import DataFrame, SparkSession
 from stayscore import hr
 from stayscore.operators.outliers import OutlierLimits
 from stayscore.plans.saved_models import CURRENT_MODEL, SavedModel
-from stayscore.session import work_folder
+from stayscore.session import output_folder
 from stayscore.sources.run_store import RunStore
 from stayscore.sources.tables import read_table
 from stayscore.streaming import deliveries, monitoring, requests
 from stayscore.streaming.job import read_stream
 
 
-def stream_latest_risk(spark: SparkSession, data_dir: str, uri: str = CURRENT_MODEL) -> DataFrame:
+def stream_latest_risk(
+    spark: SparkSession, data_dir: str, uri: str = CURRENT_MODEL, output: str | None = None
+) -> DataFrame:
     """Each employee's most recent risk of leaving."""
     model = SavedModel.load(RunStore(spark, data_dir), uri)
     rows = read_stream(spark, data_dir, "scoring_rows")
-    return requests.latest_risk(rows, model, work_folder(spark, "latest-risk")).catch_up()
+    return requests.latest_risk(rows, model, output_folder(spark, "latest-risk", output)).catch_up()
 
 
-def stream_daily_prediction_counts(spark: SparkSession, data_dir: str, uri: str = CURRENT_MODEL) -> DataFrame:
+def stream_daily_prediction_counts(
+    spark: SparkSession, data_dir: str, uri: str = CURRENT_MODEL, output: str | None = None
+) -> DataFrame:
     """Predicted leavers and stayers, and the mean risk, per day and department."""
     model = SavedModel.load(RunStore(spark, data_dir), uri)
     rows = read_stream(spark, data_dir, "scoring_rows")
-    return requests.daily_counts(rows, model, work_folder(spark, "daily-counts")).catch_up()
+    return requests.daily_counts(rows, model, output_folder(spark, "daily-counts", output)).catch_up()
 
 
-def stream_row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_row_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each request's verdict by the cleaning rules, with limits learned from the raw HR sheet."""
     limits = OutlierLimits.fit(read_table(spark, data_dir, "employees"), hr.MEASURES)
     rows = read_stream(spark, data_dir, "scoring_rows")
-    return requests.validation(rows, limits, work_folder(spark, "validation")).catch_up()
+    return requests.validation(rows, limits, output_folder(spark, "validation", output)).catch_up()
 
 
-def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_export_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The tally of good lines, bad lines and leavers in each delivered file."""
     rows = read_stream(spark, data_dir, "export_files")
-    return deliveries.export_ingest(rows, work_folder(spark, "deliveries")).catch_up()
+    return deliveries.export_ingest(rows, output_folder(spark, "deliveries", output)).catch_up()
 
 
-def stream_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_confusion_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The running confusion counts and accuracies of every run and data set."""
     rows = read_stream(spark, data_dir, "holdout_scores")
-    return monitoring.running_confusion(rows, work_folder(spark, "confusion")).catch_up()
+    return monitoring.running_confusion(rows, output_folder(spark, "confusion", output)).catch_up()
 
 
-def stream_current_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_run_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The current value of every run's metrics."""
     rows = read_stream(spark, data_dir, "run_metrics")
-    return monitoring.current_run_metrics(rows, work_folder(spark, "run-metrics")).catch_up()
+    return monitoring.current_run_metrics(rows, output_folder(spark, "run-metrics", output)).catch_up()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 MAX_CONCURRENT_ACTIONS = 12
 
 
@@ -55,6 +58,23 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """Name a place for an intermediate result, in a folder that is made here and goes when the application ends."""
+    folder = work_folder(spark, "scratch")
+    location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return f"{folder}/{purpose}"
+
+
+def output_folder(spark: SparkSession, purpose: str, output: str | None) -> str:
+    """Choose where a query delivers its tables, ``output`` or else a new ``work_folder``, and say so in the log."""
+    folder = output.rstrip("/") if output else work_folder(spark, purpose)
+    log.info("Output (%s) goes to %s", purpose, folder)
+    return folder
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
@@ -63,7 +83,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def store(df: DataFrame, purpose: str) -> DataFrame:
     """Like ``cut_lineage``, as a Parquet table: it is compact, read by column, and the planner knows its size."""
-    path = work_folder(df.sparkSession, purpose)
+    path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -55,31 +55,28 @@ def parse_lines(files: DataFrame, columns: Mapping[str, str] = SHEET_COLUMNS, ke
     with null for empty and absent fields; bad lines have only their text. With ``keep_headers`` each file, even
     an empty one, also has a row for line 1, without a status.
     """
-    cells = {name: f"get(cells, {index})" for index, name in enumerate(columns)}
-    decimals = "".join(f", {cells[name]}" for name, kind in columns.items() if kind == "double")
-    checks = [rf"concat_ws('\n'{decimals}) RLIKE {sql.literal(_DECIMAL_LINES)}"]
-    checks += [
-        f"{cells[name]} IS NULL OR {is_plain_integer(cells[name])}"
-        for name, kind in columns.items()
-        if kind == "bigint"
-    ]
-    status = f"CASE WHEN NOT fits THEN 'bad_shape' WHEN {sql.all_of(checks)} THEN 'ok' ELSE 'bad_number' END"
+    typed = (f"CAST(get(cells, {n}) AS {kind}) AS {sql.ident(name)}" for n, (name, kind) in enumerate(columns.items()))
     return (
-        _lines(files, {"places": f"array({', '.join(map(_place, columns))})"})
+        _judged_lines(files, columns, {})
         .where("is_data OR line_no = 1" if keep_headers else "is_data")
-        .selectExpr("*", "transform(places, place -> nullif(get(fields, place), '')) AS cells")
-        .selectExpr("*", f"IF(is_data, {status}, NULL) AS status")
         .withColumn("cells", F.expr("IF(status = 'ok', cells, NULL)"))
-        .selectExpr(
-            "file_id",
-            "line_no",
-            "status",
-            "IF(status = 'ok', NULL, line) AS line",
-            *(f"CAST({cells[name]} AS {kind}) AS {sql.ident(name)}" for name, kind in columns.items()),
-        )
+        .selectExpr("file_id", "line_no", "status", "IF(status = 'ok', NULL, line) AS line", *typed)
     )
 
 
+def good_lines_with_all_columns(files: DataFrame) -> DataFrame:
+    """The ``ok`` lines with the sorted, distinct ``names`` of their file's header and their text ``cells`` under those.
+
+    An empty field is null, and of a repeated name the first counts.
+    """
+    names = "array_sort(array_distinct(header))"
+    facts = {"names": names, "own_places": f"transform({names}, name -> int(array_position(header, name) - 1))"}
+    cells = "transform(own_places, place -> nullif(get(fields, place), ''))"
+    # A filter on the status would be pushed below the splitting of the fields and repeat it for every cell.
+    good = f"explode(IF(status = 'ok', array({cells}), NULL)) AS cells"
+    return _judged_lines(files, SHEET_COLUMNS, facts).selectExpr("file_id", "line_no", "names", good)
+
+
 def sort_lines(parsed: DataFrame) -> SortedLines:
     """Divide the result of ``parse_lines`` into the typed table and the quarantine."""
     return SortedLines(
@@ -117,6 +114,24 @@ def audit_files(files: DataFrame) -> DataFrame:
     )
 
 
+def _judged_lines(files: DataFrame, columns: Mapping[str, str], facts: Mapping[str, str]) -> DataFrame:
+    """``_lines`` with the ``cells`` of the declared ``columns`` and the ``status``."""
+    cells = {name: f"get(cells, {index})" for index, name in enumerate(columns)}
+    decimals = "".join(f", {cells[name]}" for name, kind in columns.items() if kind == "double")
+    checks = [rf"concat_ws('\n'{decimals}) RLIKE {sql.literal(_DECIMAL_LINES)}"]
+    checks += [
+        f"{cells[name]} IS NULL OR {is_plain_integer(cells[name])}"
+        for name, kind in columns.items()
+        if kind == "bigint"
+    ]
+    status = f"CASE WHEN NOT fits THEN 'bad_shape' WHEN {sql.all_of(checks)} THEN 'ok' ELSE 'bad_number' END"
+    return (
+        _lines(files, {"places": f"array({', '.join(map(_place, columns))})", **facts})
+        .selectExpr("*", "transform(places, place -> nullif(get(fields, place), '')) AS cells")
+        .selectExpr("*", f"IF(is_data, {status}, NULL) AS status")
+    )
+
+
 def _lines(files: DataFrame, facts: Mapping[str, str]) -> DataFrame:
     """Every line of every file, at least one, with its ``fields`` and the ``facts`` from the file's ``header``."""
     first_line = r"regexp_extract(text, '\\A([^\\n]*?)(?:\\r?\\n|\\z)', 1)"

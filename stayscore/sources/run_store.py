@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 from stayscore.operators.running_totals import positions
 from stayscore.operators.runs import METRIC_KEYS
 from stayscore.session import in_parallel, local_frame
-from stayscore.sources.storage import read_if_present, run_folder_name
-from stayscore.sources.tables import TABLES, ddl, read_table, table_path
+from stayscore.sources.storage import exists, read_if_present, run_folder_name
+from stayscore.sources.tables import TABLES, ddl, table_path
 
 log = logging.getLogger(__name__)
 
+# Besides the input tables: the runs as they began, and the runs whose model is a folder rather than ``model_trees``.
+_STORE_TABLES = TABLES | {"started_runs": TABLES["model_runs"], "saved_models": {"run_id": "string"}}
+
 
 @dataclass(frozen=True)
 class RunStore:
@@ -33,19 +36,27 @@ class RunStore:
 
     @classmethod
     def copy_of(cls, spark: SparkSession, data_dir: str, root: str, tables: Iterable[str]) -> RunStore:
-        """Start a new, writable store from some tables of one that must not change."""
-        store = cls(spark, root)
-        in_parallel(spark, [partial(store.append, name, read_table(spark, data_dir, name)) for name in tables])
+        """Start a writable store from some tables of one that must not change. An earlier copy is carried on."""
+        source, store = cls(spark, data_dir), cls(spark, root)
+        missing = [name for name in tables if not store.table(name).inputFiles()]
+        in_parallel(spark, [partial(store.append, name, source.table(name)) for name in missing])
         return store
 
     def table(self, name: str) -> DataFrame:
         """Read a table as it is now; later appends do not show in the result."""
-        return read_if_present(self.spark, table_path(self.root, name), ddl(TABLES[name]))
+        rows = read_if_present(self.spark, table_path(self.root, name), ddl(_STORE_TABLES[name]))
+        if name == "model_runs" and exists(self.spark, table_path(self.root, "started_runs")):
+            return rows.union(self.table("started_runs").join(rows, "run_id", "left_anti"))
+        return rows
+
+    def runs_with_models(self) -> DataFrame:
+        """The ``run_id`` of every run that has a saved model in either form, perhaps several times."""
+        return self.table("model_trees").select("run_id").union(self.table("saved_models"))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table."""
-        typed = rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in TABLES[name].items()))
-        typed.write.mode("append").parquet(table_path(self.root, name))
+        typed = (f"CAST({column} AS {kind}) AS {column}" for column, kind in _STORE_TABLES[name].items())
+        rows.selectExpr(*typed).write.mode("append").parquet(table_path(self.root, name))
 
     def folder_of(self, run_id: str) -> str:
         """The folder for a run's model and report tables."""
@@ -78,9 +89,10 @@ class RunStore:
 
     @contextmanager
     def new_run(self, experiment: str, run_name: str) -> Iterator[str]:
-        """Open a run and yield its id. It is listed once it ends, as finished or as failed."""
+        """Open a run and yield its id. It is listed at once as running, and once it ends as finished or failed."""
         experiment_id = self.experiment_id(experiment)
         run_id, start_time, status = f"r-{uuid.uuid4().hex}", now(), "FAILED"
+        self._append_rows("started_runs", [(run_id, experiment_id, run_name, "RUNNING", "active", start_time, None)])
         try:
             yield run_id
             status = "FINISHED"
@@ -88,6 +100,10 @@ class RunStore:
             self._append_rows("model_runs", [(run_id, experiment_id, run_name, status, "active", start_time, now())])
             log.info("Run %s of experiment %s: %s", run_id, experiment, status)
 
+    def log_saved_model(self, run_id: str) -> None:
+        """Record that the run's folder holds a model."""
+        self._append_rows("saved_models", [(run_id,)])
+
     def log_params(self, run_id: str, params: Mapping[str, Any]) -> None:
         """Record a run's settings; all but text is stored as JSON."""
         texts = {name: value if isinstance(value, str) else json.dumps(value) for name, value in params.items()}
@@ -108,7 +124,7 @@ class RunStore:
         return logged_at
 
     def _append_rows(self, name: str, rows: list[tuple]) -> None:
-        self.append(name, local_frame(self.spark, rows, ddl(TABLES[name])).coalesce(1))
+        self.append(name, local_frame(self.spark, rows, ddl(_STORE_TABLES[name])).coalesce(1))
 
 
 def now() -> datetime:

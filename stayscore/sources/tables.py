@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterable, Mapping
 
@@ -12,6 +13,8 @@ from stayscore.functions import sql
 from stayscore.operators.schema import require_columns
 from stayscore.sources.storage import require_path
 
+log = logging.getLogger(__name__)
+
 # The columns that every HR sheet is expected to have.
 SHEET_COLUMNS = {
     hr.EMPLOYEE_ID: "bigint",
@@ -107,22 +110,42 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 
-def read_sheet(spark: SparkSession, path: str, columns: Mapping[str, str], required: Iterable[str]) -> DataFrame:
-    """Read a Parquet or, by its ending, CSV input that a user supplied, with the declared ``columns``.
+def read_any_sheet(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
+    """Read a Parquet or, by its ending, CSV input with all its columns; those of a CSV file are text.
 
-    Headers are matched by name, in snake case or camel case (``MonthlyIncome``), and in any order. A declared
-    column may be absent unless it is ``required``; undeclared columns are left out.
+    An empty CSV field is null, and ``""`` is the empty text. If fields hold line breaks, a file cannot be divided among
+    tasks. Unless ``multi_line`` says whether they do, a scan for lines with an open quote finds out.
     """
     require_path(spark, path)
-    if path.rstrip("/").lower().endswith((".csv", ".csv.gz")):
-        found = spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
-    else:
-        found = spark.read.parquet(path)
-    headers = {_snake_case(header): header for header in reversed(found.columns)}
-    typed = [
-        f"CAST({sql.ident(headers[name])} AS {kind}) AS {name}" for name, kind in columns.items() if name in headers
-    ]
-    return require_columns(found.selectExpr(*typed), required)
+    if not path.rstrip("/").lower().endswith((".csv", ".csv.gz")):
+        return spark.read.parquet(path)
+    if multi_line is None:
+        quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
+        multi_line = not spark.read.text(path).where(f"({quotes}) % 2 = 1").isEmpty()
+    dialect = {"header": True, "escape": '"', "nullValue": "\0", "multiLine": multi_line}
+    return spark.read.csv(path, enforceSchema=False, mode="FAILFAST", **dialect)
+
+
+def read_sheet(
+    spark: SparkSession, path: str, columns: Mapping[str, str], required: Iterable[str], multi_line: bool | None = None
+) -> DataFrame:
+    """Read an input that a user supplied, as ``read_any_sheet`` does, with the declared ``columns``.
+
+    Headers are matched by name, in snake case or camel case (``MonthlyIncome``), and in any order. A declared
+    column may be absent unless it is ``required``; undeclared columns are left out and named in the log.
+    """
+    found = read_any_sheet(spark, path, multi_line)
+    headers, types = {snake_case(header): header for header in reversed(found.columns)}, dict(found.dtypes)
+    if unknown := [header for header in found.columns if snake_case(header) not in columns]:
+        log.info("Columns of %s that this job leaves out: %s", path, ", ".join(unknown))
+
+    def typed(name: str, kind: str) -> str:
+        cell = sql.ident(headers[name])
+        cell = f"nullif({cell}, '')" if types[headers[name]] == "string" != kind else cell
+        return f"CAST({cell} AS {kind}) AS {name}"
+
+    present = [typed(name, kind) for name, kind in columns.items() if name in headers]
+    return require_columns(found.selectExpr(*present), required)
 
 
 def read_employees(spark: SparkSession, path: str) -> DataFrame:
@@ -135,5 +158,6 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
     return read_sheet(spark, path, TABLES["scoring_rows"], hr.FEATURES)
 
 
-def _snake_case(header: str) -> str:
+def snake_case(header: str) -> str:
+    """Turn ``MonthlyIncome`` into ``monthly_income``."""
     return re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", header).lower()

@@ -33,6 +33,12 @@ def small_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def medium_data():
+    """Ten times as many rows, which is enough to judge a model's quality."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory):
     """A few hundred rows full of nulls, NaN, ties, copies and odd text."""

@@ -82,3 +82,13 @@ def test_a_large_lookup_spreads_hot_keys_and_gives_the_same_rows(spark, skewed):
         row["count"]
         for row in joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("count"), F.max("total")).collect()
     ) < N / 4
+
+
+def test_exact_copies_of_one_row_are_spread_too(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(N, numPartitions=24).selectExpr("least(id, 1) AS key", "'same' AS _salt")
+    joined = Lookup.of(session.range(20).selectExpr("id AS key", "-id AS value"), "key", 10).attach(rows, 100)
+    sizes = joined.groupBy(F.spark_partition_id()).agg(F.count("value").alias("n")).toPandas().n
+    assert joined.columns == ["key", "_salt", "value"] and sizes.sum() == N and sizes.max() < N / 2

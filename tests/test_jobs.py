@@ -17,6 +17,7 @@ from stayscore.operators.scaling import Scaler
 from stayscore.operators.splitting import SHARES, read_set
 from stayscore.plans import workflow
 from stayscore.plans.compare import compare_families
+from stayscore.plans.evaluate import evaluate
 from stayscore.plans.saved_models import SavedModel
 from stayscore.plans.train import TrainingOptions, train
 from stayscore.queries import jobs, jobs_sql, runs
@@ -108,6 +109,8 @@ def test_training_stores_a_complete_run(spark, store, run):
         "top_shapley": 15,
     }
     assert {name: len(pd.read_parquet(folder / name)) for name in sizes} == sizes
+    beeswarm = pd.read_parquet(folder / "shapley_by_value").groupby("feature").n_rows.sum()
+    assert set(beeswarm) == {len(scores)} and set(beeswarm.index) == set(column_of(run.importances, "feature"))
     assert set(pd.read_parquet(folder / "roc_points").dataset) == {"train", "validation"}
     assert [len(pd.read_csv(path)) for path in folder.glob("validation_metrics_20*/*.csv")] == [1]
 
@@ -139,6 +142,27 @@ def test_evaluation_adds_to_the_history_and_a_rerun_changes_nothing(spark, store
     assert_same_rows(*reports)
 
 
+@pytest.mark.parametrize("setting", [TWO_SETTINGS[1], Setting(RANDOM_FOREST, 8, 4)], ids=["boosted", "forest"])
+def test_a_trained_run_is_evaluated_and_resolved_by_its_uri(spark, small_data, prepared, tmp_path, setting):
+    data = RunStore.copy_of(spark, small_data, str(tmp_path), ["scoring_rows", "model_trees"])
+    uri = train(data, prepared, TrainingOptions(settings=[setting], shuffles=0)).uri
+    assert data.table("model_trees").count() == len(read_pandas(small_data, "model_trees"))
+    by_query = jobs.evaluate_saved_model(spark, data.root, uri)
+    assert "test_roc_auc" not in column_of(data.table("run_metrics"), "metric_name")
+    assert by_query.first().test_roc_auc > 0.6
+    assert_same_rows(rows_of(by_query), rows_of(evaluate(data, uri, data.table("scoring_rows"))))
+    call = {"call_id": 1, "job_name": "score", "model_uri": uri}
+    made_up.write_file("job_calls", [call], tmp_path / "job_calls.parquet")
+    assert column_of(runs.resolve_model_uris(spark, data.root), "status") == ["ok"]
+
+
+def test_a_run_is_listed_once_from_its_start(spark, tmp_path):
+    store = RunStore(spark, str(tmp_path))
+    with store.new_run(hr.EXPERIMENT, "trial") as run_id:
+        assert rows_of(store.table("model_runs").select("run_id", "run_status")) == [(run_id, "RUNNING")]
+    assert rows_of(store.table("model_runs").select("run_id", "run_status")) == [(run_id, "FINISHED")]
+
+
 def test_scoring_needs_no_target_and_replaces_only_its_own_run(spark, awkward_data, tmp_path):
     requests = read_pandas(awkward_data, "scoring_rows").drop(columns=hr.TARGET)
     for run_id, n_rows in (("r-current", 30), ("r-a", 20), ("r-current", 10)):
@@ -198,9 +222,9 @@ def fail(*_):
 def test_only_a_failure_of_the_shapley_values_is_tolerated(spark, prepared, tmp_path, monkeypatch):
     store = RunStore(spark, str(tmp_path))
     options = TrainingOptions(settings=ONE_TREE.settings, shuffles=1, include_validation=True)
-    monkeypatch.setattr("stayscore.models.explain.shapley_summary", fail)
+    monkeypatch.setattr("stayscore.models.explain.Explained.of", fail)
     assert set(column_of(train(store, prepared, options).importances, "mean_abs_shapley")) == {None}
-    monkeypatch.setattr("stayscore.plans.train.validate", fail)
+    monkeypatch.setattr("stayscore.plans.train.Search", fail)
     with pytest.raises(RuntimeError, match="stopped for the test"):
         train(store, prepared, options)
     assert column_of(store.table("model_runs").orderBy("start_time"), "run_status") == ["FINISHED", "FAILED"]

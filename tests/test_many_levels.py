@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+import pyarrow.parquet as pq
 import pytest
 
 from stayscore.operators.lookup import MAX_BROADCAST_ROWS
@@ -25,7 +28,7 @@ def data_dir(tmp_path_factory):
 @pytest.mark.parametrize(
     ("query", "expected"),
     [
-        pytest.param(encoding.one_hot_encode, encoding_sql.ONE_HOT_ENCODE, id="one_hot"),
+        pytest.param(partial(encoding.one_hot_encode, sparse=True), encoding_sql.ONE_HOT_ENCODE, id="one_hot"),
         pytest.param(encoding.encode_new_rows, encoding_sql.ENCODE_NEW_ROWS, id="new_rows"),
         pytest.param(features.department_overtime_ratio, features_sql.DEPARTMENT_OVERTIME_RATIO, id="group_mean"),
         pytest.param(profiling.level_counts, profiling_sql.LEVEL_COUNTS, id="ranks"),
@@ -33,3 +36,13 @@ def data_dir(tmp_path_factory):
 )
 def test_the_result_stays_whole_and_exact(spark, data_dir, query, expected):
     assert_same_rows(rows_of(query(spark, data_dir)), run_sql(data_dir, expected)[1])
+
+
+@pytest.mark.parametrize(("levels", "sparse"), [(3, True), (10_050, False)])
+def test_only_the_argument_decides_which_form_is_stored(spark, tmp_path, levels, sparse):
+    rows = [{"employee_id": number, "department": f"Unit {number:05}"} for number in range(levels)]
+    made_up.write_file("employees", rows, tmp_path / "employees.parquet")
+    encoding.one_hot_encode(spark, str(tmp_path), sparse, f"{tmp_path}/out")
+    column = "positions" if sparse else f"department_Unit {levels - 1}"
+    stored = pq.read_table(tmp_path / "out/employees", columns=["employee_id", column]).sort_by("employee_id")
+    assert stored[column].to_pylist() == (["0", "1", "2"] if sparse else [False] * (levels - 1) + [True])

@@ -62,3 +62,14 @@ def test_scans_read_only_what_is_needed(explain):
     assert "ReadSchema: struct<job_level:double,job_role:string>" in explain(profiling.role_level_counts, "formatted")
     sweep = explain(evaluation.threshold_sweep, "formatted")
     assert re.search(r"PushedFilters: .*EqualTo\(dataset,validation\)", sweep) and "scored_at" not in sweep
+
+
+@pytest.mark.parametrize("query", [evaluation.best_threshold_metrics, evaluation.roc_curve_points])
+def test_exact_curves_and_areas_read_one_stored_tally(spark, small_data, query):
+    folders = {path.rsplit("/", 1)[0] for path in query(spark, small_data).inputFiles()}
+    assert [folder.rsplit("/", 1)[1] for folder in folders] == ["tally"]
+
+
+def test_copies_are_removed_before_the_lookups(explain):
+    plan = explain(features.engineer_new_rows, "simple")
+    assert plan.rindex("Join") < plan.index("HashAggregate")
