@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -148,32 +149,49 @@ def fill(lengths: np.ndarray, loss_tokens: np.ndarray, limits: Limits) -> tuple[
     """Give each piece a sequence and an offset by the dot-product heuristic (Panigrahy and others, 2011).
 
     One sequence is filled at a time. Of the pieces that fit, it takes the one whose demands have the largest dot
-    product with the room left, both as shares of the limits; the first wins a tie. Pieces that would leave a gap which
-    no waiting piece closes come second to all others.
+    product with the room left, both as shares of the limits; on a tie the shortest wins, then the first. Pieces that
+    would leave a gap which no waiting piece closes come second to all others.
     """
-    capacity = np.array([limits.tokens, limits.segments, limits.loss_tokens])
-    demands = np.stack([lengths, np.ones_like(lengths), loss_tokens]).astype(np.int64)
-    if ((demands < 0) | (demands > capacity[:, None])).any():
+    if lengths.max(initial=0) > limits.tokens or loss_tokens.max(initial=0) > limits.loss_tokens:
         raise ValueError("A piece does not fit into an empty sequence; cut the examples first")
-    shares = demands / capacity[:, None] ** 2
-    sequences, offsets = np.full(len(lengths), -1), np.zeros(len(lengths), np.int64)
-    by_length = np.bincount(demands[0], minlength=limits.tokens + 1)
-    sequence, room = 0, capacity.copy()
-    while len(sizes := np.flatnonzero(by_length)):
-        fitting = np.flatnonzero((sequences < 0) & (demands <= room[:, None]).all(axis=0))
-        if not len(fitting):
-            sequence, room = sequence + 1, capacity.copy()
+    # Pieces with equal demands are one kind. Kinds are in order of length, so those short enough come first.
+    kinds, kind_of_piece = np.unique(np.stack([lengths, loss_tokens]).astype(np.int64), axis=1, return_inverse=True)
+    length, loss = np.ascontiguousarray(kinds)
+    queues: list[list[int]] = [[] for _ in length]
+    for piece, kind in reversed(list(enumerate(kind_of_piece.ravel().tolist()))):
+        queues[kind].append(piece)
+    waits, by_length = np.ones(len(length), bool), np.bincount(lengths, minlength=limits.tokens + 1)
+    length_share, loss_share = length / limits.tokens**2, loss / limits.loss_tokens**2
+
+    sequences, offsets = np.zeros((2, len(lengths)), np.int64)
+    sequence, room, longest = 0, limits, len(length) - 1
+    while longest >= 0:
+        short = slice(length.searchsorted(room.tokens, "right"))
+        fitting = np.flatnonzero(waits[short] & (loss[short] <= room.loss_tokens))
+        if not (len(fitting) and room.segments):
+            sequence, room = sequence + 1, limits
             continue
-        gaps = room[0] - demands[0][fitting]
-        closable = (gaps == 0) | (gaps > sizes[-1]) | (by_length[gaps] > (2 * gaps == room[0]))
-        products = sum(left * share[fitting] for left, share in zip(room, shares))
-        best = fitting[np.argmax(products + len(capacity) * closable)]
-        sequences[best], offsets[best] = sequence, limits.tokens - room[0]
-        room -= demands[:, best]
-        by_length[demands[0, best]] -= 1
+        gaps = room.tokens - length[fitting]
+        closable = (gaps == 0) | (gaps > length[longest]) | (by_length[gaps] > (2 * gaps == room.tokens))
+        # Every piece takes one segment, so that term of the product is the same for all and is left out.
+        products = room.tokens * length_share[fitting] + room.loss_tokens * loss_share[fitting]
+        best = fitting[np.argmax(products + 3 * closable)]
+        piece = queues[best].pop()
+        sequences[piece], offsets[piece] = sequence, limits.tokens - room.tokens
+        room = _Room(room.tokens - int(length[best]), room.segments - 1, room.loss_tokens - int(loss[best]))
+        waits[best] = bool(queues[best])
+        by_length[length[best]] -= 1
+        while longest >= 0 and not waits[longest]:
+            longest -= 1
     return sequences, offsets
 
 
+class _Room(NamedTuple):
+    tokens: int
+    segments: int
+    loss_tokens: int
+
+
 def _ended_ids(vocabulary: str, end_id: int) -> Column:
     return F.concat(token_ids("text", vocabulary), F.lit(np.array([end_id], ID_TYPE).tobytes()))
 
