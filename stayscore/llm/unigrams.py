@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +42,7 @@ class UnigramModel:
         counted = count_values(docs, _tally, "word", "string", _SLICE_BYTES)
         counts, size = store_and_measure(counted, "word-counts", tokens="sum(count)")
         short = counts.where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
-        common = short.orderBy(F.desc("count"), "word").limit(common_words).toArrow().combine_chunks()
+        common = _most_frequent(short, common_words).toArrow().combine_chunks()
         return cls(counts, docs.sparkSession.sparkContext.broadcast(common), size["tokens"], size["rows"])
 
     def score(self, docs: DataFrame, *keep: Column | str) -> DataFrame:
@@ -68,6 +69,14 @@ class UnigramModel:
         )
 
 
+def _most_frequent(counts: DataFrame, at_most: int) -> DataFrame:
+    """Cut by a histogram of the counts. Sorting would send every partition's best words to one task."""
+    band = F.floor(8 * F.log2("count"))
+    sizes = sorted(counts.groupBy(band).count().collect(), reverse=True)
+    totals = accumulate(size for _, size in sizes)
+    return counts.where(band > next((level for (level, _), total in zip(sizes, totals) if total > at_most), -1))
+
+
 def _tokens(texts: pa.StringArray) -> pa.ListArray:
     """List each text's words and then the empty string, which stands for its end."""
     words = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
