@@ -111,7 +111,7 @@ def _average_mixer(windows: DataFrame, contexts: Contexts, counts: Broadcast, sh
 
 
 class _Scorer:
-    """Scores the texts of one task. Most windows come again, so their code lengths are kept in a table of fixed size."""
+    """Scores the texts of one task. Most windows come again, so a table of fixed size keeps their code lengths."""
 
     def __init__(self, contexts: Contexts, opinions: Broadcast, mixer: Mixer) -> None:
         self.contexts, self.opinions, self.mixer = contexts, opinions, mixer

@@ -2,15 +2,15 @@
 
 A *seed* is a run of ``min_match`` words, and every tile is made of seeds that both sides share. So one scan reduces
 each document to its *excerpt*, the words inside seeds that a Bloom filter of the benchmark lets through; most documents
-have none. Equal excerpts, as from a passage that was copied a million times, are then handled once: they are joined with
-the items on their seeds, and tiled against each item that shares enough seeds to reach the threshold. No text is
-shuffled, and the benchmark may have any size, since only the filter must be broadcast. The joins are plain ones, so a
-seed or item that is still hot after all that is split by adaptive execution.
+have none. Equal excerpts, as from a passage that was copied a million times, are then handled once: they are joined
+with the items on their seeds, and tiled against each item that shares enough seeds to reach the threshold.
+
+No text is shuffled, and the benchmark may have any size, since only the filter must be broadcast. The joins are plain
+ones, so a seed or item that is still hot after all that is split by adaptive execution.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np

@@ -46,7 +46,7 @@ class MinHasher:
         return docs.select("doc_id", self.fingerprint("text").alias("fingerprint"))
 
     def similarity(self, left: Column | str, right: Column | str) -> Column:
-        """Estimate Jaccard similarity, from 0 to 1, less the agreement that so few bits show by chance (Li and König)."""
+        """Estimate Jaccard similarity, from 0 to 1, less the chance agreement of so few bits (Li and König, 2010)."""
         lowest_bits = sum(1 << place for place in range(0, 64, self.bits)) if self.bits > 1 else -1
 
         def differing(a: Column, b: Column) -> Column:
@@ -58,7 +58,7 @@ class MinHasher:
         return F.when(agreement < chance, 0.0).otherwise((agreement - chance) / (1 - chance))
 
     def _first_probes(self) -> np.ndarray:
-        """Tell for each lender (row) and borrower (column) the first attempt that probes it, times bins, plus lender."""
+        """For each lender (row) and borrower (column): the first attempt that hits, times ``bins``, plus the lender."""
         never = np.iinfo(np.uint32).max
         table = np.full((self.bins, self.bins), never, np.uint32)
         borrowers = np.arange(self.bins, dtype=np.uint64)

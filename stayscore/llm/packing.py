@@ -130,7 +130,8 @@ def assemble(placed: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> D
 
     A sequence is padded to ``limits.tokens`` unless its length is a power of two. Padding bears no loss.
     """
-    parts = "sort_array(collect_list(struct(offset, length, ids, coalesce(loss_mask, repeat('1', int(length))) AS mask)))"
+    mask = "coalesce(loss_mask, repeat('1', int(length))) AS mask"
+    parts = f"sort_array(collect_list(struct(offset, length, ids, {mask})))"
     joined = (
         placed.groupBy("sequence_id")
         .agg(F.expr(f"{parts} AS parts"), F.sum("length").alias("used"))

@@ -91,7 +91,7 @@ def document_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 
 def conversation_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Conversations as training sequences of 4,096 tokens, with at most 16 segments and 3,584 of the assistant's tokens."""
+    """Conversations as sequences of 4,096 tokens, each with at most 16 segments and 3,584 tokens that bear loss."""
     turns = read_corpus_table(spark, data_dir, "conversations")
     examples = packing.conversation_examples(turns, tokenizer_path(PACKING_VOCABULARY, tokenizer_dir), END_ID)
     limits = packing.Limits(tokens=4096, segments=16, loss_tokens=3584)

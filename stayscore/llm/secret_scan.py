@@ -93,7 +93,7 @@ def _candidates(docs: DataFrame, ownership: Ownership) -> DataFrame:
 
 
 def _judged(rows: DataFrame, ownership: Ownership) -> DataFrame:
-    """Count holders in steps that each aggregate before their shuffle, so that a value found everywhere is no burden."""
+    """Count holders in steps that each aggregate before their shuffle, so a value found everywhere is no burden."""
     found = rows.select("document", "owner", "repository", F.inline("found"))
     holders = (
         found.select("value_hash", "owner", "repository")

@@ -54,7 +54,7 @@ def near_duplicate_groups(
     """Give every row its ``fingerprint``, the smallest id that links lead to (``component_id``) and ``group_size``.
 
     Fingerprints link if at most ``max_distance`` bits differ, so all null and empty texts form one group. Repeated
-    rows each get a row. ``component_id`` is null only if no document of the group has an id. Other columns are left out.
+    rows each get a row. ``component_id`` is null only if the whole group lacks ids. Other columns are left out.
     """
     return _grouped(docs, shingle_words, max_distance).select(
         "document.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"), "group_size"

@@ -255,4 +255,5 @@ def _fields(term: Term) -> list[Any]:
 
 def _from_fields(fields: list[Any]) -> Term:
     key, children, optional, repeated, evidence = fields
-    return Term(key, list(map(_from_fields, children)), bool(optional), bool(repeated), evidence and Evidence(*evidence))
+    terms = [_from_fields(child) for child in children]
+    return Term(key, terms, bool(optional), bool(repeated), evidence and Evidence(*evidence))

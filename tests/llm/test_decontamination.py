@@ -33,7 +33,11 @@ def plain_tiles(pattern, text, min_match):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.integers(0, 2), max_size=25), st.lists(st.sampled_from([0, 1, 2, None]), max_size=40), st.integers(1, 4))
+@given(
+    pattern=st.lists(st.integers(0, 2), max_size=25),
+    text=st.lists(st.sampled_from([0, 1, 2, None]), max_size=40),
+    min_match=st.integers(1, 4),
+)
 def test_tiles_are_those_of_the_definition(pattern, text, min_match):
     assert greedy_tiles(pattern, text, min_match) == plain_tiles(pattern, text, min_match)
 
@@ -91,7 +95,8 @@ def test_the_query_flags_just_the_documents_that_hold_an_item(spark, small_data)
         return " ".join(re.findall(r"\w+", row["text"].lower()))
 
     items = list(map(spaced, table_rows(small_data, "benchmark")))
-    holders = {row["doc_id"] for row in table_rows(small_data, "documents") if any(map(spaced(row).__contains__, items))}
+    texts = {row["doc_id"]: spaced(row) for row in table_rows(small_data, "documents")}
+    holders = {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
     found = queries.benchmark_contamination(spark, small_data).where("contaminated").collect()
     assert holders and {row.doc_id for row in found} == holders
 

@@ -104,7 +104,7 @@ def test_a_wrapper_matches_every_page_it_was_inferred_from(pages):
 
 
 def test_articles_come_back_exactly_from_every_layout(spark):
-    hosts = [(layout, layout) for layout in LAYOUTS for _ in range(20)] + [("mixed", name) for name in [*LAYOUTS][:3] * 9]
+    hosts = [(layout, layout) for layout in LAYOUTS for _ in range(20)] + [("mixed", one) for one in [*LAYOUTS] * 9]
     made = [(f"https://{host}.example/{n}", *made_up_page(layout, n)) for n, (host, layout) in enumerate(hosts)]
     pages = frame(spark, [(n, url, page) for n, (url, page, _) in enumerate(made)], PAGES)
     found = dict(extract_main_text(pages).select("url", "text").collect())

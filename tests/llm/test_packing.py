@@ -97,17 +97,20 @@ def test_odd_rows_a_flood_of_equal_rows_and_an_empty_table(spark):
 
 def test_only_the_assistant_bears_loss(spark):
     # Chat turns made up for this test.
-    turns = [(1, 1, "assistant", "hello there"), *[(1, 0, "user", "hi")] * 2, (1, 2, None, None), (None, None, "user", "a")]
+    turns = [(1, 1, "assistant", "hello there"), *[(1, 0, "user", "hi")] * 2]
+    turns += [(1, 2, None, None), (None, None, "user", "a")]
     table = frame(spark, turns, "conv_id bigint, turn bigint, role string, text string")
     path = tokenizer_path(queries.PACKING_VOCABULARY)
     hi, hello, a = library_ids(path, ["hi", "hello there", "a"])
-    found = {(row.conv_id, bytes(row.ids), row.loss_mask) for row in packing.conversation_examples(table, path, 2).collect()}
+    examples = packing.conversation_examples(table, path, 2).collect()
+    found = {(row.conv_id, bytes(row.ids), row.loss_mask) for row in examples}
     assert found == {(1, as_bytes([*hi, 2, *hello, 2, 2]), "001110"), (None, as_bytes([*a, 2]), "00")}
 
 
 def test_the_conversation_query_keeps_all_tokens_under_three_limits(spark, small_data):
     turns = table_rows(small_data, "conversations")
-    sizes = [len(ids) + 1 for ids in library_ids(tokenizer_path(queries.PACKING_VOCABULARY), [t["text"] for t in turns])]
+    encoded = library_ids(tokenizer_path(queries.PACKING_VOCABULARY), [turn["text"] for turn in turns])
+    sizes = [len(ids) + 1 for ids in encoded]
     rows = queries.conversation_packing(spark, small_data).collect()
     assert sum(sum(row.segment_lengths) for row in rows) == sum(sizes)
     bearing = [row.loss_mask.count("1") for row in rows]

@@ -25,7 +25,7 @@ PLANTED = [
 
 
 def documents(spark, rows):
-    return frame(spark, [(doc_id, text, None, "web", text and len(text) or 0) for doc_id, text in rows], TABLES["documents"])
+    return frame(spark, [(doc_id, text, None, "web", len(text or "")) for doc_id, text in rows], TABLES["documents"])
 
 
 @pytest.fixture(scope="module")

@@ -53,7 +53,9 @@ def test_odd_rows_and_near_copies(spark):
     assert {row.group_size for row in found if row.fingerprint == 0} == {4}
 
 
-@pytest.mark.parametrize(("radius", "tile_rows", "assumed"), [(2, 1024, 900), (2, 8, 1), (2, 8, 10**12), (5, 16, 10**6)])
+@pytest.mark.parametrize(
+    ("radius", "tile_rows", "assumed"), [(2, 1024, 900), (2, 8, 1), (2, 8, 10**12), (5, 16, 10**6)]
+)
 def test_tiles_lose_no_link_however_they_are_cut(spark, radius, tile_rows, assumed):
     generator, values = random.Random(radius), set()
     for _ in range(150):
