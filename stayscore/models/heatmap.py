@@ -25,7 +25,7 @@ _CURVE_BITS = 60
 
 
 def heatmap(explained: Explained, key: str, shown: int = SHOWN_FEATURES, chain_rows: int = CHAIN_ROWS) -> DataFrame:
-    """A row for each unique ``key`` and each of the ``shown`` weightiest features, and one for the sum of the ``OTHER``.
+    """A row for each unique ``key`` and each of the ``shown`` weightiest features, and one that sums the others.
 
     It has the ``feature_rank`` by mean absolute value, the ``shapley_value``, the ``total`` of the key's values, and
     its ``position`` from 1. The order of the input does not matter.

@@ -118,8 +118,8 @@ def prepare_sheet(
     """Clean, extend, encode and split rows that have a unique ``ROW_KEY``; ``cells`` gives the SQL for each header.
 
     The employee id and the columns that are more than half empty are dropped. A column is numeric if all its cells
-    match ``numeral`` or any holds a quote mark, in which case it is repaired; the others are text. All are filled, and all
-    numeric ones mark outliers. A standard feature is added if its columns are there with their usual kind.
+    match ``numeral`` or any holds a quote mark, in which case it is repaired; the others are text. All are filled, and
+    all numeric ones mark outliers. A standard feature is added if its columns are there with their usual kind.
 
     ``folder`` receives ``columns.json`` (a ``SheetReport``), ``report_pre``, ``report_post`` and ``sets``. A header
     that clashes with another name is stored with an ending like ``#2``.

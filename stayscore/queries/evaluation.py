@@ -22,7 +22,8 @@ _SET = ["run_id", "dataset"]
 def metrics_at_cutoff(spark: SparkSession, data_dir: str, cutoff: float = 0.5, output: str | None = None) -> DataFrame:
     """The six standard metrics of every run and data set, as stored under today's date."""
     summary = evaluation.summarise(_scores(spark, data_dir), _SET, at_least(cutoff))
-    return write_table(evaluation.standard_metrics(summary, _SET), output_folder(spark, "metrics", output), dated("metrics"))
+    folder = output_folder(spark, "metrics", output)
+    return write_table(evaluation.standard_metrics(summary, _SET), folder, dated("metrics"))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 
-import pandas as pd
 import pytest
 
 from stayscore import hr
@@ -55,7 +54,8 @@ def test_deliveries_form_sheets_that_are_treated_by_their_own_columns(spark, tmp
     table = deliveries.prepare_any_sheet(spark, str(tmp_path), f"{tmp_path}/out").toPandas()
 
     # Line 4 of file 7 has a bad number; file 9 loses an outlier in "Age" and a minor.
-    assert set(zip(table.sheet_id, table.file_id, table.line_no, table.target)) == {(7, 7, 2, 1), (7, 7, 3, 0), (7, 9, 2, 0)}
+    assert set(zip(table.file_id, table.line_no, table.target)) == {(7, 2, 1), (7, 3, 0), (9, 2, 0)}
+    assert set(table.sheet_id) == {7}
     ordered = table.sort_values(["file_id", "line_no"])
     values = ordered.text_value.where(ordered.text_value.notna(), ordered.number_value)
     assert values.groupby(ordered.column_name).agg(list).to_dict() == {
@@ -74,7 +74,8 @@ def test_deliveries_form_sheets_that_are_treated_by_their_own_columns(spark, tmp
     assert (report["dropped"], report["repaired"], len(report["skipped_features"])) == (["empty"], ["mood"], 8)
     assert rejected["lacking"] == [hr.TENURE, *hr.TENURE_SPANS]
     sets = spark.read.parquet(f"{tmp_path}/out/sheet_id=7/sets").toPandas()
-    assert (len(sets), sets["desk_A"].sum(), sets["desk_a#2"].sum()) == (3, 2, 1) and "work_life_balance_score_dummy" in sets
+    assert (len(sets), sets["desk_A"].sum(), sets["desk_a#2"].sum()) == (3, 2, 1)
+    assert "work_life_balance_score_dummy" in sets
 
 
 def test_no_deliveries_give_no_rows(spark, empty_data):
