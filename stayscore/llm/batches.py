@@ -11,7 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Array code is fastest on what fits in the processor's cache. Code that treats each distinct value once wants more.
 SLICE_BYTES = 2**19
+LARGE_SLICE_BYTES = 5 * 2**20
 # What a row counts for besides its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 64
 

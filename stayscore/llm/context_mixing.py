@@ -19,14 +19,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayscore.llm.batches import count_values, per_text, struct, sums
+from stayscore.llm.batches import LARGE_SLICE_BYTES, count_values, per_text, struct, sums
 from stayscore.llm.mixer import Contexts, Mixer, decision_counts, log_odds
 from stayscore.llm.words import spaced_words
 from stayscore.session import store_and_measure
 
 SHARD_WINDOWS = 200_000
 
-_COUNTING_BYTES = 2**22
 _SCORED_AT_ONCE = 4096
 _REMEMBERED_BITS = 21
 
@@ -48,7 +47,7 @@ class ContextMixingModel:
     ) -> ContextMixingModel:
         """Learn from every row, repeated ones each time. Without rows, the model spends 8 bits on each byte."""
         broadcast = docs.sparkSession.sparkContext.broadcast
-        counted = count_values(docs, partial(_tally, contexts), "window", "bigint", _COUNTING_BYTES)
+        counted = count_values(docs, partial(_tally, contexts), "window", "bigint", LARGE_SLICE_BYTES)
         windows, size = store_and_measure(counted, "byte-windows")
         counts = decision_counts(_fill_counters(windows, contexts))
         mixer = Mixer.untrained(len(contexts.orders))

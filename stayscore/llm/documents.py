@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stayscore.functions import sql
 from stayscore.llm.batches import whole_text
 from stayscore.operators.lookup import Lookup
+from stayscore.session import spread
 from stayscore.sources.tables import table_path
 
 TABLES = {
@@ -21,6 +22,8 @@ TABLES = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Range = tuple[int, int]
 Edit = Callable[[str, list[Range]], str]
 
@@ -30,6 +33,16 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def for_text_work(rows: DataFrame) -> DataFrame:
+    """Give every core a share of the rows and, unless the session says otherwise, send text to Python 4 MiB at a time.
+
+    A batch is held several times over, on both sides, so Spark's default size costs a core hundreds of megabytes.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, 2**22)
+    return spread(rows)
+
+
 def document_key() -> Column:
     """Identify and order documents even if ids are null or repeat: by id, null last, then by a hash of the text."""
     parts = F.isnull("doc_id").alias("no_id"), F.col("doc_id"), F.xxhash64("text").alias("text_hash")

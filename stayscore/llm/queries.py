@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stayscore.llm import packing
 from stayscore.llm.context_mixing import ContextMixingModel
 from stayscore.llm.decontamination import find_contamination
-from stayscore.llm.documents import read_corpus_table
+from stayscore.llm.documents import for_text_work, read_corpus_table
 from stayscore.llm.extraction import extract_main_text
 from stayscore.llm.quality import CompressionClassifier
 from stayscore.llm.secret_scan import BASE_PATTERNS, scan_secrets
@@ -17,7 +17,6 @@ from stayscore.llm.simhash import near_duplicate_groups
 from stayscore.llm.token_counts import count_tokens
 from stayscore.llm.unigrams import UnigramModel
 from stayscore.llm.vocabulary import tokenizer_path
-from stayscore.session import spread
 
 COUNTING_VOCABULARY = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
@@ -57,7 +56,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page as plain text, and its length."""
-    articles = extract_main_text(spread(read_corpus_table(spark, data_dir, "pages")))
+    articles = extract_main_text(for_text_work(read_corpus_table(spark, data_dir, "pages")))
     return articles.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
@@ -120,7 +119,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_corpus_table(spark, data_dir, "documents"))
+    return for_text_work(read_corpus_table(spark, data_dir, "documents"))
 
 
 def _in_fold(fold: int, of: int) -> Column:

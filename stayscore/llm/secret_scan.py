@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayscore.llm.batches import per_text
+from stayscore.llm.batches import LARGE_SLICE_BYTES, per_text
 from stayscore.llm.documents import Range, document_key, rewrite_documents
 from stayscore.operators.lookup import Lookup
 from stayscore.session import store
@@ -87,7 +87,8 @@ def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataF
 
 def _candidates(docs: DataFrame, ownership: Ownership) -> DataFrame:
     fields = ", ".join(f"{name}: {kind}" for name, kind in _FIELDS.items())
-    found = per_text(_scan, "text", f"array<struct<{fields}, value_hash: binary, placeholder: boolean>>", 2**22)
+    shape = f"array<struct<{fields}, value_hash: binary, placeholder: boolean>>"
+    found = per_text(_scan, "text", shape, LARGE_SLICE_BYTES)
     holders = F.col(ownership.owner).alias("owner"), F.col(ownership.repository).alias("repository")
     return store(docs.select(document_key(), *holders, found.alias("found")), "secret-candidates")
 

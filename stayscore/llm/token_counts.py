@@ -12,13 +12,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayscore.llm.batches import Memo, per_text, sums
-from stayscore.llm.vocabulary import CHUNKED_BYTES, Splitter, chunks, read_vocabulary
+from stayscore.llm.batches import LARGE_SLICE_BYTES, Memo, per_text, sums
+from stayscore.llm.vocabulary import Splitter, chunks, read_vocabulary
 
 
 def token_count(text: Column | str, path: str) -> Column:
     """How many tokens the vocabulary at ``path`` makes of a text. The string of a special token counts as one."""
-    return per_text(_Counter(read_vocabulary(path)).count_texts, text, "bigint", CHUNKED_BYTES)
+    return per_text(_Counter(read_vocabulary(path)).count_texts, text, "bigint", LARGE_SLICE_BYTES)
 
 
 def count_tokens(docs: DataFrame, path: str) -> DataFrame:

@@ -14,13 +14,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayscore.llm.batches import count_values, lists, per_text, struct, sums
+from stayscore.llm.batches import LARGE_SLICE_BYTES, count_values, lists, per_text, struct, sums
 from stayscore.session import store, store_and_measure
 
 COMMON_WORDS = 250_000
 
 _LONGEST_COMMON_WORD = 48
-_SLICE_BYTES = 2**22
 
 
 @dataclass(frozen=True)
@@ -39,7 +38,7 @@ class UnigramModel:
     @classmethod
     def fit(cls, docs: DataFrame, common_words: int = COMMON_WORDS) -> UnigramModel:
         """Count the tokens of every row. A null or empty text is just an end."""
-        counted = count_values(docs, _tally, "word", "string", _SLICE_BYTES)
+        counted = count_values(docs, _tally, "word", "string", LARGE_SLICE_BYTES)
         counts, size = store_and_measure(counted, "word-counts", tokens="sum(count)")
         short = counts.where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
         common = _most_frequent(short, common_words).toArrow().combine_chunks()
@@ -51,7 +50,7 @@ class UnigramModel:
         Rows are scored one by one, whatever their ids. A model without training rows gives every text the score 0.
         """
         shape = "n_tokens bigint, known bigint, evidence double, others array<string>"
-        partly = per_text(partial(_score_common, self.common), "text", shape, _SLICE_BYTES)
+        partly = per_text(partial(_score_common, self.common), "text", shape, LARGE_SLICE_BYTES)
         numbered = docs.select(F.struct(*keep).alias("kept"), partly.alias("common"))
         rows = store(numbered.withColumn("row", F.monotonically_increasing_id()), "word-scores")
         rare = (

@@ -15,9 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from stayscore.llm.batches import Memo, cut_bytes, per_text, utf8
+from stayscore.llm.batches import LARGE_SLICE_BYTES, Memo, cut_bytes, per_text, utf8
 
-CHUNKED_BYTES = 2**22
 ID_TYPE = np.dtype("<u4")
 
 _BLANKS_AND_STOPS = ' \t\n\r!"#$%&()*,.:;?'
@@ -105,7 +104,7 @@ def token_ids(text: Column | str, path: str) -> Column:
     spec = read_vocabulary(path)
     tokenizer = Tokenizer.from_str(json.dumps(spec))
     known = Memo(partial(_encode_chunk, Splitter(spec), tokenizer))
-    return per_text(partial(_encode, known), text, "binary", CHUNKED_BYTES)
+    return per_text(partial(_encode, known), text, "binary", LARGE_SLICE_BYTES)
 
 
 def _encode_chunk(splitter: Splitter, tokenizer: Tokenizer, chunk: str) -> bytes:
