@@ -12,38 +12,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayscore.llm import packing
 from stayscore.llm.decontamination import drop_contaminated
-from stayscore.llm.documents import read_corpus_table
+from stayscore.llm.documents import for_text_work, read_corpus_table
 from stayscore.llm.quality import CompressionClassifier
 from stayscore.llm.queries import END_ID, PACKING_VOCABULARY
 from stayscore.llm.secret_scan import redact_secrets
 from stayscore.llm.simhash import drop_near_duplicates
 from stayscore.llm.vocabulary import tokenizer_path
-from stayscore.session import spread, store
+from stayscore.session import store
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the labelled documents what good text is, and drop the documents that the classifier rejects."""
-    return CompressionClassifier.fit(docs, read_corpus_table(spark, sf_dir, "labels")).keep_good(spread(docs))
+    return CompressionClassifier.fit(docs, read_corpus_table(spark, sf_dir, "labels")).keep_good(for_text_work(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents whose SimHash fingerprints link, keep the one with the smallest id."""
-    return drop_near_duplicates(spread(docs))
+    return drop_near_duplicates(for_text_work(docs))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold half or more of a benchmark item."""
-    return drop_contaminated(spread(docs), read_corpus_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(for_text_work(docs), read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def redact_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Blank out the credentials that are not widely copied examples; every document stays."""
-    return redact_secrets(spread(docs))
+    return redact_secrets(for_text_work(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every document its place in a sequence of 4,096 tokens."""
-    examples = packing.document_examples(spread(docs), tokenizer_path(PACKING_VOCABULARY), END_ID)
+    examples = packing.document_examples(for_text_work(docs), tokenizer_path(PACKING_VOCABULARY), END_ID)
     return packing.plan(examples).withColumnRenamed("example_tokens", "doc_tokens")
 
 
