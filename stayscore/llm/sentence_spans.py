@@ -28,8 +28,8 @@ class SpanRule:
     A span is each run of ``sentences`` sentences, or the whole of a shorter text. One of fewer than ``min_words`` words
     may repeat by chance and is ignored. Spans are equal if their words are, apart from case.
 
-    A passage that was pasted into the middle of a sentence may hold too few whole ones. So the first and the last
-    ``edge_words`` words of a longer run are spans too, by which a single stop gives a passage of twice that away.
+    A passage that was pasted into the middle of a sentence may hold too few whole ones. So where sentences are long,
+    the ``edge_words`` words before and after a stop are spans too; one stop then gives a passage of twice that away.
     With ``None``, only whole sentences are ever compared and removed.
     """
 
@@ -46,15 +46,19 @@ class SpanRule:
         starts, ends, first_word = edges[worded], edges[worded + 1], np.append(before[worded], len(words.starts))
         bounds = np.searchsorted(starts, words.origins)
 
-        first, last = shingle_ranges(bounds, self.sentences)
-        # A column for each span: its range of words, its range of code points, and 1 if it is counted from its end.
-        spans = np.stack([first_word[first], first_word[last], starts[first], ends[last - 1], np.zeros_like(first)])
-        spans = spans[:, spans[1] - spans[0] >= self.min_words]
+        def runs(first: np.ndarray, last: np.ndarray, least_words: int) -> np.ndarray:
+            """A column for each run: its range of words, its range of code points, and 0: it counts from its start."""
+            found = np.stack([first_word[first], first_word[last], starts[first], ends[last - 1], 0 * first])
+            return found[:, found[1] - found[0] >= least_words]
+
+        spans = runs(*shingle_ranges(bounds, self.sentences), self.min_words)
         if edge := self.edge_words:
-            low, high, start, end, zeros = spans[:, spans[1] - spans[0] > edge]
-            late_start = words.starts[high - edge]
+            each, text = np.arange(len(starts)), owners(bounds)
+            low, _, start, _, zeros = runs(each, np.minimum(each + self.sentences, bounds[text + 1]), edge + 1)
             heads = [low, low + edge, start, words.ends[low + edge - 1], zeros]
-            tails = [high - edge, high, late_start - (words.points[late_start - 1] <= ord(" ")), end, zeros + 1]
+            _, high, _, end, zeros = runs(np.maximum(each + 1 - self.sentences, bounds[text]), each + 1, edge + 1)
+            start = words.starts[high - edge]
+            tails = [high - edge, high, start - (words.points[start - 1] <= ord(" ")), end, zeros + 1]
             spans = np.hstack([spans, heads, tails])
         low, high, start, end, from_end = spans[:, np.argsort(spans[0], kind="stable")]
 
