@@ -15,5 +15,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with the job, so the executors need not have this package installed.
+# Task code travels with the job, so the executors need not have this package installed. A function or class that runs
+# in a task must therefore use nothing from the rest of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

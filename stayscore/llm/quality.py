@@ -10,10 +10,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscore.llm.batches import per_text, whole_text
+from stayscore.sources.storage import read_document, write_document
 
 log = logging.getLogger(__name__)
 
@@ -103,6 +104,17 @@ class CompressionClassifier:
         return docs.where(self.probability("text") >= min_score)
 
 
+def save_classifier(spark: SparkSession, classifier: CompressionClassifier, path: str) -> None:
+    """Store a classifier as a JSON document, so that later corpora are judged exactly alike."""
+    write_document(spark, path, {"good": classifier.good.hex(), "bad": classifier.bad.hex(), "curve": classifier.curve})
+
+
+def load_classifier(spark: SparkSession, path: str) -> CompressionClassifier:
+    """Load what ``save_classifier`` stored."""
+    stored = read_document(spark, path)
+    return CompressionClassifier(bytes.fromhex(stored["good"]), bytes.fromhex(stored["bad"]), tuple(stored["curve"]))
+
+
 def _sample(docs: DataFrame, labels: DataFrame, rows: int, text_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     """Choose the ids first, so that only their texts leave the scan."""
     chosen = (

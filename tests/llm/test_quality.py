@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from stayscore.llm import queries
-from stayscore.llm.quality import CompressionClassifier
+from stayscore.llm.quality import CompressionClassifier, load_classifier, save_classifier
 from tests.llm.corpus import ODD_ROWS, bag, frame, junk, prose, table_rows, with_clashing_columns
 
 LABELS = "doc_id bigint, quality int"
@@ -24,7 +24,7 @@ def classifier(spark):
 
 
 def test_held_out_documents_are_classified_well_and_calibrated(spark, small_data):
-    data_dir = os.path.join(os.path.dirname(small_data), "sf0.1")
+    data_dir = str(Path(small_data).with_name("sf0.1"))
     quality = {row["doc_id"]: row["quality"] for row in table_rows(data_dir, "labels")}
     rows = queries.quality_scores(spark, data_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
@@ -64,6 +64,11 @@ def test_without_both_classes_all_texts_score_alike(spark, marks, score):
     assert [row.score for row in blank.classify(frame(spark, DOCS[:2])).collect()] == pytest.approx([score] * 2)
 
 
+def test_a_classifier_survives_saving(spark, classifier, tmp_path):
+    save_classifier(spark, classifier, f"{tmp_path}/quality.json")
+    assert load_classifier(spark, f"{tmp_path}/quality.json") == classifier
+
+
 def test_one_tiny_example_of_each_class_is_enough_to_run(spark):
     docs = frame(spark, [(1, "a"), (2, None)])
     tiny = CompressionClassifier.fit(docs, frame(spark, [(1, 1), (2, 0)], LABELS))
