@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from itertools import repeat
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,17 @@ from stayscore.functions import metrics, sql
 from stayscore.functions.metrics import CLASS_METRICS, STANDARD_METRICS
 from stayscore.hr import PROBABILITY, TARGET
 from stayscore.operators.running_totals import SLICE, SLICE_ROWS, running_totals, sliced
-from stayscore.session import store
+from stayscore.session import store_and_measure
+
+# A tally of up to this many slices' worth of rows is not worth the job that finds the cuts.
+_FEW_SLICES = 10
+
+
+class StoredTally(NamedTuple):
+    """A ``tally`` in shared storage and its number of rows. It can stand in for the scores that it was made from."""
+
+    rows: DataFrame
+    size: int
 
 
 def usable_scores(scores: DataFrame) -> DataFrame:
@@ -24,19 +35,21 @@ def usable_scores(scores: DataFrame) -> DataFrame:
     return scores.where(f"{TARGET} IN (0, 1) AND {PROBABILITY} IS NOT NULL AND NOT isnan({PROBABILITY})")
 
 
-def tally(scores: DataFrame, keys: Sequence[str], probability: str = PROBABILITY) -> DataFrame:
-    """Count the ``positives`` and ``negatives`` per group and probability, which may be a coarsening SQL expression.
-
-    ``scores`` may be a finer tally, so everything that starts from a tally also takes a ``stored_tally``.
-    """
-    terms = {"positives": f"count_if({TARGET} = 1)", "negatives": f"count_if({TARGET} = 0)"}
-    counts = (F.expr(f"sum({name})" if _is_tally(scores) else term).alias(name) for name, term in terms.items())
-    return scores.groupBy(*keys, F.expr(f"{probability} AS {PROBABILITY}")).agg(*counts)
+def tally(scores: DataFrame | StoredTally, keys: Sequence[str], probability: str = PROBABILITY) -> DataFrame:
+    """Count the ``positives`` and ``negatives`` per group and probability, which may be a coarsening SQL expression."""
+    if isinstance(scores, StoredTally):
+        rows, counts = scores.rows, ["sum(positives) AS positives", "sum(negatives) AS negatives"]
+    else:
+        rows, counts = scores, [f"count_if({TARGET} = 1) AS positives", f"count_if({TARGET} = 0) AS negatives"]
+    return rows.groupBy(*keys, F.expr(f"{probability} AS {PROBABILITY}")).agg(*map(F.expr, counts))
 
 
-def stored_tally(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``tally``, computed once for everything that is derived from it."""
-    return scores if _is_tally(scores) else store(tally(scores, keys), "tally")
+def stored_tally(scores: DataFrame | StoredTally, keys: Sequence[str]) -> StoredTally:
+    """Compute the ``tally`` once for everything that is derived from it."""
+    if isinstance(scores, StoredTally):
+        return scores
+    rows, size = store_and_measure(tally(scores, keys), "tally")
+    return StoredTally(rows, size["rows"])
 
 
 def tallied_counts(rule: Column) -> list[Column]:
@@ -56,13 +69,17 @@ def confusion_counts(scores: DataFrame, keys: Sequence[str], rule: Column) -> Da
     return single.groupBy(*keys).agg(*tallied_counts(rule))
 
 
-def summarise(scores: DataFrame, keys: Sequence[str], rule: Column, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def summarise(
+    scores: DataFrame | StoredTally, keys: Sequence[str], rule: Column, slice_rows: int = SLICE_ROWS
+) -> DataFrame:
     """The confusion counts and the exact ``roc_auc`` per group; the area is null with only one class.
 
     The area is the share of (positive, negative) pairs that are ranked rightly, ties counting half. Pairs
     are counted within each slice of a group's probabilities, and then between its slices.
     """
-    ranked = sliced(stored_tally(scores, keys), keys, [PROBABILITY], slice_rows)
+    counts, size = stored_tally(scores, keys)
+    is_small = size <= _FEW_SLICES * slice_rows
+    ranked = counts.withColumn(SLICE, F.lit(0)) if is_small else sliced(counts, keys, [PROBABILITY], slice_rows)
     slices = (
         ranked.selectExpr("*", f"positives * ({_negatives_up_to([*keys, SLICE], PROBABILITY)} - negatives / 2) AS wins")
         .groupBy(*keys, SLICE)
@@ -95,7 +112,7 @@ def roc_points(scores: DataFrame, keys: Sequence[str], slice_rows: int = SLICE_R
     """The full ROC curve of each group with both classes: its origin, then a point per distinct probability."""
     sums = {"point_no": "1", "tp": "positives", "fp": "negatives"}
     return (
-        running_totals(stored_tally(scores, keys), keys, [f"-{PROBABILITY}"], sums, slice_rows)
+        running_totals(stored_tally(scores, keys).rows, keys, [f"-{PROBABILITY}"], sums, slice_rows)
         .where("tp_total > 0 AND fp_total > 0")
         .selectExpr("*", "explode(IF(point_no = 1, array(true, false), array(false))) AS is_origin")
         .selectExpr(
@@ -166,9 +183,5 @@ def class_report(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_class_report(counts).selectExpr(*keys, "inline_outer(class_report)")
 
 
-def _is_tally(scores: DataFrame) -> bool:
-    return TARGET not in scores.columns
-
-
 def _negatives_up_to(group: Sequence[str], order: str) -> str:
     return f"sum(negatives) OVER (PARTITION BY {', '.join(group)} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"

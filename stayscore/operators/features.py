@@ -56,14 +56,14 @@ class Feature:
 
 def group_mean(df: DataFrame, key: str, value: str) -> Lookup:
     """The mean of the SQL expression ``value`` in each group. Unlike a window, this moves no rows."""
-    return Lookup.of(df.groupBy(sql.ident(key)).agg(F.expr(f"avg({value}) AS {_LEARNED}")), key)
+    return Lookup.of_few(df.groupBy(sql.ident(key)).agg(F.expr(f"avg({value}) AS {_LEARNED}")), key)
 
 
 def group_mode(df: DataFrame, key: str, column: str) -> Lookup:
     """The most frequent number of ``column`` in each group; ties go to the smallest."""
     counts = df.groupBy(sql.ident(key), F.expr(f"{sql.number(column)} AS _value")).agg(F.expr("count(*) AS _n"))
     commonest = F.expr(f"min(struct(_value IS NULL, -_n, _value))._value AS {_LEARNED}")
-    return Lookup.of(counts.groupBy(sql.ident(key)).agg(commonest), key)
+    return Lookup.of_few(counts.groupBy(sql.ident(key)).agg(commonest), key)
 
 
 def quartile_edges(df: DataFrame, column: str) -> list[float | None]:
@@ -167,7 +167,7 @@ class FeatureSet:
 
         def restore(name: str, stored: dict | list | None) -> Statistic | None:
             if isinstance(stored, dict):
-                return Lookup.of(spark.read.parquet(f"{folder}/{name}"), stored["key"])
+                return Lookup.of_few(spark.read.parquet(f"{folder}/{name}"), stored["key"])
             return stored
 
         described = read_document(spark, f"{folder}/statistics.json")

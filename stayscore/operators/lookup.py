@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from stayscore.functions import sql
-from stayscore.session import store_and_measure
+from stayscore.session import local_frame, store_and_measure
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+_FEW_ROWS = 1_024
 # Hot keys are found in a sample that holds this many rows for every task's worth of them.
 _SAMPLES_PER_TASK = 20
 _MAX_SALTS = 10_000
@@ -30,10 +31,21 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame, key: str, max_rows: int = MAX_BROADCAST_ROWS) -> Lookup:
         """Put ``table`` in shared storage, measuring on the way whether it is small enough to broadcast."""
-        width = " + ".join(_bytes_of(sql.ident(field.name), field.dataType) for field in table.schema)
-        stored, size = store_and_measure(table, "lookup", bytes=f"sum({width})")
+        stored, size = store_and_measure(table, "lookup", bytes=f"sum({_row_bytes(table)})")
         return cls(stored, key, size["rows"] <= max_rows and size["bytes"] <= MAX_BROADCAST_BYTES)
 
+    @classmethod
+    def of_few(cls, table: DataFrame, key: str) -> Lookup:
+        """Like ``of``, but a table that is as tiny as expected is held in memory without being stored.
+
+        The executors withhold any row that is too wide, so what is fetched has a bound in bytes as well as in rows.
+        """
+        narrow = f"IF({_row_bytes(table)} <= {MAX_BROADCAST_BYTES // _FEW_ROWS}, struct(*), NULL) AS row"
+        head = table.limit(_FEW_ROWS).selectExpr(narrow).toArrow()["row"]
+        if len(head) == _FEW_ROWS or head.null_count:
+            return cls.of(table, key)
+        return cls(local_frame(table.sparkSession, (row.values() for row in head.to_pylist()), table.schema), key, True)
+
     def attach(self, rows: DataFrame, rows_per_task: int = 20_000) -> DataFrame:
         """Add the table's other columns to ``rows``; they are null where the key is null or unknown."""
         added = [name for name in self.table.columns if name != self.key]
@@ -77,6 +89,10 @@ class Lookup:
         return dealt.join(repeated, [self.key, salt], "left")
 
 
+def _row_bytes(table: DataFrame) -> str:
+    return " + ".join(_bytes_of(sql.ident(field.name), field.dataType) for field in table.schema)
+
+
 def _bytes_of(value: str, kind: DataType) -> str:
     """Write SQL for about as many bytes as a value takes in memory."""
     if isinstance(kind, StructType):
