@@ -8,7 +8,6 @@ or null if all bear loss). ``cut`` makes pieces of examples, ``place`` gives eac
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,10 +19,13 @@ from pyspark.sql import functions as F
 from stayscore.functions import sql
 from stayscore.llm.batches import lists, utf8
 from stayscore.llm.vocabulary import ID_TYPE, token_ids
+from stayscore.operators.lookup import Lookup
 from stayscore.session import store_and_measure
 
 POOL_PIECES = 4096
 
+_MAX_EQUAL_IN_POOL = 16
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -98,24 +100,22 @@ def place(pieces: DataFrame, limits: Limits = Limits(), pool_pieces: int = POOL_
     """Add ``sequence_id`` and ``offset`` to rows with ``length`` and ``loss_tokens``, replacing columns so named.
 
     Pieces are dealt by a hash of their columns into pools of about ``pool_pieces``, each a fair sample of all sizes,
-    and every pool is packed by itself. Copies of a text spread by their ids; a pool that wholly equal rows have swollen
-    is packed a bounded part at a time. Sequence ids are unique but not consecutive; offsets run from 0 without gaps.
+    and every pool is packed by itself. Copies of a text spread by their ids, and rows that are wholly equal very many
+    times by their place in the table. Sequence ids are unique but not consecutive; offsets run from 0 without gaps.
     """
     pieces = pieces.drop("sequence_id", "offset")
     hashable = [sql.ident(name) for name, kind in pieces.dtypes if "map<" not in kind]
     wrapped = pieces.select(F.struct("*").alias("piece"), F.xxhash64(*hashable).alias("draw"))
-    rows, size = store_and_measure(wrapped, "pieces")
+    rows, size = store_and_measure(wrapped.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    floods = Lookup.of_few(rows.groupBy("draw").count().where(f"count > {_MAX_EQUAL_IN_POOL}"), "draw")
     pools = max(1, math.ceil(size["rows"] / pool_pieces))
-    dealt = rows.withColumn("pool", F.pmod("draw", F.lit(pools)))
+    dealt = floods.attach(rows).withColumn("pool", F.expr(f"pmod(IF(count IS NULL, draw, xxhash64(row)), {pools})"))
     schema = rows.selectExpr("piece", "draw AS sequence_id", "draw AS offset").schema
 
-    def pack(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_id = key[0].as_py() << 32
-        for pool in _at_most(2 * pool_pieces, batches):
-            piece = pool.sort_by("draw")["piece"].combine_chunks()
-            sequences, offsets = fill(piece.field("length").to_numpy(), piece.field("loss_tokens").to_numpy(), limits)
-            yield pa.record_batch({"piece": piece, "sequence_id": first_id + sequences, "offset": offsets})
-            first_id += sequences.max() + 1
+    def pack(pool: pa.Table) -> pa.Table:
+        piece = pool.sort_by("draw")["piece"].combine_chunks()
+        sequences, offsets = fill(piece.field("length").to_numpy(), piece.field("loss_tokens").to_numpy(), limits)
+        return pa.table({"piece": piece, "sequence_id": (pool["pool"][0].as_py() << 32) + sequences, "offset": offsets})
 
     return dealt.groupBy("pool").applyInArrow(pack, schema).select("piece.*", "sequence_id", "offset")
 
@@ -197,17 +197,6 @@ def _ended_ids(vocabulary: str, end_id: int) -> Column:
     return F.concat(token_ids("text", vocabulary), F.lit(np.array([end_id], ID_TYPE).tobytes()))
 
 
-def _at_most(rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    held = None
-    for batch in batches:
-        held = pa.Table.from_batches([*(held.to_batches() if held else []), batch])
-        while len(held) >= rows:
-            yield held[:rows]
-            held = held[rows:]
-    if held:
-        yield held
-
-
 def _id_lists(ids: pa.Array) -> pa.Array:
     data, bounds = utf8(ids.cast(pa.binary()))
     return lists(data.view(ID_TYPE).astype(np.int32), bounds // ID_TYPE.itemsize)

@@ -86,6 +86,7 @@ def test_odd_rows_a_flood_of_equal_rows_and_an_empty_table(spark):
     examples = packing.document_examples(with_clashing_columns(frame(spark, rows)), path, 2)
     pieces = packing.place(packing.cut(examples), pool_pieces=50).collect()
     assert_gapless_and_within(pieces, Limits())
+    assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 100
     expected = Counter(
         (doc_id, start, as_bytes([*ids, 2][start : start + 4096]))
         for (doc_id, _), ids in zip(rows, library_ids(path, [text for _, text in rows]))
