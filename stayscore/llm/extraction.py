@@ -26,6 +26,8 @@ SHARES = 16
 # A wrapper of this many terms takes in no further shapes. Their pages are still aligned with it and extracted whole.
 MAX_TERMS = 2_000
 
+# A page of so irregular a shape would swell the wrapper that all pages of its host carry. It too is extracted whole.
+_LONGEST_PATTERN = 2**16
 _HELD_TERMS = 100_000
 _PARTS = "host string, shape bigint, wrapper string"
 
@@ -64,7 +66,8 @@ def _merge_equal_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     for batch in batches:
         for host, html in zip(batch["host"].to_pylist(), batch["html"]):
             page = parse_page(html.as_py())[0]
-            pattern = page.pattern()
+            if len(pattern := page.pattern()) > _LONGEST_PATTERN:
+                continue
             earlier = merged.setdefault((host, xxh64_intdigest(pattern) >> 1), page)
             if earlier is page:
                 terms += len(page.walk())

@@ -33,8 +33,10 @@ BASE_PATTERNS = {
     "access": (r"(AKIA[A-Z0-9]{16,})", 20),
     "hex": (r"([0-9a-f]{24,})", 24),
 }
-# Weaker signs, reported only if they turn out live: a password inside an address, and a long random-looking word.
+# Weaker signs, reported only if they turn out live: the prefixes that well-known services give their keys, a password
+# inside an address, and a long random-looking word.
 WEAK_PATTERNS = {
+    "service": (r"\b((?:AIza|gh[oprsu]_|github_pat_|glpat-|[rs]k_live_|xox[abprs]-)[A-Za-z0-9_-]{16,})", 20),
     "url": (r"://[^\s:/@]+:([^\s:/@\[]+)@", 6),
     "random": (r"([A-Za-z0-9+/_-]{20,}={0,2})", 20),
 }
@@ -44,6 +46,7 @@ PATTERNS = BASE_PATTERNS | WEAK_PATTERNS
 _PLACEHOLDER = re.compile(r"example|change_?me|placeholder|redacted|^your[_-]|x{6}|^(.)\1*$", re.IGNORECASE)
 _MIN_RANDOM_BITS = 3.5
 _MIN_RANDOM_DIGIT_RUNS = 3
+_MAX_RANDOM_RUN_LENGTH = 2.4
 _FIELDS = {"kind": "string", "start": "int", "end": "int", "value_start": "int", "value_end": "int"}
 
 
@@ -135,9 +138,11 @@ def _matches(text: str) -> Iterator[tuple]:
 
 
 def _looks_random(value: str) -> bool:
-    """Tell keys from long names and paths: digits break up the letters, and the characters are varied."""
+    """Tell keys from long names and paths: the characters are varied, and digits or case break up the letters."""
     entropy = -sum(count / len(value) * math.log2(count / len(value)) for count in Counter(value).values())
-    return len(re.findall("[A-Za-z][0-9]", value)) >= _MIN_RANDOM_DIGIT_RUNS and entropy >= _MIN_RANDOM_BITS
+    has_digits = len(re.findall("[A-Za-z][0-9]", value)) >= _MIN_RANDOM_DIGIT_RUNS
+    changes_often = len(value) <= _MAX_RANDOM_RUN_LENGTH * len(re.findall("[a-z]+|[A-Z]+|[0-9]+", value))
+    return entropy >= _MIN_RANDOM_BITS and (has_digits or changes_often)
 
 
 def _redact(text: str, ranges: list[Range]) -> str:

@@ -13,6 +13,7 @@ def test_a_query_is_run_and_stored(spark, small_data, tmp_path):
 
 
 def test_bytes_that_are_not_utf8_count_as_the_replacement_character(spark):
+    # A broken text, made up for the test.
     row = spark.sql("SELECT string(X'61FF62') AS broken, 'a�b' AS mended")
     broken, mended = row.select(simhash("broken"), simhash("mended")).first()
     assert broken == mended

@@ -117,6 +117,7 @@ def test_only_the_wrapper_can_tell_a_notice_from_a_paragraph():
     assert main_text(pages[0], wrapper_of(pages)) == articles[0] != main_text(pages[0], None)
 
 
+# Broken pages, made up for the test.
 @pytest.mark.parametrize(
     ("page", "text"),
     [
