@@ -29,6 +29,7 @@ _LEVEL = 3
 _FOLDS = 3
 # Prose shrinks to about half. A size beyond that is a sign of noise or brevity and must not count in a text's favour.
 _ORDINARY_SIZE = 0.5
+_HALF_TRUSTED_BYTES = 150
 
 
 @dataclass(frozen=True)
@@ -36,12 +37,13 @@ class CompressionClassifier:
     """Two Zstandard dictionaries, and the logistic curve that turns their contest over a text into a probability.
 
     The evidence is the good dictionary's *lead*: the difference of the two compressed sizes per byte of text. The curve
-    weighs it against the size itself, since a text that repeats itself leaves neither dictionary anything to win.
+    weighs it against the size itself, since a text that repeats itself leaves neither dictionary anything to win. And it
+    trusts both less in a short text, where a few bytes decide them.
     """
 
     good: bytes
     bad: bytes
-    curve: tuple[float, float, float] = (0.0, 0.0, 0.0)
+    curve: tuple[float, ...] = ()
 
     @classmethod
     def fit(
@@ -57,14 +59,15 @@ class CompressionClassifier:
         up to ``sample_text_bytes``. The curve is fitted on texts that the dictionaries at hand have not seen.
 
         Null ids and null or contradicting labels are ignored, and a repeated text counts once. If a class has no
-        example, every text gets the same score: the smoothed share of good examples, 0.5 without any.
+        example, all texts but blank ones get one score: the smoothed share of good examples, 0.5 without any.
         """
         texts, good = _sample(docs, labels, sample_rows, sample_text_bytes)
         if good.all() or not good.any():
             log.warning("The labels have no example of one class, so all texts get the same score")
-            return cls(b"", b"", (0.0, 0.0, float(np.log((good.sum() + 1) / ((~good).sum() + 1)))))
+            prior = float(np.log((good.sum() + 1) / ((~good).sum() + 1)))
+            return cls(b"", b"", (0.0, 0.0, prior, prior))
         folds = np.where(good, np.cumsum(good), np.cumsum(~good)) % _FOLDS
-        measures = np.zeros((len(texts), 3))
+        measures = np.zeros((len(texts), 4))
         for fold in range(_FOLDS):
             unseen = folds == fold
             measures[unseen] = cls._uncalibrated(texts[~unseen], good[~unseen]).measure(texts[unseen])
@@ -77,22 +80,25 @@ class CompressionClassifier:
         return cls(_dictionary(texts[good], size), _dictionary(texts[~good], size))
 
     def measure(self, texts: Sequence[bytes]) -> np.ndarray:
-        """Give a row per text: the good dictionary's lead and the mean compressed size, both per byte, and a 1."""
+        """The curve's inputs for each text: lead, mean size and 1, each times the trust, and the lack of trust."""
         compressors = _compressor(self.good).compress, _compressor(self.bad).compress
         sizes = np.zeros((2, len(texts)))
         for row, text in enumerate(texts):
             blocks = _blocks(text)
             sizes[:, row] = [sum(map(len, map(compress, blocks))) / max(len(text), 1) for compress in compressors]
         size = np.minimum(sizes.mean(axis=0), _ORDINARY_SIZE)
-        return np.column_stack([sizes[1] - sizes[0], size, np.ones(len(texts))])
+        trust = np.array([len(text) / (len(text) + _HALF_TRUSTED_BYTES) for text in texts])
+        return np.column_stack([(sizes[1] - sizes[0]) * trust, size * trust, trust, 1 - trust])
 
     def probability(self, text: Column | str) -> Column:
-        """The probability that a text is good. A null or empty text has no lead and no size."""
+        """The probability that a text is good, which is 0 if it is null, empty or only white space."""
 
-        def log_odds(texts: pa.StringArray) -> pa.Array:
-            return pa.array((self.measure(texts.cast(pa.binary()).to_pylist()) * self.curve).sum(axis=1))
+        def score(texts: pa.StringArray) -> pa.Array:
+            raw = texts.cast(pa.binary()).to_pylist()
+            log_odds = (self.measure(raw) * self.curve).sum(axis=1)
+            return pa.array(np.exp(-np.logaddexp(0, -log_odds)) * [bool(one.strip()) for one in raw])
 
-        return 1 / (1 + F.exp(-per_text(log_odds, text, "double")))
+        return per_text(score, text, "double")
 
     def classify(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
         """Give ``doc_id``, ``score`` and ``predicted`` (1 from ``min_score`` on) for every row, from its text alone."""

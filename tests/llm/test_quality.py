@@ -45,7 +45,7 @@ def test_odd_rows_get_scores_that_depend_on_the_text_alone(spark, classifier):
     rows = classifier.classify(docs).collect()
     assert Counter(row.doc_id for row in rows) == Counter(doc_id for doc_id, _ in ODD_ROWS)
     assert all(0 <= row.score <= 1 for row in rows)
-    assert len({row.score for row in rows if row.doc_id in (-2, -1)}) == 1
+    assert {row.score for row in rows if row.doc_id in (-2, -1, 0)} == {0}
     kept = classifier.keep_good(docs)
     assert kept.columns == docs.columns
     assert bag(kept, "doc_id") == Counter((row.doc_id,) for row in rows if row.predicted)
@@ -72,4 +72,5 @@ def test_a_classifier_survives_saving(spark, classifier, tmp_path):
 def test_one_tiny_example_of_each_class_is_enough_to_run(spark):
     docs = frame(spark, [(1, "a"), (2, None)])
     tiny = CompressionClassifier.fit(docs, frame(spark, [(1, 1), (2, 0)], LABELS))
-    assert all(0 < row.score < 1 for row in tiny.classify(docs).collect())
+    scores = dict(tiny.classify(docs).select("doc_id", "score").collect())
+    assert 0 == scores[2] < scores[1] < 1
