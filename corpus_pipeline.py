@@ -1,9 +1,9 @@
 """From a raw corpus to a packing plan: keep good text, one of each kind, free of test items and live secrets.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder with the ``labels`` and
-``benchmark`` tables. All but the last return documents with the columns they came with. A null text is an empty one,
-which the first stage scores like any other; repeated rows pass it together and are made one by the second. No documents
-in gives no rows out. The operators' own docstrings have the details.
+``benchmark`` tables. All but the last return documents with the columns they came with. The first stage drops null
+and empty texts; repeated rows pass it together and are made one by the second. A null id is an id like any other, and
+no documents in gives no rows out. The operators' own docstrings have the details.
 """
 
 from __future__ import annotations
