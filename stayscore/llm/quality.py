@@ -37,8 +37,8 @@ class CompressionClassifier:
     """Two Zstandard dictionaries, and the logistic curve that turns their contest over a text into a probability.
 
     The evidence is the good dictionary's *lead*: the difference of the two compressed sizes per byte of text. The curve
-    weighs it against the size itself, since a text that repeats itself leaves neither dictionary anything to win. And it
-    trusts both less in a short text, where a few bytes decide them.
+    weighs it against the size itself, since a text that repeats itself leaves neither dictionary anything to win.
+    And it trusts both less in a short text, where a few bytes decide them.
     """
 
     good: bytes
