@@ -9,15 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from stayscore.functions import sql
+from stayscore.operators.hot_keys import HotKeys
 from stayscore.session import local_frame, store_and_measure
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 _FEW_ROWS = 1_024
-# Hot keys are found in a sample that holds this many rows for every task's worth of them.
-_SAMPLES_PER_TASK = 20
-_MAX_SALTS = 10_000
 
 
 @dataclass(frozen=True)
@@ -59,34 +57,9 @@ class Lookup:
         return sql.select(joined, [*rows.columns, *added])
 
     def _salted_join(self, rows: DataFrame, rows_per_task: int) -> DataFrame:
-        """Deal the rows of each frequent key, null included, to several tasks and repeat its table row for each.
-
-        The list of frequent keys is broadcast as hashes. A key beyond its bound has under a 100,000th of the rows.
-        A row's salt depends on its input partition too, which spreads exact copies.
-        """
-        hot_key, salts, salt = (sql.unused_name(stem, rows, self.table) for stem in ("_hot_key", "_salts", "_salt"))
-        hashed_key = F.xxhash64(sql.ident(self.key))
-        share = min(1.0, _SAMPLES_PER_TASK / rows_per_task)
-        hot, found = store_and_measure(
-            rows.sample(share, seed=0)
-            .groupBy(hashed_key.alias(hot_key))
-            .agg(F.expr(f"int(least(ceil(count(*) / {share * rows_per_task}), {_MAX_SALTS})) AS {salts}"))
-            .where(f"{salts} > 1")
-            .orderBy(F.desc(salts))
-            .limit(MAX_BROADCAST_ROWS),
-            "hot-keys",
-        )
-        if not found["rows"]:
-            return rows.join(self.table, self.key, "left")
-
-        def with_salt(df: DataFrame, value: str) -> DataFrame:
-            marked = df.join(F.broadcast(hot), hashed_key == F.col(hot_key), "left")
-            return marked.selectExpr(*map(sql.ident, df.columns), f"{value} AS {salt}")
-
-        hashable = ", ".join(sql.ident(name) for name, kind in rows.dtypes if "map<" not in kind)
-        dealt = with_salt(rows, f"int(pmod(xxhash64(spark_partition_id(), {hashable}), coalesce({salts}, 1)))")
-        repeated = with_salt(self.table, f"explode(sequence(0, coalesce({salts}, 1) - 1))")
-        return dealt.join(repeated, [self.key, salt], "left")
+        """Deal the rows of each frequent key, null included, to several tasks and repeat its table row for each."""
+        hot, salt = HotKeys.of(rows, self.key, rows_per_task), sql.unused_name("_salt", rows, self.table)
+        return hot.deal(rows, salt).join(hot.repeat(self.table, salt), [self.key, salt], "left")
 
 
 def _row_bytes(table: DataFrame) -> str:
