@@ -6,15 +6,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscore.llm.batches import lists, owners, per_text, struct, whole_text
 from stayscore.llm.documents import Range, document_key, gather_ranges, rewrite, rewrite_documents, with_decision
 from stayscore.llm.words import Words, range_hashes, shingle_ranges
-from stayscore.operators.lookup import Lookup
+from stayscore.operators.hot_keys import HotKeys
 from stayscore.session import store
 
+_EQUAL_SPANS_PER_TASK = 4_000
+
 # A sentence ends at a stop that white space follows, perhaps after a closing mark, or at a stop that needs no space.
 _STOPS = [ord(mark) for mark in ".!?…"]
 _CLOSING_MARKS = [ord(mark) for mark in "\"')]’”»"]
@@ -76,16 +78,21 @@ def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """List as ``document, start, end`` every occurrence of a span but its first, also within one document.
 
     The first is the earliest in the document with the smallest id; null ids come last, and a hash of the text decides
-    between equal ids. Only hashes and positions are shuffled: they are reduced to the first place of each repeated
-    span, which is joined back with salt for the spans that very many documents share.
+    between equal ids. Hashes and positions are shuffled once, so that equal spans meet. A span that very many
+    documents share is dealt to several tasks, and only the first of each task goes on to meet the others.
     """
     found = per_text(rule.spans, "text", "array<struct<hash: bigint, start: int, end: int>>")
     listed = store(docs.select(document_key(), found.alias("spans")), "sentence-spans")
     spans = listed.select("document", F.inline("spans"))
-    place = F.struct("document", "start")
-    firsts = spans.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("count")).where("count > 1")
-    marked = Lookup.of(firsts.drop("count"), "hash").attach(spans)
-    return marked.where(place != F.col("first")).select("document", "start", "end")
+
+    def ranked(rows: DataFrame, *group: str) -> DataFrame:
+        order = Window.partitionBy(*group).orderBy("document", "start")
+        return rows.withColumn("is_later", F.rank().over(order) > 1)
+
+    dealt = HotKeys.of(spans, "hash", _EQUAL_SPANS_PER_TASK).deal(spans, "salt")
+    judged = store(ranked(dealt, "hash", "salt").where("is_later OR salt > 0"), "repeated-spans")
+    finalists = ranked(judged.where("NOT is_later").distinct(), "hash")
+    return judged.union(finalists).where("is_later").select("document", "start", "end")
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
