@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from stayscore.llm import queries
+from stayscore.llm import queries, sentence_spans
 from stayscore.llm.sentence_spans import SpanRule, remove_repeated_spans, span_removal_report
 from tests.llm.corpus import ODD_ROWS, bag, frame, prose, table_rows, with_clashing_columns
 
@@ -46,9 +46,10 @@ def test_lines_case_quotes_and_short_spans(spark):
     assert cleaned == {1: rows[0][1], 2: "Heading\nTail of the line.\nYes. No. Maybe.", 3: "开头。结尾。"}
 
 
-def test_odd_rows_stay_and_a_hot_passage_keeps_its_first_place(spark):
+def test_odd_rows_stay_and_a_hot_passage_keeps_its_first_place(spark, monkeypatch):
+    monkeypatch.setattr(sentence_spans, "_EQUAL_SPANS_PER_TASK", 20)
     passage = prose(8, 70)
-    hot = [(doc_id, f"{prose(doc_id or 9, 20)}\n{passage}") for doc_id in (None, *range(300, 500))]
+    hot = [(doc_id, f"{prose(doc_id or 9, 20)}\n{passage}") for doc_id in (None, 300, *range(300, 500))]
     docs = with_clashing_columns(frame(spark, [*ODD_ROWS, *hot]).selectExpr("*", "bigint(length(text)) AS n_chars"))
     cleaned = remove_repeated_spans(docs)
     assert cleaned.dtypes == docs.dtypes
