@@ -1,9 +1,10 @@
 """A byte-level language model by online logistic context mixing (Mahoney, 2005), trained on a whole corpus.
 
 Training reads the corpus once and counts its distinct byte windows, a table that holds all the model can know of it.
-Two jobs read that table. One adds the windows into the hashed counters of the bit predictors. The other deals them to
-shards of bounded size, lets a mixer learn online from each, and averages the mixers. Nothing is sampled, and no step
-depends on how the corpus is partitioned. Scoring does not change the model, so equal texts get equal scores.
+The windows are first added into the hashed counters of the bit predictors, which are as many as the windows need. Then
+they are dealt to shards of bounded size, a mixer learns online from each, and the mixers are averaged. Nothing is
+sampled, and no step depends on how the corpus is partitioned. Scoring does not change the model, so equal texts get
+equal scores.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscore.llm.batches import LARGE_SLICE_BYTES, count_values, per_text, struct, sums
-from stayscore.llm.mixer import Contexts, Mixer, decision_counts, log_odds
+from stayscore.llm.mixer import Contexts, Counts, Mixer, decision_counts
 from stayscore.llm.words import spaced_words
 from stayscore.session import store_and_measure
 
@@ -32,35 +33,39 @@ _REMEMBERED_BITS = 21
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """A fitted model. ``opinions`` holds the log-odds of every decision; its size is fixed by ``contexts``.
+    """A fitted model. The broadcast ``predictors`` have the size that ``contexts`` states.
 
     The model reads a text as its words, with A-Z in lower case and one space between them, and then an end mark.
     """
 
     contexts: Contexts
-    opinions: Broadcast
+    predictors: Broadcast
     mixer: Mixer
 
     @classmethod
     def fit(
         cls, docs: DataFrame, contexts: Contexts = Contexts(), shard_windows: int = SHARD_WINDOWS
     ) -> ContextMixingModel:
-        """Learn from every row, repeated ones each time. Without rows, the model spends 8 bits on each byte."""
+        """Learn from every row, repeated ones each time. Without rows, the model spends 8 bits on each byte.
+
+        The table grows with the number of distinct windows, up to the size of ``contexts``.
+        """
         broadcast = docs.sparkSession.sparkContext.broadcast
         counted = count_values(docs, partial(_tally, contexts), "window", "bigint", LARGE_SLICE_BYTES)
         windows, size = store_and_measure(counted, "byte-windows")
-        counts = decision_counts(_fill_counters(windows, contexts))
+        contexts = contexts.sized_for(size["rows"])
+        counts = Counts(*decision_counts(_fill_counters(windows, contexts)), _leading_checks(windows, contexts))
         mixer = Mixer.untrained(len(contexts.orders))
         if size["rows"]:
             shared = broadcast(counts)
             shards = math.ceil(size["rows"] / shard_windows)
             mixer = mixer.with_parameters(_average_mixer(windows, contexts, shared, shards))
             shared.unpersist()
-        return cls(contexts, broadcast(log_odds(*counts)), mixer)
+        return cls(contexts, broadcast(counts.predictors()), mixer)
 
     def code_length(self, text: Column | str) -> Column:
         """A struct of a text's ``log10_probability`` and ``bits_per_byte``. A null or empty text is just an end."""
-        scorer = _Scorer(self.contexts, self.opinions, self.mixer)
+        scorer = _Scorer(self.contexts, self.predictors, self.mixer)
         return per_text(scorer.score, text, "log10_probability double, bits_per_byte double")
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -90,6 +95,25 @@ def _fill_counters(windows: DataFrame, contexts: Contexts) -> np.ndarray:
     return table
 
 
+def _leading_checks(windows: DataFrame, contexts: Contexts) -> np.ndarray:
+    """Give each bucket the check that came to it most often, the highest on a tie."""
+
+    def claim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = np.tile(batch["count"].to_numpy(), 2)
+            for buckets, checks in contexts.buckets(batch["window"].to_numpy().view(np.uint64)):
+                claims, codes = np.unique((buckets << 8 | checks).ravel().astype(np.int32), return_inverse=True)
+                yield pa.record_batch({"claim": claims, "count": np.bincount(codes, counts).astype(np.int64)})
+
+    # A claim is a bucket with the check as its lowest byte.
+    totals = windows.mapInArrow(claim, "claim int, count bigint").groupBy("claim").agg(F.sum("count").alias("count"))
+    leader = F.expr("int(max(256 * count + claim % 256) % 256) AS leader")
+    leaders = totals.groupBy(F.expr("shiftright(claim, 8) AS bucket")).agg(leader).toArrow()
+    checks = np.zeros(2**contexts.bucket_bits, np.uint8)
+    checks[leaders["bucket"].to_numpy()] = leaders["leader"].to_numpy()
+    return checks
+
+
 def _average_mixer(windows: DataFrame, contexts: Contexts, counts: Broadcast, shards: int) -> np.ndarray:
     def learn(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("window")
@@ -112,8 +136,8 @@ def _average_mixer(windows: DataFrame, contexts: Contexts, counts: Broadcast, sh
 class _Scorer:
     """Scores the texts of one task. Most windows come again, so a table of fixed size keeps their code lengths."""
 
-    def __init__(self, contexts: Contexts, opinions: Broadcast, mixer: Mixer) -> None:
-        self.contexts, self.opinions, self.mixer = contexts, opinions, mixer
+    def __init__(self, contexts: Contexts, predictors: Broadcast, mixer: Mixer) -> None:
+        self.contexts, self.predictors, self.mixer = contexts, predictors, mixer
         self.known = self.lengths = None
 
     def score(self, texts: pa.StringArray) -> pa.StructArray:
@@ -135,8 +159,7 @@ class _Scorer:
         return struct(log10_probability=-bits * math.log10(2), bits_per_byte=bits / np.diff(bounds))
 
     def _bits(self, windows: np.ndarray) -> np.ndarray:
-        table = self.opinions.value
-        return self.mixer.bits([table.take(at) for at in self.contexts.decisions(windows)], windows)
+        return self.mixer.bits(self.predictors.value.opinions(self.contexts, windows), windows)
 
     @staticmethod
     def _places(windows: np.ndarray) -> np.ndarray:

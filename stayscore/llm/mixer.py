@@ -3,18 +3,25 @@
 A *window* is a byte with the bytes before it, packed in one number with the newest lowest. A byte is predicted as
 eight binary decisions, highest bit first. Each context is hashed to two buckets, one for each half of the byte, and a
 bucket has a place for each of the 15 decisions of its half. Arrays of decisions have the shape (8, windows).
+
+Contexts that share a bucket add to the same counters, which then describe the most frequent of them. A bucket keeps
+that context's *check*, a further byte of its hash, and a predictor abstains where its own check differs. In a crowded
+table a rare context thus leaves the word to the shorter ones, instead of speaking with a stranger's counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 
 from stayscore.llm.words import scramble
 
 BUCKET = 16
+# By default a table grows with the corpus up to 2**20 buckets, which are broadcast as 65 MiB.
+MAX_BUCKET_BITS = 20
 
 # Added to both counts of a decision, so that a context seen once is not taken as certain.
 _PRIOR = np.float32(0.4)
@@ -22,6 +29,7 @@ _PRIOR = np.float32(0.4)
 _REACH = 8
 _KNOTS = 2 * _REACH + 2
 _STEP_WINDOWS = 512
+_BUCKETS_PER_WINDOW = 2
 _MIXING_RATE, _REFINING_RATE = 0.04, 0.03
 
 _BYTES = np.arange(256)
@@ -36,7 +44,7 @@ class Contexts:
     """The predictors, each looking ``order`` bytes back, and the size of the hash table that they share."""
 
     orders: tuple[int, ...] = (1, 2, 3, 4, 5)
-    bucket_bits: int = 18
+    bucket_bits: int = MAX_BUCKET_BITS
 
     def __post_init__(self) -> None:
         if not self.orders or not 0 <= min(self.orders) <= max(self.orders) <= 7 or not 1 <= self.bucket_bits <= 22:
@@ -47,6 +55,11 @@ class Contexts:
         """The number of counters in the table."""
         return BUCKET << self.bucket_bits
 
+    def sized_for(self, distinct_windows: int) -> Contexts:
+        """The same predictors with no larger a table than so many windows need."""
+        needed = max(1, (_BUCKETS_PER_WINDOW * distinct_windows).bit_length())
+        return replace(self, bucket_bits=min(self.bucket_bits, needed))
+
     def windows(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Give the window of every byte. Before the start of its text it holds zeros."""
         padded = np.concatenate([np.zeros(7, np.uint8), data])
@@ -59,18 +72,55 @@ class Contexts:
     def counters(self, windows: np.ndarray) -> Iterator[np.ndarray]:
         """For each predictor, the counters of the two half bytes that a window adds to."""
         halves = np.stack([(windows >> 4) & 15, windows & 15]).astype(np.intp)
-        return (buckets + halves for buckets in self._buckets(windows))
+        return (buckets * BUCKET + halves for buckets, _ in self.buckets(windows))
 
     def decisions(self, windows: np.ndarray) -> Iterator[np.ndarray]:
         """For each predictor, the places of a window's eight decisions."""
         nodes = _by_byte(_NODES, windows).reshape(2, 4, -1)
-        return ((buckets[:, None] + nodes).reshape(8, -1) for buckets in self._buckets(windows))
+        return ((buckets[:, None] * BUCKET + nodes).reshape(8, -1) for buckets, _ in self.buckets(windows))
+
+    def entitled(self, windows: np.ndarray, checks: np.ndarray) -> Iterator[np.ndarray]:
+        """For each predictor, which of a window's eight decisions lie in a bucket that bears its check."""
+        return (np.repeat(checks.take(buckets) == own, 4, axis=0) for buckets, own in self.buckets(windows))
 
-    def _buckets(self, windows: np.ndarray) -> Iterator[np.ndarray]:
+    def buckets(self, windows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each predictor, the buckets and the checks of a window's two half bytes."""
         for order in self.orders:
             first = scramble((windows >> 8) & _last_bytes(order) | np.uint64(order + 1 << 56))
-            second = scramble(first + ((windows >> 4) & 15))
-            yield (np.stack([first, second]) >> (64 - self.bucket_bits)).astype(np.intp) * BUCKET
+            hashes = np.stack([first, scramble(first + ((windows >> 4) & 15))])
+            yield (hashes >> (64 - self.bucket_bits)).astype(np.intp), hashes.astype(np.uint8)
+
+
+class Counts(NamedTuple):
+    """What training gathered: how often each decision came out 0 and 1, and each bucket's check."""
+
+    zeros: np.ndarray
+    ones: np.ndarray
+    checks: np.ndarray
+
+    def held_out_opinions(self, contexts: Contexts, windows: np.ndarray) -> list[np.ndarray]:
+        """Each predictor's log-odds for windows of the training text, as if that occurrence had not been counted."""
+        truth = _by_byte(_BITS, windows)
+        return [
+            log_odds(self.zeros[at] - (1 - truth), self.ones[at] - truth) * entitled
+            for at, entitled in zip(contexts.decisions(windows), contexts.entitled(windows, self.checks))
+        ]
+
+    def predictors(self) -> Predictors:
+        """Keep only what scoring needs, which is half the size."""
+        return Predictors(log_odds(self.zeros, self.ones), self.checks)
+
+
+class Predictors(NamedTuple):
+    """The log-odds of every decision, and each bucket's check."""
+
+    odds: np.ndarray
+    checks: np.ndarray
+
+    def opinions(self, contexts: Contexts, windows: np.ndarray) -> list[np.ndarray]:
+        """Each predictor's log-odds for the decisions of the windows; 0 where it abstains."""
+        asked = zip(contexts.decisions(windows), contexts.entitled(windows, self.checks))
+        return [self.odds.take(at) * entitled for at, entitled in asked]
 
 
 def decision_counts(counters: np.ndarray) -> np.ndarray:
@@ -85,7 +135,9 @@ def decision_counts(counters: np.ndarray) -> np.ndarray:
 
 def log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """A predictor's opinion that the next bit is 1, which is 0 for a context it has never seen."""
-    return np.log((ones + _PRIOR) / (zeros + _PRIOR))
+    odds = ones + _PRIOR
+    odds /= zeros + _PRIOR
+    return np.log(odds, out=odds)
 
 
 @dataclass(frozen=True)
@@ -120,7 +172,7 @@ class Mixer:
         against = refined * (1 - 2 * _by_byte(_BITS, windows))
         return sum(np.log2(1 + np.exp(np.minimum(against, 80))))
 
-    def learn(self, contexts: Contexts, counts: np.ndarray, windows: np.ndarray, shares: np.ndarray) -> None:
+    def learn(self, contexts: Contexts, counts: Counts, windows: np.ndarray, shares: np.ndarray) -> None:
         """Go through the windows in order; predict a few, then move weights and map against the error (AdaGrad).
 
         Each byte's own occurrence is taken out of the ``counts`` first, so that the mixer sees the predictors as they
@@ -130,7 +182,7 @@ class Mixer:
         for first in range(0, len(windows), _STEP_WINDOWS):
             step, share = windows[first : first + _STEP_WINDOWS], shares[first : first + _STEP_WINDOWS]
             truth = _by_byte(_BITS, step)
-            opinions = [log_odds(counts[0][at] - (1 - truth), counts[1][at] - truth) for at in contexts.decisions(step)]
+            opinions = counts.held_out_opinions(contexts, step)
             mixed, gates = self._mix(opinions)
             refined, knots, beyond = self._refine(mixed, step)
             error = (truth - _probability(mixed)) * share

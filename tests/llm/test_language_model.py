@@ -32,7 +32,7 @@ def token_counts(texts) -> Counter:
 
 
 def bits_of(model, windows, mixer=None) -> np.ndarray:
-    opinions = [model.opinions.value[places] for places in model.contexts.decisions(windows)]
+    opinions = model.predictors.value.opinions(model.contexts, windows)
     return (mixer or model.mixer).bits(opinions, windows).astype(float)
 
 
@@ -100,7 +100,27 @@ def test_every_odd_row_gets_the_sum_over_its_bytes(spark, model):
 def test_the_model_does_not_depend_on_partitioning(spark, model):
     again = ContextMixingModel.fit(frame(spark, TRAINING[::-1], partitions=7), CONTEXTS, shard_windows=5_000)
     assert np.array_equal(again.mixer.parameters(), model.mixer.parameters())
-    assert np.array_equal(again.opinions.value, model.opinions.value)
+    assert all(map(np.array_equal, again.predictors.value, model.predictors.value))
+
+
+def test_the_table_grows_with_the_windows_up_to_its_bound():
+    sizes = [Contexts(bucket_bits=20).sized_for(windows).bucket_bits for windows in (0, 1_000, 100_000, 10**12)]
+    assert sizes == [1, 11, 18, 20]
+
+
+def test_in_a_crowded_table_a_bucket_speaks_only_for_its_most_frequent_context(spark):
+    crowded = ContextMixingModel.fit(frame(spark, TRAINING), Contexts(bucket_bits=9))
+    windows = np.concatenate([windows_of(text) for _, text in TRAINING])
+    claims = Counter(
+        claim
+        for buckets, checks in crowded.contexts.buckets(windows)
+        for claim in zip(buckets.ravel().tolist(), checks.ravel().tolist())
+    )
+    leaders = dict(sorted(claims, key=lambda claim: (claims[claim], claim)))
+    assert leaders == dict(enumerate(crowded.predictors.value.checks.tolist()))
+    # Every bucket is taken, yet text in an unseen script meets hardly any opinion.
+    foreign = windows_of("".join(map(chr, range(0x4E00, 0x5000))))
+    assert np.mean(np.array(crowded.predictors.value.opinions(crowded.contexts, foreign)) != 0) < 0.03
 
 
 def test_without_training_rows(spark):
