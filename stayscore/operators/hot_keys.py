@@ -17,6 +17,12 @@ _MAX_KEYS = 100_000
 _MAX_SALTS = 10_000
 
 
+def row_salt(rows: DataFrame, salts: str | int) -> str:
+    """Write SQL for a salt from 1 to ``salts``. It follows a row's values and input partition, so copies spread too."""
+    hashable = ", ".join(sql.ident(column) for column, kind in rows.dtypes if "map<" not in kind)
+    return f"1 + int(pmod(xxhash64(spark_partition_id(), {hashable}), {salts}))"
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hashes of the frequent values of ``key`` with their numbers of salts. They only balance the work."""
@@ -37,14 +43,9 @@ class HotKeys:
         return cls(store(frequent.orderBy(F.desc("salts")).limit(_MAX_KEYS), "hot-keys"), key)
 
     def deal(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the salt ``name``: 0 for a key that is not hot, else from 1 up.
-
-        It depends on the row's values and on its input partition, which spreads exact copies too.
-        """
-        hashable = ", ".join(sql.ident(column) for column, kind in rows.dtypes if "map<" not in kind)
+        """Add the salt ``name``: 0 for a key that is not hot, else its ``row_salt``."""
         marked, salts = self._marked(rows)
-        salt = f"coalesce(1 + int(pmod(xxhash64(spark_partition_id(), {hashable}), {salts})), 0)"
-        return marked.selectExpr(*map(sql.ident, rows.columns), f"{salt} AS {name}")
+        return marked.selectExpr(*map(sql.ident, rows.columns), f"coalesce({row_salt(rows, salts)}, 0) AS {name}")
 
     def repeat(self, rows: DataFrame, name: str) -> DataFrame:
         """Give every row once for each salt that ``deal`` may give its key."""

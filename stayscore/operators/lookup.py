@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from stayscore.functions import sql
-from stayscore.operators.hot_keys import HotKeys
+from stayscore.operators.hot_keys import HotKeys, row_salt
 from stayscore.session import local_frame, store_and_measure
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 _FEW_ROWS = 1_024
+_STREAM_SALTS = 16
 
 
 @dataclass(frozen=True)
@@ -50,8 +51,7 @@ class Lookup:
         if self.is_small:
             joined = rows.join(F.broadcast(self.table), self.key, "left")
         elif rows.isStreaming:
-            # A stream's hot keys cannot be counted beforehand, but its batches are of bounded size.
-            joined = rows.join(self.table, self.key, "left")
+            joined = self._evenly_salted_join(rows)
         else:
             joined = self._salted_join(rows, rows_per_task)
         return sql.select(joined, [*rows.columns, *added])
@@ -61,6 +61,12 @@ class Lookup:
         hot, salt = HotKeys.of(rows, self.key, rows_per_task), sql.unused_name("_salt", rows, self.table)
         return hot.deal(rows, salt).join(hot.repeat(self.table, salt), [self.key, salt], "left")
 
+    def _evenly_salted_join(self, rows: DataFrame) -> DataFrame:
+        """Split every key, at the price of repeating the whole table: a stream's hot keys cannot be counted first."""
+        salt = sql.unused_name("_salt", rows, self.table)
+        repeated = self.table.withColumn(salt, F.expr(f"explode(sequence(1, {_STREAM_SALTS}))"))
+        return rows.withColumn(salt, F.expr(row_salt(rows, _STREAM_SALTS))).join(repeated, [self.key, salt], "left")
+
 
 def _row_bytes(table: DataFrame) -> str:
     return " + ".join(_bytes_of(sql.ident(field.name), field.dataType) for field in table.schema)

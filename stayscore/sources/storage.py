@@ -32,6 +32,25 @@ class Storable:
         return cls(**read_document(spark, path))
 
 
+class OwnFolders:
+    """The folders that were made through this object. It can remove those, and no others."""
+
+    def __init__(self) -> None:
+        self._made: dict[str, tuple[Any, Any]] = {}
+
+    def make(self, spark: SparkSession, path: str) -> None:
+        """Make a folder. One that is already there stays somebody else's."""
+        file_system, location = _locate(spark, path)
+        if not file_system.exists(location) and file_system.mkdirs(location):
+            self._made[path] = file_system, location
+
+    def keep_only(self, paths: Sequence[str]) -> None:
+        """Remove the folders made here that are not among ``paths``."""
+        for path in self._made.keys() - set(paths):
+            file_system, location = self._made.pop(path)
+            file_system.delete(location, True)
+
+
 def write_table(df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``df`` as the Parquet table ``name`` in ``folder``, in place of an earlier one, and return it as stored."""
     path = f"{folder}/{name}"

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stayscore.operators.copies import latest_rows
 from stayscore.session import local_frame
-from stayscore.sources.storage import exists, list_names, read_if_present, size_in_bytes, write_table
+from stayscore.sources.storage import OwnFolders, exists, list_names, read_if_present, size_in_bytes, write_table
 
 
 @dataclass(frozen=True)
@@ -35,7 +35,8 @@ class KeyedTable:
 
     Rewriting the table for each batch would cost more the longer the stream runs. A batch is stored as a set of
     changes instead, which readers merge in, and a new snapshot is written only when the changes have outgrown
-    the last one or have become too many. Folders from before the newest snapshot are no longer read.
+    the last one or have become too many. What the newest snapshot was built from stays, for a repeat of its batch and
+    for readers under way. Older folders are removed if this run made them; those of earlier runs are only ignored.
     """
 
     spark: SparkSession
@@ -44,6 +45,7 @@ class KeyedTable:
     keys: list[str]
     order: list[str]
     max_changes: int = 100
+    _folders: OwnFolders = field(default_factory=OwnFolders, init=False, repr=False, compare=False)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge the rows of a batch into the table."""
@@ -53,7 +55,11 @@ class KeyedTable:
             kind, merged = "changes", rows
         else:
             kind, merged = "snapshot", rows.unionByName(self._read(earlier))
-        write_table(latest_rows(merged, self.keys, self.order), self.path, f"{batch_id:012d}-{kind}")
+        name = f"{batch_id:012d}-{kind}"
+        self._folders.make(self.spark, f"{self.path}/{name}")
+        write_table(latest_rows(merged, self.keys, self.order), self.path, name)
+        if kind == "snapshot":
+            self._folders.keep_only([*earlier, f"{self.path}/{name}"])
 
     def read(self) -> DataFrame:
         """The current row of every key."""

@@ -7,9 +7,11 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from stayscore import hr
 from stayscore.cli import main
+from stayscore.operators.lookup import Lookup
 from stayscore.operators.outliers import OutlierLimits
 from stayscore.plans.saved_models import CURRENT_MODEL, SavedModel
 from stayscore.queries import jobs_sql, streams_sql
@@ -104,6 +106,37 @@ def test_a_keyed_table_merges_changes_and_ignores_unfinished_ones(spark, tmp_pat
     ]
 
 
+def test_a_keyed_table_removes_its_own_outdated_folders_and_can_still_repeat_a_batch(spark, tmp_path):
+    def batch(number):
+        return local_frame(spark, [(0, number), (number, number)], "key int, version int")
+
+    def new_run():
+        return KeyedTable(spark, str(tmp_path), batch(0).schema, ["key"], ["version"], max_changes=0)
+
+    new_run().upsert(batch(0), 0)
+    table = new_run()
+    for number in (0, 1, 2, 3, 4, 4):
+        table.upsert(batch(number), number)
+    assert [int(path.name.split("-")[0]) for path in sorted(tmp_path.iterdir())] == [0, 3, 4]
+    assert_same_rows(rows_of(new_run().read()), [(0, 4), (1, 1), (2, 2), (3, 3), (4, 4)])
+
+
+def test_a_large_lookup_splits_the_hot_key_of_a_stream(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(3_000).selectExpr("id", "IF(id % 2 = 0, 0, nullif(id % 31, 7)) AS key", "'kept' AS _salt")
+    rows.write.parquet(f"{tmp_path}/in")
+    table = session.range(25).selectExpr("id AS key", "-id AS value")
+    stream = Lookup.of(table, "key", 10).attach(session.readStream.schema(rows.schema).parquet(f"{tmp_path}/in"))
+    writer = stream.withColumn("task", F.spark_partition_id()).writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/progress").awaitTermination()
+    joined = session.read.parquet(f"{tmp_path}/out")
+    expected = rows.join(table, "key", "left").select(*rows.columns, "value")
+    assert_same_rows(rows_of(joined.drop("task")), rows_of(expected))
+    assert joined.groupBy("task").count().agg(F.max("count")).first()[0] < 1_000
+
+
 def test_the_stream_command_catches_up_and_leaves_the_session_as_it_was(spark, awkward_data, tmp_path):
     settings = dict(spark.conf.getAll)
     assert main(["stream", "validation", "--data", awkward_data, "--output", str(tmp_path)]) == 0
