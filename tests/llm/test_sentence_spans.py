@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
+
 from stayscore.llm import queries, sentence_spans
 from stayscore.llm.sentence_spans import SpanRule, remove_repeated_spans, span_removal_report
 from tests.llm.corpus import ODD_ROWS, bag, frame, prose, table_rows, with_clashing_columns
@@ -34,6 +36,27 @@ def test_a_passage_inside_a_sentence_goes_and_the_words_around_it_stay(spark):
     assert bag(remove_repeated_spans(docs, SpanRule(edge_words=None))) == bag(docs)
 
 
+@pytest.mark.parametrize("stop_share", [0, 0.02, 0.1, 0.4, 1])
+def test_every_passage_of_51_words_is_found_wherever_its_stops_are(spark, stop_share):
+    generator = random.Random(7)
+
+    def words(seed, count):
+        plain = prose(seed, count).replace(".", "").split()
+        return [word + "." * (generator.random() < stop_share) for word in plain]
+
+    rows = []
+    for number in range(0, 600, 2):
+        passage = words(number, 51)
+        for doc_id in (number, number + 1):
+            before, after = (words(side + doc_id, generator.choice([0, 1, 9, 70])) for side in (1_000, 2_000))
+            rows.append((doc_id, " ".join(before + passage + after)))
+    report = span_removal_report(frame(spark, rows)).collect()
+    assert {row.doc_id for row in report if row.has_repeats} == set(range(1, 600, 2))
+    lost = [len(rows[row.doc_id][1].split()) - len(row.text.split()) for row in report if row.has_repeats]
+    # A word on either side of the passage may agree by chance.
+    assert 15 <= min(lost) and max(lost) <= 53
+
+
 def test_lines_case_quotes_and_short_spans(spark):
     shared = "He said “one two three four five.” Six seven eight nine ten! Eleven twelve thirteen fourteen?"
     chinese = "这是第一句很长的话。这是第二句很长的话！这是第三句话？"
