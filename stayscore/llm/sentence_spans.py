@@ -17,6 +17,7 @@ from stayscore.operators.hot_keys import HotKeys
 from stayscore.session import store
 
 _EQUAL_SPANS_PER_TASK = 4_000
+_STRETCHES_AT_ONCE = 4_096
 
 # A sentence ends at a stop that white space follows, perhaps after a closing mark, or at a stop that needs no space.
 _STOPS = [ord(mark) for mark in ".!?…"]
@@ -31,9 +32,9 @@ class SpanRule:
     A span is each run of ``sentences`` sentences, or the whole of a shorter text. One of fewer than ``min_words`` words
     may repeat by chance and is ignored. Spans are equal if their words are, apart from case.
 
-    A passage that was pasted into the middle of a sentence may hold no such run. So where sentences are long or very
-    short, the ``edge_words`` words before and after a stop are spans too, and a sentence of twice that length also has
-    some inside it. Every repeated passage of over twice ``edge_words`` words is then found, wherever its stops are.
+    A passage that was pasted into the middle of a sentence may hold too few whole ones. So where sentences are long,
+    the ``edge_words`` words before and after a stop are spans too. A stretch of over twice that many words that still
+    has no span, for want of stops or of words between them, gets one. No passage so long is shared by texts unnoticed.
     With ``None``, only whole sentences are ever compared and removed.
     """
 
@@ -50,40 +51,33 @@ class SpanRule:
         starts, ends, first_word = edges[worded], edges[worded + 1], np.append(before[worded], len(words.starts))
         bounds = np.searchsorted(starts, words.origins)
 
-        def runs(first: np.ndarray, last: np.ndarray) -> np.ndarray:
-            """A column for each run of sentences: its range of words and its range of code points."""
-            return np.stack([first_word[first], first_word[last], starts[first], ends[last - 1]])
+        def runs(first: np.ndarray, last: np.ndarray, least_words: int) -> np.ndarray:
+            """A column for each run: its range of words, its range of code points, and 0: it counts from its start."""
+            found = np.stack([first_word[first], first_word[last], starts[first], ends[last - 1], 0 * first])
+            return found[:, found[1] - found[0] >= least_words]
 
-        whole = runs(*shingle_ranges(bounds, self.sentences))
-        kinds = [whole[:, whole[1] - whole[0] >= self.min_words]]
+        spans = runs(*shingle_ranges(bounds, self.sentences), self.min_words)
         if edge := self.edge_words:
             each, text = np.arange(len(starts)), owners(bounds)
-            following = runs(each, np.minimum(each + self.sentences, bounds[text + 1]))
-            low, _, start, _ = self._uneven(following, room=words.bounds[text + 1] - following[0])
-            kinds[0] = np.hstack([kinds[0], [low, low + edge, start, words.ends[low + edge - 1]]])
-            preceding = runs(np.maximum(each + 1 - self.sentences, bounds[text]), each + 1)
-            _, high, _, end = self._uneven(preceding, room=preceding[1] - words.bounds[text])
-            kinds.append(np.stack([high - edge, high, _with_space(words, high - edge), end]))
-            low = _landmarks(words.hashes, first_word, edge)
-            kinds.append(np.stack([low, low + edge, _with_space(words, low), words.ends[low + edge - 1]]))
-        # Spans that count from a stop, up to a stop and from a landmark may cover the same words; they must not meet.
-        spans = np.hstack([np.vstack([found, np.full(found.shape[1], kind)]) for kind, found in enumerate(kinds)])
-        low, high, start, end, kind = spans[:, np.argsort(spans[0], kind="stable")]
+            low, _, start, _, zeros = runs(each, np.minimum(each + self.sentences, bounds[text + 1]), edge + 1)
+            heads = [low, low + edge, start, words.ends[low + edge - 1], zeros]
+            _, high, _, end, zeros = runs(np.maximum(each + 1 - self.sentences, bounds[text]), each + 1, edge + 1)
+            tails = [high - edge, high, _with_space(words, high - edge), end, zeros + 1]
+            spans = np.hstack([spans, heads, tails])
+            low = _landmarks(words, spans[0], spans[1], edge)
+            marks = [low, low + edge, _with_space(words, low), words.ends[low + edge - 1], np.full_like(low, 2)]
+            spans = np.hstack([spans, marks])
+        low, high, start, end, anchor = spans[:, np.argsort(spans[0], kind="stable")]
 
         by_text = np.searchsorted(low, words.bounds)
         origin = words.origins[owners(by_text)]
         found = struct(
-            hash=range_hashes(words.hashes, low, high).view(np.int64) ^ kind,
+            hash=range_hashes(words.hashes, low, high).view(np.int64) ^ anchor,
             start=(start - origin).astype(np.int32),
             end=(end - origin).astype(np.int32),
         )
         return lists(found, by_text)
 
-    def _uneven(self, runs: np.ndarray, room: np.ndarray) -> np.ndarray:
-        """Pick the runs that are too long or too short to stand for the edge words, if the text has ``room``."""
-        size = runs[1] - runs[0]
-        return runs[:, ((size > self.edge_words) | (size < self.min_words)) & (room > self.edge_words)]
-
 
 def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """List as ``document, start, end`` every occurrence of a span but its first, also within one document.
@@ -137,28 +131,31 @@ def _sentence_edges(words: Words) -> np.ndarray:
 
 
 def _with_space(words: Words, first: np.ndarray) -> np.ndarray:
-    """Where these words start, or the white space just before them."""
+    """Where these words start, or the white space just before them in their text."""
     start = words.starts[first]
     return start - ((words.points[start - 1] <= ord(" ")) & ~np.isin(start, words.origins))
 
 
-def _landmarks(hashes: np.ndarray, first_word: np.ndarray, length: int) -> np.ndarray:
-    """Choose runs of ``length`` words inside long sentences by winnowing (Schleimer and others, 2003).
+def _landmarks(words: Words, low: np.ndarray, high: np.ndarray, length: int) -> np.ndarray:
+    """Choose runs of ``length`` words, by their first word, where the spans from ``low`` to ``high`` leave a gap.
 
-    Every stretch of twice that length gives its run with the lowest hash, whatever stands around it. The result is the
-    first word of each. A run counts once in a sentence, which is thus never a repeat of itself.
+    Every stretch of ``2 * length + 1`` words without a span inside gives its run with the lowest hash, whatever stands
+    around it (winnowing; Schleimer and others, 2003). Such runs overlap, so each counts only once in a text.
     """
-    long = np.flatnonzero(np.diff(first_word) >= 2 * length)
-    if not len(long):
-        return long
-    bounds = np.append(0, np.cumsum(first_word[long + 1] - first_word[long] - length + 1))
-    sentence = owners(bounds)
-    first = np.arange(bounds[-1]) + (first_word[long] - bounds[:-1])[sentence]
-    values = range_hashes(hashes, first, first + length)
-    lowest = sliding_window_view(values, length + 1).min(axis=1) * (sentence[length:] == sentence[:-length])
-    chosen = np.flatnonzero(sliding_window_view(np.pad(lowest, length), length + 1).max(axis=1) == values)
-    _, once = np.unique(values[chosen] + sentence[chosen].astype(np.uint64), return_index=True)
-    return first[chosen[once]]
+    first, last = shingle_ranges(words.bounds, 2 * length + 1, keep_short=False)
+    span_end = np.full(len(words.hashes) + 1, len(words.hashes))
+    np.minimum.at(span_end, low, high)
+    soonest_end = np.minimum.accumulate(span_end[::-1])[::-1]
+    bare = first[soonest_end[first + 1] >= last]
+    if not len(bare):
+        return bare
+    each = np.arange(len(words.hashes) - length + 1)
+    hashes = range_hashes(words.hashes, each, each + length)
+    within = sliding_window_view(hashes, length + 2)
+    parts = np.array_split(bare, len(bare) // _STRETCHES_AT_ONCE + 1)
+    chosen = np.concatenate([part + within[part].argmin(axis=1) for part in parts])
+    text = np.searchsorted(words.bounds, chosen, "right").astype(np.uint64)
+    return chosen[np.unique(hashes[chosen] + text, return_index=True)[1]]
 
 
 def _without(text: str, ranges: list[Range]) -> str:
