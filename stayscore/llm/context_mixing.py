@@ -12,16 +12,16 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+import zstandard
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscore.llm.batches import LARGE_SLICE_BYTES, count_values, per_text, struct, sums
-from stayscore.llm.mixer import Contexts, Counts, Mixer, decision_counts
+from stayscore.llm.mixer import Contexts, Counts, Mixer, Predictors, decision_counts
 from stayscore.llm.words import spaced_words
 from stayscore.session import store_and_measure
 
@@ -31,6 +31,22 @@ _SCORED_AT_ONCE = 4096
 _REMEMBERED_BITS = 21
 
 
+class SharedTables:
+    """Hashed tables for every task. Most of their places are empty, so they are broadcast in compressed form."""
+
+    def __init__(self, spark: SparkSession, tables: Counts | Predictors) -> None:
+        self.kind = type(tables)
+        self.packed = spark.sparkContext.broadcast([(table.dtype, zstandard.compress(table, 1)) for table in tables])
+
+    @cached_property
+    def value(self) -> Counts | Predictors:
+        """The tables, unpacked once for each task."""
+        return self.kind(*(np.frombuffer(zstandard.decompress(data), dtype) for dtype, data in self.packed.value))
+
+    def __getstate__(self) -> dict:
+        return {"kind": self.kind, "packed": self.packed}
+
+
 @dataclass(frozen=True)
 class ContextMixingModel:
     """A fitted model. The broadcast ``predictors`` have the size that ``contexts`` states.
@@ -39,7 +55,7 @@ class ContextMixingModel:
     """
 
     contexts: Contexts
-    predictors: Broadcast
+    predictors: SharedTables
     mixer: Mixer
 
     @classmethod
@@ -50,18 +66,17 @@ class ContextMixingModel:
 
         The table grows with the number of distinct windows, up to the size of ``contexts``.
         """
-        broadcast = docs.sparkSession.sparkContext.broadcast
         counted = count_values(docs, partial(_tally, contexts), "window", "bigint", LARGE_SLICE_BYTES)
         windows, size = store_and_measure(counted, "byte-windows")
         contexts = contexts.sized_for(size["rows"])
         counts = Counts(*decision_counts(_fill_counters(windows, contexts)), _leading_checks(windows, contexts))
         mixer = Mixer.untrained(len(contexts.orders))
         if size["rows"]:
-            shared = broadcast(counts)
+            shared = SharedTables(docs.sparkSession, counts)
             shards = math.ceil(size["rows"] / shard_windows)
             mixer = mixer.with_parameters(_average_mixer(windows, contexts, shared, shards))
-            shared.unpersist()
-        return cls(contexts, broadcast(counts.predictors()), mixer)
+            shared.packed.unpersist()
+        return cls(contexts, SharedTables(docs.sparkSession, counts.predictors()), mixer)
 
     def code_length(self, text: Column | str) -> Column:
         """A struct of a text's ``log10_probability`` and ``bits_per_byte``. A null or empty text is just an end."""
@@ -114,7 +129,7 @@ def _leading_checks(windows: DataFrame, contexts: Contexts) -> np.ndarray:
     return checks
 
 
-def _average_mixer(windows: DataFrame, contexts: Contexts, counts: Broadcast, shards: int) -> np.ndarray:
+def _average_mixer(windows: DataFrame, contexts: Contexts, counts: SharedTables, shards: int) -> np.ndarray:
     def learn(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("window")
         shares = shard["count"].to_numpy() / shard["count"].to_numpy().mean()
@@ -136,7 +151,7 @@ def _average_mixer(windows: DataFrame, contexts: Contexts, counts: Broadcast, sh
 class _Scorer:
     """Scores the texts of one task. Most windows come again, so a table of fixed size keeps their code lengths."""
 
-    def __init__(self, contexts: Contexts, predictors: Broadcast, mixer: Mixer) -> None:
+    def __init__(self, contexts: Contexts, predictors: SharedTables, mixer: Mixer) -> None:
         self.contexts, self.predictors, self.mixer = contexts, predictors, mixer
         self.known = self.lengths = None
 

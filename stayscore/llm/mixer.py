@@ -20,7 +20,7 @@ import numpy as np
 from stayscore.llm.words import scramble
 
 BUCKET = 16
-# By default a table grows with the corpus up to 2**20 buckets, which are broadcast as 65 MiB.
+# By default a table grows with the corpus up to 2**20 buckets, which take 65 MiB in a task that scores.
 MAX_BUCKET_BITS = 20
 
 # Added to both counts of a decision, so that a context seen once is not taken as certain.
@@ -107,8 +107,11 @@ class Counts(NamedTuple):
         ]
 
     def predictors(self) -> Predictors:
-        """Keep only what scoring needs, which is half the size."""
-        return Predictors(log_odds(self.zeros, self.ones), self.checks)
+        """Keep only what scoring needs, which is half the size. Working in parts avoids further whole copies."""
+        odds = np.empty_like(self.zeros)
+        for part, zeros, ones in zip(*(np.split(table, BUCKET) for table in (odds, self.zeros, self.ones))):
+            part[:] = log_odds(zeros, ones)
+        return Predictors(odds, self.checks)
 
 
 class Predictors(NamedTuple):
@@ -135,9 +138,7 @@ def decision_counts(counters: np.ndarray) -> np.ndarray:
 
 def log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """A predictor's opinion that the next bit is 1, which is 0 for a context it has never seen."""
-    odds = ones + _PRIOR
-    odds /= zeros + _PRIOR
-    return np.log(odds, out=odds)
+    return np.log((ones + _PRIOR) / (zeros + _PRIOR))
 
 
 @dataclass(frozen=True)
