@@ -5,8 +5,8 @@ each document to its *excerpt*, the words inside seeds that a Bloom filter of th
 have none. Equal excerpts, as from a passage that was copied a million times, are then handled once: they are joined
 with the items on their seeds, and tiled against each item that shares enough seeds to reach the threshold.
 
-No text is shuffled, and the benchmark may have any size, since only the filter must be broadcast. The joins are plain
-ones, so a seed or item that is still hot after all that is split by adaptive execution.
+No text is shuffled, and the benchmark may have any size, since only the filter must be broadcast. What is still hot
+after all that is salted: a seed or item in very many different excerpts, and an excerpt that holds very many items.
 """
 
 from __future__ import annotations
@@ -24,8 +24,9 @@ from stayscore.llm.batches import lists, owners, per_text, struct
 from stayscore.llm.documents import document_key, with_decision
 from stayscore.llm.tiling import Tile, greedy_tiles
 from stayscore.llm.words import Words, range_hashes, shingle_ranges
+from stayscore.operators.hot_keys import HotKeys
 from stayscore.operators.lookup import Lookup
-from stayscore.session import store, store_and_measure
+from stayscore.session import spread, store, store_and_measure
 
 MIN_MATCH = 4
 MIN_COVERAGE = 0.5
@@ -35,6 +36,8 @@ _FILTER_BITS_PER_SEED = 512
 _MAX_FILTER_BITS = 2**28
 # A seed that more items share is a stock phrase, such as "which of the following".
 _STOCK_PHRASE_ITEMS = 8
+_EQUAL_SEEDS_PER_TASK = 100_000
+_TILINGS_PER_TASK = 5_000
 
 
 def find_contamination(
@@ -90,12 +93,10 @@ def _verdicts(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverag
         ),
         "excerpts",
     )
-    excerpts = rows.where("size(seeds) > 0").select("excerpt", "words", "seeds").dropDuplicates(["excerpt"])
-    pairs = (
-        _candidates(excerpts, items, min_match, min_coverage)
-        .join(items.select("item", "item_id", "pattern"), "item")
-        .join(excerpts.select("excerpt", "words"), "excerpt")
-    )
+    distinct = rows.where("size(seeds) > 0").select("excerpt", "words", "seeds").dropDuplicates(["excerpt"])
+    excerpts, patterns = Lookup.of(distinct, "excerpt"), Lookup.of(items.drop("seeds"), "item")
+    candidates = spread(store(_candidates(excerpts.table, items, min_match, min_coverage), "candidates"))
+    pairs = excerpts.attach(patterns.attach(candidates, _TILINGS_PER_TASK), _TILINGS_PER_TASK)
     reached = f"coverage >= {sql.double(min_coverage)}"
     matches = (
         pairs.withColumn("tiles", _tiles("pattern", "words", min_match))
@@ -132,9 +133,11 @@ def _candidates(excerpts: DataFrame, items: DataFrame, min_match: int, min_cover
         )
         .selectExpr("item", "length", "assumed", f"explode(IF(assumed / length < {threshold}, own, every)) AS seed")
     )
+    found = excerpts.selectExpr("excerpt", "explode(array_distinct(seeds)) AS seed")
+    hot = HotKeys.of(found, "seed", _EQUAL_SEEDS_PER_TASK)
     return (
-        excerpts.selectExpr("excerpt", "explode(array_distinct(seeds)) AS seed")
-        .join(telling, "seed")
+        hot.deal(found, "salt")
+        .join(hot.repeat(telling, "salt"), ["seed", "salt"])
         .groupBy("excerpt", "item", "length", "assumed")
         .count()
         .where(f"(assumed + {min_match} * count) / length >= {threshold}")

@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscore.llm.batches import LARGE_SLICE_BYTES, count_values, lists, per_text, struct, sums
+from stayscore.operators.lookup import Lookup
 from stayscore.session import store, store_and_measure
 
 COMMON_WORDS = 250_000
 
 _LONGEST_COMMON_WORD = 48
+_EQUAL_WORDS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -27,7 +29,8 @@ class UnigramModel:
     """Counts of all training tokens: words split at ASCII white space, A-Z in lower case, and one end per text.
 
     The vocabulary grows with the corpus and stays a table. Only its most frequent short words, a bounded number, are
-    broadcast. They cover most tokens and all hot keys; the other tokens find their counts by a join.
+    broadcast. They cover most tokens; the others find their counts by a join. It is salted, since a word may be hot and
+    yet too long to broadcast, or hot only in the texts that are scored.
     """
 
     counts: DataFrame
@@ -54,8 +57,9 @@ class UnigramModel:
         numbered = docs.select(F.struct(*keep).alias("kept"), partly.alias("common"))
         rows = store(numbered.withColumn("row", F.monotonically_increasing_id()), "word-scores")
         rare = (
-            rows.select("row", F.explode("common.others").alias("word"))
-            .join(self.counts, "word")
+            Lookup(self.counts, "word", is_small=False)
+            .attach(rows.select("row", F.explode("common.others").alias("word")), _EQUAL_WORDS_PER_TASK)
+            .where("count IS NOT NULL")
             .groupBy("row")
             .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("evidence"))
         )

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from stayscore.llm import decontamination, queries
 from stayscore.llm.decontamination import drop_contaminated, find_contamination
 from stayscore.llm.tiling import greedy_tiles
+from stayscore.operators import lookup
 from tests.llm.corpus import ODD_ROWS, bag, frame, prose, table_rows, with_clashing_columns
 
 ITEMS = "item_id bigint, text string"
@@ -104,3 +105,18 @@ def test_the_query_flags_just_the_documents_that_hold_an_item(spark, small_data)
 def test_empty_tables(spark):
     assert find_contamination(frame(spark, []), frame(spark, [(1, ITEM)], ITEMS)).count() == 0
     assert drop_contaminated(frame(spark, [(1, ITEM)]), frame(spark, [], ITEMS)).count() == 1
+
+
+def test_salting_hot_seeds_items_and_excerpts_changes_no_verdict(spark, monkeypatch):
+    items = [(number, prose(9_000 + number, 30)) for number in range(40)]
+    # The first item stands in 39 different excerpts, and one document holds the whole benchmark.
+    rows = [(number, f"{items[0][1]} and {text}") for number, text in items[1:]]
+    rows += [(100, " ".join(text for _, text in items)), (101, prose(1, 200))]
+    docs, benchmark = frame(spark, rows), frame(spark, items, "item_id bigint, text string")
+    unsalted = sorted(find_contamination(docs, benchmark).collect())
+    assert [row.n_items for row in unsalted] == [2] * 39 + [40, 0]
+
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(decontamination, "_EQUAL_SEEDS_PER_TASK", 5)
+    monkeypatch.setattr(decontamination, "_TILINGS_PER_TASK", 5)
+    assert sorted(find_contamination(docs, benchmark).collect()) == unsalted

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from stayscore.llm import queries
+from stayscore.llm import queries, unigrams
 from stayscore.llm.context_mixing import ContextMixingModel
 from stayscore.llm.mixer import Contexts, Mixer, decision_counts
 from stayscore.llm.unigrams import UnigramModel
@@ -68,6 +68,16 @@ def test_the_baseline_does_not_depend_on_how_many_words_are_broadcast(spark, com
     assert all(row[2:] == plain_base(counts, row.text) for row in rows)
 
 
+def test_hot_words_that_are_not_broadcast_are_salted_and_counted_once(spark, monkeypatch):
+    monkeypatch.setattr(unigrams, "_EQUAL_WORDS_PER_TASK", 10)
+    training = [(1, f"{'=' * 80} once")]
+    scored = [(number, f"{'=' * 80} unseen {'=' * 80} once {number}") for number in range(100)]
+    counts = token_counts(text for _, text in training)
+    rows = UnigramModel.fit(frame(spark, training)).score(frame(spark, scored), "doc_id", "text").collect()
+    assert sorted(row[:2] for row in rows) == scored
+    assert all(row[2:] == plain_base(counts, row.text) for row in rows)
+
+
 def test_decisions_are_counted_in_their_context():
     contexts = Contexts((1,), 12)
     windows = contexts.windows(*spaced_words(pa.array(["ab ab ac"])))
