@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscore.llm.batches import LARGE_SLICE_BYTES, count_values, per_text, struct, sums
-from stayscore.llm.mixer import Contexts, Counts, Mixer, Predictors, decision_counts
+from stayscore.llm.context_counts import count_decisions
+from stayscore.llm.mixer import Contexts, Counts, Mixer, Predictors
 from stayscore.llm.words import spaced_words
 from stayscore.session import store_and_measure
 
@@ -69,7 +70,7 @@ class ContextMixingModel:
         counted = count_values(docs, partial(_tally, contexts), "window", "bigint", LARGE_SLICE_BYTES)
         windows, size = store_and_measure(counted, "byte-windows")
         contexts = contexts.sized_for(size["rows"])
-        counts = Counts(*decision_counts(_fill_counters(windows, contexts)), _leading_checks(windows, contexts))
+        counts = count_decisions(windows, contexts)
         mixer = Mixer.untrained(len(contexts.orders))
         if size["rows"]:
             shared = SharedTables(docs.sparkSession, counts)
@@ -93,42 +94,6 @@ def _tally(contexts: Contexts, texts: pa.StringArray) -> pa.StructArray:
     return struct(window=windows.view(np.int64), count=counts)
 
 
-def _fill_counters(windows: DataFrame, contexts: Contexts) -> np.ndarray:
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = np.zeros(contexts.slots, np.int64)
-        for batch in batches:
-            counts = np.tile(batch["count"].to_numpy(), 2)
-            for slots in contexts.counters(batch["window"].to_numpy().view(np.uint64)):
-                np.add.at(counters, slots.ravel(), counts)
-        used = np.flatnonzero(counters)
-        yield from pa.table({"slot": used.astype(np.int32), "count": counters[used]}).to_batches(2**16)
-
-    added = windows.mapInArrow(add_up, "slot int, count bigint")
-    totals = added.groupBy("slot").agg(F.sum("count").cast("float").alias("count")).toArrow()
-    table = np.zeros(contexts.slots, np.float32)
-    table[totals["slot"].to_numpy()] = totals["count"].to_numpy()
-    return table
-
-
-def _leading_checks(windows: DataFrame, contexts: Contexts) -> np.ndarray:
-    """Give each bucket the check that came to it most often, the highest on a tie."""
-
-    def claim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = np.tile(batch["count"].to_numpy(), 2)
-            for buckets, checks in contexts.buckets(batch["window"].to_numpy().view(np.uint64)):
-                claims, codes = np.unique((buckets << 8 | checks).ravel().astype(np.int32), return_inverse=True)
-                yield pa.record_batch({"claim": claims, "count": np.bincount(codes, counts).astype(np.int64)})
-
-    # A claim is a bucket with the check as its lowest byte.
-    totals = windows.mapInArrow(claim, "claim int, count bigint").groupBy("claim").agg(F.sum("count").alias("count"))
-    leader = F.expr("int(max(256 * count + claim % 256) % 256) AS leader")
-    leaders = totals.groupBy(F.expr("shiftright(claim, 8) AS bucket")).agg(leader).toArrow()
-    checks = np.zeros(2**contexts.bucket_bits, np.uint8)
-    checks[leaders["bucket"].to_numpy()] = leaders["leader"].to_numpy()
-    return checks
-
-
 def _average_mixer(windows: DataFrame, contexts: Contexts, counts: SharedTables, shards: int) -> np.ndarray:
     def learn(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("window")
