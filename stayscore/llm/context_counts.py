@@ -1,96 +1,102 @@
-"""Adding a corpus's byte windows into the hashed counters of a context-mixing model, with one shuffle.
+"""How often each half byte followed each context, as a table that grows with the corpus.
 
-Every window casts a *vote* for each half byte and predictor: a counter's slot, with the context's check as the lowest
-byte. Tasks add up equal votes and send them, in arrays, to the *section* of the table that they fall in. A section is
-summed as its votes stream by, so no task holds more of the table than one section.
+A row holds a context's key, its ``count``, and a *tally* for each half byte that followed it: how often it did, times
+16, plus the half byte. The most frequent contexts, a bounded number, are broadcast. Distinct windows find their other
+contexts by a join. It is salted, since a context that training hardly saw may be hot in the texts that are scored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-from itertools import groupby, pairwise
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
-
-from stayscore.llm.batches import lists, sums
-from stayscore.llm.mixer import BUCKET, Contexts, Counts, decision_counts
-
-SECTION_BUCKETS = 1024
-
-_WINDOWS_AT_ONCE = 100_000
-_CHECKS = 256
-_VOTES = "section int, votes array<int>, counts array<bigint>"
-_SECTIONS = "section bigint, zeros binary, ones binary, checks binary"
-
-
-def count_decisions(windows: DataFrame, contexts: Contexts, section_buckets: int = SECTION_BUCKETS) -> Counts:
-    """Count the decisions of ``window, count`` rows exactly, whatever their order; without rows all counts are 0.
-
-    A bucket gets the check that came to it most often, the highest on a tie. ``section_buckets`` is a power of two.
-    What is fetched is the table in compressed form, whose size ``contexts`` bounds.
-    """
-    buckets = min(section_buckets, 2**contexts.bucket_bits)
-    sections = (
-        windows.mapInArrow(partial(_cast_votes, contexts, buckets), _VOTES)
-        .repartition("section")
-        .sortWithinPartitions("section")
-        .mapInArrow(partial(_add_up, buckets), _SECTIONS)
-    )
-    counts = Counts(*np.zeros((2, contexts.slots), np.float32), np.zeros(2**contexts.bucket_bits, np.uint8))
-    for section in sections.toArrow().to_pylist():
-        for name, table in counts._asdict().items():
-            part = np.frombuffer(zstandard.decompress(section[name]), table.dtype)
-            table.reshape(-1, len(part))[section["section"]] = part
-    return counts
-
-
-def _cast_votes(contexts: Contexts, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in _gathered(batches):
-        windows = rows["window"].to_numpy().view(np.uint64)
-        cast = zip(contexts.counters(windows), contexts.buckets(windows))
-        votes = np.concatenate([(slots * _CHECKS + checks).ravel() for slots, (_, checks) in cast])
-        order = votes.argsort()
-        equal = _runs(votes[order])
-        counts = sums(rows["count"].to_numpy().take(order, mode="wrap"), equal)
-        sections, votes = np.divmod(votes[order[equal[:-1]]], buckets * BUCKET * _CHECKS)
-        bounds = _runs(sections)
-        columns = sections[bounds[:-1]].astype(np.int32), lists(votes.astype(np.int32), bounds), lists(counts, bounds)
-        yield pa.record_batch(list(columns), ["section", "votes", "counts"])
-
-
-def _add_up(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = (batch[first:last] for batch in batches for first, last in pairwise(_runs(batch["section"].to_numpy())))
-    for section, arriving in groupby(parts, lambda part: part["section"][0].as_py()):
-        counters, claims = np.zeros(buckets * BUCKET, np.int64), np.zeros(buckets * _CHECKS, np.int64)
-        for part in arriving:
-            slots, checks = np.divmod(part["votes"].flatten().to_numpy(), _CHECKS)
-            counts = part["counts"].flatten().to_numpy()
-            np.add.at(counters, slots, counts)
-            np.add.at(claims, slots // BUCKET * _CHECKS + checks, counts)
-        highest_first = claims.reshape(buckets, _CHECKS)[:, ::-1]
-        leaders = np.where(highest_first.any(axis=1), _CHECKS - 1 - highest_first.argmax(axis=1), 0)
-        tables = Counts(*decision_counts(counters.astype(np.float32)), leaders.astype(np.uint8))
-        packed = {name: [zstandard.compress(table, 1)] for name, table in tables._asdict().items()}
-        yield pa.record_batch({"section": [section], **packed})
-
-
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Join batches up to a bounded size: the more windows vote together, the more of their votes are equal."""
-    held, rows = [], 0
-    for batch in batches:
-        held.append(batch)
-        rows += len(batch)
-        if rows >= _WINDOWS_AT_ONCE:
-            yield pa.Table.from_batches(held)
-            held, rows = [], 0
-    if rows:
-        yield pa.Table.from_batches(held)
-
-
-def _runs(values: np.ndarray) -> np.ndarray:
-    """The bounds of the runs of equal values, none of which is negative."""
-    return np.flatnonzero(np.diff(values, prepend=-1, append=-1))
+from pyspark.sql import functions as F
+
+from stayscore.llm.mixer import HALVES, Contexts, Counts, find, half_bytes
+from stayscore.llm.unigrams import most_frequent
+from stayscore.operators.lookup import Lookup
+from stayscore.session import store
+
+COMMON_CONTEXTS = 250_000
+
+_WINDOWS_AT_ONCE = 4096
+
+
+@dataclass(frozen=True)
+class Predictors:
+    """The part of the counts that every task has: the rows of the ``common`` contexts, ordered by key."""
+
+    contexts: Contexts
+    common: Broadcast
+
+    def lacking(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pair each window with those of its contexts that are not common."""
+        common = self.common.value["context"].to_numpy()
+        for batch in batches:
+            windows = batch["window"].to_numpy()
+            keys = self.contexts.keys(windows.view(np.uint64))
+            rare = ~find(common, keys)[1]
+            yield pa.record_batch({"window": np.broadcast_to(windows, keys.shape)[rare], "context": keys[rare]})
+
+    def outcomes(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """Go through rows of ``ContextCounts.attach`` in parts; give each with its windows and all their outcomes."""
+        common = _as_counts(*(self.common.value[name].combine_chunks() for name in ("context", "tallies")))
+        for batch in batches:
+            for first in range(0, len(batch), _WINDOWS_AT_ONCE):
+                part = batch[first : first + _WINDOWS_AT_ONCE]
+                windows = part["window"].to_numpy().view(np.uint64)
+                rare = _as_counts(*part["rare"].flatten().flatten())
+                yield part, windows, common.outcomes(self.contexts, windows) + rare.outcomes(self.contexts, windows)
+
+
+@dataclass(frozen=True)
+class ContextCounts:
+    """The ``table`` of all contexts, and the ``predictors`` that tasks use to read it."""
+
+    table: DataFrame
+    predictors: Predictors
+
+    @classmethod
+    def of(cls, windows: DataFrame, contexts: Contexts, common_contexts: int = COMMON_CONTEXTS) -> ContextCounts:
+        """Count the half bytes of ``window, count`` rows exactly, whatever their order."""
+
+        def followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                some = batch["window"].to_numpy().view(np.uint64)
+                columns = np.broadcast_arrays(contexts.keys(some), half_bytes(some), batch["count"].to_numpy())
+                yield pa.record_batch([column.ravel() for column in columns], ["context", "half", "count"])
+
+        counted = (
+            windows.mapInArrow(followers, "context bigint, half bigint, count bigint")
+            .groupBy("context", "half")
+            .agg(F.sum("count").alias("count"))
+            .groupBy("context")
+            .agg(F.sum("count").alias("count"), F.expr(f"collect_list(count * {HALVES} + half) AS tallies"))
+        )
+        table = store(counted, "context-counts")
+        common = most_frequent(table, common_contexts).drop("count").toArrow().sort_by("context").combine_chunks()
+        return cls(table, Predictors(contexts, windows.sparkSession.sparkContext.broadcast(common)))
+
+    def attach(self, windows: DataFrame) -> DataFrame:
+        """Add to rows of distinct windows the ``rare`` contexts that training saw, with their tallies; else null."""
+        asked = windows.select("window").mapInArrow(self.predictors.lacking, "window bigint, context bigint")
+        rare = (
+            Lookup(self.table.drop("count"), "context", is_small=False)
+            .attach(asked)
+            .where("tallies IS NOT NULL")
+            .groupBy("window")
+            .agg(F.collect_list(F.struct("context", "tallies")).alias("rare"))
+        )
+        return windows.join(rare, "window", "left")
+
+
+def _as_counts(contexts: pa.Array, tallies: pa.ListArray) -> Counts:
+    keys, rows = np.unique(contexts.to_numpy(), return_inverse=True)
+    counts, halves = np.divmod(tallies.flatten().to_numpy(), HALVES)
+    counters = np.zeros((len(keys), HALVES), np.float32)
+    counters[np.repeat(rows, tallies.value_lengths().to_numpy()), halves] = counts
+    return Counts.of(keys, counters)

@@ -1,10 +1,13 @@
 """A byte-level language model by online logistic context mixing (Mahoney, 2005), trained on a whole corpus.
 
 Training reads the corpus once and counts its distinct byte windows, a table that holds all the model can know of it.
-The windows are first added into the hashed counters of the bit predictors, which are as many as the windows need. Then
+The windows are first added into the exact counts of the bit predictors, a table with a row for every context. Then
 they are dealt to shards of bounded size, a mixer learns online from each, and the mixers are averaged. Nothing is
 sampled, and no step depends on how the corpus is partitioned. Scoring does not change the model, so equal texts get
 equal scores.
+
+The code lengths of the most frequent windows are worked out once and broadcast. They cover most bytes. The other
+windows of the scored texts get theirs from the counts, by joins; how much is broadcast changes no score.
 """
 
 from __future__ import annotations
@@ -12,81 +15,87 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayscore.llm.batches import LARGE_SLICE_BYTES, count_values, per_text, struct, sums
-from stayscore.llm.context_counts import count_decisions
-from stayscore.llm.mixer import Contexts, Counts, Mixer, Predictors
+from stayscore.llm.batches import LARGE_SLICE_BYTES, count_values, lists, per_text, struct, sums
+from stayscore.llm.context_counts import COMMON_CONTEXTS, ContextCounts, Predictors
+from stayscore.llm.mixer import Contexts, Mixer, find, held_out_odds, log_odds
+from stayscore.llm.unigrams import most_frequent
 from stayscore.llm.words import spaced_words
-from stayscore.session import store_and_measure
+from stayscore.operators.lookup import Lookup
+from stayscore.session import store, store_and_measure
 
 SHARD_WINDOWS = 200_000
+COMMON_WINDOWS = 1_000_000
 
-_SCORED_AT_ONCE = 4096
 _REMEMBERED_BITS = 21
-
-
-class SharedTables:
-    """Hashed tables for every task. Most of their places are empty, so they are broadcast in compressed form."""
-
-    def __init__(self, spark: SparkSession, tables: Counts | Predictors) -> None:
-        self.kind = type(tables)
-        self.packed = spark.sparkContext.broadcast([(table.dtype, zstandard.compress(table, 1)) for table in tables])
-
-    @cached_property
-    def value(self) -> Counts | Predictors:
-        """The tables, unpacked once for each task."""
-        return self.kind(*(np.frombuffer(zstandard.decompress(data), dtype) for dtype, data in self.packed.value))
-
-    def __getstate__(self) -> dict:
-        return {"kind": self.kind, "packed": self.packed}
+# Code lengths are whole numbers of so many parts of a bit, which add up to the same sum in any order.
+_PARTS_OF_BIT = 2**28
 
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """A fitted model. The broadcast ``predictors`` have the size that ``contexts`` states.
+    """A fitted model. ``common`` holds the ``window, count, length`` rows of the most frequent windows.
 
     The model reads a text as its words, with A-Z in lower case and one space between them, and then an end mark.
     """
 
     contexts: Contexts
-    predictors: SharedTables
+    counts: ContextCounts
     mixer: Mixer
+    common: Broadcast
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, contexts: Contexts = Contexts(), shard_windows: int = SHARD_WINDOWS
+        cls,
+        docs: DataFrame,
+        contexts: Contexts = Contexts(),
+        shard_windows: int = SHARD_WINDOWS,
+        common_contexts: int = COMMON_CONTEXTS,
+        common_windows: int = COMMON_WINDOWS,
     ) -> ContextMixingModel:
-        """Learn from every row, repeated ones each time. Without rows, the model spends 8 bits on each byte.
-
-        The table grows with the number of distinct windows, up to the size of ``contexts``.
-        """
+        """Learn from every row, repeated ones each time. Without rows, the model spends 8 bits on each byte."""
         counted = count_values(docs, partial(_tally, contexts), "window", "bigint", LARGE_SLICE_BYTES)
         windows, size = store_and_measure(counted, "byte-windows")
-        contexts = contexts.sized_for(size["rows"])
-        counts = count_decisions(windows, contexts)
+        counts = ContextCounts.of(windows, contexts, common_contexts)
+        windows = store(counts.attach(windows), "window-contexts")
         mixer = Mixer.untrained(len(contexts.orders))
         if size["rows"]:
-            shared = SharedTables(docs.sparkSession, counts)
             shards = math.ceil(size["rows"] / shard_windows)
-            mixer = mixer.with_parameters(_average_mixer(windows, contexts, shared, shards))
-            shared.packed.unpersist()
-        return cls(contexts, SharedTables(docs.sparkSession, counts.predictors()), mixer)
-
-    def code_length(self, text: Column | str) -> Column:
-        """A struct of a text's ``log10_probability`` and ``bits_per_byte``. A null or empty text is just an end."""
-        scorer = _Scorer(self.contexts, self.predictors, self.mixer)
-        return per_text(scorer.score, text, "log10_probability double, bits_per_byte double")
+            mixer = mixer.with_parameters(_average_mixer(windows, counts.predictors, shards))
+        common = _with_lengths(most_frequent(windows, common_windows), counts.predictors, mixer).toArrow()
+        shared = docs.sparkSession.sparkContext.broadcast(common.sort_by("window").combine_chunks())
+        return cls(contexts, counts, mixer, shared)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Give ``doc_id`` and the fields of ``code_length`` for every row, repeated or without id as it may be."""
-        return docs.select("doc_id", self.code_length("text").alias("code")).select("doc_id", "code.*")
+        """Give ``doc_id`` and the columns of ``finish`` for every row, repeated or without id as it may be."""
+        return self.finish(docs, self.begin("text"), "doc_id")
+
+    def begin(self, text: Column | str) -> Column:
+        """Score the common windows of a text and list the others for ``finish``. A null or empty text is an end."""
+        shape = "bytes bigint, length bigint, others array<bigint>"
+        return per_text(_Scorer(self.contexts, self.common).score, text, shape)
+
+    def finish(self, rows: DataFrame, begun: Column, *keep: Column | str) -> DataFrame:
+        """Give each row the ``keep`` columns, and ``log10_probability`` and ``bits_per_byte`` of its ``begun`` text."""
+        numbered = rows.select(F.struct(*keep).alias("kept"), begun.alias("common"))
+        rows = store(numbered.withColumn("row", F.monotonically_increasing_id()), "byte-scores")
+        others = rows.select("row", F.explode("common.others").alias("window"))
+        windows = self.counts.attach(store(others.select("window").distinct(), "rare-windows"))
+        lengths = Lookup(_with_lengths(windows, self.counts.predictors, self.mixer), "window", is_small=False)
+        rare = lengths.attach(others).groupBy("row").agg(F.sum("length").alias("length"))
+        bits = F.expr("common.length + coalesce(length, 0)") / _PARTS_OF_BIT
+        return rows.join(rare, "row", "left").select(
+            "kept.*",
+            (-bits * math.log10(2)).alias("log10_probability"),
+            (bits / F.col("common.bytes")).alias("bits_per_byte"),
+        )
 
 
 def _tally(contexts: Contexts, texts: pa.StringArray) -> pa.StructArray:
@@ -94,15 +103,17 @@ def _tally(contexts: Contexts, texts: pa.StringArray) -> pa.StructArray:
     return struct(window=windows.view(np.int64), count=counts)
 
 
-def _average_mixer(windows: DataFrame, contexts: Contexts, counts: SharedTables, shards: int) -> np.ndarray:
+def _average_mixer(windows: DataFrame, predictors: Predictors, shards: int) -> np.ndarray:
     def learn(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("window")
         shares = shard["count"].to_numpy() / shard["count"].to_numpy().mean()
         # A frequent window comes up several times with a part of its weight, so that no single step is large.
         visits = np.ceil(shares).astype(np.intp)
         order = np.random.default_rng(0).permutation(np.repeat(np.arange(len(shard)), visits))
-        mixer = Mixer.untrained(len(contexts.orders))
-        mixer.learn(contexts, counts.value, shard["window"].to_numpy().view(np.uint64)[order], (shares / visits)[order])
+        parts = predictors.outcomes(shard.to_batches())
+        held_out = np.concatenate([held_out_odds(*outcomes, some) for _, some, outcomes in parts], axis=2)
+        mixer = Mixer.untrained(len(held_out))
+        mixer.learn(held_out, shard["window"].to_numpy().view(np.uint64), shares / visits, order)
         values = mixer.parameters()
         return pa.table({"place": np.arange(len(values)), "value": values})
 
@@ -113,34 +124,50 @@ def _average_mixer(windows: DataFrame, contexts: Contexts, counts: SharedTables,
     return learned.groupBy("place").agg(mean).toArrow().sort_by("place")["value"].to_numpy()
 
 
+def _with_lengths(windows: DataFrame, predictors: Predictors, mixer: Mixer) -> DataFrame:
+    """Put each window's code ``length`` in the place of its ``rare`` contexts."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, some, outcomes in predictors.outcomes(batches):
+            lengths = np.rint(mixer.bits(log_odds(*outcomes), some) * _PARTS_OF_BIT).astype(np.int64)
+            yield pa.record_batch([*part.select(kept).columns, lengths], [*kept, "length"])
+
+    kept = windows.drop("rare").columns
+    return windows.mapInArrow(measure, ", ".join(f"{name} bigint" for name in [*kept, "length"]))
+
+
 class _Scorer:
-    """Scores the texts of one task. Most windows come again, so a table of fixed size keeps their code lengths."""
+    """Scores the texts of one task. A hash table of fixed size spares most windows the search among the common ones."""
 
-    def __init__(self, contexts: Contexts, predictors: SharedTables, mixer: Mixer) -> None:
-        self.contexts, self.predictors, self.mixer = contexts, predictors, mixer
+    def __init__(self, contexts: Contexts, common: Broadcast) -> None:
+        self.contexts, self.common = contexts, common
         self.known = self.lengths = None
 
     def score(self, texts: pa.StringArray) -> pa.StructArray:
+        common, counts, their_lengths = (self.common.value[name].to_numpy() for name in ("window", "count", "length"))
         if self.known is None:
-            self.known = np.zeros(2**_REMEMBERED_BITS, np.uint64)
-            self.lengths = np.repeat(self._bits(self.known[:1]), len(self.known))
+            self._remember(common, counts, their_lengths)
         data, bounds = spaced_words(texts)
-        windows = self.contexts.windows(data, bounds)
+        windows = self.contexts.windows(data, bounds).view(np.int64)
         places = self._places(windows)
         lengths, missing = self.lengths.take(places), np.flatnonzero(self.known.take(places) != windows)
-        if len(missing):
-            new, codes = np.unique(windows[missing], return_inverse=True)
-            parts = np.array_split(new, math.ceil(len(new) / _SCORED_AT_ONCE))
-            found = np.concatenate([self._bits(part) for part in parts])
-            lengths[missing] = found[codes]
-            free, taken = np.unique(self._places(new), return_index=True)
-            self.known[free], self.lengths[free] = new[taken], found[taken]
-        bits = sums(lengths.astype(np.float64), bounds, np.float64)
-        return struct(log10_probability=-bits * math.log10(2), bits_per_byte=bits / np.diff(bounds))
-
-    def _bits(self, windows: np.ndarray) -> np.ndarray:
-        return self.mixer.bits(self.predictors.value.opinions(self.contexts, windows), windows)
+        rows, found = find(common, windows[missing])
+        others = missing[~found]
+        lengths[missing[found]], lengths[others] = their_lengths[rows[found]], 0
+        listed = lists(windows[others], np.searchsorted(others, bounds))
+        return struct(bytes=np.diff(bounds), length=sums(lengths, bounds), others=listed)
+
+    def _remember(self, windows: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> None:
+        """Give each place to its most frequent window. A free place holds a window that belongs elsewhere."""
+        self.known, self.lengths, highest = (np.zeros(2**_REMEMBERED_BITS, np.int64) for _ in range(3))
+        self.known[0] = 1
+        places = self._places(windows)
+        np.maximum.at(highest, places, counts)
+        leading = counts == highest[places]
+        self.known[places[leading]] = windows[leading]
+        placed = self.known[places] == windows
+        self.lengths[places[placed]] = lengths[placed]
 
     @staticmethod
     def _places(windows: np.ndarray) -> np.ndarray:
-        return ((windows * np.uint64(0x9E3779B97F4A7C15)) >> (64 - _REMEMBERED_BITS)).view(np.int64)
+        return ((windows.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> (64 - _REMEMBERED_BITS)).view(np.int64)

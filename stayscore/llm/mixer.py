@@ -1,27 +1,20 @@
 """The arithmetic of context mixing, for many bytes at once.
 
 A *window* is a byte with the bytes before it, packed in one number with the newest lowest. A byte is predicted as
-eight binary decisions, highest bit first. Each context is hashed to two buckets, one for each half of the byte, and a
-bucket has a place for each of the 15 decisions of its half. Arrays of decisions have the shape (8, windows).
-
-Contexts that share a bucket add to the same counters, which then describe the most frequent of them. A bucket keeps
-that context's *check*, a further byte of its hash, and a predictor abstains where its own check differs. In a crowded
-table a rare context thus leaves the word to the shorter ones, instead of speaking with a stranger's counts.
+eight binary decisions, highest bit first. A predictor has one *context* for each half of the byte: the bytes that it
+looks back on and, for the second half, the first. A context has a place for each of the 15 decisions of its half, and
+its *key* spells it out in 64 bits, so no two contexts share counts. Arrays of decisions have the shape (8, windows).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-from stayscore.llm.words import scramble
-
-BUCKET = 16
-# By default a table grows with the corpus up to 2**20 buckets, which take 65 MiB in a task that scores.
-MAX_BUCKET_BITS = 20
+HALVES = 16
 
 # Added to both counts of a decision, so that a context seen once is not taken as certain.
 _PRIOR = np.float32(0.4)
@@ -29,7 +22,6 @@ _PRIOR = np.float32(0.4)
 _REACH = 8
 _KNOTS = 2 * _REACH + 2
 _STEP_WINDOWS = 512
-_BUCKETS_PER_WINDOW = 2
 _MIXING_RATE, _REFINING_RATE = 0.04, 0.03
 
 _BYTES = np.arange(256)
@@ -41,24 +33,13 @@ _NODES = np.array([(16 + half) >> (4 - depth) for half in (_BYTES >> 4, _BYTES &
 
 @dataclass(frozen=True)
 class Contexts:
-    """The predictors, each looking ``order`` bytes back, and the size of the hash table that they share."""
+    """The predictors, each looking ``order`` bytes back."""
 
     orders: tuple[int, ...] = (1, 2, 3, 4, 5)
-    bucket_bits: int = MAX_BUCKET_BITS
 
     def __post_init__(self) -> None:
-        if not self.orders or not 0 <= min(self.orders) <= max(self.orders) <= 7 or not 1 <= self.bucket_bits <= 22:
-            raise ValueError("Orders must lie between 0 and 7, and bucket_bits between 1 and 22")
-
-    @property
-    def slots(self) -> int:
-        """The number of counters in the table."""
-        return BUCKET << self.bucket_bits
-
-    def sized_for(self, distinct_windows: int) -> Contexts:
-        """The same predictors with no larger a table than so many windows need."""
-        needed = max(1, (_BUCKETS_PER_WINDOW * distinct_windows).bit_length())
-        return replace(self, bucket_bits=min(self.bucket_bits, needed))
+        if not self.orders or len(set(self.orders) & set(range(8))) < len(self.orders):
+            raise ValueError("Orders must differ and lie between 0 and 7")
 
     def windows(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Give the window of every byte. Before the start of its text it holds zeros."""
@@ -69,66 +50,48 @@ class Contexts:
             windows[bounds[:-1][np.diff(bounds) > place] + place] &= _last_bytes(place + 1)
         return windows
 
-    def counters(self, windows: np.ndarray) -> Iterator[np.ndarray]:
-        """For each predictor, the counters of the two half bytes that a window adds to."""
-        halves = np.stack([(windows >> 4) & 15, windows & 15]).astype(np.intp)
-        return (buckets * BUCKET + halves for buckets, _ in self.buckets(windows))
-
-    def decisions(self, windows: np.ndarray) -> Iterator[np.ndarray]:
-        """For each predictor, the places of a window's eight decisions."""
-        nodes = _by_byte(_NODES, windows).reshape(2, 4, -1)
-        return ((buckets[:, None] * BUCKET + nodes).reshape(8, -1) for buckets, _ in self.buckets(windows))
-
-    def entitled(self, windows: np.ndarray, checks: np.ndarray) -> Iterator[np.ndarray]:
-        """For each predictor, which of a window's eight decisions lie in a bucket that bears its check."""
-        return (np.repeat(checks.take(buckets) == own, 4, axis=0) for buckets, own in self.buckets(windows))
-
-    def buckets(self, windows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each predictor, the buckets and the checks of a window's two half bytes."""
-        for order in self.orders:
-            first = scramble((windows >> 8) & _last_bytes(order) | np.uint64(order + 1 << 56))
-            hashes = np.stack([first, scramble(first + ((windows >> 4) & 15))])
-            yield (hashes >> (64 - self.bucket_bits)).astype(np.intp), hashes.astype(np.uint8)
+    def keys(self, windows: np.ndarray) -> np.ndarray:
+        """The keys of the windows' contexts, in the shape (predictors, 2, windows)."""
+        halves = np.stack([np.zeros_like(windows), HALVES + ((windows >> 4) & 15)]) << 56
+        keys = [np.uint64(order << 61) | halves | (windows >> 8) & _last_bytes(order) for order in self.orders]
+        return np.stack(keys).view(np.int64)
 
 
 class Counts(NamedTuple):
-    """What training gathered: how often each decision came out 0 and 1, and each bucket's check."""
+    """Some contexts by their sorted ``keys``, and how often each of their decisions came out 0 and 1."""
 
-    zeros: np.ndarray
-    ones: np.ndarray
-    checks: np.ndarray
+    keys: np.ndarray
+    decisions: np.ndarray
 
-    def held_out_opinions(self, contexts: Contexts, windows: np.ndarray) -> list[np.ndarray]:
-        """Each predictor's log-odds for windows of the training text, as if that occurrence had not been counted."""
-        truth = _by_byte(_BITS, windows)
-        return [
-            log_odds(self.zeros[at] - (1 - truth), self.ones[at] - truth) * entitled
-            for at, entitled in zip(contexts.decisions(windows), contexts.entitled(windows, self.checks))
-        ]
+    @classmethod
+    def of(cls, keys: np.ndarray, counters: np.ndarray) -> Counts:
+        """Start from how often each half byte followed each context."""
+        return cls(keys, decision_counts(counters))
 
-    def predictors(self) -> Predictors:
-        """Keep only what scoring needs, which is half the size. Working in parts avoids further whole copies."""
-        odds = np.empty_like(self.zeros)
-        for part, zeros, ones in zip(*(np.split(table, BUCKET) for table in (odds, self.zeros, self.ones))):
-            part[:] = log_odds(zeros, ones)
-        return Predictors(odds, self.checks)
+    def outcomes(self, contexts: Contexts, windows: np.ndarray) -> np.ndarray:
+        """The zeros and ones of the windows' decisions, in the shape (2, predictors, 8, windows); 0 if not held."""
+        if not len(self.keys):
+            return np.zeros((2, len(contexts.orders), 8, len(windows)), np.float32)
+        rows, held = (np.repeat(values, 4, axis=1) for values in find(self.keys, contexts.keys(windows)))
+        return self.decisions.take(rows * HALVES + _by_byte(_NODES, windows), axis=1) * held
 
 
-class Predictors(NamedTuple):
-    """The log-odds of every decision, and each bucket's check."""
+def find(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give each value a place in a sorted array, and say whether it stands there."""
+    if not len(ordered):
+        return np.zeros(values.shape, np.intp), np.zeros(values.shape, bool)
+    places = ordered[:-1].searchsorted(values)
+    return places, ordered.take(places) == values
 
-    odds: np.ndarray
-    checks: np.ndarray
 
-    def opinions(self, contexts: Contexts, windows: np.ndarray) -> list[np.ndarray]:
-        """Each predictor's log-odds for the decisions of the windows; 0 where it abstains."""
-        asked = zip(contexts.decisions(windows), contexts.entitled(windows, self.checks))
-        return [self.odds.take(at) * entitled for at, entitled in asked]
+def half_bytes(windows: np.ndarray) -> np.ndarray:
+    """The two halves of each window's newest byte."""
+    return np.stack([(windows >> 4) & 15, windows & 15]).astype(np.int64)
 
 
 def decision_counts(counters: np.ndarray) -> np.ndarray:
     """Turn the counts of half bytes into how often each decision came out 0 (first row) and 1 (second row)."""
-    level = counters.reshape(-1, BUCKET)
+    level = counters.reshape(-1, HALVES)
     counts = np.zeros((2, *level.shape), np.float32)
     for first in (8, 4, 2, 1):
         counts[:, :, first : 2 * first] = level[:, 0::2], level[:, 1::2]
@@ -141,6 +104,12 @@ def log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return np.log((ones + _PRIOR) / (zeros + _PRIOR))
 
 
+def held_out_odds(zeros: np.ndarray, ones: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """The ``log_odds`` for windows of the training text, as if that occurrence had not been counted."""
+    truth = _by_byte(_BITS, windows)
+    return log_odds(zeros - (1 - truth), ones - truth)
+
+
 @dataclass(frozen=True)
 class Mixer:
     """Weights that combine the predictors' log-odds, and an adaptive map that refines the outcome.
@@ -173,17 +142,17 @@ class Mixer:
         against = refined * (1 - 2 * _by_byte(_BITS, windows))
         return sum(np.log2(1 + np.exp(np.minimum(against, 80))))
 
-    def learn(self, contexts: Contexts, counts: Counts, windows: np.ndarray, shares: np.ndarray) -> None:
-        """Go through the windows in order; predict a few, then move weights and map against the error (AdaGrad).
+    def learn(self, held_out: np.ndarray, windows: np.ndarray, shares: np.ndarray, order: np.ndarray) -> None:
+        """Go through the windows in ``order``; predict a few, then move weights and map against the error (AdaGrad).
 
-        Each byte's own occurrence is taken out of the ``counts`` first, so that the mixer sees the predictors as they
-        behave on new text. ``shares`` weigh the windows.
+        ``held_out`` has their ``held_out_odds``, so that the mixer sees the predictors as they behave on new text.
+        ``shares`` weigh the windows.
         """
         weight_energy, map_energy = np.ones_like(self.weights), np.ones_like(self.corrections)
-        for first in range(0, len(windows), _STEP_WINDOWS):
-            step, share = windows[first : first + _STEP_WINDOWS], shares[first : first + _STEP_WINDOWS]
+        for first in range(0, len(order), _STEP_WINDOWS):
+            visited = order[first : first + _STEP_WINDOWS]
+            step, share, opinions = windows[visited], shares[visited], held_out.take(visited, axis=2)
             truth = _by_byte(_BITS, step)
-            opinions = counts.held_out_opinions(contexts, step)
             mixed, gates = self._mix(opinions)
             refined, knots, beyond = self._refine(mixed, step)
             error = (truth - _probability(mixed)) * share

@@ -37,15 +37,16 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs, held_out = _documents(spark, data_dir), _in_fold(2, of=7)
     words, mixed = UnigramModel.fit(docs.where(~held_out)), ContextMixingModel.fit(docs.where(~held_out))
-    return words.score(docs, "doc_id", held_out.alias("held_out"), mixed.code_length("text").alias("code")).select(
+    based = words.score(docs, "doc_id", held_out.alias("held_out"), mixed.begin("text").alias("code"))
+    return mixed.finish(based, F.col("code"), *based.drop("code").columns).select(
         "doc_id",
         "held_out",
         "n_tokens",
         "n_known",
         F.lit(words.tokens).cast("bigint").alias("train_tokens"),
         "base_score",
-        F.col("code.log10_probability").alias("score"),
-        "code.bits_per_byte",
+        F.col("log10_probability").alias("score"),
+        "bits_per_byte",
     )
 
 

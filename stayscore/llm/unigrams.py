@@ -44,7 +44,7 @@ class UnigramModel:
         counted = count_values(docs, _tally, "word", "string", LARGE_SLICE_BYTES)
         counts, size = store_and_measure(counted, "word-counts", tokens="sum(count)")
         short = counts.where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
-        common = _most_frequent(short, common_words).toArrow().combine_chunks()
+        common = most_frequent(short, common_words).toArrow().combine_chunks()
         return cls(counts, docs.sparkSession.sparkContext.broadcast(common), size["tokens"], size["rows"])
 
     def score(self, docs: DataFrame, *keep: Column | str) -> DataFrame:
@@ -72,7 +72,7 @@ class UnigramModel:
         )
 
 
-def _most_frequent(counts: DataFrame, at_most: int) -> DataFrame:
+def most_frequent(counts: DataFrame, at_most: int) -> DataFrame:
     """Cut by a histogram of the counts. Sorting would send every partition's best words to one task."""
     band = F.floor(8 * F.log2("count"))
     sizes = sorted(counts.groupBy(band).count().collect(), reverse=True)

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow.parquet as pq
 
 from stayscore.session import local_frame
@@ -84,3 +85,17 @@ def bag(df, *columns) -> Counter:
 def ascii_words(text: str | None) -> list[str]:
     """Split at ASCII white space, with A-Z in lower case."""
     return re.findall("[^ \t-\r]+", (text or "").encode().lower().decode())
+
+
+def plain_outcomes(training: Counter, windows: np.ndarray, orders) -> np.ndarray:
+    """How often a 0 and a 1 followed the bits before each decision of the windows, among the ``training`` windows."""
+    seen, weights = np.array(list(training), np.uint64), np.array(list(training.values()))
+    outcomes = np.zeros((2, len(orders), 8, len(windows)), np.float32)
+    for predictor, depth in np.ndindex(len(orders), 8):
+        ours, theirs = ((one & np.uint64(256 ** (orders[predictor] + 1) - 1)) >> (7 - depth) for one in (windows, seen))
+        order = theirs.argsort()
+        totals = np.concatenate([[0], weights[order].cumsum()])
+        for bit in (0, 1):
+            first, last = (theirs[order].searchsorted(ours >> 1 << 1 | bit, side) for side in ("left", "right"))
+            outcomes[bit, predictor, depth] = totals[last] - totals[first]
+    return outcomes

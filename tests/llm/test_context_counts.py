@@ -1,28 +1,31 @@
-"""The counters that are added up section by section, against one table filled in memory."""
+"""The counts that are broadcast or joined, against counting bit by bit in memory."""
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from stayscore.llm import context_counts
-from stayscore.llm.context_counts import count_decisions
-from stayscore.llm.mixer import Contexts, decision_counts
-from tests.llm.corpus import frame
+from stayscore.llm.context_counts import ContextCounts
+from stayscore.llm.mixer import Contexts
+from tests.llm.corpus import frame, plain_outcomes
 
 
-@pytest.mark.parametrize(("bucket_bits", "section_buckets"), [(3, 1024), (9, 16), (16, 1024)])
-def test_sections_add_up_to_the_whole_table(spark, monkeypatch, bucket_bits, section_buckets):
+@pytest.mark.parametrize(("orders", "common"), [((1, 2, 3, 4, 5), 0), ((0, 2, 7), 500), ((1, 2, 3, 4, 5), 10**6)])
+def test_every_context_keeps_its_own_counts(spark, monkeypatch, orders, common):
     monkeypatch.setattr(context_counts, "_WINDOWS_AT_ONCE", 300)
-    contexts, generator = Contexts(bucket_bits=bucket_bits), np.random.default_rng(0)
-    windows = generator.integers(2**48, size=2_000, dtype=np.uint64)
-    weights = generator.choice([1, 1, 2, 10**12], len(windows))
-    counters, claims = np.zeros(contexts.slots, np.int64), np.zeros((2**bucket_bits, 256), np.int64)
-    for slots, (buckets, checks) in zip(contexts.counters(windows), contexts.buckets(windows)):
-        np.add.at(counters, slots.ravel(), np.tile(weights, 2))
-        np.add.at(claims, (buckets.ravel(), checks.ravel()), np.tile(weights, 2))
+    generator = np.random.default_rng(0)
+    windows = generator.integers(2**64, size=2_500, dtype=np.uint64)
+    signed, weights = windows.view(np.int64).tolist(), generator.choice([1, 1, 2, 10**12], 2_000).tolist()
+    rows = frame(spark, list(zip(signed, weights)), "window bigint, count bigint")
+    counts = ContextCounts.of(rows, Contexts(orders), common)
+    assert len(counts.predictors.common.value) <= common
 
-    rows = frame(spark, list(zip(windows.tolist(), weights.tolist())), "window bigint, count bigint", partitions=3)
-    counts = count_decisions(rows, contexts, section_buckets)
-    assert np.array_equal([counts.zeros, counts.ones], decision_counts(counters.astype(np.float32)))
-    assert np.array_equal(counts.checks, np.where(claims, 256 * claims + np.arange(256), 0).max(axis=1) % 256)
+    asked = counts.attach(frame(spark, list(zip(signed)), "window bigint")).toArrow()
+    _, found, outcomes = zip(*counts.predictors.outcomes(asked.to_batches()))
+    assert sorted(np.concatenate(found)) == sorted(windows)
+    expected = plain_outcomes(Counter(dict(zip(windows.tolist(), weights))), np.concatenate(found), orders)
+    # Single precision rounds only the sums of the huge weights.
+    np.testing.assert_allclose(np.concatenate(outcomes, axis=3), expected, rtol=3e-7)

@@ -5,19 +5,31 @@ from __future__ import annotations
 import math
 import zlib
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from stayscore.llm import queries, unigrams
 from stayscore.llm.context_mixing import ContextMixingModel
-from stayscore.llm.mixer import Contexts, Mixer, decision_counts
+from stayscore.llm.mixer import HALVES, Contexts, Counts, Mixer, half_bytes, log_odds
 from stayscore.llm.unigrams import UnigramModel
 from stayscore.llm.words import spaced_words
-from tests.llm.corpus import ODD_ROWS, ascii_words, bag, frame, junk, prose, table_rows, with_clashing_columns
-
-CONTEXTS = Contexts(bucket_bits=15)
+from tests.llm.corpus import (
+    ODD_ROWS,
+    ascii_words,
+    bag,
+    frame,
+    junk,
+    plain_outcomes,
+    prose,
+    table_rows,
+    with_clashing_columns,
+)
+
+CONTEXTS = Contexts()
 TRAINING = [(number, prose(number, 200)) for number in range(1_000, 1_150)]
 
 
@@ -32,10 +44,13 @@ def token_counts(texts) -> Counter:
 
 
 def bits_of(model, windows, mixer=None) -> np.ndarray:
-    opinions = model.predictors.value.opinions(model.contexts, windows)
-    return (mixer or model.mixer).bits(opinions, windows).astype(float)
+    training = Counter(window for _, text in TRAINING for window in windows_of(text).tolist())
+    distinct, codes = np.unique(windows, return_inverse=True)
+    opinions = log_odds(*plain_outcomes(training, distinct, model.contexts.orders))
+    return (mixer or model.mixer).bits(opinions, distinct).astype(float)[codes]
 
 
+@cache
 def windows_of(text) -> np.ndarray:
     data = " ".join(ascii_words(text)).encode() + b"\n"
     return np.array([int.from_bytes(data[max(0, end - 6) : end]) for end in range(1, len(data) + 1)], np.uint64)
@@ -79,11 +94,12 @@ def test_hot_words_that_are_not_broadcast_are_salted_and_counted_once(spark, mon
 
 
 def test_decisions_are_counted_in_their_context():
-    contexts = Contexts((1,), 12)
+    contexts = Contexts((1,))
     windows = contexts.windows(*spaced_words(pa.array(["ab ab ac"])))
-    counters = np.bincount(next(contexts.counters(windows)).ravel(), minlength=contexts.slots)
+    keys, rows = np.unique(contexts.keys(windows).ravel(), return_inverse=True)
+    counters = np.bincount(rows * HALVES + half_bytes(windows).ravel(), minlength=len(keys) * HALVES)
     # After "a" came "b" twice and "c" once, which differ only in their last bit.
-    zeros, ones = decision_counts(counters)[:, next(contexts.decisions(windows[1:2]))[:, 0]]
+    zeros, ones = Counts.of(keys, counters).outcomes(contexts, windows[1:2])[:, 0, :, 0]
     assert (zeros.tolist(), ones.tolist()) == ([3, 0, 0, 3, 3, 3, 0, 2], [0, 3, 3, 0, 0, 0, 3, 1])
 
 
@@ -102,7 +118,7 @@ def test_learning_helps_on_new_text_and_junk_costs_more(model):
 def test_every_odd_row_gets_the_sum_over_its_bytes(spark, model):
     docs = with_clashing_columns(frame(spark, ODD_ROWS))
     assert bag(model.score(docs), "doc_id") == Counter(row[:1] for row in ODD_ROWS)
-    for text, code in docs.select("text", model.code_length("text")).collect():
+    for text, *code in model.finish(docs, model.begin("text"), "text").collect():
         bits = bits_of(model, windows_of(text))
         assert tuple(code) == pytest.approx((-bits.sum() * math.log10(2), bits.mean()))
 
@@ -110,27 +126,29 @@ def test_every_odd_row_gets_the_sum_over_its_bytes(spark, model):
 def test_the_model_does_not_depend_on_partitioning(spark, model):
     again = ContextMixingModel.fit(frame(spark, TRAINING[::-1], partitions=7), CONTEXTS, shard_windows=5_000)
     assert np.array_equal(again.mixer.parameters(), model.mixer.parameters())
-    assert all(map(np.array_equal, again.predictors.value, model.predictors.value))
-
-
-def test_the_table_grows_with_the_windows_up_to_its_bound():
-    sizes = [Contexts(bucket_bits=20).sized_for(windows).bucket_bits for windows in (0, 1_000, 100_000, 10**12)]
-    assert sizes == [1, 11, 18, 20]
-
-
-def test_in_a_crowded_table_a_bucket_speaks_only_for_its_most_frequent_context(spark):
-    crowded = ContextMixingModel.fit(frame(spark, TRAINING), Contexts(bucket_bits=9))
-    windows = np.concatenate([windows_of(text) for _, text in TRAINING])
-    claims = Counter(
-        claim
-        for buckets, checks in crowded.contexts.buckets(windows)
-        for claim in zip(buckets.ravel().tolist(), checks.ravel().tolist())
-    )
-    leaders = dict(sorted(claims, key=lambda claim: (claims[claim], claim)))
-    assert leaders == dict(enumerate(crowded.predictors.value.checks.tolist()))
-    # Every bucket is taken, yet text in an unseen script meets hardly any opinion.
-    foreign = windows_of("".join(map(chr, range(0x4E00, 0x5000))))
-    assert np.mean(np.array(crowded.predictors.value.opinions(crowded.contexts, foreign)) != 0) < 0.03
+    assert again.common.value.equals(model.common.value)
+    columns = "context", "count", F.sort_array("tallies").cast("string")
+    assert bag(again.counts.table, *columns) == bag(model.counts.table, *columns)
+
+
+def test_the_table_has_a_row_for_every_context(model):
+    windows = {window for _, text in TRAINING for window in windows_of(text).tolist()}
+    contexts = {
+        (order, cut, window % 256 ** (order + 1) >> cut)
+        for window in windows
+        for order in CONTEXTS.orders
+        for cut in (4, 8)
+    }
+    assert model.counts.table.count() == len(contexts)
+
+
+@pytest.mark.parametrize("common", [0, 300])
+def test_scores_do_not_depend_on_how_much_is_broadcast(spark, model, common):
+    joined = ContextMixingModel.fit(frame(spark, TRAINING), CONTEXTS, 5_000, common, common)
+    assert max(len(joined.common.value), len(joined.counts.predictors.common.value)) <= common
+    foreign = "".join(map(chr, range(0x4E00, 0x5000)))
+    docs = frame(spark, [*TRAINING[:3], (1, prose(5, 200)), (2, foreign), (3, None), (4, "\x00" * 30_000)])
+    assert bag(joined.score(docs)) == bag(model.score(docs))
 
 
 def test_without_training_rows(spark):
