@@ -3,12 +3,15 @@
 Each task first merges its pages of equal host and shape. The shapes of a host are then dealt to ``SHARES`` groups,
 each aligned into a wrapper, and those are aligned into one. So no page is shuffled to learn a wrapper, and a host with
 a third of all pages costs no task more than any other. Alignment follows a fixed order, whatever the partitioning.
+
+When a wrapper is full, a further one is started. The shapes that went into one wrapper are a *cluster*, named after the
+first of them, and each page is extracted with the wrapper of its shape's cluster.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -21,15 +24,17 @@ from stayscore.llm.article import main_text
 from stayscore.llm.batches import whole_text
 from stayscore.llm.wrappers import Term, parse_page
 from stayscore.operators.lookup import Lookup
+from stayscore.session import store
 
 SHARES = 16
-# A wrapper of this many terms takes in no further shapes. Their pages are still aligned with it and extracted whole.
+# A wrapper is full at this many terms, or with a pattern this long, since all pages of its cluster have to carry it.
 MAX_TERMS = 2_000
-
-# A page of so irregular a shape would swell the wrapper that all pages of its host carry. It too is extracted whole.
 _LONGEST_PATTERN = 2**16
+
 _HELD_TERMS = 100_000
 _PARTS = "host string, shape bigint, wrapper string"
+_CLUSTERS = "host string, shape bigint, cluster bigint, wrapper string, full boolean"
+_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "boolean": pa.bool_()}
 
 
 def host_of(url: Column | str) -> Column:
@@ -39,25 +44,61 @@ def host_of(url: Column | str) -> Column:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """Learn a ``wrapper`` (see ``Term.to_json``) for each ``host`` of pages with ``url`` and ``html``."""
+    """Give each ``host`` and ``shape`` of pages with ``url`` and ``html`` its ``cluster``.
+
+    The row of a cluster's first shape holds its ``wrapper`` (see ``Term.to_json``).
+    """
     hosted = pages.select(host_of("url").alias("host"), whole_text("html").alias("html")).where("host IS NOT NULL")
     parts = hosted.mapInArrow(_merge_equal_shapes, _PARTS)
-    for shares in (SHARES, 1):
-        dealt = parts.withColumn("share", F.pmod("shape", F.lit(shares))).repartition("host", "share")
-        parts = dealt.sortWithinPartitions("host", "share", "shape").mapInArrow(_align_shapes, _PARTS)
-    return parts.select("host", "wrapper")
+    return _cluster(parts)
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """Give ``page_id``, ``url`` and the article's ``text``, one block to a line, for every row.
 
-    ``wrappers`` may come from an earlier crawl; by default they are inferred from these pages. A null or empty page has
-    an empty text. A page without a host or wrapper is its own wrapper, and so in effect are copies of one page.
-    Repeated rows and rows without id each get their row; other columns are left out.
+    ``wrappers`` may be what ``infer_wrappers`` gave for an earlier crawl; by default they come from these pages. A new
+    shape gets the wrapper with most of its host's shapes. A null or empty page has an empty text. A page without a host
+    or wrapper is its own wrapper, and so in effect are copies of one page. Repeated rows and rows without id each get
+    their row; other columns are left out.
     """
-    known = Lookup.of((infer_wrappers(pages) if wrappers is None else wrappers).select("host", "wrapper"), "host")
-    rows = known.attach(pages.select("page_id", "url", "html", host_of("url").alias("host")))
-    return rows.select("page_id", "url", F.arrow_udf(_extract, "string")(whole_text("html"), "wrapper").alias("text"))
+    shapes = store(infer_wrappers(pages) if wrappers is None else wrappers, "wrappers")
+    sizes = shapes.groupBy("host", "cluster").count()
+    largest = sizes.groupBy("host").agg(F.max_by("cluster", F.struct("count", "cluster")).alias("largest"))
+    shapes = Lookup.of(largest, "host").attach(shapes).withColumn("cluster", F.nullif("cluster", "largest"))
+    rows = _with_cluster(pages.select("page_id", "url", "html", host_of("url").alias("host")), shapes)
+    key = F.struct("host", "cluster").alias("key")
+    known = Lookup.of(shapes.where("wrapper IS NOT NULL").select(key, "wrapper"), "key")
+    text = F.arrow_udf(_extract, "string")(whole_text("html"), "wrapper")
+    return known.attach(rows.select("page_id", "url", "html", key)).select("page_id", "url", text.alias("text"))
+
+
+def _with_cluster(pages: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Add ``cluster``, null for a host's largest. Only pages of hosts with several are parsed for their shape."""
+    further = shapes.where("cluster IS NOT NULL")
+    if further.isEmpty():
+        return pages.withColumn("cluster", F.lit(None).cast("bigint"))
+    varied = Lookup.of(further.select("host", F.lit(True).alias("varied")).distinct(), "host")
+    shape = F.arrow_udf(_shapes, "bigint")(F.when(F.col("varied"), whole_text("html")))
+    rows = varied.attach(pages).withColumn("key", F.struct("host", shape.alias("shape")))
+    return Lookup.of(further.select(F.struct("host", "shape").alias("key"), "cluster"), "key").attach(rows)
+
+
+def _cluster(parts: DataFrame) -> DataFrame:
+    """Align the shapes of each share, and then the wrappers that still have room, of which a share has at most one."""
+
+    def aligned(rows: DataFrame, shares: int) -> DataFrame:
+        dealt = rows.select("host", "shape", "wrapper", F.pmod("shape", F.lit(shares)).alias("share"))
+        ordered = dealt.repartition("host", "share").sortWithinPartitions("host", "share", "shape")
+        return ordered.mapInArrow(partial(_align_shapes, MAX_TERMS), _CLUSTERS)
+
+    shapes = store(aligned(parts, SHARES), "shape-clusters")
+    merged = aligned(shapes.where(~F.col("full")), 1).selectExpr(
+        "struct(host, shape AS cluster) AS key", "struct(cluster, wrapper) AS merged"
+    )
+    rows = Lookup.of(merged, "key").attach(shapes.withColumn("key", F.struct("host", "cluster")))
+    final = F.coalesce("merged", F.struct("cluster", "wrapper"))
+    wrapper = "IF(shape = final.cluster, final.wrapper, NULL) AS wrapper"
+    return rows.withColumn("final", final).selectExpr("host", "shape", "final.cluster", wrapper)
 
 
 def _merge_equal_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,43 +107,62 @@ def _merge_equal_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     for batch in batches:
         for host, html in zip(batch["host"].to_pylist(), batch["html"]):
             page = parse_page(html.as_py())[0]
-            if len(pattern := page.pattern()) > _LONGEST_PATTERN:
-                continue
-            earlier = merged.setdefault((host, xxh64_intdigest(pattern) >> 1), page)
+            earlier = merged.setdefault((host, _shape(page)), page)
             if earlier is page:
                 terms += len(page.walk())
             else:
                 earlier.absorb(page)
             if terms > _HELD_TERMS:
-                yield _as_batch([(*key, term.to_json()) for key, term in merged.items()])
+                yield _as_batch([(*key, term.to_json()) for key, term in merged.items()], _PARTS)
                 merged, terms = {}, 0
     if merged:
-        yield _as_batch([(*key, term.to_json()) for key, term in merged.items()])
+        yield _as_batch([(*key, term.to_json()) for key, term in merged.items()], _PARTS)
+
 
+def _align_shapes(max_terms: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shares = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("host", "share"))
+    rows = ((host, *row) for (host, _), parts in shares for row in _generalise(parts, max_terms))
+    while finished := list(islice(rows, 100)):
+        yield _as_batch(finished, _CLUSTERS)
 
-def _align_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in batch.to_pylist())
-    wrappers = ((*key, _generalise(parts).to_json()) for key, parts in groupby(rows, itemgetter("host", "share")))
-    while finished := list(islice(wrappers, 100)):
-        yield _as_batch(finished)
 
+def _generalise(parts: Iterator[dict], max_terms: int) -> Iterator[tuple[int, int, str | None, bool | None]]:
+    """Give each shape and its cluster; the first shape of a cluster also has the wrapper, and whether that is full."""
 
-def _generalise(parts: Iterator[dict]) -> Term:
-    wrapper = None
-    for _, equal in groupby(parts, itemgetter("shape")):
+    def is_full(term: Term) -> bool:
+        return len(term.walk()) >= max_terms or len(term.pattern()) > _LONGEST_PATTERN
+
+    cluster = wrapper = None
+    for shape, equal in groupby(parts, itemgetter("shape")):
         terms = (Term.from_json(part["wrapper"]) for part in equal)
-        shape = next(terms)
+        pages = next(terms)
         for term in terms:
-            shape.absorb(term)
-        if wrapper is None:
-            wrapper = shape
-        elif len(wrapper.walk()) < MAX_TERMS:
-            wrapper.absorb(shape)
-    return wrapper
+            pages.absorb(term)
+        if is_full(pages):
+            yield shape, shape, pages.to_json(), True
+        elif wrapper is None:
+            cluster, wrapper = shape, pages
+        else:
+            wrapper.absorb(pages)
+            yield shape, cluster, None, None
+            if is_full(wrapper):
+                yield cluster, cluster, wrapper.to_json(), True
+                wrapper = None
+    if wrapper:
+        yield cluster, cluster, wrapper.to_json(), False
+
+
+def _as_batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    names, kinds = zip(*(field.split() for field in schema.split(", ")))
+    return pa.record_batch([pa.array(column, _ARROW_TYPES[kind]) for column, kind in zip(zip(*rows), kinds)], names)
+
+
+def _shape(page: Term) -> int:
+    return xxh64_intdigest(page.pattern()) >> 1
 
 
-def _as_batch(parts: list[tuple[str, int, str]]) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(column) for column in zip(*parts)], ["host", "shape", "wrapper"])
+def _shapes(pages: pa.Array) -> pa.Array:
+    return pa.array([_shape(parse_page(page.as_py())[0]) if page.is_valid else None for page in pages], pa.int64())
 
 
 def _extract(pages: pa.Array, wrappers: pa.Array) -> pa.Array:

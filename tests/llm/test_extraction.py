@@ -117,6 +117,30 @@ def test_only_the_wrapper_can_tell_a_notice_from_a_paragraph():
     assert main_text(pages[0], wrapper_of(pages)) == articles[0] != main_text(pages[0], None)
 
 
+def lettered(number: int) -> str:
+    return "".join(chr(ord("k") + int(digit)) for digit in str(number))
+
+
+def one_host(spark, pages):
+    return frame(spark, [(number, f"https://a.example/{number}", page) for number, page in enumerate(pages)], PAGES)
+
+
+@pytest.mark.parametrize(("layouts", "boxes", "padding"), [(40, 300, 0), (2, 70, 1_000)])
+def test_every_page_teaches_a_wrapper_however_varied_or_large_the_layouts(spark, layouts, boxes, padding):
+    pages, articles = [], []
+    for number in range(3 * layouts):
+        layout = number // 3
+        empty = "".join(f"<div class={lettered(1_000 * layout + box)}{'x' * padding}></div>" for box in range(boxes))
+        articles.append(prose(number, 40))
+        # Each layout ends its articles with a made-up notice of its own.
+        pages.append(f"{empty}<section class={lettered(layout)}><p>{articles[-1]}<p>{prose(9_000 + layout, 9)}")
+    rows = one_host(spark, pages)
+    assert bag(extract_main_text(rows), "page_id", "text") == Counter(enumerate(articles))
+    wrappers = [Term.from_json(row.wrapper) for row in infer_wrappers(rows).collect() if row.wrapper]
+    assert len(wrappers) > 1
+    assert sum(term.evidence.pages for wrapper in wrappers for term in wrapper.walk() if term.evidence) == len(pages)
+
+
 # Broken pages, made up for the test.
 @pytest.mark.parametrize(
     ("page", "text"),
