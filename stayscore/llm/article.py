@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from typing import NamedTuple
 
 from stayscore.llm.markup import HEADINGS
@@ -32,18 +32,23 @@ class _Slot(NamedTuple):
     weight: float
 
 
-def main_text(page: str, wrapper: Term | None) -> str:
+def main_text(page: str, wrapper: Term | None, template: Container[tuple[int, int]] = ()) -> str:
     """Align a page with its host's wrapper and join the blocks of the article's slots, one to a line.
 
-    A part of the page that the wrapper does not know is judged by this page alone.
+    A part of the page that the wrapper does not know is judged by this page alone. ``template`` has further blocks to
+    leave out, each as the address of a slot and the hash of a text.
     """
     shape, blocks = parse_page(page)
     if wrapper:
         _take_evidence(shape, wrapper)
+    fixed = set()
+    for address, slot in shape.slots():
+        if (constants := slot.evidence.constants) or template:
+            hashes = ((number, text_hash(blocks[number].text)) for number in slot.blocks)
+            fixed.update(number for number, value in hashes if value in constants or (address, value) in template)
     numbers = []
-    for slot in _article_slots(shape):
-        fixed = set() if slot.path[-1].tag == "h1" else slot.term.evidence.constants
-        numbers += (number for number in slot.term.blocks if not fixed or text_hash(blocks[number].text) not in fixed)
+    for slot in _article_slots(shape, fixed):
+        numbers += (number for number in slot.term.blocks if number not in fixed or slot.path[-1].tag == "h1")
     return "\n".join(blocks[number].text for number in sorted(numbers))
 
 
@@ -54,18 +59,21 @@ def _take_evidence(ours: Term, known: Term) -> None:
             _take_evidence(child, match)
 
 
-def _slots(term: Term, path: tuple[Term, ...] = ()) -> Iterator[_Slot]:
+def _slots(term: Term, fixed: set[int], path: tuple[Term, ...] = ()) -> Iterator[_Slot]:
     path += (term,)
     for child in term.children:
         if child.key == TEXT:
-            yield _Slot(child, path, child.evidence.weight)
+            # Template text alone weighs nothing, unless other pages hold more blocks here.
+            evidence = child.evidence
+            only_fixed = fixed.issuperset(child.blocks) and evidence.blocks <= evidence.pages * len(child.blocks)
+            yield _Slot(child, path, 0.0 if only_fixed else evidence.weight)
         else:
-            yield from _slots(child, path)
+            yield from _slots(child, fixed, path)
 
 
-def _article_slots(page: Term) -> list[_Slot]:
+def _article_slots(page: Term, fixed: set[int]) -> list[_Slot]:
     """Find the container in which the host's pages vary most, and take what belongs with it."""
-    slots = _without_furniture(list(_slots(page)))
+    slots = _without_furniture(list(_slots(page, fixed)))
     by_container = defaultdict(list)
     for slot in slots:
         by_container[_container(slot)].append(slot)

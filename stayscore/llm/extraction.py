@@ -6,10 +6,14 @@ a third of all pages costs no task more than any other. Alignment follows a fixe
 
 When a wrapper is full, a further one is started. The shapes that went into one wrapper are a *cluster*, named after the
 first of them, and each page is extracted with the wrapper of its shape's cluster.
+
+Every block is also counted over all clusters of its host. It is template text if it stands at one address on at least
+``WITNESSES`` different pages, and on more than half of those that have text there. Copies of a page count once.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from itertools import groupby, islice
@@ -22,7 +26,7 @@ from xxhash import xxh64_intdigest
 
 from stayscore.llm.article import main_text
 from stayscore.llm.batches import whole_text
-from stayscore.llm.wrappers import Term, parse_page
+from stayscore.llm.wrappers import WITNESSES, Term, parse_page
 from stayscore.operators.lookup import Lookup
 from stayscore.session import store
 
@@ -32,9 +36,14 @@ MAX_TERMS = 2_000
 _LONGEST_PATTERN = 2**16
 
 _HELD_TERMS = 100_000
-_PARTS = "host string, shape bigint, wrapper string"
+_PARTS = "host string, shape bigint, wrapper string, page bigint, address bigint, blocks array<bigint>"
 _CLUSTERS = "host string, shape bigint, cluster bigint, wrapper string, full boolean"
-_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "boolean": pa.bool_()}
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "bigint": pa.int64(),
+    "boolean": pa.bool_(),
+    "array<bigint>": pa.list_(pa.int64()),
+}
 
 
 def host_of(url: Column | str) -> Column:
@@ -46,11 +55,23 @@ def host_of(url: Column | str) -> Column:
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """Give each ``host`` and ``shape`` of pages with ``url`` and ``html`` its ``cluster``.
 
-    The row of a cluster's first shape holds its ``wrapper`` (see ``Term.to_json``).
+    The row of a cluster's first shape holds its ``wrapper`` (see ``Term.to_json``), and as ``template`` a JSON list of
+    the host's template blocks at the wrapper's addresses, or null.
     """
     hosted = pages.select(host_of("url").alias("host"), whole_text("html").alias("html")).where("host IS NOT NULL")
-    parts = hosted.mapInArrow(_merge_equal_shapes, _PARTS)
-    return _cluster(parts)
+    parts = store(hosted.mapInArrow(_read_pages, _PARTS), "page-parts")
+    settle = F.arrow_udf(_settle, "wrapper string, addresses array<bigint>")
+    clusters = _cluster(parts.where("shape IS NOT NULL")).withColumn("settled", settle("wrapper"))
+    shapes = store(clusters.select("host", "shape", "cluster", "settled.*"), "settled-wrappers")
+    slots = shapes.select("host", "shape", F.explode("addresses").alias("address"))
+    templates = (
+        Lookup.of(_template_blocks(parts.where("shape IS NULL")), "slot")
+        .attach(slots.withColumn("slot", F.xxhash64("host", "address")))
+        .selectExpr("host", "shape", "address", "explode(blocks) AS block")
+        .groupBy("host", "shape")
+        .agg(F.expr("to_json(sort_array(collect_list(array(address, block)))) AS template"))
+    )
+    return shapes.drop("addresses").join(templates, ["host", "shape"], "left")
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -67,8 +88,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     shapes = Lookup.of(largest, "host").attach(shapes).withColumn("cluster", F.nullif("cluster", "largest"))
     rows = _with_cluster(pages.select("page_id", "url", "html", host_of("url").alias("host")), shapes)
     key = F.struct("host", "cluster").alias("key")
-    known = Lookup.of(shapes.where("wrapper IS NOT NULL").select(key, "wrapper"), "key")
-    text = F.arrow_udf(_extract, "string")(whole_text("html"), "wrapper")
+    known = Lookup.of(shapes.where("wrapper IS NOT NULL").select(key, "wrapper", "template"), "key")
+    text = F.arrow_udf(_extract, "string")(whole_text("html"), "wrapper", "template")
     return known.attach(rows.select("page_id", "url", "html", key)).select("page_id", "url", text.alias("text"))
 
 
@@ -101,22 +122,46 @@ def _cluster(parts: DataFrame) -> DataFrame:
     return rows.withColumn("final", final).selectExpr("host", "shape", "final.cluster", wrapper)
 
 
-def _merge_equal_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _template_blocks(filled: DataFrame) -> DataFrame:
+    """Count pages by their blocks, and list the template's ``blocks`` for each ``slot``, a hash of host and address."""
+    filled = filled.select(F.xxhash64("host", "address").alias("slot"), "page", "blocks")
+    totals = filled.groupBy("slot").agg(F.count_distinct("page").alias("total"))
+    repeated = (
+        filled.select("slot", "page", F.explode("blocks").alias("block"))
+        .groupBy("slot", "block")
+        .agg(F.count_distinct("page").alias("pages"))
+        .where(F.col("pages") >= WITNESSES)
+    )
+    usual = Lookup.of(totals, "slot").attach(store(repeated, "repeated-blocks")).where("2 * pages > total")
+    return usual.groupBy("slot").agg(F.collect_list("block").alias("blocks"))
+
+
+def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parse each page once for two kinds of rows: merged pages of equal shape, and the block hashes of every slot."""
+
+    def shapes() -> pa.RecordBatch:
+        return _as_batch([(*key, term.to_json(), None, None, None) for key, term in merged.items()], _PARTS)
+
     merged: dict[tuple[str, int], Term] = {}
     terms = 0
     for batch in batches:
+        filled = []
         for host, html in zip(batch["host"].to_pylist(), batch["html"]):
-            page = parse_page(html.as_py())[0]
+            page, blocks = parse_page(html.as_py())
+            for address, slot in page.slots():
+                filled.append((host, None, None, slot.evidence.witnesses[0], address, slot.evidence.common))
             earlier = merged.setdefault((host, _shape(page)), page)
             if earlier is page:
-                terms += len(page.walk())
+                terms += len(page.walk()) + len(blocks)
             else:
                 earlier.absorb(page)
             if terms > _HELD_TERMS:
-                yield _as_batch([(*key, term.to_json()) for key, term in merged.items()], _PARTS)
+                yield shapes()
                 merged, terms = {}, 0
+        if filled:
+            yield _as_batch(filled, _PARTS)
     if merged:
-        yield _as_batch([(*key, term.to_json()) for key, term in merged.items()], _PARTS)
+        yield shapes()
 
 
 def _align_shapes(max_terms: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,6 +210,23 @@ def _shapes(pages: pa.Array) -> pa.Array:
     return pa.array([_shape(parse_page(page.as_py())[0]) if page.is_valid else None for page in pages], pa.int64())
 
 
-def _extract(pages: pa.Array, wrappers: pa.Array) -> pa.Array:
-    read = lru_cache(256)(lambda wrapper: wrapper and Term.from_json(wrapper))
-    return pa.array([main_text(page.as_py(), read(known.as_py())) for page, known in zip(pages, wrappers)], pa.string())
+def _settle(wrappers: pa.Array) -> pa.Array:
+    """List the addresses of finished wrappers, and rid them of the hashes that too few pages agreed on to matter."""
+
+    def settled(wrapper: Term) -> tuple[str, list[int]]:
+        slots = list(wrapper.slots())
+        for _, slot in slots:
+            slot.evidence = slot.evidence._replace(common=sorted(slot.evidence.constants))
+        return wrapper.to_json(), sorted({address for address, _ in slots})
+
+    kind = pa.struct([("wrapper", pa.string()), ("addresses", pa.list_(pa.int64()))])
+    return pa.array([settled(Term.from_json(one)) if one else (None, None) for one in wrappers.to_pylist()], kind)
+
+
+def _extract(pages: pa.Array, wrappers: pa.Array, templates: pa.Array) -> pa.Array:
+    @lru_cache(256)
+    def read(wrapper: str | None, template: str | None) -> tuple[Term | None, set[tuple[int, int]]]:
+        return wrapper and Term.from_json(wrapper), set(map(tuple, json.loads(template or "[]")))
+
+    known = (read(wrapper.as_py(), template.as_py()) for wrapper, template in zip(wrappers, templates))
+    return pa.array([main_text(page.as_py(), *learned) for page, learned in zip(pages, known)], pa.string())

@@ -15,7 +15,7 @@ from difflib import SequenceMatcher
 from itertools import accumulate, groupby
 from typing import Any, NamedTuple
 
-from xxhash import xxh32_intdigest
+from xxhash import xxh32_intdigest, xxh64_intdigest
 
 from stayscore.llm.markup import HEADINGS, Block, tokens
 
@@ -30,8 +30,6 @@ WITNESSES = 3
 _FLOWING = PROSE - {"h1", "dd", "dt", "figcaption", "li"}
 _FLOW = "(flow)"
 _LONGEST_GROUP = 4
-# A template puts its own blocks at the start or the end of a repeated slot. So many of each are compared.
-_OUTER_BLOCKS = 3
 
 
 class Evidence(NamedTuple):
@@ -51,7 +49,7 @@ class Evidence(NamedTuple):
     def __add__(self, other: Evidence) -> Evidence:
         return Evidence(
             *(ours + theirs for ours, theirs in zip(self[:4], other)),
-            [value for value in self.common if value in other.common],
+            sorted(set(self.common).intersection(other.common)),
             sorted({*self.witnesses, *other.witnesses})[:WITNESSES],
         )
 
@@ -93,6 +91,14 @@ class Term:
             terms += term.children
         return terms
 
+    def slots(self, around: int = 0) -> Iterator[tuple[int, Term]]:
+        """Each slot inside this term after its *address*, a hash of the elements around it that no alignment alters."""
+        for child in self.children:
+            if child.key == TEXT:
+                yield around, child
+            else:
+                yield from child.slots(xxh64_intdigest(child.key, around) >> 1 if child.tag else around)
+
     def pattern(self) -> str:
         """Write the expression, such as ``<ul><li>#</li>+</ul>?``."""
         inside = "".join(child.pattern() for child in self.children)
@@ -137,8 +143,8 @@ def parse_page(page: str) -> tuple[Term, list[Block]]:
     for slot in path[0].walk():
         if slot.blocks:
             texts, linked = zip(*(blocks[number] for number in slot.blocks))
-            outer = sorted({text_hash(text) for text in texts[:_OUTER_BLOCKS] + texts[-_OUTER_BLOCKS:]})
-            slot.evidence = Evidence(1, len(texts), sum(map(len, texts)), sum(linked), outer, witness)
+            hashes = sorted(set(map(text_hash, texts)))
+            slot.evidence = Evidence(1, len(texts), sum(map(len, texts)), sum(linked), hashes, witness)
     return path[0], blocks
 
 

@@ -141,6 +141,24 @@ def test_every_page_teaches_a_wrapper_however_varied_or_large_the_layouts(spark,
     assert sum(term.evidence.pages for wrapper in wrappers for term in wrapper.walk() if term.evidence) == len(pages)
 
 
+def test_a_notice_goes_wherever_it_stands_even_if_a_page_lacks_it(spark):
+    # The notice, and the passage that a few articles quote, are made up for the test.
+    notice, quoted = prose(9_000, 12), prose(9_001, 12)
+    articles = [[prose(100 * page + n, 20) for n in range(12)] + [quoted] * (page < 3) for page in range(10)]
+    written = [[*blocks[:page], *[notice] * (page > 0), *blocks[page:]] for page, blocks in enumerate(articles)]
+    # However often the page without the notice is copied, it counts once.
+    copies = [articles[0]] * 30
+    found = extract_main_text(one_host(spark, ["<p>".join(["", *blocks]) for blocks in written + copies]))
+    assert bag(found, "page_id", "text") == Counter(enumerate(map("\n".join, articles + copies)))
+
+
+def test_a_notice_is_counted_over_all_wrappers_of_its_host(spark, monkeypatch):
+    monkeypatch.setattr(extraction, "MAX_TERMS", 5)
+    articles = [prose(number, 40) for number in range(4)]
+    pages = [f"<div class={lettered(n)}></div><p>{article}<p>{prose(9_000, 9)}" for n, article in enumerate(articles)]
+    assert bag(extract_main_text(one_host(spark, pages)), "page_id", "text") == Counter(enumerate(articles))
+
+
 # Broken pages, made up for the test.
 @pytest.mark.parametrize(
     ("page", "text"),
