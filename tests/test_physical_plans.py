@@ -7,6 +7,7 @@ import re
 import pytest
 
 from stayscore import hr
+from stayscore.models.training import DECISION_TREE, Setting, TrainingSet
 from stayscore.operators.cleaning import with_target
 from stayscore.operators.splitting import stratify
 from stayscore.plans.saved_models import CURRENT_MODEL, SavedModel
@@ -73,3 +74,15 @@ def test_exact_curves_and_areas_read_one_stored_tally(spark, small_data, query):
 def test_copies_are_removed_before_the_lookups(explain):
     plan = explain(features.engineer_new_rows, "simple")
     assert plan.rindex("Join") < plan.index("HashAggregate")
+
+
+def test_scoring_a_wide_table_reads_only_the_inputs_and_the_wanted_columns(spark, explain, tmp_path):
+    path, flags = str(tmp_path / "wide"), [f"id = {number} AS flag_{number}" for number in range(120)]
+    spark.range(40).selectExpr("id", "int(id > 19) AS target", "double(id) AS pay", *flags).write.parquet(path)
+    saved = SavedModel("wide", TrainingSet.of(spark.read.parquet(path), "id", ["pay"]).fit(Setting(DECISION_TREE)))
+
+    def outcomes(session, _data_dir=None):
+        return saved.predict(session.read.parquet(path), 0.5).select("id", hr.TARGET, hr.PROBABILITY, hr.PREDICTION)
+
+    assert "ReadSchema: struct<id:bigint,target:int,pay:double>" in explain(outcomes, "formatted")
+    assert [row.prediction for row in outcomes(spark).where("id IN (0, 39)").orderBy("id").collect()] == [0, 1]
